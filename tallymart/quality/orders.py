@@ -1,0 +1,68 @@
+"""Checks on whether an order's own figures agree with each other."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymart.functions.dates import seconds_between
+from tallymart.functions.money import TOTAL, total
+from tallymart.plans.marketplace import open_marketplace
+from tallymart.plans.transactions import ORDER, payment_summary
+
+# Rules about the order of events: the time that should come first, and the one that follows it.
+SEQUENCE_RULES = {
+    "approval_before_purchase": ("purchased_at", "approved_at"),
+    "handover_before_approval": ("approved_at", "handed_over_at"),
+    "delivery_before_handover": ("handed_over_at", "delivered_at"),
+    "delivery_before_purchase": ("purchased_at", "delivered_at"),
+    "estimate_before_purchase": ("purchased_at", "promised_at"),
+}
+
+
+def check_order_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """List the orders whose times or status contradict each other, once per broken rule."""
+    says_delivered = F.col("status_pedido").eqNullSafe("delivered")
+    no_gap = F.lit(None).cast("long")
+    findings = {
+        rule: (F.col(second) < F.col(first), seconds_between(second, first))
+        for rule, (first, second) in SEQUENCE_RULES.items()
+    }
+    findings["delivered_without_time"] = (says_delivered & F.isnull("delivered_at"), no_gap)
+    findings["time_without_delivered"] = (~says_delivered & F.isnotnull("delivered_at"), no_gap)
+    outcomes = [
+        F.struct(F.lit(rule).alias("rule"), gap.alias("seconds_early"), broken.alias("broken"))
+        for rule, (broken, gap) in findings.items()
+    ]
+    orders = open_marketplace(spark, folder).orders()
+    checked = orders.select(F.col(ORDER).alias("order_id"), F.inline(F.array(*outcomes)))
+    return checked.where("broken").drop("broken")
+
+
+def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the payment allocated to each order's facts with what was paid for it.
+
+    Up to half a cent per item is put down to rounding.
+    """
+    market = open_marketplace(spark, folder)
+    allocations = (
+        market.sales(payments=True)
+        .groupBy(ORDER)
+        .agg(F.count("*").alias("item_count"), total("valor_pagamento").alias("allocated"))
+    )
+    payments = payment_summary(market.payments()).where(F.isnotnull(ORDER))
+    orders = allocations.join(payments, ORDER, "full").select(
+        F.col(ORDER).alias("order_id"),
+        F.coalesce("item_count", F.lit(0)).alias("item_count"),
+        F.col("valor_total").alias("paid"),
+        "allocated",
+        (F.col("allocated") - F.col("valor_total")).cast(TOTAL).alias("difference"),
+    )
+    verdict = (
+        F.when(F.col("item_count") == 0, "no_facts")
+        .when(F.isnull("paid"), "no_payment")
+        .when(F.col("difference") == 0, "exact")
+        .when(200 * F.abs("difference") <= F.col("item_count"), "rounding")
+        .otherwise("mismatch")
+    )
+    return orders.withColumn("verdict", verdict)
