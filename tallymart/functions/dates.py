@@ -15,29 +15,33 @@ MONTHS = (
 ).split()
 
 
-def month_key(time: Column | str) -> Column:
+def month_key(time: str) -> Column:
     """The month as the integer ``yyyyMM``."""
-    return F.year(time) * 100 + F.month(time)
+    return F.expr(f"year({time}) * 100 + month({time})")
 
 
-def date_key(time: Column | str) -> Column:
+def date_key(time: str) -> Column:
     """The date as the integer ``yyyyMMdd``."""
-    return month_key(time) * 100 + F.dayofmonth(time)
+    return F.expr(f"year({time}) * 10000 + month({time}) * 100 + day({time})")
 
 
-def key_date(name: str) -> Column:
+def key_date(key: str) -> Column:
     """The date that a ``yyyyMMdd`` key stands for."""
-    return F.expr(f"make_date({name} div 10000, {name} div 100 % 100, {name} % 100)")
+    return F.expr(f"make_date({key} div 10000, {key} div 100 % 100, {key} % 100)")
 
 
-def in_calendar(time: Column | str, if_missing: bool = False) -> Column:
+def in_calendar(time: str, if_missing: bool = False) -> Column:
     """Tell whether the date dimension covers ``time``."""
-    return F.coalesce(F.year(time).isin(*CALENDAR_YEARS), F.lit(if_missing))
+    return F.expr(f"coalesce(year({time}) IN ({', '.join(map(str, CALENDAR_YEARS))}), {if_missing})")
 
 
-def calendar_month(time: Column | str) -> Column:
-    """``yyyyMM`` inside the calendar and 0 otherwise, so stray years add no partitions."""
-    return F.when(in_calendar(time), month_key(time)).otherwise(0)
+def calendar_month(time: str) -> Column:
+    """``yyyyMM`` of a time, or its text, inside the calendar; 0 for anything else.
+
+    As a partition value this keeps stray years and malformed text from adding partitions.
+    """
+    day = f"try_cast({time} AS date)"
+    return F.when(in_calendar(day), month_key(day)).otherwise(0)
 
 
 def weekday_name(date: Column | str) -> Column:

@@ -10,13 +10,19 @@ from pyspark.sql import functions as F
 
 from tallymart.schema.extracts import TextFormat
 
-_PADDING = r" \t\r\n"
+_PADDING_CHARACTERS = (" ", r"\t", r"\r", r"\n")
+_PADDING = "".join(_PADDING_CHARACTERS)
 POSTAL_DIGITS = 5
 
 
 def clean_text(name: str) -> Column:
-    """Trim spaces, tabs and line ends off a text column. Blank becomes null."""
-    return F.expr(f"nullif(btrim(`{name}`, '{_PADDING}'), '')")
+    """Trim spaces, tabs and line ends off a text column. Blank becomes null.
+
+    Trimming copies the value, so the many values whose ends are already clean skip it.
+    """
+    padded_end = " OR ".join(f"endswith(`{name}`, '{c}')" for c in _PADDING_CHARACTERS)
+    trimmed = f"nullif(btrim(`{name}`, '{_PADDING}'), '')"
+    return F.expr(f"if(`{name}` < '!' OR {padded_end}, {trimmed}, `{name}`)")
 
 
 def parse(name: str, text_format: TextFormat) -> Column:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.operators.constraints import accepted, reject_repeats, rejected, require_none
+from tallymart.operators.constraints import reject_repeats, rejected, require_none
 from tallymart.operators.joins import union_all
 from tallymart.plans.dimensions import fixed_dimension, keyed, members, screen_members
 from tallymart.schema.tables import (
@@ -49,13 +49,13 @@ def replace_dimension(
     Rows that are too large, or whose id is missing, reserved or repeated, go to quarantine. If
     ``strict``, any such row fails the load before anything is written.
     """
-    with cached(screen_members(rows, dimension, dimension.source)) as screened:
+    with cached(screen_members(rows, dimension)) as screened:
         notes = {"source_rows": screened.count()}
         if dimension is not GEOGRAPHY:
             screened = reject_repeats(screened, dimension.source.extract.key)
         if strict:
             require_none(rejected(screened), f"{dimension.name} cannot take some rows")
-        content = keyed(members(accepted(screened), dimension), dimension)
+        content = keyed(members(screened, dimension), dimension)
         run_together(
             warehouse.spark,
             lambda: warehouse.replace(rejected_members(dimension), rejected(screened)),

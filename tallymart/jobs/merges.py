@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tallymart.jobs.dimensions import load_dimension, rejected_members, replace_dimension
 from tallymart.operators.changes import compare_members, newer_changes
-from tallymart.operators.constraints import accepted, rejected, require_unique
+from tallymart.operators.constraints import rejected, require_unique
 from tallymart.operators.keys import fill_keys, highest_key, number_rows
 from tallymart.plans.dimensions import (
     changed_members,
     members,
+    screen_changes,
     screen_members,
     with_plain_coordinates,
 )
@@ -48,11 +49,11 @@ def merge_changes(warehouse: Warehouse, dimension: Dimension, changes: DataFrame
     however the feed is cut into batches. Changes that do not fit go to quarantine.
     """
     natural, surrogate = dimension.natural_key, dimension.surrogate_key
-    screened = screen_members(changes, dimension, dimension.feed)
+    screened = screen_changes(changes, dimension)
 
     def merge() -> None:
         stored = warehouse.read(dimension, hidden=True)
-        latest = changed_members(accepted(screened), dimension)
+        latest = changed_members(screened, dimension)
         with cached(newer_changes(latest, stored, natural, [surrogate])) as newer:
             numbered = fill_keys(newer, surrogate, [natural], highest_key(stored, surrogate))
             with cached(numbered) as rows:
@@ -66,10 +67,10 @@ def merge_changes(warehouse: Warehouse, dimension: Dimension, changes: DataFrame
 
 def add_postal_areas(warehouse: Warehouse, points: DataFrame) -> None:
     """Append the prefixes among ``points`` that the geography dimension lacks."""
-    screened = screen_members(points, GEOGRAPHY, GEOGRAPHY.source)
+    screened = screen_members(points, GEOGRAPHY)
     warehouse.append_new(rejected_members(GEOGRAPHY), rejected(screened))
     stored, key = warehouse.read(GEOGRAPHY), GEOGRAPHY.surrogate_key
-    new = members(accepted(screened), GEOGRAPHY).join(stored, GEOGRAPHY.natural_key, "left_anti")
+    new = members(screened, GEOGRAPHY).join(stored, GEOGRAPHY.natural_key, "left_anti")
     with cached(number_rows(new, key, GEOGRAPHY.key, highest_key(stored, key))) as rows:
         warehouse.append(GEOGRAPHY, rows, audit=_keys_stay_unique(GEOGRAPHY, rows))
 

@@ -20,12 +20,11 @@ def publish_views(warehouse: Warehouse) -> None:
         warehouse.register(table)
     layer = warehouse.create_layer(LAYER)
     for view in views.ALL:
-        members = key = None
+        sales = warehouse.sql_name(FACT)
         if view.dimension:
-            key, table = view.dimension.surrogate_key, warehouse.sql_name(view.dimension)
-            members = f"(SELECT * FROM {table} WHERE {key} != {UNKNOWN_KEY})"
-        query = view.sql(warehouse.sql_name(FACT), members, key)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view.name} AS {query}")
+            key, members = view.dimension.surrogate_key, warehouse.sql_name(view.dimension)
+            sales = f"(SELECT * FROM {sales} JOIN {members} USING ({key}) WHERE {key} != {UNKNOWN_KEY})"
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view.name} AS {view.sql(sales)}")
 
 
 def view_counts(warehouse: Warehouse) -> DataFrame:

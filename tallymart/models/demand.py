@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.plans.lookups import Known
 from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema.tables import PRODUCT
 from tallymart.session import materialize
@@ -27,7 +28,7 @@ def forecast_category_demand(
     market = open_marketplace(spark, folder)
     week = F.floor(F.datediff("purchase_date", F.lit(first_week)) / 7)
     weekly = (
-        market.with_known(market.sales(), PRODUCT)
+        market.sales(Known(PRODUCT))
         .groupBy(F.col("category_name").alias("categoria"), week.alias("week"))
         .count()
     )

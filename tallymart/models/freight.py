@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.plans.lookups import ROUTE, Known, route_km
 from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema.tables import PRODUCT
 from tallymart.sources.literals import literal_rows
@@ -24,7 +25,7 @@ def fit_freight_model(spark: SparkSession, folder: str) -> DataFrame:
     """
     market = open_marketplace(spark, folder)
     variables = {**TERMS, "freight": "valor_frete"}
-    sales = market.with_distance(market.with_known(market.sales(), PRODUCT))
+    sales = market.sales(Known(PRODUCT), *ROUTE).withColumn("distance_km", route_km())
     examples = sales.selectExpr(*[f"double({sql}) AS {name}" for name, sql in variables.items()])
     covariances = [F.array(*[F.covar_pop(a, b) for b in variables]) for a in TERMS]
     moments = examples.dropna().agg(

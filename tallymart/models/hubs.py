@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.plans.marketplace import member_key, open_marketplace
+from tallymart.plans.lookups import Position
+from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema.tables import CUSTOMER
 from tallymart.session import materialize
 
@@ -30,13 +31,9 @@ def delivery_hub_placement(spark: SparkSession, folder: str, hubs: int = 8) -> D
     Every prefix belongs to its nearest hub and every hub lies at its region's weighted centre.
     Hubs are numbered from south to north, and a rerun gives the same ones.
     """
-    market = open_marketplace(spark, folder)
-    sales = market.sales()
-    demand = materialize(
-        sales.join(market.located(CUSTOMER), member_key(sales, CUSTOMER))
-        .groupBy("zip_code_prefix", *POSITION)
-        .agg(F.count("*").alias("item_count"))
-    )
+    sales = open_marketplace(spark, folder).sales(Position(CUSTOMER, "home"))
+    areas = sales.groupBy("home_prefix", "home_latitude", "home_longitude").count().dropna()
+    demand = materialize(areas.toDF("zip_code_prefix", *POSITION, "item_count"))
     count = min(hubs, demand.select(*POSITION).distinct().count())
     centres = _settle(demand, _cluster(demand, count), count)
     return _assign(demand, centres).drop("distance")

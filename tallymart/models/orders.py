@@ -10,15 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import seconds_between
+from tallymart.plans.lookups import ROUTE, route_km
 from tallymart.plans.marketplace import Marketplace, open_marketplace
-from tallymart.plans.transactions import ORDER, fits_calendar
+from tallymart.plans.transactions import ORDER
 from tallymart.session import cached, materialize, run_together, scratch_path
 
 CUTOFF = date(2018, 4, 1)
@@ -86,8 +87,7 @@ class OrderModel:
                 "seller_days": F.expr("seller_days - coalesce(handling_days, 0)"),
             }
         )
-        with cached(examples):
-            return cls(_fit_pipeline(examples, outcome), sellers)
+        return cls(_fit_pipeline(examples, outcome), sellers)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OrderModel:
@@ -112,14 +112,14 @@ def order_profiles(market: Marketplace) -> DataFrame:
         F.count("*").alias("item_count"),
         F.min_by("nk_seller_id", "order_item_id").alias("nk_seller_id"),
     )
-    orders = market.with_payments(market.orders().where(fits_calendar()).join(baskets, ORDER))
+    orders = market.with_payments(market.calendar_orders().join(baskets, ORDER))
     handling = seconds_between("approved_at", "handed_over_at") / 86400
-    return market.with_distance(orders).select(
+    return market.attach(orders, *ROUTE).select(
         ORDER,
         "nk_seller_id",
         "item_count",
         "tipo_pagamento",
-        "distance_km",
+        route_km().alias("distance_km"),
         "purchase_date",
         "dias_entrega_estimado",
         "dias_entrega_real",
@@ -189,6 +189,7 @@ def _fit_pipeline(examples: DataFrame, outcome: Outcome) -> PipelineModel:
     stages = [
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        GeneralizedLinearRegression(family=outcome.family, regParam=1e-3, tol=1e-3),
     ]
-    return Pipeline(stages=stages).fit(examples)
+    learner = GeneralizedLinearRegression(family=outcome.family, regParam=1e-3, tol=1e-3)
+    with cached(PipelineModel(stages).transform(examples).select("label", "features")) as vectors:
+        return PipelineModel([*stages, learner.fit(vectors)])

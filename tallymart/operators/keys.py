@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_TASK = 8
-_MAX_DIGITS = 4
+_BUCKETS_PER_TASK = 16
+_MAX_BUCKET_BITS = 16
 _MIN_ROWS_PER_TASK = 10_000
 
 
@@ -18,7 +17,7 @@ def number_rows(
 ) -> DataFrame:
     """Number rows from ``after + 1`` without gaps, in the order of the MD5 of their ``key``.
 
-    The digest's first digits cut the rows into even buckets, whatever the keys look like. The
+    The digest's first bits cut the rows into even buckets, whatever the keys look like. The
     bucket sizes give each bucket its first number and deal the buckets out to tasks of equal size.
     Numbers depend on the keys alone, so a retried task, a rerun or another cluster repeats them.
 
@@ -26,24 +25,24 @@ def number_rows(
     task then holds few of its values. ``rows`` is read twice, so cache it if it is costly.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    digits = min(_MAX_DIGITS, math.ceil(math.log(_BUCKETS_PER_TASK * tasks, 16)))
-    bucket = F.conv(F.substring("_digest", 1, digits), 16, 10).cast("long")
+    bits = min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks).bit_length())
+    digest = f"bigint(conv(substr(md5(concat_ws('/', {', '.join(key)})), 1, 15), 16, 10))"
+    bucket = F.shiftright("_digest", 60 - bits)
     if lead is not None:
-        bucket += lead.cast("long") * 16**digits
-    bucketed = rows.withColumn("_digest", F.md5(F.concat_ws("/", *key))).withColumn("_bucket", bucket)
-
-    # At most 16 ** _MAX_DIGITS rows per lead value pass through these windows and the broadcast.
-    offset = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    share = F.greatest(F.sum("count").over(Window.partitionBy()) / tasks, F.lit(_MIN_ROWS_PER_TASK))
-    buckets = (
-        bucketed.groupBy("_bucket")
-        .count()
-        .select("_bucket", offset.alias("_offset"), (offset / share).cast("int").alias("_task"))
-    )
+        bucket += F.shiftleft(lead.cast("long"), bits)
+    bucketed = rows.withColumn("_digest", F.expr(digest)).withColumn("_bucket", bucket)
+
+    # At most 2 ** _MAX_BUCKET_BITS rows per lead value go through these windows and the broadcast.
+    sizes = bucketed.groupBy("_bucket").count()
+    buckets = sizes.selectExpr(
+        "_bucket",
+        "sum(count) OVER (ORDER BY _bucket) - count AS _offset",
+        f"greatest(sum(count) OVER () / {tasks}, {_MIN_ROWS_PER_TASK}) AS rows_per_task",
+    ).selectExpr("_bucket", "_offset", "int(_offset / rows_per_task) AS _task")
 
     in_bucket = Window.partitionBy("_bucket", "_task").orderBy("_digest", *key)
     return (
-        bucketed.join(F.broadcast(buckets), "_bucket")
+        bucketed.join(F.broadcast(buckets), "_bucket", "left")
         .repartitionById(tasks, "_task")
         .withColumn(name, F.col("_offset") + F.row_number().over(in_bucket) + after)
         .drop("_digest", "_bucket", "_offset", "_task")

@@ -15,7 +15,7 @@ from tallymart.functions.dates import (
     weekday_name,
 )
 from tallymart.operators.changes import latest_changes
-from tallymart.operators.constraints import screen
+from tallymart.operators.constraints import accepted, screen
 from tallymart.operators.keys import number_rows
 from tallymart.schema.extracts import Extract
 from tallymart.schema.tables import (
@@ -35,11 +35,12 @@ LAST_DAY = date(CALENDAR_YEARS[-1], 12, 31)
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The date dimension: every day from ``first`` to ``last``, keyed ``yyyyMMdd``."""
-    days = spark.range((last - first).days + 1, numPartitions=1)
-    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    day = CALENDAR.natural_key
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias(day))
     described = days.select(
         date_key(day).alias("sk_data"),
-        day.alias("data_completa"),
+        day,
         F.dayofmonth(day).alias("dia"),
         F.month(day).alias("mes"),
         F.year(day).alias("ano"),
@@ -75,30 +76,40 @@ def size_rules(extract: Extract) -> dict[str, Column]:
     return rules
 
 
-def screen_members(rows: DataFrame, dimension: Dimension, source: MemberSource) -> DataFrame:
-    """Mark the source rows that are too large, have no id, or claim the unknown member's id."""
+def screen_members(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Mark the extract rows that are too large, have no id, or claim the unknown member's id."""
+    return _screen(rows, dimension, dimension.source)
+
+
+def screen_changes(changes: DataFrame, dimension: Dimension) -> DataFrame:
+    """Take a dimension's own rows from its feed, and mark them by the rules for members."""
+    return _screen(changes.where(dimension.feed.where), dimension, dimension.feed)
+
+
+def _screen(rows: DataFrame, dimension: Dimension, source: MemberSource) -> DataFrame:
     name = source.columns[dimension.natural_key]
     id_rules = {
         f"{name}_missing": F.isnull(name),
         f"{name}_reserved": F.col(name) == dimension.unknown[dimension.natural_key],
     }
-    return screen(rows.where(source.where), {**id_rules, **size_rules(source.extract)})
+    return screen(rows, {**id_rules, **size_rules(source.extract)})
 
 
-def renamed(rows: DataFrame, source: MemberSource, *keep: str) -> DataFrame:
-    """Give source columns their names in the dimension."""
-    return rows.selectExpr(*[f"{old} AS {new}" for new, old in source.columns.items()], *keep)
+def usable_rows(screened: DataFrame, source: MemberSource, *keep: str) -> DataFrame:
+    """The rows that passed screening, with their columns named as in the dimension."""
+    names = [f"{old} AS {new}" for new, old in source.columns.items()]
+    return accepted(screened).selectExpr(*names, *keep)
 
 
-def members(accepted_rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """Turn accepted rows of a dimension's extract into its members, still without keys."""
-    rows = renamed(accepted_rows, dimension.source)
+def members(screened: DataFrame, dimension: Dimension) -> DataFrame:
+    """Turn screened rows of a dimension's extract into its members, still without keys."""
+    rows = usable_rows(screened, dimension.source)
     return postal_areas(rows) if dimension is GEOGRAPHY else rows
 
 
-def changed_members(accepted_changes: DataFrame, dimension: Dimension) -> DataFrame:
-    """Turn accepted rows of a dimension's feed into each changed member's latest content."""
-    changes = renamed(accepted_changes, dimension.feed, "changed_at", "update_id")
+def changed_members(screened: DataFrame, dimension: Dimension) -> DataFrame:
+    """Turn screened rows of a dimension's feed into each changed member's latest content."""
+    changes = usable_rows(screened, dimension.feed, "changed_at", "update_id")
     return latest_changes(changes, dimension.natural_key)
 
 

@@ -28,8 +28,10 @@ from tallymart.schema.tables import (
     FIXED_DIMENSIONS,
     FOREIGN_KEYS,
     GEOGRAPHY,
+    GEOGRAPHY_KEY,
     ORDER_STATUS,
     PAYMENT_TYPE,
+    POSTAL_PREFIX,
     PRODUCT,
     SELLER,
     UNKNOWN_KEY,
@@ -38,10 +40,6 @@ from tallymart.schema.tables import (
 
 ReadDimension = Callable[[Dimension], DataFrame]
 
-# Customers and sellers each lend the fact a geography key, through their postal prefix.
-POSTAL_PREFIX = {CUSTOMER: "customer_zip_code_prefix", SELLER: "seller_zip_code_prefix"}
-GEOGRAPHY_KEY = {CUSTOMER: "sk_geografia_cliente", SELLER: "sk_geografia_vendedor"}
-
 
 def key_map(dimension: Dimension, read: ReadDimension) -> DataFrame:
     """Pair each natural key with the fact keys that follow from it."""

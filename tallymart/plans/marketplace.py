@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import key_date
-from tallymart.functions.geo import great_circle_km, on_globe
-from tallymart.functions.text import pad_prefix
-from tallymart.operators.constraints import accepted
 from tallymart.operators.joins import join_summary
 from tallymart.plans import dimensions, transactions
-from tallymart.plans.fact import POSTAL_PREFIX, keyed_items
+from tallymart.plans.fact import keyed_items
+from tallymart.plans.lookups import Lookup
 from tallymart.plans.transactions import ORDER
 from tallymart.schema import tables
 from tallymart.schema.tables import UNKNOWN_KEY, Dimension, StagingTable
@@ -40,7 +38,7 @@ class Marketplace(ABC):
 
     @abstractmethod
     def staged(self, table: StagingTable) -> DataFrame:
-        """A transaction table as trimmed text."""
+        """A transaction table as text."""
 
     @abstractmethod
     def members(self, dimension: Dimension) -> DataFrame:
@@ -51,15 +49,15 @@ class Marketplace(ABC):
         """A whole dimension, with surrogate keys and the unknown member."""
 
     @abstractmethod
-    def sales(self, payments: bool = False, scores: bool = False) -> DataFrame:
-        """One row per fact, with its measures and ``purchase_date``.
+    def sales(self, *lookups: Lookup, payments: bool = False, scores: bool = False) -> DataFrame:
+        """One row per fact, with its measures, ``purchase_date`` and what ``lookups`` add.
 
         The payment measures and the review score are certain to be there only if asked for.
         """
 
     @abstractmethod
     def keyed_sales(self) -> DataFrame:
-        """One row per fact, with all nine dimension keys."""
+        """One row per fact, with its price, freight and all nine dimension keys."""
 
     def items(self) -> DataFrame:
         return transactions.typed_items(self.staged(tables.STAGED_ITEMS))
@@ -73,10 +71,13 @@ class Marketplace(ABC):
     def reviews(self) -> DataFrame:
         return transactions.typed_reviews(self.staged(tables.STAGED_REVIEWS))
 
+    def calendar_orders(self) -> DataFrame:
+        """The orders whose dates let their items into the fact."""
+        return self.orders().where(transactions.fits_calendar())
+
     def sold_orders(self) -> DataFrame:
         """The orders that have facts, each once."""
-        having_items = self.items().select(ORDER).distinct()
-        return self.orders().where(transactions.fits_calendar()).join(having_items, ORDER)
+        return self.calendar_orders().join(self.items().select(ORDER).distinct(), ORDER)
 
     def with_payments(self, orders: DataFrame) -> DataFrame:
         return orders.join(transactions.payment_summary(self.payments()), ORDER, "left")
@@ -84,55 +85,31 @@ class Marketplace(ABC):
     def with_scores(self, orders: DataFrame) -> DataFrame:
         return orders.join(transactions.review_scores(self.reviews()), ORDER, "left")
 
-    def order_lines(self, payments: bool = False, scores: bool = False) -> DataFrame:
-        """The rows of ``sales`` with what the fact does not keep: ids, status and exact times."""
-        items, orders = self.items(), self.orders().where(transactions.fits_calendar())
+    def attach(self, rows: DataFrame, *lookups: Lookup) -> DataFrame:
+        for lookup in lookups:
+            rows = lookup.attach(rows, self.members)
+        return rows
+
+    def order_lines(
+        self, *lookups: Lookup, payments: bool = False, scores: bool = False
+    ) -> DataFrame:
+        """The rows of ``sales`` with what the fact does not keep: ids, status and exact times.
+
+        Items meet their orders last, so counting distinct orders afterwards needs no shuffle.
+        """
+        per_order = [lookup for lookup in lookups if lookup.dimension is tables.CUSTOMER]
+        all_items = self.items()
+        items = self.attach(all_items, *[lookup for lookup in lookups if lookup not in per_order])
+        orders = self.attach(self.calendar_orders(), *per_order)
         if not payments and not scores:
             return items.join(orders, ORDER)
         if scores:
             orders = self.with_scores(orders)
         if payments:
-            orders = self.with_payments(orders).join(transactions.price_totals(items), ORDER)
+            orders = self.with_payments(orders).join(transactions.price_totals(all_items), ORDER)
         lines = join_summary(items, orders, [ORDER])
         return transactions.with_allocated_payment(lines) if payments else lines
 
-    def with_known(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
-        """Keep the rows whose member is known, and add its attributes."""
-        return rows.join(self.members(dimension), member_key(rows, dimension))
-
-    def with_attribute(self, rows: DataFrame, dimension: Dimension, name: str) -> DataFrame:
-        """Add one attribute to all rows; those without a known member get the unknown member's."""
-        key = member_key(rows, dimension)
-        known = self.members(dimension).select(key, name, F.lit(True).alias("_known"))
-        value = F.when(F.col("_known"), F.col(name)).otherwise(dimension.unknown.get(name))
-        return rows.join(known, key, "left").withColumn(name, value).drop("_known")
-
-    def located(self, dimension: Dimension) -> DataFrame:
-        """The known customers or sellers whose postal prefix has a possible position."""
-        areas = dimensions.with_plain_coordinates(self.members(tables.GEOGRAPHY)).where(on_globe())
-        prefix = pad_prefix(POSTAL_PREFIX[dimension])
-        return (
-            self.members(dimension)
-            .withColumn("zip_code_prefix", prefix)
-            .join(areas.select("zip_code_prefix", "latitude", "longitude"), "zip_code_prefix")
-        )
-
-    def with_distance(self, rows: DataFrame) -> DataFrame:
-        """Add ``distance_km`` from seller to customer, null unless both are located."""
-        ends = {tables.SELLER: ("_from_lat", "_from_lng"), tables.CUSTOMER: ("_to_lat", "_to_lng")}
-        for dimension, names in ends.items():
-            key = member_key(rows, dimension)
-            points = self.located(dimension).select(key, "latitude", "longitude").toDF(key, *names)
-            rows = rows.join(points, key, "left")
-        coordinates = [name for names in ends.values() for name in names]
-        return rows.withColumn("distance_km", great_circle_km(*coordinates)).drop(*coordinates)
-
-
-def member_key(rows: DataFrame, dimension: Dimension) -> str:
-    """Name the column by which ``rows`` point at a dimension's members."""
-    surrogate = dimension.surrogate_key
-    return surrogate if surrogate in rows.columns else dimension.natural_key
-
 
 class StoredMarketplace(Marketplace):
     """The loaded warehouse. Each table stays at the version that was first read."""
@@ -149,8 +126,9 @@ class StoredMarketplace(Marketplace):
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension)
 
-    def sales(self, payments: bool = False, scores: bool = False) -> DataFrame:
-        return self._read(tables.FACT).withColumn("purchase_date", key_date("sk_data_compra"))
+    def sales(self, *lookups: Lookup, payments: bool = False, scores: bool = False) -> DataFrame:
+        facts = self._read(tables.FACT).withColumn("purchase_date", key_date("sk_data_compra"))
+        return self.attach(facts, *lookups)
 
     def keyed_sales(self) -> DataFrame:
         return self._read(tables.FACT)
@@ -161,15 +139,14 @@ class ExtractMarketplace(Marketplace):
 
     def __init__(self, landing: Landing):
         self._spark = landing.spark
-        self._read = cache(landing.read)
+        self._read = cache(landing.read_for_parsing)
+        self._members = cache(self._plan_members)
 
     def staged(self, table: StagingTable) -> DataFrame:
         return self._read(table.extract)
 
     def members(self, dimension: Dimension) -> DataFrame:
-        source = dimension.source
-        screened = dimensions.screen_members(self._read(source.extract), dimension, source)
-        return dimensions.members(accepted(screened), dimension)
+        return self._members(dimension)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         """Members get a hash as a provisional key, which is enough to tell known from unknown."""
@@ -179,9 +156,13 @@ class ExtractMarketplace(Marketplace):
         keyed = self.members(dimension).withColumn(dimension.surrogate_key, key)
         return dimensions.with_unknown_member(keyed, dimension)
 
-    def sales(self, payments: bool = False, scores: bool = False) -> DataFrame:
-        return self.order_lines(payments, scores)
+    def sales(self, *lookups: Lookup, payments: bool = False, scores: bool = False) -> DataFrame:
+        return self.order_lines(*lookups, payments=payments, scores=scores)
 
     def keyed_sales(self) -> DataFrame:
-        orders = self.with_payments(self.orders().where(transactions.fits_calendar()))
+        orders = self.with_payments(self.calendar_orders())
         return keyed_items(self.items(), orders, cache(self.dimension))
+
+    def _plan_members(self, dimension: Dimension) -> DataFrame:
+        rows = self._read(dimension.source.extract)
+        return dimensions.members(dimensions.screen_members(rows, dimension), dimension)

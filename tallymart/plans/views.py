@@ -1,8 +1,7 @@
 """The five business views, in Spark SQL so that they can be published to SQL clients.
 
 No view filters on order status, revenue leaves freight out, and every mean is per item. In the
-templates ``{sales}`` is the fact, ``{members}`` the known members of the view's dimension and
-``{key}`` the column that joins the two.
+templates ``{sales}`` stands for the facts, joined to the known members of the view's dimension.
 """
 
 from __future__ import annotations
@@ -32,8 +31,8 @@ class BusinessView:
     template: str
     dimension: Dimension | None = None
 
-    def sql(self, sales: str, members: str | None = None, key: str | None = None) -> str:
-        return self.template.format(sales=sales, members=members, key=key, **MEASURES)
+    def sql(self, sales: str) -> str:
+        return self.template.format(sales=sales, **MEASURES)
 
 
 CATEGORY_REVENUE = BusinessView(
@@ -41,7 +40,7 @@ CATEGORY_REVENUE = BusinessView(
     """
     SELECT category_name AS categoria, {items} AS itens_vendidos, {orders} AS pedidos,
            {revenue} AS receita_total, {mean_price} AS ticket_medio_item
-    FROM {sales} JOIN {members} USING ({key})
+    FROM {sales}
     GROUP BY ALL
     ORDER BY receita_total DESC NULLS FIRST, categoria
     """,
@@ -54,7 +53,7 @@ STATE_ORDERS = BusinessView(
     SELECT customer_state AS estado, {orders} AS qtd_pedidos, {items} AS qtd_itens,
            {revenue} AS receita_total, {mean_freight} AS frete_medio,
            {mean_price} AS ticket_medio_item
-    FROM {sales} JOIN {members} USING ({key})
+    FROM {sales}
     GROUP BY ALL
     ORDER BY qtd_pedidos DESC, estado
     """,
@@ -78,20 +77,15 @@ MONTHLY_SALES = BusinessView(
     """,
 )
 
-# Sellers are aggregated before the join, so the largest of them is one row by then.
 SELLER_LATENESS = BusinessView(
     "vw_atraso_entrega",
     """
-    SELECT seller_state AS estado_vendedor, nk_seller_id AS vendedor, itens_entregues,
-           itens_atrasados, pct_atraso, dias_entrega_medio, dias_estimado_medio
-    FROM (
-        SELECT {key}, {items} AS itens_entregues, {late_items} AS itens_atrasados,
-               {late_percent} AS pct_atraso, {mean_days} AS dias_entrega_medio,
-               {mean_promised_days} AS dias_estimado_medio
-        FROM {sales}
-        WHERE dias_entrega_real IS NOT NULL
-        GROUP BY ALL
-    ) JOIN {members} USING ({key})
+    SELECT seller_state AS estado_vendedor, nk_seller_id AS vendedor, {items} AS itens_entregues,
+           {late_items} AS itens_atrasados, {late_percent} AS pct_atraso,
+           {mean_days} AS dias_entrega_medio, {mean_promised_days} AS dias_estimado_medio
+    FROM {sales}
+    WHERE dias_entrega_real IS NOT NULL
+    GROUP BY ALL
     """,
     SELLER,
 )

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import parse
+from tallymart.functions.text import clean_text, parse
 from tallymart.operators.joins import union_all
 from tallymart.plans.dimensions import code_list
 from tallymart.schema import extracts
@@ -40,7 +40,7 @@ def malformed_values(
 ) -> DataFrame:
     """Count each distinct text, in some or all typed columns, that its type cannot take."""
     fields = [f for f in extract.fields if f.holds and (columns is None or f.name in columns)]
-    bad = {f.name: F.when(parse(f.name, f.holds).isNull(), F.col(f.name)) for f in fields}
+    bad = {f.name: F.when(parse(f.name, f.holds).isNull(), clean_text(f.name)) for f in fields}
     return (
         rows.select(*[value.alias(name) for name, value in bad.items()])
         .where(F.coalesce(*bad).isNotNull())
@@ -53,8 +53,8 @@ def malformed_values(
 
 def check_value_formats(spark: SparkSession, folder: str) -> DataFrame:
     """List the transaction text that is not the integer, amount or time its column should hold."""
-    landing = Landing(spark, folder)
-    return union_all(malformed_values(landing.read(e), e) for e in extracts.TRANSACTIONS)
+    read = Landing(spark, folder).read_for_parsing
+    return union_all(malformed_values(read(extract), extract) for extract in extracts.TRANSACTIONS)
 
 
 def check_value_bounds(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallymart.functions.money import percent
 from tallymart.operators.ranking import top_k
 from tallymart.plans import views
-from tallymart.plans.marketplace import member_key, open_marketplace
+from tallymart.plans.lookups import Known
+from tallymart.plans.marketplace import open_marketplace
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,12 +77,9 @@ def _evaluate(
     spark: SparkSession, folder: str, view: views.BusinessView, scores: bool = False
 ) -> DataFrame:
     """Run the SQL of a published view without needing a catalog."""
-    market = open_marketplace(spark, folder)
-    sales = market.sales(scores=scores)
-    if view.dimension is None:
-        return spark.sql(view.sql("{sales}"), sales=sales)
-    query = view.sql("{sales}", "{members}", member_key(sales, view.dimension))
-    return spark.sql(query, sales=sales, members=market.members(view.dimension))
+    lookups = [Known(view.dimension)] if view.dimension else []
+    sales = open_marketplace(spark, folder).sales(*lookups, scores=scores)
+    return spark.sql(view.sql("{sales}"), sales=sales)
 
 
 def _leaders(rows: DataFrame, label: str, measures: list[str], k: int) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import days_between
 from tallymart.functions.money import TOTAL, percent, total, total_or_zero
 from tallymart.operators.components import component_roots
-from tallymart.operators.constraints import accepted
 from tallymart.operators.joins import join_summary
 from tallymart.operators.ranking import counts_below
-from tallymart.plans.dimensions import renamed, screen_members
-from tallymart.plans.marketplace import member_key, open_marketplace
+from tallymart.plans.dimensions import screen_changes, screen_members, usable_rows
+from tallymart.plans.lookups import Known, member_key
+from tallymart.plans.marketplace import open_marketplace
 from tallymart.plans.transactions import ORDER
-from tallymart.schema.tables import CUSTOMER, NOT_APPLICABLE, MemberSource
+from tallymart.schema.tables import CUSTOMER, NOT_APPLICABLE
 from tallymart.session import materialize
 from tallymart.sources.landing import Landing
 
@@ -44,7 +44,7 @@ def unique_customers(spark: SparkSession, folder: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many persons from each first-purchase month buy again in each later month."""
     market = open_marketplace(spark, folder)
-    orders = market.with_known(market.sold_orders(), CUSTOMER).where(F.isnotnull(PERSON))
+    orders = market.attach(market.sold_orders(), Known(CUSTOMER)).where(F.isnotnull(PERSON))
     # However often a person buys, the set holds no more months than the calendar.
     persons = orders.groupBy(PERSON).agg(F.collect_set(F.trunc("purchase_date", "month")).alias("months"))
     visits = persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
@@ -108,12 +108,10 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """
     landing = Landing(spark, folder)
     account = CUSTOMER.natural_key
-
-    def claims(source: MemberSource) -> DataFrame:
-        rows = accepted(screen_members(landing.read(source.extract), CUSTOMER, source))
-        return renamed(rows, source).select(account, PERSON).where(F.col(PERSON) != NOT_APPLICABLE)
-
-    pairs = claims(CUSTOMER.source).union(claims(CUSTOMER.feed)).distinct()
+    extract = screen_members(landing.read(CUSTOMER.source.extract), CUSTOMER)
+    feed = screen_changes(landing.read(CUSTOMER.feed.extract), CUSTOMER)
+    profiles = usable_rows(extract, CUSTOMER.source).unionByName(usable_rows(feed, CUSTOMER.feed))
+    pairs = profiles.select(account, PERSON).where(F.col(PERSON) != NOT_APPLICABLE).distinct()
     # Linking an account's persons to the lowest of them connects them without pairing them all.
     anchors = pairs.groupBy(account).agg(F.min(PERSON).alias("anchor"))
     links = materialize(join_summary(pairs, anchors, [account]).select(PERSON, "anchor"))
@@ -140,4 +138,4 @@ def _accounts(spark: SparkSession, folder: str) -> DataFrame:
         F.min("purchase_date").alias("first_purchase"),
         F.max("purchase_date").alias("last_purchase"),
     )
-    return market.with_known(accounts, CUSTOMER).where(F.isnotnull(PERSON))
+    return market.attach(accounts, Known(CUSTOMER)).where(F.isnotnull(PERSON))

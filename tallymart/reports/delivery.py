@@ -9,8 +9,9 @@ from tallymart.functions.dates import in_calendar, is_after, seconds_between
 from tallymart.functions.money import rounded_mean, total_or_zero
 from tallymart.operators.joins import join_summary
 from tallymart.operators.ranking import counts_below
+from tallymart.plans.lookups import ROUTE, Known, Label, route_km
 from tallymart.plans.marketplace import open_marketplace
-from tallymart.plans.transactions import ORDER, fits_calendar
+from tallymart.plans.transactions import ORDER
 from tallymart.schema.tables import CUSTOMER, SELLER
 from tallymart.session import materialize
 
@@ -78,7 +79,7 @@ def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("late").alias("late_handovers"),
         F.avg("score").alias("mean_score"),
     )
-    cards = market.with_known(per_seller, SELLER).selectExpr(
+    cards = market.attach(per_seller, Known(SELLER)).selectExpr(
         "nk_seller_id AS seller_id", "seller_state", *per_seller.columns[1:]
     )
     sellers = materialize(cards).withColumn("standing", -F.col("revenue"))
@@ -91,18 +92,16 @@ def shipping_lane_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
     """Mean hours in approval, handling and transit on each route, and its 90th percentile days."""
     market = open_marketplace(spark, folder)
     in_sequence = " AND ".join(f"{start} <= {end}" for start, end in LEGS.values())
-    orders = market.with_known(market.orders().where(fits_calendar()).where(in_sequence), CUSTOMER)
-    orders = orders.withColumns({leg: seconds_between(*ends) for leg, ends in LEGS.items()})
     lane = ["seller_state", "customer_state"]
     # A lane shrinks to one row per duration in days, so the exact percentile needs no large sort.
     durations = (
-        market.with_known(market.items(), SELLER)
-        .join(orders, ORDER)
+        market.order_lines(Known(SELLER), Known(CUSTOMER))
+        .where(in_sequence)
         .groupBy(*lane, F.col("dias_entrega_real").alias("days"))
         .agg(
             F.count("*").alias("items"),
             F.count_if("flag_entrega_atrasada").alias("late"),
-            *[F.sum(F.col(leg).cast("double")).alias(leg) for leg in LEGS],
+            *[F.sum(seconds_between(*LEGS[leg]).cast("double")).alias(leg) for leg in LEGS],
         )
     )
     on_lane = Window.partitionBy(*lane)
@@ -122,9 +121,9 @@ def shipping_lane_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, folder: str, band_km: int = 250) -> DataFrame:
     """Mean freight and delivery days by distance from seller to customer; null is not located."""
     market = open_marketplace(spark, folder)
-    band = F.floor(F.col("distance_km") / band_km) * band_km
+    band = F.floor(route_km() / band_km) * band_km
     return (
-        market.with_distance(market.sales())
+        market.sales(*ROUTE)
         .groupBy(band.cast("int").alias("band_km"))
         .agg(
             F.count("*").alias("item_count"),
@@ -143,7 +142,7 @@ def open_orders_backlog(spark: SparkSession, folder: str) -> DataFrame:
     market = open_marketplace(spark, folder)
     is_live = F.isnull("status_pedido") | ~F.col("status_pedido").isin(*ABANDONED)
     orders = market.orders().where(in_calendar("purchased_at") & is_live)
-    spans = market.with_attribute(orders, CUSTOMER, "customer_state").selectExpr(
+    spans = market.attach(orders, Label(CUSTOMER, "customer_state")).selectExpr(
         "customer_state",
         "purchase_date AS opens",
         "coalesce(date(delivered_at), DATE '9999-12-31') AS closes",

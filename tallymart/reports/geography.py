@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.geo import on_globe
 from tallymart.functions.text import fold
-from tallymart.operators.constraints import accepted
 from tallymart.operators.median import geometric_medians
 from tallymart.operators.nearest import nearest_sites
-from tallymart.plans.dimensions import renamed, screen_members
+from tallymart.plans.dimensions import screen_members, usable_rows
+from tallymart.plans.lookups import located
 from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema.tables import CUSTOMER, GEOGRAPHY, SELLER
 from tallymart.session import materialize
@@ -44,12 +44,12 @@ def geography_median_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_seller_distance(spark: SparkSession, folder: str) -> DataFrame:
     """The nearest seller location for every customer prefix, however far away it is."""
-    market = open_marketplace(spark, folder)
+    members = open_marketplace(spark, folder).members
     position = ["latitude", "longitude"]
     places = materialize(
-        market.located(CUSTOMER).groupBy(F.col(PREFIX).alias("place"), *position).count()
+        located(CUSTOMER, members).groupBy(F.col(PREFIX).alias("place"), *position).count()
     )
-    sites = market.located(SELLER).select(F.col(PREFIX).alias("site"), *position)
+    sites = located(SELLER, members).select(F.col(PREFIX).alias("site"), *position)
     return places.join(nearest_sites(places, sites), "place", "left").selectExpr(
         "place AS customer_prefix", "count AS customer_count", "site AS seller_prefix", "distance_km"
     )
@@ -57,6 +57,5 @@ def nearest_seller_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the geolocation extract that the dimension would accept."""
-    source = GEOGRAPHY.source
-    rows = Landing(spark, folder).read(source.extract)
-    return renamed(accepted(screen_members(rows, GEOGRAPHY, source)), source)
+    rows = Landing(spark, folder).read(GEOGRAPHY.source.extract)
+    return usable_rows(screen_members(rows, GEOGRAPHY), GEOGRAPHY.source)

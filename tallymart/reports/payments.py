@@ -10,7 +10,7 @@ from tallymart.operators.allocation import allocate_exactly
 from tallymart.operators.joins import join_summary
 from tallymart.plans.fact import lookup_keys
 from tallymart.plans.marketplace import open_marketplace
-from tallymart.plans.transactions import ORDER, fits_calendar, payment_summary
+from tallymart.plans.transactions import ORDER, payment_summary
 from tallymart.schema.tables import CODE_LISTS, NOT_APPLICABLE, PAYMENT_TYPE
 
 
@@ -45,7 +45,7 @@ def allocate_payments_exact(spark: SparkSession, folder: str) -> DataFrame:
     The fact rounds every share on its own. Use this where the books have to balance.
     """
     market = open_marketplace(spark, folder)
-    orders = market.with_payments(market.orders().where(fits_calendar()))
+    orders = market.with_payments(market.calendar_orders())
     claims = join_summary(market.items(), orders, [ORDER]).select(
         F.col(ORDER).alias("group"),
         F.col("order_item_id").alias("item"),

@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import TOTAL, total_or_zero
-from tallymart.operators.constraints import accepted
 from tallymart.operators.pairs import repeated_pairs
 from tallymart.operators.ranking import magnitude, sum_before, top_k
-from tallymart.plans.dimensions import changed_members, keyed, screen_members, translate_categories
-from tallymart.plans.marketplace import (
-    ExtractMarketplace,
-    Marketplace,
-    member_key,
-    open_marketplace,
-)
+from tallymart.plans.dimensions import changed_members, keyed, screen_changes, translate_categories
+from tallymart.plans.lookups import Known, member_key
+from tallymart.plans.marketplace import ExtractMarketplace, Marketplace, open_marketplace
 from tallymart.plans.transactions import ORDER
 from tallymart.schema.extracts import CATEGORY_TRANSLATION
 from tallymart.schema.tables import PRODUCT
@@ -33,7 +28,7 @@ def dim_product_enriched(spark: SparkSession, folder: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The best-earning products of each category."""
     market = open_marketplace(spark, folder)
-    products = market.with_known(_product_sales(market), PRODUCT).selectExpr(
+    products = market.attach(_product_sales(market), Known(PRODUCT)).selectExpr(
         "category_name AS categoria", "nk_product_id AS product_id", "item_count", "revenue"
     )
     leaders = top_k(products, k, [F.desc("revenue"), F.asc("product_id")], ["categoria"])
@@ -45,7 +40,7 @@ def category_revenue_concentration(spark: SparkSession, folder: str) -> DataFram
     market = open_marketplace(spark, folder)
     revenue = F.col("receita_total")
     categories = materialize(
-        market.with_known(_product_sales(market), PRODUCT)
+        market.attach(_product_sales(market), Known(PRODUCT))
         .groupBy(F.col("category_name").alias("categoria"))
         .agg(total_or_zero("revenue").alias("receita_total"))
         .withColumn("band", magnitude(-revenue))
@@ -68,7 +63,7 @@ def restate_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Preview how merging the catalogue feed would move past sales between categories."""
     landing = Landing(spark, folder)
     market = ExtractMarketplace(landing)
-    feed = screen_members(landing.read(PRODUCT.feed.extract), PRODUCT, PRODUCT.feed)
+    feed = screen_changes(landing.read(PRODUCT.feed.extract), PRODUCT)
 
     def listing(products: DataFrame, name: str) -> DataFrame:
         return products.select(PRODUCT.natural_key, F.struct("category_name").alias(name))
@@ -76,7 +71,7 @@ def restate_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     sides = (
         _product_sales(market)
         .join(listing(market.members(PRODUCT), "old"), PRODUCT.natural_key, "left")
-        .join(listing(changed_members(accepted(feed), PRODUCT), "new"), PRODUCT.natural_key, "left")
+        .join(listing(changed_members(feed, PRODUCT), "new"), PRODUCT.natural_key, "left")
         .selectExpr("*", "stack(2, 'before', old, 'after', coalesce(new, old)) AS (side, listing)")
         .where("listing IS NOT NULL")
     )
@@ -97,7 +92,7 @@ def restate_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of known products that share two or more orders; a lift above 1 beats chance."""
     market = open_marketplace(spark, folder)
-    sold = market.with_known(market.sales(), PRODUCT).select(ORDER, PRODUCT.natural_key)
+    sold = market.sales(Known(PRODUCT)).select(ORDER, PRODUCT.natural_key)
     contents = materialize(sold.toDF("basket", "item").distinct())
     popularity = materialize(contents.groupBy("item").count())
     all_baskets = contents.agg(F.count_distinct("basket").cast("double")).scalar()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_key, seconds_between
 from tallymart.functions.money import TOTAL, total
-from tallymart.plans.marketplace import member_key, open_marketplace
+from tallymart.plans.lookups import IfKnown, Known, Label
+from tallymart.plans.marketplace import open_marketplace
 from tallymart.plans.transactions import ORDER
 from tallymart.schema.tables import CUSTOMER, PRODUCT, STAGED_ITEMS, Table
 from tallymart.sources.warehouse import Warehouse
@@ -52,9 +53,9 @@ def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None)
     state but maybe several categories. So distinct orders are counted just with and without the
     category, and the other six levels are sums of those small results.
     """
-    market = open_marketplace(spark, folder)
-    sales = market.with_attribute(market.sales(), PRODUCT, "category_name")
-    sales = market.with_attribute(sales, CUSTOMER, "customer_state").selectExpr(
+    labels = Label(PRODUCT, "category_name"), Label(CUSTOMER, "customer_state")
+    sales = open_marketplace(spark, folder).sales(*labels)
+    sales = sales.selectExpr(
         "*", "year(purchase_date) AS ano", "category_name AS categoria", "customer_state AS estado"
     )
     filters = ["ano", "categoria", "estado"]
@@ -80,9 +81,7 @@ def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None)
 
 def approx_distinct_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store monthly sketches per category, and estimate distinct orders and buyers from them."""
-    market = open_marketplace(spark, folder)
-    sales = market.with_known(market.sales(), PRODUCT)
-    sales = sales.join(market.members(CUSTOMER), member_key(sales, CUSTOMER), "left")
+    sales = open_marketplace(spark, folder).sales(Known(PRODUCT), IfKnown(CUSTOMER))
     sketches = sales.groupBy(
         F.col("category_name").alias("categoria"), month_key("purchase_date").alias("month")
     ).agg(
@@ -116,7 +115,7 @@ def approx_delivery_percentiles(
 ) -> DataFrame:
     """The median, 90th and 99th percentile of seconds from purchase to delivery, per state."""
     market = open_marketplace(spark, folder)
-    delivered = market.with_known(market.order_lines(), CUSTOMER).where("delivered_at IS NOT NULL")
+    delivered = market.order_lines(Known(CUSTOMER)).where("delivered_at IS NOT NULL")
     percentiles = (50, 90, 99)
     estimates = F.percentile_approx(
         seconds_between("purchased_at", "delivered_at"),

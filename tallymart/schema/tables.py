@@ -14,7 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import calendar_month
-from tallymart.functions.text import parse
 from tallymart.schema import extracts
 from tallymart.schema.extracts import Extract
 
@@ -97,9 +96,7 @@ STAGED_ITEMS = _staging("order_items", extracts.ORDER_ITEMS)
 STAGED_ORDERS = _staging(
     "orders",
     extracts.ORDERS,
-    partition=Partition(
-        "purchase_month", lambda: calendar_month(parse("order_purchase_timestamp", extracts.TIME))
-    ),
+    partition=Partition("purchase_month", lambda: calendar_month("order_purchase_timestamp")),
     hidden=LAST_CHANGE,
 )
 STAGED_PAYMENTS = _staging("order_payments", extracts.ORDER_PAYMENTS)
@@ -358,6 +355,10 @@ FOREIGN_KEYS = {
     "sk_geografia_vendedor": GEOGRAPHY,
 }
 
+# Customers and sellers each lend the fact a geography key, through their postal prefix.
+POSTAL_PREFIX = {CUSTOMER: "customer_zip_code_prefix", SELLER: "seller_zip_code_prefix"}
+GEOGRAPHY_KEY = {CUSTOMER: "sk_geografia_cliente", SELLER: "sk_geografia_vendedor"}
+
 STAGING = (STAGED_ITEMS, STAGED_ORDERS, STAGED_PAYMENTS, STAGED_REVIEWS)
 FIXED_DIMENSIONS = (CALENDAR, ORDER_STATUS, PAYMENT_TYPE)
 SOURCED_DIMENSIONS = (CUSTOMER, SELLER, PRODUCT, GEOGRAPHY)

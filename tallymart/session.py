@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.sources.files import Folder
 
-# A best-selling product or a reseller can hold a third of all rows. Spark's own thresholds let
-# such a partition through on a small cluster, and never split one when the next step could
-# reuse the join's partitioning. Hash joins are allowed once the build side is measured as small.
-JOIN_DEFAULTS = {
+DEFAULTS = {
+    # A best-selling product or a reseller can hold a third of all rows. Spark's own thresholds let
+    # such a partition through on a small cluster, and it never splits one if the next step could
+    # have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing, without two sorts, once every partition of one side is measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Cached rows are mostly ids, which take twice as long to cache for next to no compression.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOIN_DEFAULTS) -> None:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULTS) -> None:
     """Set each of ``defaults`` that the session's owner has not set."""
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:

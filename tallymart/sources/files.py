@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
 from functools import cached_property
 from typing import Any
 
@@ -72,11 +72,20 @@ class Journal:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """Return the newest record and its number, or number 0 and an empty record."""
-        names = [name for name in self.folder.names() if re.fullmatch(r"\d+\.json", name)]
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self.folder.read_text(names[-1]))
+        # Numbers have no gaps, so a few probes find the last one however long a stream has run.
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
+        return number, json.loads(self.folder.read_text(_file_name(number))) if number else {}
 
     def add(self, number: int, record: dict[str, Any]) -> None:
         """Store a record. Fails if another writer took ``number`` first."""
-        self.folder.write_text(f"{number:010d}.json", json.dumps(record, indent=1))
+        self.folder.write_text(_file_name(number), json.dumps(record, indent=1))
+
+    def _lacks(self, number: int) -> bool:
+        return not (self.folder / _file_name(number)).exists()
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.functions.text import clean_text
-from tallymart.schema.extracts import Extract
+from tallymart.schema.extracts import Extract, Field
 from tallymart.session import apply_defaults
 from tallymart.sources import csv
 from tallymart.sources.files import Folder
@@ -37,10 +37,12 @@ class Landing:
         raise FileNotFoundError(f"{self.folder.path} has no {extract.name}.parquet or .csv")
 
     def read(self, extract: Extract, strict: bool = False) -> DataFrame:
-        path = self.path(extract)
-        if path.endswith(".parquet"):
-            return _trimmed(self.spark.read.schema(extract.schema).parquet(path), extract)
-        return csv.read_csv(self.spark, path, extract, strict)
+        """Read an extract. If ``strict``, a malformed number in a CSV file fails the read."""
+        return self._read(extract, extract.fields, strict)
+
+    def read_for_parsing(self, extract: Extract) -> DataFrame:
+        """Read an extract without trimming the text that ``parse`` takes with its padding on."""
+        return self._read(extract, [field for field in extract.fields if not field.holds], False)
 
     def stream(self, extract: Extract, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
         """Read an extract's files as they land, in batches of a bounded size."""
@@ -51,12 +53,18 @@ class Landing:
         # Files keep their time stamp when they are copied in, so none counts as too old.
         reader = reader.option("maxFileAge", "36500d")
         if name.endswith(".parquet"):
-            return _trimmed(reader.schema(extract.schema).parquet(pattern), extract)
+            return _trimmed(reader.schema(extract.schema).parquet(pattern), extract.fields)
         reader = reader.schema(csv.text_schema(extract.fields))
         text = reader.options(**csv.READ_OPTIONS, multiLine=True).csv(pattern)
         return text.select(*[csv.typed(field) for field in extract.fields])
 
+    def _read(self, extract: Extract, to_trim: Sequence[Field], strict: bool) -> DataFrame:
+        path = self.path(extract)
+        if path.endswith(".parquet"):
+            return _trimmed(self.spark.read.schema(extract.schema).parquet(path), to_trim)
+        return csv.read_csv(self.spark, path, extract, strict)
+
 
-def _trimmed(rows: DataFrame, extract: Extract) -> DataFrame:
-    text = [field.name for field in extract.fields if field.type == "string"]
+def _trimmed(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    text = [field.name for field in fields if field.type == "string"]
     return rows.withColumns({name: clean_text(name) for name in text})

@@ -151,6 +151,11 @@ class Warehouse:
             if not self.holds(table):
                 self.clear(table)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite a table whose many appends have left it in small files."""
+        rows = self.read(table, hidden=True)
+        self.replace(table, rows if table.partition else rows.hint("rebalance"), notes=self.notes(table))
+
     def superseded(self) -> list[str]:
         """List the data folders that no table's current version uses. Run it while no job runs."""
         unused = []

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.dates import calendar_month, days_between
-from tallymart.functions.text import parse
 from tallymart.plans.transactions import ORDER, typed_orders, typed_reviews
-from tallymart.schema.extracts import ORDER_REVIEWS, ORDERS, TIME
+from tallymart.schema.extracts import ORDER_REVIEWS, ORDERS
 from tallymart.schema.tables import STAGED_REVIEWS, Partition, Table
 from tallymart.session import cached
 from tallymart.sources.landing import Landing
@@ -119,6 +118,6 @@ def _with_digest(reviews: DataFrame) -> DataFrame:
     return reviews.withColumns(
         {
             "digest": F.unhex(F.sha2(F.to_json(F.array(*STAGED_REVIEWS.columns)), 256)),
-            "month": calendar_month(parse("review_creation_date", TIME)),
+            "month": calendar_month("review_creation_date"),
         }
     )

@@ -10,8 +10,9 @@ from tallymart.functions.dates import month_key
 from tallymart.functions.money import TOTAL
 from tallymart.jobs.fact import refresh_orders
 from tallymart.jobs.load import load_fact_inputs
+from tallymart.plans.lookups import Known
 from tallymart.plans.marketplace import ExtractMarketplace
-from tallymart.plans.transactions import ORDER, fits_calendar, typed_items
+from tallymart.plans.transactions import ORDER, typed_items
 from tallymart.schema.extracts import ORDER_ITEMS
 from tallymart.schema.tables import FACT, PRODUCT, STAGED_ITEMS, STAGING, Partition, Table
 from tallymart.session import cached
@@ -68,9 +69,9 @@ def start_daily_sales(
 
     def apply(items: DataFrame, batch_id: int) -> None:
         market = ExtractMarketplace(landing)
-        lines = market.orders().where(fits_calendar()).join(typed_items(items), ORDER)
         arrived = (
-            market.with_known(lines, PRODUCT)
+            market.attach(typed_items(items), Known(PRODUCT))
+            .join(market.calendar_orders(), ORDER)
             .selectExpr(ORDER, "category_name AS categoria", "purchase_date AS sale_date", "preco")
             .groupBy(*COUNTED_ORDERS.columns)
             .agg(F.count("*").alias("qtd_itens"), F.sum("preco").alias("receita_total"))
