@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.operators.constraints import (
-    VIOLATIONS,
     ConstraintViolation,
     accepted,
+    broken_rules,
     orphan_counts,
     reject_repeats,
     rejected,
@@ -132,6 +132,6 @@ def _validated(facts: DataFrame, market: Marketplace) -> DataFrame:
 
 
 def _violation_counts(screened: DataFrame, malformed: DataFrame) -> dict[str, int]:
-    broken = rejected(screened).select(F.explode(F.split(VIOLATIONS, ",")), F.lit(1))
+    broken = rejected(screened).select(broken_rules(), F.lit(1))
     found = broken.union(malformed.select(F.lit("malformed_value"), "row_count"))
     return dict(found.toDF("rule", "rows").groupBy("rule").sum("rows").collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_key
 from tallymart.jobs.fact import SALE_KEY, refresh_orders
 from tallymart.jobs.load import loaded_star
-from tallymart.jobs.merges import merge_changes
+from tallymart.jobs.merges import add_postal_areas, merge_changes
 from tallymart.jobs.staging import stage
 from tallymart.operators.changes import latest_changes, newer_changes
 from tallymart.operators.constraints import accepted, rejected, screen
@@ -18,7 +18,7 @@ from tallymart.operators.joins import join_summary, union_all
 from tallymart.plans.fact import key_map
 from tallymart.plans.marketplace import StoredMarketplace
 from tallymart.plans.transactions import ORDER
-from tallymart.schema.extracts import ORDER_UPDATES
+from tallymart.schema.extracts import GEOLOCATION, ORDER_UPDATES
 from tallymart.schema.tables import (
     CUSTOMER,
     FACT,
@@ -84,6 +84,23 @@ def rekey_facts(warehouse: Warehouse) -> None:
         warehouse.upsert(FACT, repaired)
 
 
+def merge_member_feeds(landing: Landing, warehouse: Warehouse) -> None:
+    """Merge the customer, seller and product changes, side by side."""
+    feeds = {dimension: landing.read(dimension.feed.extract) for dimension in FED_DIMENSIONS}
+    merges = [partial(merge_changes, warehouse, *feed) for feed in feeds.items()]
+    run_together(warehouse.spark, *merges)
+
+
+def refresh_warehouse(landing: Landing, warehouse: Warehouse) -> None:
+    """Bring the star up to date with all feeds. Safe to run again, also after a failure."""
+    add_postal_areas(warehouse, landing.read(GEOLOCATION))
+    merge_member_feeds(landing, warehouse)
+    changes = landing.read(ORDER_UPDATES)
+    apply_order_changes(warehouse, changes)
+    refresh_orders(warehouse, changes.select("order_id"))
+    rekey_facts(warehouse)
+
+
 def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Apply the order feed month by month as it was received, and return the staged orders."""
     landing, warehouse = Landing(spark, folder), Warehouse.at(spark, target)
@@ -131,8 +148,7 @@ def rekey_late_members(spark: SparkSession, folder: str, target: str | None = No
     """Merge the member feeds, repair the fact, and list each key that stopped being unknown."""
     landing, warehouse = Landing(spark, folder), loaded_star(spark, folder, target)
     before = warehouse.read(FACT)
-    feeds = {dimension: landing.read(dimension.feed.extract) for dimension in FED_DIMENSIONS}
-    run_together(spark, *[partial(merge_changes, warehouse, *feed) for feed in feeds.items()])
+    merge_member_feeds(landing, warehouse)
     rekey_facts(warehouse)
 
     market = StoredMarketplace(warehouse)

@@ -30,6 +30,11 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(VIOLATIONS) != "")
 
 
+def broken_rules() -> Column:
+    """Select this from rejected rows to get a row for each ``rule`` they broke."""
+    return F.explode(F.split(VIOLATIONS, ",")).alias("rule")
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that two or more rows hold, with their ``row_count``."""
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")

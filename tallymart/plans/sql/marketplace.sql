@@ -102,12 +102,23 @@ areas AS (
     FROM points GROUP BY prefix
 ),
 positions AS (FROM areas WHERE abs(lat) <= 90 AND abs(lng) <= 180),
-statuses (sk, code) AS (
-    VALUES (1, 'delivered'), (2, 'shipped'), (3, 'canceled'), (4, 'unavailable'),
-           (5, 'invoiced'), (6, 'processing'), (7, 'created'), (8, 'approved')
-),
-payment_types (sk, code) AS (
-    VALUES (1, 'credit_card'), (2, 'boleto'), (3, 'voucher'), (4, 'debit_card'), (5, 'not_defined')
+-- The fixed order statuses and payment types, with their keys and labels.
+statuses (sk, code, label) AS (
+    VALUES (1, 'delivered', 'Entregue'),
+           (2, 'shipped', 'Enviado'),
+           (3, 'canceled', 'Cancelado'),
+           (4, 'unavailable', 'Indisponível'),
+           (5, 'invoiced', 'Faturado'),
+           (6, 'processing', 'Em Processamento'),
+           (7, 'created', 'Criado'),
+           (8, 'approved', 'Aprovado')
+),
+payment_types (sk, code, label) AS (
+    VALUES (1, 'credit_card', 'Cartão de Crédito'),
+           (2, 'boleto', 'Boleto Bancário'),
+           (3, 'voucher', 'Voucher / Vale'),
+           (4, 'debit_card', 'Cartão de Débito'),
+           (5, 'not_defined', 'Não Definido')
 ),
 
 items AS (

@@ -1,12 +1,16 @@
 """Data quality checks. Each takes a session and a folder, and returns its findings."""
 
+from tallymart.quality.consistency import (
+    check_order_timeline,
+    check_postal_states,
+    reconcile_payments,
+)
 from tallymart.quality.keys import (
     check_foreign_keys,
     check_source_references,
     check_unique_keys,
     unknown_key_counts,
 )
-from tallymart.quality.orders import check_order_timeline, reconcile_payments
 from tallymart.quality.values import (
     check_code_domains,
     check_missing_values,
@@ -19,6 +23,7 @@ __all__ = [
     "check_foreign_keys",
     "check_missing_values",
     "check_order_timeline",
+    "check_postal_states",
     "check_source_references",
     "check_unique_keys",
     "check_value_bounds",

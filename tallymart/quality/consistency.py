@@ -1,4 +1,4 @@
-"""Checks on whether an order's own figures agree with each other."""
+"""Checks on whether values that describe the same thing agree with each other."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tallymart.functions.dates import seconds_between
 from tallymart.functions.money import TOTAL, total
+from tallymart.functions.text import pad_prefix
+from tallymart.operators.joins import union_all
 from tallymart.plans.marketplace import open_marketplace
 from tallymart.plans.transactions import ORDER, payment_summary
+from tallymart.schema.tables import CUSTOMER, GEOGRAPHY, POSTAL_PREFIX, SELLER
 
 # Rules about the order of events: the time that should come first, and the one that follows it.
 SEQUENCE_RULES = {
@@ -66,3 +69,27 @@ def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("mismatch")
     )
     return orders.withColumn("verdict", verdict)
+
+
+def check_postal_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the customers and sellers whose state is not that of their postal prefix.
+
+    Their sales fall under one state in the business views and under another on a map drawn from
+    the geography dimension.
+    """
+    market = open_marketplace(spark, folder)
+    states = {CUSTOMER: "customer_state", SELLER: "seller_state"}
+    members = union_all(
+        market.members(dimension)
+        .select(F.lit(dimension.name), state, pad_prefix(POSTAL_PREFIX[dimension]))
+        .toDF("dimension", "member_state", GEOGRAPHY.natural_key)
+        for dimension, state in states.items()
+    )
+    return (
+        members.groupBy(members.columns)
+        .count()
+        .join(market.members(GEOGRAPHY), GEOGRAPHY.natural_key)
+        .where("member_state != state")
+        .groupBy("dimension", "member_state", F.col("state").alias("area_state"))
+        .agg(F.sum("count").alias("members"), F.count("*").alias("prefixes"))
+    )

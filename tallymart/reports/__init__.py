@@ -38,6 +38,7 @@ from tallymart.reports.payments import (
     order_payment_summary,
     order_rollup,
     payment_mix,
+    sales_by_status_and_payment,
 )
 from tallymart.reports.products import (
     category_revenue_concentration,
@@ -52,7 +53,12 @@ from tallymart.reports.summaries import (
     approx_heavy_hitters,
     dashboard_cube,
 )
-from tallymart.reports.trends import daily_sales_spikes, join_date_roles, monthly_sales_growth
+from tallymart.reports.trends import (
+    daily_sales_spikes,
+    join_date_roles,
+    monthly_sales_growth,
+    sales_by_weekday,
+)
 
 __all__ = [
     "allocate_payments_exact",
@@ -86,6 +92,8 @@ __all__ = [
     "revenue_by_category",
     "review_delivery_correlation",
     "review_vs_delivery",
+    "sales_by_status_and_payment",
+    "sales_by_weekday",
     "seller_scorecard",
     "shipping_lane_bottlenecks",
     "top_categories",

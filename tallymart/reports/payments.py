@@ -10,8 +10,8 @@ from tallymart.operators.allocation import allocate_exactly
 from tallymart.operators.joins import join_summary
 from tallymart.plans.fact import lookup_keys
 from tallymart.plans.marketplace import open_marketplace
-from tallymart.plans.transactions import ORDER, payment_summary
-from tallymart.schema.tables import CODE_LISTS, NOT_APPLICABLE, PAYMENT_TYPE
+from tallymart.plans.transactions import ORDER, payment_summary, price_totals
+from tallymart.schema.tables import CODE_LISTS, NOT_APPLICABLE, ORDER_STATUS, PAYMENT_TYPE
 
 
 def order_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +81,22 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
         "paid_total",
         "mean_instalments",
     )
+
+
+def sales_by_status_and_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue by status and main payment type.
+
+    The business views count every status. This shows how much of their revenue was cancelled or is
+    still under way, and whether some way of paying falls through more often.
+    """
+    market = open_marketplace(spark, folder)
+    sold = market.with_payments(market.calendar_orders().join(price_totals(market.items()), ORDER))
+    code_lists = ORDER_STATUS, PAYMENT_TYPE
+    totals = (
+        lookup_keys(sold, market.dimension, *code_lists)
+        .groupBy(*[codes.surrogate_key for codes in code_lists])
+        .agg(F.count("*").alias("qtd_pedidos"), total("price_total").alias("receita_total"))
+    )
+    for codes in code_lists:
+        totals = totals.join(F.broadcast(market.dimension(codes)), codes.surrogate_key)
+    return totals.select("descricao_status", "descricao_pagamento", "qtd_pedidos", "receita_total")

@@ -39,6 +39,26 @@ def join_date_roles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per quarter and day of the week, to plan staff and campaigns around the weekend."""
+    market = open_marketplace(spark, folder)
+    days = market.sales().groupBy(F.col("sk_data_compra").alias("sk_data"))
+    daily = days.agg(
+        F.count_distinct(ORDER).alias("orders"),
+        F.count("*").alias("items"),
+        total("preco").alias("revenue"),
+    )
+    return (
+        daily.join(F.broadcast(market.dimension(CALENDAR)), "sk_data")
+        .groupBy("ano", "trimestre", "dia_semana", "flag_fim_semana")
+        .agg(
+            F.sum("orders").alias("qtd_pedidos"),
+            F.sum("items").alias("qtd_itens"),
+            total("revenue").alias("receita_total"),
+        )
+    )
+
+
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue for every month, with its running total and its ratio to a month and a year before."""
     month = "mes_referencia"

@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -102,3 +103,8 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def stated_in_sql(package: str) -> list[str]:
+    """The names of a package's queries that have a plain SQL statement."""
+    return sorted(path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())
