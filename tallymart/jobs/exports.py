@@ -101,7 +101,8 @@ def export_warehouse_to_database(
 
     The star is exported twice, so the totals also show that an export replaces the one before.
     """
-    warehouse, database = loaded_star(spark, folder, target), database or Database.embedded()
+    database = database or Database.embedded(spark)
+    warehouse = loaded_star(spark, folder, target)
     for _ in range(2):
         export_star(warehouse, database, batch_size)
     return exported_totals(warehouse, database)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.plans.lookups import Known
@@ -12,43 +12,50 @@ from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema.tables import PRODUCT
 from tallymart.session import materialize
 
+# After this many weeks a past week counts half: for the overall level, and for a category's share.
+LEVEL_HALF_LIFE = 5
+SHARE_HALF_LIFE = 26
+
 
 def forecast_category_demand(
-    spark: SparkSession,
-    folder: str,
-    first_week: date = date(2018, 8, 6),
-    weeks: int = 8,
-    half_life_weeks: float = 4,
+    spark: SparkSession, folder: str, first_week: date = date(2018, 8, 6), weeks: int = 8
 ) -> DataFrame:
     """Forecast items per category for the weeks from ``first_week``, beside what was really sold.
 
-    The forecast is exponential smoothing of the weeks before. Written as a weighted sum it is one
-    aggregate for all categories, in which a week without sales needs no row.
+    The marketplace's recent weekly level is split by each category's long-run share, since a small
+    category's own last weeks are mostly noise. Both are exponentially smoothed. Written as weighted
+    sums they are one aggregate for all categories, in which a week without sales needs no row.
     """
-    market = open_marketplace(spark, folder)
     week = F.floor(F.datediff("purchase_date", F.lit(first_week)) / 7)
     weekly = (
-        market.sales(Known(PRODUCT))
+        open_marketplace(spark, folder)
+        .sales(Known(PRODUCT))
         .groupBy(F.col("category_name").alias("categoria"), week.alias("week"))
         .count()
     )
-    decay = 0.5 ** (1 / half_life_weeks)
-    weight = F.when(F.col("week") < 0, (1 - decay) * F.pow(decay, -1 - F.col("week")))
     actuals = [F.expr(f"sum(if(week = {ahead}, count, 0))") for ahead in range(weeks)]
     categories = materialize(
         weekly.groupBy("categoria")
         .agg(
             F.min("week").alias("since"),
-            F.sum(weight * F.col("count")).alias("level"),
+            _smoothed(LEVEL_HALF_LIFE).alias("level"),
+            _smoothed(SHARE_HALF_LIFE).alias("weight"),
             F.array(*actuals).alias("actuals"),
         )
         .where("since < 0")
     )
-    # Over a short history the weights add up to less than 1.
-    weight_sum = categories.agg(1 - F.pow(decay, -F.min("since"))).scalar()
+    # Over a short history the smoothing weights add up to less than 1.
+    level = F.sum("level") / (1 - F.pow(2, F.min("since") / LEVEL_HALF_LIFE))
+    items_per_weight = categories.agg(level / F.sum("weight")).scalar()
     return categories.select("*", F.posexplode("actuals").alias("ahead", "actual_items")).select(
         "categoria",
         F.date_add(F.lit(first_week), 7 * F.col("ahead")).alias("week_start"),
         "actual_items",
-        (F.col("level") / weight_sum).alias("forecast_items"),
+        (F.col("weight") * items_per_weight).alias("forecast_items"),
     )
+
+
+def _smoothed(half_life: int) -> Column:
+    """Aggregate: weekly items before week 0, weighted down the further back they lie."""
+    decay, age = 0.5 ** (1 / half_life), -1 - F.col("week")
+    return F.sum(F.when(age >= 0, (1 - decay) * F.pow(decay, age) * F.col("count")))

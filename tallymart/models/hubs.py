@@ -43,8 +43,10 @@ def _cluster(demand: DataFrame, count: int) -> list[Point]:
     if count < 2:
         return [(0.0, 0.0)]
     points = (
-        demand.repartition(_SEED_PARTITIONS, "zip_code_prefix")
-        .sortWithinPartitions("zip_code_prefix")
+        demand.groupBy(*POSITION)
+        .agg(F.sum("item_count").alias("item_count"))
+        .repartition(_SEED_PARTITIONS, *POSITION)
+        .sortWithinPartitions(*POSITION)
         .withColumn("features", array_to_vector(F.array(*POSITION)))
     )
     model = KMeans(k=count, weightCol="item_count", seed=0, maxIter=500, tol=SETTLED / 10).fit(points)

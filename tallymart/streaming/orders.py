@@ -96,7 +96,7 @@ def start_overdue_orders(
         seen = F.lit(warehouse.notes(OVERDUE_ORDERS).get("clock")).cast("timestamp_ntz")
         (now,) = latest.agg(F.greatest(F.max("last_changed_at"), seen).cast("string")).first()
         is_open = F.isnull("status_pedido") | ~F.col("status_pedido").isin(*CLOSED)
-        awaited = latest.where(is_open & F.isnull("delivered_at") & F.isnotnull("promised_at"))
+        awaited = latest.where(is_open & F.isnull("delivered_at")).dropna(subset=[ORDER, "promised_at"])
         warehouse.upsert(AWAITED_ORDERS, awaited, replacing=latest.select(ORDER))
 
         clock = F.lit(now).cast("timestamp_ntz")
