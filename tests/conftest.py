@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
         # A zone whose clocks skip midnight each October shows up any use of zoned times.

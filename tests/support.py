@@ -36,7 +36,10 @@ def write_rows(path: Path, extract: Extract, rows: Iterable[Sequence]) -> None:
     """Write rows of an extract as Parquet. Short rows are filled up with nulls."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in extract.columns.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), path)
+    # A running stream must not see the file half written, and it ignores names with a dot first.
+    draft = path.with_name(f".{path.name}")
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), draft)
+    draft.replace(path)
 
 
 def write_extracts(folder: Path, rows: Mapping[Extract, Iterable[Sequence]]) -> str:
