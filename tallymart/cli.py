@@ -1,4 +1,4 @@
-"""The command line. Every command ends with status 0, or with 1 if its job failed or was refused."""
+"""The command line. A command ends with status 1 if its job failed or was refused."""
 
 from __future__ import annotations
 
@@ -6,11 +6,13 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import models, quality, reports, streaming
 from tallymart.jobs import dimensions, exports, fact, incremental, load, staging, views
+from tallymart.models.orders import score_orders
 from tallymart.operators.constraints import ConstraintViolation
 from tallymart.schema.tables import FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, STAGING, STAR
 from tallymart.session import new_session
@@ -106,6 +108,11 @@ def run_report(options: Options) -> DataFrame:
     return REPORTS[options.name](options.spark, options.folder, **destination)
 
 
+def run_score(options: Options) -> DataFrame:
+    """apply a stored order model to recent orders"""
+    return score_orders(options.spark, options.folder, options.model, options.since)
+
+
 def run_sql(options: Options) -> DataFrame:
     """query the layers stg, dw and bi"""
     for table in STAGING:
@@ -177,6 +184,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     add("folder")
     add("--store", help="where a report that stores a summary or model should keep it")
+    add = command(run_score)
+    add("model", help="the folder given to a predict report as --store")
+    add("folder")
+    add("since", type=date.fromisoformat, help="the first purchase date to score")
     add = command(run_sql, target)
     add("query")
     command(run_flatten, target)

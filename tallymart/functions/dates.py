@@ -32,7 +32,8 @@ def key_date(key: str) -> Column:
 
 def in_calendar(time: str, if_missing: bool = False) -> Column:
     """Tell whether the date dimension covers ``time``."""
-    return F.expr(f"coalesce(year({time}) IN ({', '.join(map(str, CALENDAR_YEARS))}), {if_missing})")
+    years = ", ".join(map(str, CALENDAR_YEARS))
+    return F.expr(f"coalesce(year({time}) IN ({years}), {if_missing})")
 
 
 def calendar_month(time: str) -> Column:

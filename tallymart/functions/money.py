@@ -5,6 +5,8 @@ The ``*_sql`` forms exist so that published SQL views and DataFrame reports shar
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,14 @@ def total_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL)
 
 
+def to_cents(amount: Column) -> Column:
+    return (amount * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    return (cents * F.lit(Decimal("0.01"))).cast(TOTAL)
+
+
 def pro_rata(amount: str, weight: str, weight_sum: str) -> Column:
     """The share ``weight / weight_sum`` of ``amount``, to the cent.
 

@@ -18,19 +18,23 @@ from tallymart.operators.constraints import (
     require_types,
     screen,
 )
-from tallymart.operators.joins import union_all
+from tallymart.operators.joins import join_summary, union_all
 from tallymart.operators.keys import fill_keys, highest_key, number_rows
-from tallymart.plans.fact import dimension_keys, fact_candidates, fact_rules
+from tallymart.plans.dimensions import with_unknown_member
+from tallymart.plans.fact import ReadDimension, dimension_keys, fact_candidates, fact_rules
 from tallymart.plans.marketplace import Marketplace, StoredMarketplace
 from tallymart.plans.transactions import ORDER
 from tallymart.quality.values import malformed_values
 from tallymart.schema import tables
-from tallymart.schema.tables import FACT, Table, quarantine
+from tallymart.schema.tables import CUSTOMER, FACT, Table, quarantine
 from tallymart.session import cached, run_together
 from tallymart.sources.warehouse import Warehouse
 
 SALE_KEY = "sk_venda"
 
+# A refresh of at most this many orders broadcasts their customer ids.
+FEW_ORDERS = 200_000
+
 REJECTED_SALES = quarantine(FACT.name, {c: t for c, t in FACT.columns.items() if c != SALE_KEY})
 MALFORMED_VALUES = Table(
     "quarantine",
@@ -76,7 +80,7 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
         screened = reject_repeats(screened, FACT.key)
         if strict and (counts := _violation_counts(screened, malformed)):
             raise RebuildRefused(counts)
-        facts = _validated(accepted(screened), market)
+        facts = _validated(accepted(screened), market.dimension)
         facts = number_rows(facts, SALE_KEY, FACT.key, lead=FACT.partition.value())
         run_together(
             warehouse.spark,
@@ -96,17 +100,19 @@ def refresh_orders(warehouse: Warehouse, order_ids: DataFrame) -> None:
     highest = max(highest_key(fact, SALE_KEY), warehouse.notes(FACT).get("highest_key", 0))
     with cached(order_ids.toDF(ORDER).dropna().distinct()) as affected:
         # Counting fills the cache, which tells the planner whether the ids can be broadcast.
-        if affected.count() == 0:
+        count = affected.count()
+        if count == 0:
             return
-        *sources, old = (
-            rows.join(affected, ORDER, "left_semi")
+        items, orders, payments, reviews, old = (
+            join_summary(rows, affected, [ORDER], "left_semi")
             for rows in (market.items(), market.orders(), market.payments(), market.reviews(), fact)
         )
-        candidates = fact_candidates(*sources, market.dimension)
+        read = _own_customers(market, orders) if count <= FEW_ORDERS else market.dimension
+        candidates = fact_candidates(items, orders, payments, reviews, read)
         candidates = candidates.join(old.select(*FACT.key, SALE_KEY), list(FACT.key), "left")
         with cached(screen(candidates, fact_rules())) as screened:
             screened = reject_repeats(screened, FACT.key)
-            facts = fill_keys(_validated(accepted(screened), market), SALE_KEY, FACT.key, highest)
+            facts = fill_keys(_validated(accepted(screened), read), SALE_KEY, FACT.key, highest)
             run_together(
                 warehouse.spark,
                 lambda: warehouse.upsert(REJECTED_SALES, rejected(screened), affected),
@@ -123,10 +129,18 @@ def reload_month(warehouse: Warehouse, month: int) -> None:
     refresh_orders(warehouse, staged.union(warehouse.read(FACT, [month]).select(ORDER)))
 
 
-def _validated(facts: DataFrame, market: Marketplace) -> DataFrame:
+def _own_customers(market: Marketplace, orders: DataFrame) -> ReadDimension:
+    """Cut the customers, who are as many as all orders, down to those of a few orders."""
+    ids = F.broadcast(orders.select(CUSTOMER.natural_key))
+    known = market.members(CUSTOMER).join(ids, CUSTOMER.natural_key, "left_semi")
+    subset = with_unknown_member(known, CUSTOMER)
+    return lambda dimension: subset if dimension is CUSTOMER else market.dimension(dimension)
+
+
+def _validated(facts: DataFrame, read: ReadDimension) -> DataFrame:
     """Check what no input should be able to break: the amounts' precision and the foreign keys."""
     require_types(facts, FACT.columns)
-    orphans = orphan_counts(facts, dimension_keys(market.dimension)).where("orphan_rows > 0")
+    orphans = orphan_counts(facts, dimension_keys(read)).where("orphan_rows > 0")
     require_none(orphans, "facts point at members that do not exist")
     return facts
 

@@ -15,7 +15,8 @@ SELECT order_id AS nk_order_id, item AS order_item_id,
             WHEN update_id IS NULL THEN 'untouched' ELSE 'refreshed' END AS change_type,
        sk_data_compra, sk_data_entrega, sk_status_pedido, days AS dias_entrega_real,
        late AS flag_entrega_atrasada,
-       if(late IS NULL, NULL, ifnull(previous_sk, (SELECT count(*) FROM before) + row_number() OVER (
+       if(late IS NULL, NULL, ifnull(previous_sk, (SELECT count(*) FROM before)
+           + row_number() OVER (
            PARTITION BY previous_sk ORDER BY md5(order_id || '/' || item)
        ))) AS sk_venda,
        previous_sk

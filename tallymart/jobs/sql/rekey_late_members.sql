@@ -1,6 +1,7 @@
 WITH arrivals (key_column, natural_key, taken) AS (
     SELECT 'sk_cliente', profile_id, (SELECT count(*) FROM customers)
-    FROM latest_profiles ANTI JOIN customers ON profile_id = customer_id WHERE profile_type = 'customer'
+    FROM latest_profiles ANTI JOIN customers ON profile_id = customer_id
+    WHERE profile_type = 'customer'
     UNION ALL
     SELECT 'sk_vendedor', profile_id, (SELECT count(*) FROM sellers)
     FROM latest_profiles ANTI JOIN sellers ON profile_id = seller_id WHERE profile_type = 'seller'
@@ -8,7 +9,8 @@ WITH arrivals (key_column, natural_key, taken) AS (
     SELECT 'sk_produto', product_id, (SELECT count(*) FROM products)
     FROM latest_products ANTI JOIN products USING (product_id)
 ), numbered AS (
-    SELECT *, taken + row_number() OVER (PARTITION BY key_column ORDER BY md5(natural_key)) AS new_key
+    SELECT *,
+           taken + row_number() OVER (PARTITION BY key_column ORDER BY md5(natural_key)) AS new_key
     FROM arrivals
 ), wanted AS (
     UNPIVOT facts ON customer_id AS sk_cliente, seller_id AS sk_vendedor, product_id AS sk_produto

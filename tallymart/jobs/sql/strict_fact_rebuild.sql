@@ -8,7 +8,8 @@ WITH counts AS (
                SELECT count(order_purchase_timestamp) + count(order_delivered_customer_date)
                       + count(order_estimated_delivery_date)
                FROM staged_orders
-           ) - (SELECT count(purchase) + count(delivery) + count(estimate) FROM orders) AS malformed_value,
+           ) - (SELECT count(purchase) + count(delivery) + count(estimate)
+           FROM orders) AS malformed_value,
            count(*) FILTER (purchase IS NULL) AS purchase_missing,
            count(*) FILTER (year(purchase) NOT BETWEEN 2016 AND 2019) AS purchase_outside_calendar,
            count(*) FILTER (year(delivery) NOT BETWEEN 2016 AND 2019) AS delivery_outside_calendar

@@ -23,7 +23,8 @@ def publish_views(warehouse: Warehouse) -> None:
         sales = warehouse.sql_name(FACT)
         if view.dimension:
             key, members = view.dimension.surrogate_key, warehouse.sql_name(view.dimension)
-            sales = f"(SELECT * FROM {sales} JOIN {members} USING ({key}) WHERE {key} != {UNKNOWN_KEY})"
+            joined = f"{sales} JOIN {members} USING ({key})"
+            sales = f"(SELECT * FROM {joined} WHERE {key} != {UNKNOWN_KEY})"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view.name} AS {view.sql(sales)}")
 
 

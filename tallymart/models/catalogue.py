@@ -38,17 +38,17 @@ def impute_product_category(spark: SparkSession, folder: str, folds: int = 3) ->
     filled = products.fillna({name: mean or 0.0 for name, mean in zip(PRODUCT_MEASURES, means)})
     assembler = VectorAssembler(inputCols=list(PRODUCT_MEASURES), outputCol="features")
     described = assembler.transform(filled)
+    given, guess = ("product_id", "category_name"), "predicted_category"
 
     def predict(fold: int) -> DataFrame:
         held_out = described.where(F.col("fold") == fold)
         if not set(labelled) - {fold}:
-            return held_out.select("product_id", "category_name", F.lit(None).cast("string"))
+            return held_out.select(*given, F.lit(None).cast("string").alias(guess))
         examples = described.where(F.col("fold") != fold).dropna(subset="category_name")
         indexer = StringIndexer(inputCol="category_name", outputCol="label")
         learner = NaiveBayes(modelType="gaussian", probabilityCol="", rawPredictionCol="")
         categories, model = Pipeline(stages=[indexer, learner]).fit(examples).stages
-        names = IndexToString(inputCol="prediction", outputCol="guess", labels=categories.labels)
-        return names.transform(model.transform(held_out)).select("product_id", "category_name", "guess")
+        names = IndexToString(inputCol="prediction", outputCol=guess, labels=categories.labels)
+        return names.transform(model.transform(held_out)).select(*given, guess)
 
-    guesses = run_together(spark, *[partial(predict, fold) for fold in range(folds)])
-    return union_all(part.toDF("product_id", "category_name", "predicted_category") for part in guesses)
+    return union_all(run_together(spark, *[partial(predict, fold) for fold in range(folds)]))

@@ -28,15 +28,17 @@ def fit_freight_model(spark: SparkSession, folder: str) -> DataFrame:
     sales = market.sales(Known(PRODUCT), *ROUTE).withColumn("distance_km", route_km())
     examples = sales.selectExpr(*[f"double({sql}) AS {name}" for name, sql in variables.items()])
     covariances = [F.array(*[F.covar_pop(a, b) for b in variables]) for a in TERMS]
-    moments = examples.dropna().agg(
+    summary = examples.dropna().agg(
         F.count("*").alias("items"),
         F.array(*[F.min(name) < F.max(name) for name in TERMS]).alias("varies"),
         F.array(*map(F.avg, variables)).alias("means"),
         F.array(*covariances).alias("covariances"),
-    ).first()
+    )
+    moments = summary.first()
     fitted = zip(["intercept", *TERMS], _coefficients(moments))
     rows = [(term, coefficient, moments.items) for term, coefficient in fitted]
-    return literal_rows(spark, rows, {"term": "string", "coefficient": "double", "item_count": "bigint"})
+    columns = {"term": "string", "coefficient": "double", "item_count": "bigint"}
+    return literal_rows(spark, rows, columns)
 
 
 def _coefficients(moments: Row) -> list[float | None]:

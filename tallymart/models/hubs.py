@@ -49,7 +49,8 @@ def _cluster(demand: DataFrame, count: int) -> list[Point]:
         .sortWithinPartitions(*POSITION)
         .withColumn("features", array_to_vector(F.array(*POSITION)))
     )
-    model = KMeans(k=count, weightCol="item_count", seed=0, maxIter=500, tol=SETTLED / 10).fit(points)
+    learner = KMeans(k=count, weightCol="item_count", seed=0, maxIter=500, tol=SETTLED / 10)
+    model = learner.fit(points)
     # The last bits of a distributed sum vary from run to run, and are rounded away.
     return [(round(float(lat), 6), round(float(lng), 6)) for lat, lng in model.clusterCenters()]
 
@@ -67,7 +68,8 @@ def _settle(demand: DataFrame, centres: list[Point], count: int) -> list[Point]:
             return centres
         centres = list(moved.values())
         if len(centres) < count:
-            farthest = _assign(demand, centres).agg(F.max(F.struct("distance", *POSITION))).first()[0]
+            worst_served = F.max(F.struct("distance", *POSITION))
+            farthest = _assign(demand, centres).agg(worst_served).first()[0]
             centres.append((farthest.latitude, farthest.longitude))
 
 

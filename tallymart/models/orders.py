@@ -46,18 +46,29 @@ AT_DELIVERY = {
 
 @dataclass(frozen=True)
 class Outcome:
-    """Something to predict. ``label`` and the ``features`` are SQL over ``order_profiles``."""
+    """Something to predict.
+
+    ``label`` and the ``features`` are SQL over ``order_profiles``, and ``answer`` turns the
+    ``fitted`` label into the prediction.
+    """
 
     name: str
     label: str
     family: str
     features: dict[str, str]
+    answer: str = "fitted"
 
 
-LATENESS = Outcome("late_delivery", "int(was_late)", "binomial", AT_PURCHASE)
-LOW_SCORE = Outcome("low_review", "int(review_score <= 2)", "binomial", AT_DELIVERY)
+LATENESS = Outcome("late_delivery", "double(was_late)", "binomial", AT_PURCHASE)
+LOW_SCORE = Outcome("low_review", "double(review_score <= 2)", "binomial", AT_DELIVERY)
 # Least squares on the logarithm aims at the median, which is what absolute errors reward.
-DURATION = Outcome("delivery_days", "ln(1 + greatest(dias_entrega_real, 0))", "gaussian", AT_PURCHASE)
+DURATION = Outcome(
+    "delivery_days",
+    "log1p(greatest(dias_entrega_real, 0))",
+    "gaussian",
+    AT_PURCHASE,
+    answer="if(fitted < 0, 0, expm1(fitted))",
+)
 
 
 @dataclass(frozen=True)
@@ -73,7 +84,7 @@ class OrderModel:
 
     @classmethod
     def fit(cls, orders: DataFrame, outcome: Outcome) -> OrderModel:
-        orders = orders.withColumn("label", F.expr(outcome.label).cast("double")).dropna(subset="label")
+        orders = orders.withColumn("label", F.expr(outcome.label)).dropna(subset="label")
         sellers = materialize(
             orders.groupBy("nk_seller_id").agg(
                 F.count("handling_days").alias("seller_orders"),
@@ -102,13 +113,14 @@ class OrderModel:
         )
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Add the ``prediction`` of the label to rows of ``order_profiles``."""
+        """Add the ``prediction`` to rows of ``order_profiles``."""
         return self.pipeline.transform(orders.join(self.sellers, "nk_seller_id", "left"))
 
 
 def order_profiles(market: Marketplace) -> DataFrame:
     """One row per order with facts. Its first item's seller stands for where it ships from."""
-    baskets = market.items().groupBy(ORDER).agg(
+    items = market.items()
+    baskets = items.groupBy(ORDER).agg(
         F.count("*").alias("item_count"),
         F.min_by("nk_seller_id", "order_item_id").alias("nk_seller_id"),
     )
@@ -141,8 +153,8 @@ def predict_delivery_days(
 ) -> DataFrame:
     """The days an order will take, as known at purchase. Saves the model to ``target``."""
     scored = _backtest(order_profiles(open_marketplace(spark, folder)), DURATION, cutoff, target)
-    days = "if(prediction < 0, 0, expm1(prediction))"
-    return scored.selectExpr(ORDER, "dias_entrega_real AS actual_days", f"{days} AS predicted_days")
+    names = {"dias_entrega_real": "actual_days", "prediction": "predicted_days"}
+    return scored.select(ORDER, *names).withColumnsRenamed(names)
 
 
 def predict_low_review(
@@ -155,6 +167,12 @@ def predict_low_review(
     return scored.selectExpr(ORDER, "review_score <= 2 AS was_low", "prediction AS low_probability")
 
 
+def score_orders(spark: SparkSession, folder: str, model: str, since: date) -> DataFrame:
+    """Apply the model saved in the folder ``model`` to the orders bought from ``since`` on."""
+    orders = order_profiles(open_marketplace(spark, folder)).where(F.col("purchase_date") >= since)
+    return OrderModel.load(spark, model).score(orders).select(ORDER, "prediction")
+
+
 def _backtest(profiles: DataFrame, outcome: Outcome, cutoff: date, target: str | None) -> DataFrame:
     orders = materialize(profiles)
     is_recent = F.col("purchase_date") >= cutoff
@@ -174,22 +192,28 @@ def _fit_pipeline(examples: DataFrame, outcome: Outcome) -> PipelineModel:
         )
         .first()
     )
+    answer = f"{outcome.answer} AS prediction"
     if not summary.varies:
         nothing_learned = 0 if outcome.family == "binomial" else "NULL"
         constant = nothing_learned if summary.label is None else summary.label
-        statement = f"SELECT *, double({constant}) AS prediction FROM __THIS__"
-        return PipelineModel([SQLTransformer(statement=statement)])
+        return PipelineModel([_adding(f"double({constant}) AS fitted", answer)])
 
-    inputs = {f"{name}_input": f"coalesce({name}, {summary[name] or 0})" for name in outcome.features}
+    # A missing feature takes its mean over the training orders.
+    inputs = {f"{f}_input": f"coalesce({f}, {summary[f] or 0})" for f in outcome.features}
     inputs["seller_input"] = (
         f"(coalesce(seller_days, 0) + {PRIOR_ORDERS * (summary.handling_days or 0)})"
         f" / (coalesce(seller_orders, 0) + {PRIOR_ORDERS})"
     )
-    columns = ", ".join([*derived, *[f"double({sql}) AS {name}" for name, sql in inputs.items()]])
     stages = [
-        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        _adding(*derived, *[f"double({sql}) AS {name}" for name, sql in inputs.items()]),
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
     ]
-    learner = GeneralizedLinearRegression(family=outcome.family, regParam=1e-3, tol=1e-3)
+    learner = GeneralizedLinearRegression(
+        family=outcome.family, regParam=1e-3, tol=1e-3, predictionCol="fitted"
+    )
     with cached(PipelineModel(stages).transform(examples).select("label", "features")) as vectors:
-        return PipelineModel([*stages, learner.fit(vectors)])
+        return PipelineModel([*stages, learner.fit(vectors), _adding(answer)])
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

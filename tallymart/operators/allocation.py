@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import TOTAL
-from tallymart.operators.joins import join_summary
 from tallymart.operators.ranking import sum_before
 from tallymart.session import materialize
 
 ROWS_PER_WINDOW = 100_000
 
-AddTotals = Callable[[DataFrame, dict[str, Column]], DataFrame]
-
 
 def allocate_exactly(rows: DataFrame, rows_per_window: int = ROWS_PER_WINDOW) -> DataFrame:
     """Split each group's ``amount`` by ``weight``, by the largest remainder method.
 
-    ``rows`` has ``group``, an integer ``item``, the group's ``amount`` and a ``weight`` that is not
-    negative; all-zero weights count as equal. Shares are rounded down, and the cents left over go
-    to the largest dropped fractions, then to the lowest items. Returns ``group``, ``item`` and
-    ``share``. Groups above ``rows_per_window`` get the same result without meeting in one task.
+    ``rows`` has ``group`` and three integers: ``item``, the group's ``amount`` in cents, and a
+    ``weight`` that is not negative; all-zero weights count as equal. Shares are rounded down, and
+    the cents left over go to the largest dropped fractions, then to the lowest items.
+
+    Returns ``group``, ``item`` and ``share`` in cents. Groups above ``rows_per_window`` get the
+    same result without meeting in one task.
     """
     sizes = rows.groupBy("group").count()
     large = materialize(sizes.where(F.col("count") > rows_per_window))
@@ -35,45 +31,46 @@ def allocate_exactly(rows: DataFrame, rows_per_window: int = ROWS_PER_WINDOW) ->
 
 def _in_windows(rows: DataFrame) -> DataFrame:
     group = Window.partitionBy("group")
-
-    def add_totals(frame: DataFrame, totals: dict[str, Column]) -> DataFrame:
-        return frame.withColumns({name: value.over(group) for name, value in totals.items()})
-
-    place = F.row_number().over(group.orderBy("shortfall", "item")) - 1
-    return _hand_out(_round_down(rows, add_totals).withColumn("place", place))
+    rounded = _round_down(rows.withColumns({k: v.over(group) for k, v in _totals().items()}))
+    by_shortfall = group.orderBy("shortfall", "item")
+    whole_group = by_shortfall.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place, given = F.row_number().over(by_shortfall) - 1, F.sum("cents").over(whole_group)
+    return _hand_out(rounded.withColumns({"place": place, "given": given}))
 
 
 def _spread_out(rows: DataFrame, rows_per_window: int) -> DataFrame:
-    def add_totals(frame: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    def with_totals(frame: DataFrame, totals: dict[str, Column]) -> DataFrame:
         summary = frame.groupBy("group").agg(*[value.alias(name) for name, value in totals.items()])
-        return join_summary(frame, materialize(summary), ["group"])
+        return frame.join(materialize(summary), "group")
 
-    rounded = _round_down(materialize(rows), add_totals).withColumns(
+    rounded = _round_down(with_totals(materialize(rows), _totals()))
+    cells = with_totals(rounded, {"given": F.sum("cents")}).withColumns(
         {
-            "band": F.expr(f"shortfall * {rows_per_window} div parts"),
-            "block": F.expr(f"item div {rows_per_window}"),
+            "band": F.floor(F.col("shortfall") / F.col("parts") * rows_per_window),
+            "block": F.floor(F.col("item") / rows_per_window),
         }
     )
     levels = ["band", "shortfall", "block"]
-    return _hand_out(sum_before(rounded, {"place": F.lit(1)}, levels, ["item"], within=["group"]))
+    return _hand_out(sum_before(cells, {"place": F.lit(1)}, levels, ["item"], within=["group"]))
+
 
+def _totals() -> dict[str, Column]:
+    return {"weight_sum": F.sum("weight"), "items": F.count("*")}
 
-def _round_down(rows: DataFrame, add_totals: AddTotals) -> DataFrame:
-    """Add each item's whole ``cents``, its ``shortfall`` from the next one, and the ``leftover``."""
-    totalled = add_totals(rows, {"weight_sum": F.sum("weight"), "items": F.count("*")})
-    claims = totalled.selectExpr(
+
+def _round_down(rows: DataFrame) -> DataFrame:
+    """Give each item its whole ``cents``, and its ``shortfall`` from one more, in ``parts``."""
+    return rows.selectExpr(
         "group",
         "item",
         "amount",
-        "cast(if(weight_sum = 0, items, weight_sum * 100) AS decimal(22,0)) AS parts",
-        "cast(abs(amount) * 100 AS decimal(20,0))"
-        " * cast(if(weight_sum = 0, 1, weight * 100) AS decimal(12,0)) AS claim",
-    )
-    floors = claims.selectExpr("*", "claim div parts AS cents", "parts - claim % parts AS shortfall")
-    given = add_totals(floors, {"given": F.sum("cents")})
-    return given.withColumn("leftover", F.abs("amount") * 100 - F.col("given"))
+        "if(weight_sum = 0, items, weight_sum) AS parts",
+        "cast(abs(amount) AS decimal(19,0)) * if(weight_sum = 0, 1, weight) AS claim",
+        "claim div parts AS cents",
+        "parts - bigint(claim % parts) AS shortfall",
+    ).drop("claim")
 
 
 def _hand_out(placed: DataFrame) -> DataFrame:
-    share = "(cents + int(place < leftover)) * if(amount < 0, -0.01, 0.01)"
-    return placed.selectExpr("group", "item", f"cast({share} AS {TOTAL}) AS share")
+    share = "(cents + int(place < abs(amount) - given)) * if(amount < 0, -1, 1)"
+    return placed.selectExpr("group", "item", f"{share} AS share")

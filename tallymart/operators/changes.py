@@ -16,7 +16,7 @@ def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     works on a stream.
     """
     content = [name for name in changes.columns if name not in (key, "changed_at", "update_id")]
-    version = F.col("changed_at").alias("last_changed_at"), F.col("update_id").alias("last_update_id")
+    version = [F.col(name).alias(f"last_{name}") for name in ("changed_at", "update_id")]
     latest = F.max_by(F.struct(*content, *version), F.struct(*version))
     return changes.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
 

@@ -36,7 +36,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link a node, and all its other roots, to its lowest root."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return join_summary(links, lowest, ["node"]).select(node, "lowest").toDF("node", "root").distinct()
+    relinked = join_summary(links, lowest, ["node"]).select(node, "lowest")
+    return relinked.toDF("node", "root").distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

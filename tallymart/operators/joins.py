@@ -28,8 +28,11 @@ def join_summary(
         F.col(a).eqNullSafe(F.col(b)) if nulls_match else F.col(a) == F.col(b)
         for a, b in zip(on, theirs)
     ]
+    # Equal values hash alike only if they have the same type.
+    comparable = [F.col(b).cast(rows.schema[a].dataType) for a, b in zip(on, theirs)]
+    same_hash = F.xxhash64(*on) == F.xxhash64(*comparable)
     renamed = summary.withColumnsRenamed(dict(zip(on, theirs)))
-    return rows.join(renamed, [F.xxhash64(*on) == F.xxhash64(*theirs), *matches], how).drop(*theirs)
+    return rows.join(renamed, [same_hash, *matches], how).drop(*theirs)
 
 
 def without_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -50,9 +50,9 @@ def number_rows(
 
 
 def fill_keys(rows: DataFrame, name: str, key: Sequence[str], after: int) -> DataFrame:
-    """Keep the numbers that rows already have in ``name``, and number the others after ``after``."""
-    has_number = F.col(name).isNotNull()
-    return rows.where(has_number).unionByName(number_rows(rows.where(~has_number), name, key, after))
+    """Keep the numbers that rows have in ``name``, and number the others from ``after + 1``."""
+    new = number_rows(rows.where(F.isnull(name)), name, key, after)
+    return rows.where(F.isnotnull(name)).unionByName(new)
 
 
 def highest_key(rows: DataFrame, name: str) -> int:

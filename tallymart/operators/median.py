@@ -42,7 +42,8 @@ def geometric_medians(
     proven = F.col("mean_distance") <= F.col("bound") * (1 + tolerance) + _RESOLUTION
     done = []
     while not done or not guesses.isEmpty():
-        solved = materialize(_solve_summaries(points.join(guesses, "group"), sectors, tolerance / 4))
+        unsettled = points.join(guesses, "group")
+        solved = materialize(_solve_summaries(unsettled, sectors, tolerance / 4))
         distance = F.hypot(F.col("x") - F.col("median_x"), F.col("y") - F.col("median_y"))
         measured = materialize(
             points.join(solved, "group")
@@ -93,7 +94,8 @@ def weighted_medians(
         starts = np.cumsum(sizes) - sizes
         offsets = points - np.repeat(medians[active], sizes)
         distances = np.abs(offsets)
-        closest = np.flatnonzero(distances == np.repeat(np.minimum.reduceat(distances, starts), sizes))
+        shortest = np.minimum.reduceat(distances, starts)
+        closest = np.flatnonzero(distances == np.repeat(shortest, sizes))
         nearest = closest[np.searchsorted(closest, starts)]
         pulls = weights / np.maximum(distances, 1e-150)
         pulls[nearest] = 0
@@ -112,5 +114,6 @@ def weighted_medians(
         escape = away * (1 - held / np.maximum(np.abs(away), held)) / np.maximum(stiffness, 1e-150)
         medians[active[unsettled]] = (points[nearest] + escape)[unsettled]
         keep = np.repeat(unsettled, sizes)
-        points, weights, sizes, active = points[keep], weights[keep], sizes[unsettled], active[unsettled]
+        points, weights = points[keep], weights[keep]
+        sizes, active = sizes[unsettled], active[unsettled]
     return medians, bounds

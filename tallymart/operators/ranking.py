@@ -60,14 +60,10 @@ def counts_below(rows: DataFrame, value: str, name: str, within: Sequence[str] =
     return below.select(*within, value, name)
 
 
-def top_k(
-    rows: DataFrame, k: int, order_by: Sequence[Column], within: Sequence[str] = ()
-) -> DataFrame:
+def top_k(rows: DataFrame, k: int, order_by: Sequence[Column], within: Sequence[str]) -> DataFrame:
     """Keep the first ``k`` rows of each group and number them in ``position``.
 
     Spark trims each input partition to ``k`` rows per group before the shuffle.
     """
-    if not within:
-        rows = rows.orderBy(*order_by).limit(k)
     position = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
     return rows.withColumn("position", position).where(F.col("position") <= k)

@@ -1,7 +1,7 @@
 """What each query returns, stated a second time as plain DuckDB SQL over the raw tables.
 
-The statements lie in the ``sql`` folder of each query's package. They ignore scale and share no code
-with the Spark plans, which is what makes them useful as tests and as a short specification.
+The statements lie in the ``sql`` folder of each query's package. They ignore scale and share no
+code with the Spark plans, which is what makes them useful as tests and as a short specification.
 """
 
 from __future__ import annotations

@@ -120,9 +120,9 @@ def postal_areas(points: DataFrame) -> DataFrame:
         return F.min_by(name, F.when(F.isnotnull(name), F.col("line"))).alias(name)
 
     def mean(name: str) -> Column:
-        # Decimals add up the same in any order, so every run stores the same last digit.
-        exact = F.try_divide(F.sum(F.col(name).cast("decimal(18,12)")), F.count(name))
-        return exact.try_cast(GEOGRAPHY.columns[name]).alias(name)
+        # Whole units of the last stored place add up exactly, so task order cannot tip a rounding.
+        units = F.round(F.avg(F.rint(F.col(name) * 1e10)))
+        return (units / 1e10).try_cast(GEOGRAPHY.columns[name]).alias(name)
 
     return points.groupBy("zip_code_prefix").agg(
         first_given("city"), first_given("state"), mean("latitude"), mean("longitude")

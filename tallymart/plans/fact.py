@@ -56,7 +56,7 @@ def key_map(dimension: Dimension, read: ReadDimension) -> DataFrame:
 
 def dimension_keys(read: ReadDimension) -> dict[str, DataFrame]:
     """The keys that each of the fact's nine key columns may hold."""
-    return {name: read(parent).select(parent.surrogate_key) for name, parent in FOREIGN_KEYS.items()}
+    return {key: read(parent).select(parent.surrogate_key) for key, parent in FOREIGN_KEYS.items()}
 
 
 def lookup_keys(rows: DataFrame, read: ReadDimension, *dimensions: Dimension) -> DataFrame:

@@ -12,7 +12,9 @@ format AS (
 
 staged_items AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_order_items t, blank),
 staged_orders AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_orders t, blank),
-staged_payments AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_order_payments t, blank),
+staged_payments AS (
+    SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_order_payments t, blank
+),
 staged_reviews AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_order_reviews t, blank),
 customer_rows AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_customers t, blank),
 seller_rows AS (SELECT nullif(trim(COLUMNS(t.*), padding), '') FROM raw_sellers t, blank),
@@ -22,7 +24,8 @@ product_rows AS (
     FROM raw_products, blank
 ),
 point_rows AS (
-    SELECT nullif(trim(COLUMNS('_(prefix|city|state)$'), padding), ''), COLUMNS('_(line|lat|lng|date)$')
+    SELECT nullif(trim(COLUMNS('_(prefix|city|state)$'), padding), ''),
+           COLUMNS('_(line|lat|lng|date)$')
     FROM raw_geolocation, blank
 ),
 order_feed AS (
@@ -88,7 +91,8 @@ products AS (
 ),
 points AS (
     SELECT geolocation_line AS line, geolocation_zip_code_prefix AS prefix, geolocation_lat AS lat,
-           geolocation_lng AS lng, geolocation_city AS city, geolocation_state AS state, extract_date
+           geolocation_lng AS lng, geolocation_city AS city, geolocation_state AS state,
+           extract_date
     FROM point_rows
     WHERE prefix <> '00000' AND (
         length(prefix) > 10 OR length(city) > 100 OR length(state) > 2
@@ -123,7 +127,8 @@ payment_types (sk, code, label) AS (
 
 items AS (
     SELECT order_id, order_item_id::INT AS item, product_id, seller_id,
-           try_cast(if(shipping_limit_date ~ time_text, shipping_limit_date, NULL) AS TIMESTAMP) AS due,
+           try_cast(if(shipping_limit_date ~ time_text, shipping_limit_date, NULL) AS TIMESTAMP)
+               AS due,
            if(price ~ money_text, price, NULL)::DECIMAL(10, 2) AS price,
            if(freight_value ~ money_text, freight_value, NULL)::DECIMAL(10, 2) AS freight
     FROM staged_items, format
@@ -188,17 +193,21 @@ fact_keys AS (
     SELECT order_id, item, in_calendar,
            strftime(purchase, '%Y%m%d')::INT AS sk_data_compra,
            ifnull(strftime(delivery, '%Y%m%d')::INT, -1) AS sk_data_entrega,
-           ifnull((SELECT sk FROM customers m WHERE m.customer_id = c.customer_id), -1) AS sk_cliente,
+           ifnull((SELECT sk FROM customers m WHERE m.customer_id = c.customer_id), -1)
+               AS sk_cliente,
            ifnull((SELECT sk FROM products m WHERE m.product_id = c.product_id), -1) AS sk_produto,
            ifnull((SELECT sk FROM sellers m WHERE m.seller_id = c.seller_id), -1) AS sk_vendedor,
            ifnull((SELECT sk FROM statuses WHERE code = status), -1)::BIGINT AS sk_status_pedido,
-           ifnull((SELECT sk FROM payment_types WHERE code = main_type), -1)::BIGINT AS sk_pagamento,
+           ifnull((SELECT sk FROM payment_types WHERE code = main_type), -1)::BIGINT
+               AS sk_pagamento,
            ifnull((
-               SELECT a.sk FROM customers m JOIN areas a ON prefix = lpad(customer_zip_code_prefix, 5, '0')
+               SELECT a.sk
+               FROM customers m JOIN areas a ON prefix = lpad(customer_zip_code_prefix, 5, '0')
                WHERE m.customer_id = c.customer_id
            ), -1) AS sk_geografia_cliente,
            ifnull((
-               SELECT a.sk FROM sellers m JOIN areas a ON prefix = lpad(seller_zip_code_prefix, 5, '0')
+               SELECT a.sk
+               FROM sellers m JOIN areas a ON prefix = lpad(seller_zip_code_prefix, 5, '0')
                WHERE m.seller_id = c.seller_id
            ), -1) AS sk_geografia_vendedor
     FROM candidates c

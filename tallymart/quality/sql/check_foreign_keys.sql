@@ -11,7 +11,8 @@ WITH roles (key_column, highest) AS (
         highest IS NULL, key BETWEEN 20160101 AND 20191231, key BETWEEN 1 AND highest
     ) AS orphan
     FROM roles
-    LEFT JOIN (UNPIVOT fact_keys ON COLUMNS('^sk_') INTO NAME key_column VALUE key) USING (key_column)
+    LEFT JOIN (UNPIVOT fact_keys ON COLUMNS('^sk_') INTO NAME key_column VALUE key)
+      USING (key_column)
 )
 SELECT key_column, count(key) AS checked_rows, count(key) FILTER (orphan) AS orphan_rows,
        count(DISTINCT key) FILTER (orphan) AS orphan_keys

@@ -1,5 +1,6 @@
 WITH filled AS (
-    SELECT 'raw_order_items' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM staged_items
+    SELECT 'raw_order_items' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+    FROM staged_items
     UNION ALL BY NAME
     SELECT 'raw_orders' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM staged_orders
     UNION ALL BY NAME
@@ -9,7 +10,8 @@ WITH filled AS (
     SELECT 'raw_order_reviews' AS table_name, count(*) AS row_count, count(COLUMNS(*))
     FROM staged_reviews
     UNION ALL BY NAME
-    SELECT 'raw_customers' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM customer_rows
+    SELECT 'raw_customers' AS table_name, count(*) AS row_count, count(COLUMNS(*))
+    FROM customer_rows
     UNION ALL BY NAME
     SELECT 'raw_sellers' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM seller_rows
     UNION ALL BY NAME
@@ -24,4 +26,6 @@ SELECT table_name, column_name, row_count, row_count - present AS missing,
            'raw_products.product_id', 'raw_geolocation.geolocation_zip_code_prefix'
        ) AS required,
        NOT (required AND missing > 0) AS passed
-FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE present)
+FROM (
+    UNPIVOT filled ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE present
+)

@@ -7,7 +7,8 @@ WITH gaps AS (
            date_diff('second', estimate, purchase) AS estimate_before_purchase
     FROM orders
 )
-FROM (UNPIVOT gaps ON COLUMNS('_before_') INTO NAME rule VALUE seconds_early) WHERE seconds_early > 0
+FROM (UNPIVOT gaps ON COLUMNS('_before_') INTO NAME rule VALUE seconds_early)
+WHERE seconds_early > 0
 UNION ALL
 SELECT order_id, 'delivered_without_time', NULL FROM orders
 WHERE status = 'delivered' AND delivery IS NULL

@@ -7,7 +7,8 @@ WITH children (reference, value) AS (
     UNION ALL SELECT 'item_product', product_id FROM staged_items
     UNION ALL SELECT 'item_seller', seller_id FROM staged_items
     UNION ALL SELECT 'product_translation', product_category_name FROM product_rows
-    UNION ALL SELECT 'customer_geolocation', lpad(customer_zip_code_prefix, 5, '0') FROM customer_rows
+    UNION ALL
+    SELECT 'customer_geolocation', lpad(customer_zip_code_prefix, 5, '0') FROM customer_rows
     UNION ALL SELECT 'seller_geolocation', lpad(seller_zip_code_prefix, 5, '0') FROM seller_rows
 ), parents (parent, id) AS (
     SELECT 'order', order_id FROM staged_orders
@@ -19,7 +20,8 @@ WITH children (reference, value) AS (
     UNION SELECT 'geolocation', geolocation_zip_code_prefix FROM point_rows
 ), names AS (
     SELECT unnest([
-        'item_order', 'payment_order', 'review_order', 'order_item', 'order_customer', 'item_product',
+        'item_order', 'payment_order', 'review_order', 'order_item', 'order_customer',
+        'item_product',
         'item_seller', 'product_translation', 'customer_geolocation', 'seller_geolocation'
     ]) AS name
 )

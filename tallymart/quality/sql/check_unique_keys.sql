@@ -7,7 +7,8 @@ WITH keyed (table_name, key, content) AS (
     UNION ALL SELECT 'raw_customers', [customer_id], [*COLUMNS(*)] FROM customer_rows
     UNION ALL SELECT 'raw_sellers', [seller_id], [*COLUMNS(*)] FROM seller_rows
     UNION ALL
-    SELECT 'raw_products', [product_id], [*COLUMNS(*)] FROM (SELECT COLUMNS(*)::VARCHAR FROM product_rows)
+    SELECT 'raw_products', [product_id], [*COLUMNS(*)]
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM product_rows)
 )
 SELECT table_name, key[1] AS key_1, key[2] AS key_2, count(*) AS row_count,
        count(DISTINCT content) AS distinct_rows

@@ -4,10 +4,12 @@ WITH typed_text AS (
     UNION ALL BY NAME
     SELECT 'raw_orders' AS table_name, COLUMNS('_(timestamp|at|date)$') FROM staged_orders
     UNION ALL BY NAME
-    SELECT 'raw_order_payments' AS table_name, payment_sequential, payment_installments, payment_value
+    SELECT 'raw_order_payments' AS table_name, payment_sequential, payment_installments,
+           payment_value
     FROM staged_payments
     UNION ALL BY NAME
-    SELECT 'raw_order_reviews' AS table_name, COLUMNS('_(score|timestamp|date)$') FROM staged_reviews
+    SELECT 'raw_order_reviews' AS table_name, COLUMNS('_(score|timestamp|date)$')
+    FROM staged_reviews
 )
 SELECT table_name, column_name, bad_value, count(*) AS row_count
 FROM format,

@@ -46,8 +46,9 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     market = open_marketplace(spark, folder)
     orders = market.attach(market.sold_orders(), Known(CUSTOMER)).where(F.isnotnull(PERSON))
     # However often a person buys, the set holds no more months than the calendar.
-    persons = orders.groupBy(PERSON).agg(F.collect_set(F.trunc("purchase_date", "month")).alias("months"))
-    visits = persons.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    months = F.collect_set(F.trunc("purchase_date", "month"))
+    persons = orders.groupBy(PERSON).agg(months.alias("months"))
+    visits = persons.selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
     months_since = F.months_between("month", "cohort_month").cast("int")
     return (
         visits.groupBy("cohort_month", months_since.alias("months_since"))

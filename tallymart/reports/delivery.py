@@ -33,7 +33,7 @@ def review_delivery_correlation(spark: SparkSession, folder: str) -> DataFrame:
         market.with_scores(market.sold_orders())
         .where("review_score IS NOT NULL AND dias_entrega_real IS NOT NULL")
         .select(
-            F.explode(F.array(F.year("purchase_date").cast("string"), F.lit("all"))).alias("period"),
+            F.expr("explode(array(string(year(purchase_date)), 'all')) AS period"),
             F.col("review_score").alias("score"),
             F.col("dias_entrega_real").alias("days"),
             F.col("flag_entrega_atrasada").cast("int").alias("late"),

@@ -1,4 +1,4 @@
-"""Postal areas: better names and positions than the dimension keeps, and how well served they are."""
+"""Postal areas: better names and positions than the dimension keeps, and who serves them."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ PREFIX = GEOGRAPHY.natural_key
 
 
 def canonical_city_names(spark: SparkSession, folder: str) -> DataFrame:
-    """Each prefix's city by majority, with spellings that differ in case or accents voting as one."""
+    """Each prefix's city by majority. Spellings that differ in case or accents vote as one."""
     spellings = _points(spark, folder).where("city IS NOT NULL").groupBy(PREFIX, "city").count()
     names = spellings.groupBy(PREFIX, fold("city")).agg(
         F.sum("count").alias("rows"),
@@ -50,8 +50,9 @@ def nearest_seller_distance(spark: SparkSession, folder: str) -> DataFrame:
         located(CUSTOMER, members).groupBy(F.col(PREFIX).alias("place"), *position).count()
     )
     sites = located(SELLER, members).select(F.col(PREFIX).alias("site"), *position)
-    return places.join(nearest_sites(places, sites), "place", "left").selectExpr(
-        "place AS customer_prefix", "count AS customer_count", "site AS seller_prefix", "distance_km"
+    served = places.join(nearest_sites(places, sites), "place", "left").drop(*position)
+    return served.withColumnsRenamed(
+        {"place": "customer_prefix", "count": "customer_count", "site": "seller_prefix"}
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import percent, rounded_mean, total
+from tallymart.functions.money import from_cents, percent, rounded_mean, to_cents, total
 from tallymart.operators.allocation import allocate_exactly
 from tallymart.operators.joins import join_summary
 from tallymart.plans.fact import lookup_keys
@@ -49,10 +49,11 @@ def allocate_payments_exact(spark: SparkSession, folder: str) -> DataFrame:
     claims = join_summary(market.items(), orders, [ORDER]).select(
         F.col(ORDER).alias("group"),
         F.col("order_item_id").alias("item"),
-        F.col("valor_total").alias("amount"),
-        F.greatest("preco", F.lit(0)).alias("weight"),
+        to_cents(F.col("valor_total")).alias("amount"),
+        to_cents(F.greatest("preco", F.lit(0))).alias("weight"),
     )
-    return allocate_exactly(claims).toDF(ORDER, "order_item_id", "allocated")
+    shares = allocate_exactly(claims).withColumn("share", from_cents(F.col("share")))
+    return shares.toDF(ORDER, "order_item_id", "allocated")
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:

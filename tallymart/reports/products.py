@@ -99,9 +99,10 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     expected = F.col("orders_a").cast("double") * F.col("orders_b")
     return (
         repeated_pairs(contents)
-        .join(popularity.toDF("a", "orders_a"), "a")
-        .join(popularity.toDF("b", "orders_b"), "b")
-        .selectExpr("a AS product_a", "b AS product_b", "baskets AS pair_orders", "orders_a", "orders_b")
+        .toDF("product_a", "product_b", "pair_orders")
+        .join(popularity.toDF("product_b", "orders_b"), "product_b")
+        .join(popularity.toDF("product_a", "orders_a"), "product_a")
+        .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
         .withColumn("lift", F.col("pair_orders") * all_baskets / expected)
     )
 

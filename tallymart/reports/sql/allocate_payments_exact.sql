@@ -1,6 +1,7 @@
 WITH weighted AS (
     SELECT order_id, item, sign(paid) AS direction, (100 * abs(paid))::HUGEINT AS cents,
-           if(max(price) OVER (PARTITION BY order_id) > 0, 100 * greatest(price, 0), 1)::HUGEINT AS weight
+           if(max(price) OVER (PARTITION BY order_id) > 0, 100 * greatest(price, 0), 1)::HUGEINT
+               AS weight
     FROM facts
 ), floored AS (
     SELECT *, (cents * weight) // sum(weight) OVER whole AS whole_cents,

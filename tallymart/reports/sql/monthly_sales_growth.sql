@@ -1,5 +1,7 @@
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(purchase)), max(purchase), INTERVAL 1 MONTH))
+    SELECT unnest(
+        generate_series(date_trunc('month', min(purchase)), max(purchase), INTERVAL 1 MONTH)
+    )
         AS first_day
     FROM facts
 ), totals AS (

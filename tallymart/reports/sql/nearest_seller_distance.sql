@@ -1,4 +1,5 @@
-SELECT DISTINCT ON (c.prefix) c.prefix AS customer_prefix, customer_count, s.prefix AS seller_prefix,
+SELECT DISTINCT ON (c.prefix) c.prefix AS customer_prefix, customer_count,
+       s.prefix AS seller_prefix,
        2 * 6371 * asin(sqrt(
            sin(radians(c.lat - s.lat) / 2) ** 2
            + cos(radians(c.lat)) * cos(radians(s.lat)) * sin(radians(c.lng - s.lng) / 2) ** 2

@@ -1,6 +1,9 @@
 SELECT date_trunc('month', purchase)::DATE AS mes_referencia, ifnull(code, 'N/A') AS tipo_pagamento,
        count(*) AS order_count,
-       round((100000 * count(*) // sum(count(*)) OVER (PARTITION BY mes_referencia))::BIGINT * 0.001, 2)
+       round(
+           (100000 * count(*) // sum(count(*)) OVER (PARTITION BY mes_referencia))::BIGINT * 0.001,
+           2
+       )
            AS pct_orders,
        sum(paid)::DECIMAL(20, 2) AS paid_total,
        round((1000 * sum(instalments)::BIGINT // count(instalments)) * 0.001, 1) AS mean_instalments

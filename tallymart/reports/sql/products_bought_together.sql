@@ -4,7 +4,8 @@ WITH baskets AS (
 )
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
        a.popularity AS orders_a, b.popularity AS orders_b,
-       count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.popularity * b.popularity) AS lift
+       count(*) * (SELECT count(DISTINCT order_id) FROM baskets) / (a.popularity * b.popularity)
+           AS lift
 FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY product_a, product_b, orders_a, orders_b
 HAVING pair_orders > 1

@@ -1,9 +1,11 @@
 WITH merged AS (
-    SELECT product_id, product_category_name FROM products ANTI JOIN latest_products USING (product_id)
+    SELECT product_id, product_category_name
+    FROM products ANTI JOIN latest_products USING (product_id)
     UNION ALL
     SELECT product_id, product_category_name FROM latest_products
 ), sides AS (
-    SELECT product_category_name, price, false AS restated FROM facts JOIN products USING (product_id)
+    SELECT product_category_name, price, false AS restated
+    FROM facts JOIN products USING (product_id)
     UNION ALL
     SELECT product_category_name, price, true FROM facts JOIN merged USING (product_id)
 )

@@ -1,5 +1,6 @@
 SELECT categoria,
-       row_number() OVER (PARTITION BY categoria ORDER BY revenue DESC, product_id)::INT AS position,
+       row_number() OVER (PARTITION BY categoria ORDER BY revenue DESC, product_id)::INT
+           AS position,
        product_id, item_count, revenue
 FROM (
     SELECT product_category_name AS categoria, product_id, count(*) AS item_count,

@@ -44,6 +44,7 @@ CATEGORY_SKETCHES = Table(
 
 # 2 ** 14 registers take 16 kB and have a standard error of 0.8%, a sixth of the 5% allowed.
 SKETCH_BITS = 14
+SKETCH_FAN_IN = 512
 
 
 def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -66,7 +67,8 @@ def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None)
         total("preco").alias("revenue"),
         total("valor_frete").alias("freight"),
     )
-    subsets = [["level", "categoria", *kept] for kept in (["ano", "estado"], ["ano"], ["estado"], [])]
+    additive = (["ano", "estado"], ["ano"], ["estado"], [])
+    subsets = [["level", "categoria", *kept] for kept in additive]
     cube = finest.groupingSets(subsets, "level", *filters).agg(
         (F.grouping_id() + F.col("level")).alias("rolled_up"),
         F.sum("orders").alias("qtd_pedidos"),
@@ -79,7 +81,9 @@ def dashboard_cube(spark: SparkSession, folder: str, target: str | None = None)
     return warehouse.read(SALES_CUBE)
 
 
-def approx_distinct_rollup(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def approx_distinct_rollup(
+    spark: SparkSession, folder: str, target: str | None = None
+) -> DataFrame:
     """Store monthly sketches per category, and estimate distinct orders and buyers from them."""
     sales = open_marketplace(spark, folder).sales(Known(PRODUCT), IfKnown(CUSTOMER))
     sketches = sales.groupBy(
@@ -111,7 +115,7 @@ def estimate_periods(sketches: DataFrame) -> DataFrame:
 
 
 def approx_delivery_percentiles(
-    spark: SparkSession, folder: str, rank_error: float = 0.0005
+    spark: SparkSession, folder: str, rank_error: float = 0.001
 ) -> DataFrame:
     """The median, 90th and 99th percentile of seconds from purchase to delivery, per state."""
     market = open_marketplace(spark, folder)
@@ -136,16 +140,18 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, share: float = 0.005)
     Values down to four fifths of ``share`` may be reported too.
     """
     tracked, reported = math.ceil(50 / share), math.ceil(2 / share)
-    sketches = ", ".join(
-        f"struct('{name}' AS key_column, count({name}) AS filled,"
-        f" approx_top_k({name}, {reported}, {tracked}) FILTER (WHERE {name} IS NOT NULL) AS top)"
-        for name in ("product_id", "seller_id")
+    items = open_marketplace(spark, folder).staged(STAGED_ITEMS)
+    values = items.unpivot([], ["product_id", "seller_id"], "key_column", "value").dropna()
+    # Sketches are merged in two steps, so that no task receives one from every other.
+    parts = values.groupBy("key_column", F.spark_partition_id() % SKETCH_FAN_IN).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch"),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported})")
     return (
-        open_marketplace(spark, folder)
-        .staged(STAGED_ITEMS)
-        .selectExpr(f"inline(array({sketches}))")
-        .select("key_column", "filled", F.inline("top").alias("key_value", "approx_items"))
-        .where(F.col("approx_items") >= 0.9 * share * F.col("filled"))
-        .drop("filled")
+        parts.groupBy("key_column")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
+        .select("key_column", "rows", F.inline("top").alias("key_value", "approx_items"))
+        .where(F.col("approx_items") >= 0.9 * share * F.col("rows"))
+        .drop("rows")
     )

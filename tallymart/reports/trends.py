@@ -18,7 +18,7 @@ from tallymart.schema.tables import CALENDAR
 
 
 def join_date_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """When each month's sales arrive, by delivery month and weekday; 1900 stands for undelivered."""
+    """When each month's sales arrive, by delivery month and weekday; 1900 means undelivered."""
     market = open_marketplace(spark, folder)
     calendar = F.broadcast(market.dimension(CALENDAR))
     purchase = calendar.selectExpr(
@@ -60,7 +60,7 @@ def sales_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue for every month, with its running total and its ratio to a month and a year before."""
+    """Revenue for every month, its running total, and its ratio to a month and a year before."""
     month = "mes_referencia"
     totals = (
         open_marketplace(spark, folder)
@@ -109,7 +109,7 @@ def _fill_gaps(
     """Add a row of zeros for each step that ``series`` skips between its first and last date."""
     following = F.lead(date).over(Window.orderBy(date))
     gap = F.coalesce(steps_between(following, date).cast("int"), F.lit(1))
-    steps = series.withColumn("gap", gap).withColumn("step", F.expr("explode(sequence(0, gap - 1))"))
+    steps = series.withColumn("gap", gap).selectExpr("*", "explode(sequence(0, gap - 1)) AS step")
     measures = [name for name in series.columns if name != date]
     return steps.select(
         add(date, F.col("step")).alias(date),

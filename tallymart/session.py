@@ -33,7 +33,8 @@ def new_session() -> SparkSession.Builder:
     """Start a session builder. The master and resources are left to ``spark-submit``."""
     # One load generates more classes than Spark keeps by default, and would compile them again for
     # every later job or batch.
-    return SparkSession.builder.appName("tallymart").config("spark.sql.codegen.cache.maxEntries", 2000)
+    builder = SparkSession.builder.appName("tallymart")
+    return builder.config("spark.sql.codegen.cache.maxEntries", 2000)
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULTS) -> None:

@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import without_keys
+from tallymart.operators.joins import join_summary, without_keys
 from tallymart.schema.tables import Table
 from tallymart.session import apply_defaults, cached, scratch_path
 from tallymart.sources.files import Folder, Journal
@@ -135,10 +135,11 @@ class Warehouse:
                 replacing = rows.select(*table.key)
             stored, touched = self.read(table, hidden=True), None
             if partition := table.partition:
-                losing = stored.join(replacing, replacing.columns, "left_semi")
-                touched = _values(losing.select(partition.name).union(rows.select(partition.value())))
+                losing = join_summary(stored, replacing, replacing.columns, "left_semi")
+                gaining = rows.select(partition.value())
+                touched = _values(losing.select(partition.name).union(gaining))
                 stored = self.read(table, touched, hidden=True)
-            kept = stored.join(replacing, replacing.columns, "left_anti")
+            kept = join_summary(stored, replacing, replacing.columns, "left_anti")
             merged = kept.unionByName(rows, allowMissingColumns=True)
             self.replace(table, merged, touched, audit=audit, notes=notes)
 
@@ -154,7 +155,9 @@ class Warehouse:
     def compact(self, table: Table) -> None:
         """Rewrite a table whose many appends have left it in small files."""
         rows = self.read(table, hidden=True)
-        self.replace(table, rows if table.partition else rows.hint("rebalance"), notes=self.notes(table))
+        if not table.partition:
+            rows = rows.hint("rebalance")
+        self.replace(table, rows, notes=self.notes(table))
 
     def superseded(self) -> list[str]:
         """List the data folders that no table's current version uses. Run it while no job runs."""

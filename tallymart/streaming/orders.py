@@ -69,9 +69,10 @@ def start_status_totals(
 
     def apply(changes: DataFrame, batch_id: int) -> None:
         changed = warehouse.read(CHANGED_STANDINGS).withColumnRenamed("standing", "previous")
-        first = warehouse.read(FIRST_STANDINGS).join(changes, ORDER, "left_semi").toDF(ORDER, "first")
-        newer = newer_changes(latest_changes(changes, ORDER), changed, ORDER, ["previous"])
-        with cached(newer.join(first, ORDER, "left")) as moves:
+        latest = latest_changes(changes, ORDER)
+        first = warehouse.read(FIRST_STANDINGS).join(latest, ORDER, "left_semi")
+        newer = newer_changes(latest, changed, ORDER, ["previous"])
+        with cached(newer.join(first.toDF(ORDER, "first"), ORDER, "left")) as moves:
             leaving = _contributions(moves, "coalesce(previous, first)", -1)
             arriving = _contributions(moves, "standing", 1)
             # Totals go first: once the standings have moved, a repeat would find nothing to add.
@@ -96,12 +97,19 @@ def start_overdue_orders(
         seen = F.lit(warehouse.notes(OVERDUE_ORDERS).get("clock")).cast("timestamp_ntz")
         (now,) = latest.agg(F.greatest(F.max("last_changed_at"), seen).cast("string")).first()
         is_open = F.isnull("status_pedido") | ~F.col("status_pedido").isin(*CLOSED)
-        awaited = latest.where(is_open & F.isnull("delivered_at")).dropna(subset=[ORDER, "promised_at"])
+        is_awaited = is_open & F.isnull("delivered_at") & F.isnotnull("promised_at")
+        # Changes without an order id move the clock and nothing else.
+        awaited = latest.where(is_awaited & F.isnotnull(ORDER))
         warehouse.upsert(AWAITED_ORDERS, awaited, replacing=latest.select(ORDER))
 
         clock = F.lit(now).cast("timestamp_ntz")
         overdue = warehouse.read(AWAITED_ORDERS).where(F.col("promised_at") < clock)
-        listed = overdue.select("*", days_between("promised_at", clock)).toDF(*OVERDUE_ORDERS.columns)
+        listed = overdue.select(
+            F.col(ORDER).alias("order_id"),
+            F.col("status_pedido").alias("order_status"),
+            F.to_date("promised_at").alias("due_date"),
+            days_between("promised_at", clock).alias("days_overdue"),
+        )
         warehouse.replace(OVERDUE_ORDERS, listed, notes={"clock": now})
 
     version = "changed_at", "update_id"
@@ -128,7 +136,8 @@ def stream_overdue_orders(spark: SparkSession, folder: str, target: str | None =
 
 def _standings(orders: DataFrame, *keep: str) -> DataFrame:
     standing = F.struct("status_pedido", F.isnotnull("delivered_at"), "flag_entrega_atrasada")
-    return typed_orders(orders, *keep).select(ORDER, standing.cast(_STANDING).alias("standing"), *keep)
+    standing = standing.cast(_STANDING).alias("standing")
+    return typed_orders(orders, *keep).select(ORDER, standing, *keep)
 
 
 def _contributions(orders: DataFrame, standing: str, sign: int) -> DataFrame:

@@ -76,7 +76,8 @@ def start_review_matching(
     late_orders = (
         typed_orders(landing.stream(ORDERS))
         .where("flag_entrega_atrasada")
-        .selectExpr(ORDER, "promised_at", "delivered_at", f"explode(sequence(0, {SALTS - 1})) AS salt")
+        .select(ORDER, "promised_at", "delivered_at")
+        .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     )
     low_reviews = (
         typed_reviews(landing.stream(ORDER_REVIEWS))
@@ -89,7 +90,8 @@ def start_review_matching(
         low_reviews.join(late_orders, [ORDER, "salt"])
         .where(F.col("answered_at").between(F.col("promised_at"), follow_up_end))
         .withColumnRenamed(ORDER, "order_id")
-        .select(*LATE_ORDER_REVIEWS.key, days_between("promised_at", "delivered_at").alias("days_late"))
+        .withColumn("days_late", days_between("promised_at", "delivered_at"))
+        .select(*LATE_ORDER_REVIEWS.columns)
     )
 
     def apply(found: DataFrame, _: int) -> None:

@@ -142,7 +142,7 @@ ORDER_CHANGES = [
     change(7, 3, 10, *order("thirds", "2020-06-01 10:00:00")),
     change(9, 4, 10, *order("orphan", "2018-09-01 10:00:00", "", "2018-10-06 00:00:00", None)),
     change(8, 4, 11, *order("orphan", "2018-09-01 10:00:00", "2018-10-04 10:00:00")),
-    change(10, 5, 10, *order(" new ", "2018-10-01 10:00:00", None, "2018-10-20 00:00:00", "shipped")),
+    change(10, 5, 10, *order(" new", "2018-10-01 10:00:00", "", "2018-10-20 00:00:00", "shipped")),
     change(11, 20, 11, *order(None, "2018-10-01 10:00:00", None, "2018-10-02 00:00:00", "shipped")),
     change(12, 6, 11, *order("free", "1970-01-01 00:00:00", status="unavailable")),
 ]

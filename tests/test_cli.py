@@ -22,9 +22,11 @@ def test_load_query_and_refresh(spark, odd, csv_folder, tmp_path, capsys):
     target, output = str(tmp_path / "star"), str(tmp_path / "output")
     assert main(["load", csv_folder, target, "--prefix", "cli_"]) == 0
     assert "|fato_vendas  |22 " in capsys.readouterr().out
-    assert_matches_sql(Warehouse(spark, target).read(FACT), odd, "tallymart.jobs", "build_fact_sales")
+    loaded = Warehouse(spark, target).read(FACT)
+    assert_matches_sql(loaded, odd, "tallymart.jobs", "build_fact_sales")
 
-    assert main(["sql", target, "SELECT max(nota) FROM cli_bi.vw_review_prazo", "--prefix", "cli_"]) == 0
+    best_score = "SELECT max(nota) FROM cli_bi.vw_review_prazo"
+    assert main(["sql", target, best_score, "--prefix", "cli_"]) == 0
     assert "|10 " in capsys.readouterr().out
     assert main(["report", "peak_month", target, "--output", output]) == 0
     assert_matches_sql(spark.read.parquet(output), odd, "tallymart.reports", "peak_month")

@@ -28,7 +28,8 @@ def test_distinct_counts_come_from_the_stored_sketches(spark, folder, new_wareho
     )
     rows = rows_of(reports.approx_distinct_rollup(spark, folder, new_warehouse.root.path))
     estimates = {row[:2]: row[2:] for row in rows}
-    assert len(rows) == len(exact) == estimate_periods(new_warehouse.read(CATEGORY_SKETCHES)).count()
+    assert len(rows) == len(exact)
+    assert estimate_periods(new_warehouse.read(CATEGORY_SKETCHES)).count() == len(exact)
     for category, period, items, *distinct in exact:
         close = [pytest.approx(value, rel=0.05, abs=2) for value in distinct]
         assert estimates[category, period] == (items, *close)
@@ -39,14 +40,16 @@ def test_percentiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
         select(
             folder,
             """SELECT customer_state, list_sort(list(date_diff('second', purchase, delivery)))
-               FROM facts JOIN customers USING (customer_id) WHERE delivery IS NOT NULL GROUP BY ALL""",
+               FROM facts JOIN customers USING (customer_id)
+               WHERE delivery IS NOT NULL GROUP BY ALL""",
         )
     )
     states = reports.approx_delivery_percentiles(spark, folder).collect()
     assert len(states) == len(durations)
     for state, items, *estimates in states:
         exact = durations[state]
-        assert items == len(exact) and estimates == sorted(estimates) and set(estimates) <= set(exact)
+        assert items == len(exact)
+        assert estimates == sorted(estimates) and set(estimates) <= set(exact)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert bisect_left(exact, estimate) <= (quantile + 0.005) * items
             assert bisect_right(exact, estimate) >= (quantile - 0.005) * items

@@ -15,7 +15,7 @@ from tests.support import settings
 
 
 def evaluate(spark, schema, rows, expression):
-    return [row[0] for row in spark.createDataFrame(list(rows), schema).select(expression).collect()]
+    return [row[0] for row in spark.createDataFrame(rows, schema).select(expression).collect()]
 
 
 def assert_maps(spark, expression, cases):
@@ -25,7 +25,8 @@ def assert_maps(spark, expression, cases):
 
 def test_only_spaces_tabs_and_line_ends_are_trimmed(spark):
     cases = {" \ta b\r\n": "a b", "a\n": "a", "\r\n ": None, "": None, None: None}
-    assert_maps(spark, text.clean_text("value"), cases | {v: v for v in ("\x0ba\x0b", "\xa0é", "!")})
+    untouched = {value: value for value in ("\x0ba\x0b", "\xa0é", "!")}
+    assert_maps(spark, text.clean_text("value"), cases | untouched)
 
 
 @pytest.mark.parametrize("ansi", [True, False])
@@ -109,7 +110,8 @@ def test_pro_rata_shares_equal_exact_fractions(spark):
 
     def amount(most_digits):
         limit = 10 ** generator.randint(0, most_digits) - 1
-        return None if generator.random() < 0.05 else Decimal(generator.randint(-limit, limit)) / 100
+        value = Decimal(generator.randint(-limit, limit)) / 100
+        return None if generator.random() < 0.05 else value
 
     rows = [(amount(19), amount(10), amount(19)) for _ in range(3000)]
     # Exactly half a cent, and less than a millionth below it.
@@ -122,5 +124,6 @@ def test_pro_rata_shares_equal_exact_fractions(spark):
 def test_great_circle_distances(spark):
     rows = [(-23.5, -46.6, -23.5, -46.6), (10.0, 20.0, -10.0, -160.0), (0.0, 179.5, 0.0, -179.5)]
     schema, half_way = "a double, b double, c double, d double", math.pi * 6371
-    distances = evaluate(spark, schema, [*rows, (None, 0.0, 0.0, 0.0)], geo.great_circle_km(*"abcd"))
+    rows.append((None, 0.0, 0.0, 0.0))
+    distances = evaluate(spark, schema, rows, geo.great_circle_km(*"abcd"))
     assert distances == [0, pytest.approx(half_way), pytest.approx(half_way / 180), None]

@@ -74,7 +74,8 @@ def test_fixed_dimensions(warehouse):
     days = {row[0]: row[1:] for row in rows_of(warehouse.read(tables.CALENDAR))}
     assert len(days) == 1462
     assert days[-1] == (date(1900, 1, 1), 1, 1, 1900, 1, "N/A", "N/A", False)
-    assert days[20160229] == (date(2016, 2, 29), 29, 2, 2016, 1, "Segunda-feira", "Fevereiro", False)
+    leap_day = date(2016, 2, 29), 29, 2, 2016, 1, "Segunda-feira", "Fevereiro", False
+    assert days[20160229] == leap_day
     assert days[20170101][-3:] == ("Domingo", "Janeiro", True)
     statuses = rows_of(warehouse.read(tables.ORDER_STATUS))
     assert (len(statuses), statuses[0]) == (9, (-1, "N/A", "Não Aplicável"))
@@ -153,7 +154,10 @@ def test_a_refused_strict_rebuild_changes_nothing(spark, odd, warehouse):
 
 def test_a_clean_strict_rebuild_shows_in_the_views_without_republishing(spark, warehouse, tmp_path):
     views.publish_views(warehouse)
-    clean = {extracts.ORDERS: [order("a", "2018-03-01 10:00:00")], extracts.ORDER_ITEMS: items("a", "9")}
+    clean = {
+        extracts.ORDERS: [order("a", "2018-03-01 10:00:00")],
+        extracts.ORDER_ITEMS: items("a", "9"),
+    }
     folder = write_extracts(tmp_path / "clean", clean)
     staging.load_staging(Landing(spark, folder), warehouse)
     outcome = load.strict_fact_rebuild(spark, folder, warehouse.root.path)

@@ -9,9 +9,8 @@ import pandas as pd
 import pytest
 
 from tallymart import models
-from tallymart.models.orders import CUTOFF, OrderModel, order_profiles
+from tallymart.models.orders import CUTOFF, score_orders
 from tallymart.plain_sql import with_definitions
-from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema import extracts
 from tests.odd_rows import items, order
 from tests.support import assert_same_rows, data_folder, duck, rows_of, select, write_extracts
@@ -29,14 +28,15 @@ def altered(source: str, target, **queries: str) -> str:
     """Copy a folder of extracts, with some tables replaced by a query."""
     connection = duck(source)
     for name in (extract.name for extract in extracts.ALL):
-        connection.execute(f"COPY ({queries.get(name, f'FROM {name}')}) TO '{target}/{name}.parquet'")
+        query = queries.get(name, f"FROM {name}")
+        connection.execute(f"COPY ({query}) TO '{target}/{name}.parquet'")
     return str(target)
 
 
 @pytest.fixture(scope="module")
 def without_outcomes(sample, tmp_path_factory):
     """The sample as it looks at purchase: nothing has happened yet to the orders being scored."""
-    recent = [order_id for (order_id,) in select(sample, f"SELECT order_id FROM facts WHERE {RECENT}")]
+    recent = [row[0] for row in select(sample, f"SELECT order_id FROM facts WHERE {RECENT}")]
     known = "order_id, customer_id, order_purchase_timestamp, order_estimated_delivery_date"
     orders = f"""FROM raw_orders WHERE order_id NOT IN {recent}
                  UNION ALL BY NAME SELECT {known} FROM raw_orders WHERE order_id IN {recent}"""
@@ -47,23 +47,23 @@ def test_late_deliveries_are_predicted_from_what_is_known_at_purchase(
     spark, sample, without_outcomes, tmp_path
 ):
     rows = rows_of(models.predict_late_delivery(spark, sample, str(tmp_path / "model")))
-    outcomes = f"SELECT DISTINCT order_id, if(delivery IS NULL, NULL, late) FROM facts WHERE {RECENT}"
+    outcomes = f"SELECT DISTINCT order_id, if(days IS NULL, NULL, late) FROM facts WHERE {RECENT}"
     assert_same_rows([row[:2] for row in rows], select(sample, outcomes))
     assert all(0 <= row[2] <= 1 for row in rows) and area_under_curve(rows) >= 0.68
 
     predictions = [row[::2] for row in rows]
     blind = models.predict_late_delivery(spark, without_outcomes)
     assert_same_rows(blind.drop("was_late").collect(), predictions)
-    new_orders = order_profiles(open_marketplace(spark, sample)).where(f"purchase_date >= '{CUTOFF}'")
-    rescored = OrderModel.load(spark, str(tmp_path / "model")).score(new_orders)
-    assert_same_rows(rescored.select("nk_order_id", "prediction").collect(), predictions)
+    rescored = score_orders(spark, sample, str(tmp_path / "model"), since=CUTOFF)
+    assert_same_rows(rescored.collect(), predictions)
 
 
 def test_predicted_days_beat_the_median(spark, sample, without_outcomes):
     rows = rows_of(models.predict_delivery_days(spark, sample))
     outcomes = select(sample, f"SELECT DISTINCT order_id, days FROM facts WHERE {RECENT}")
     assert_same_rows([row[:2] for row in rows], outcomes)
-    settled = f"SELECT DISTINCT order_id, days FROM facts WHERE NOT {RECENT} AND delivery < '{CUTOFF}'"
+    history = f"NOT {RECENT} AND delivery < '{CUTOFF}'"
+    settled = f"SELECT DISTINCT order_id, days FROM facts WHERE {history}"
     median = np.median([days for _, days in select(sample, settled)])
     actual, predicted = np.array([row[1:] for row in rows if row[1] is not None]).T
     assert np.abs(actual - predicted).mean() <= 0.97 * np.abs(actual - median).mean()
@@ -74,12 +74,14 @@ def test_predicted_days_beat_the_median(spark, sample, without_outcomes):
 
 def test_low_reviews_are_predicted_without_the_reviews(spark, sample, tmp_path):
     rows = rows_of(models.predict_low_review(spark, sample))
-    outcomes = f"SELECT DISTINCT order_id, score <= 2 FROM facts WHERE {RECENT} AND days IS NOT NULL"
+    delivered = f"{RECENT} AND delivery IS NOT NULL"
+    outcomes = f"SELECT DISTINCT order_id, score <= 2 FROM facts WHERE {delivered}"
     assert_same_rows([row[:2] for row in rows], select(sample, outcomes))
     assert area_under_curve(rows) >= 0.62
 
     earlier_reviews = f"FROM raw_order_reviews WHERE order_id NOT IN {[row[0] for row in rows]}"
-    blind = models.predict_low_review(spark, altered(sample, tmp_path, raw_order_reviews=earlier_reviews))
+    unreviewed = altered(sample, tmp_path, raw_order_reviews=earlier_reviews)
+    blind = models.predict_low_review(spark, unreviewed)
     assert_same_rows(blind.drop("was_low").collect(), [row[::2] for row in rows])
 
 
@@ -112,7 +114,8 @@ def test_odd_and_empty_input_gives_finite_numbers(spark, request, name, data):
 
 def test_freight_coefficients_equal_a_direct_least_squares_fit(spark, sample):
     query = """FROM (SELECT 1, km, product_weight_g / 1000, price, freight
-                     FROM shipments JOIN products USING (product_id)) WHERE COLUMNS(*) IS NOT NULL"""
+                     FROM shipments JOIN products USING (product_id))
+               WHERE COLUMNS(*) IS NOT NULL"""
     examples = np.array(select(sample, query), dtype=float)
     solution = np.linalg.lstsq(examples[:, :-1], examples[:, -1], rcond=None)[0]
     expected = zip(["intercept", "distance_km", "weight_kg", "price"], solution)
@@ -123,8 +126,10 @@ def test_freight_coefficients_equal_a_direct_least_squares_fit(spark, sample):
 
 @pytest.mark.parametrize("price", ["'19.9'", "(2 * product_weight_g + 1)::VARCHAR"])
 def test_freight_has_no_coefficients_without_a_unique_solution(spark, sample, tmp_path, price):
-    priced = f"SELECT i.* REPLACE ({price} AS price) FROM raw_order_items i JOIN raw_products USING (product_id)"
-    fit = models.fit_freight_model(spark, altered(sample, tmp_path, raw_order_items=priced)).collect()
+    priced = f"""SELECT i.* REPLACE ({price} AS price)
+                 FROM raw_order_items i JOIN raw_products USING (product_id)"""
+    folder = altered(sample, tmp_path, raw_order_items=priced)
+    fit = models.fit_freight_model(spark, folder).collect()
     assert all(row.coefficient is None and row.item_count > 1000 for row in fit)
 
 
@@ -137,21 +142,24 @@ def test_categories_are_guessed_well_and_never_from_the_products_own(spark, samp
     assert sum(category == guess for _, category, guess in rows) >= 2 * max(labels.values())
 
     product, _, guess = rows[0]
-    category = f"if(product_id = '{product}', 'unique', product_category_name) AS product_category_name"
-    relabelled = altered(sample, tmp_path, raw_products=f"SELECT * REPLACE ({category}) FROM raw_products")
-    assert rows_of(models.impute_product_category(spark, relabelled))[0] == (product, "unique", guess)
+    category = f"if(product_id = '{product}', 'unique', product_category_name)"
+    relabelled = f"SELECT * REPLACE ({category} AS product_category_name) FROM raw_products"
+    folder = altered(sample, tmp_path, raw_products=relabelled)
+    assert rows_of(models.impute_product_category(spark, folder))[0] == (product, "unique", guess)
 
 
 @pytest.mark.parametrize("categories", [["velas"], ["velas", "redes"]])
 def test_products_without_attributes_still_get_a_category(spark, tmp_path, categories):
     products = [(f"p{n}", category) for n, category in enumerate([None, *categories * 20])]
-    guesses = models.impute_product_category(spark, write_extracts(tmp_path, {extracts.PRODUCTS: products}))
-    assert [row.predicted_category in categories for row in guesses.collect()] == [True] * len(products)
+    folder = write_extracts(tmp_path, {extracts.PRODUCTS: products})
+    guesses = [guess for _, _, guess in models.impute_product_category(spark, folder).collect()]
+    assert len(guesses) == len(products) and set(guesses) <= set(categories)
 
 
 def test_the_forecast_beats_the_all_time_mean_without_seeing_the_future(spark, tmp_path):
     folder, start = data_folder("sf0.1"), date(2018, 8, 6)
-    sold = "SELECT product_category_name, date_trunc('week', purchase)::DATE FROM facts JOIN products USING (product_id)"
+    sold = """SELECT product_category_name, date_trunc('week', purchase)::DATE
+              FROM facts JOIN products USING (product_id)"""
     weekly = Counter(select(folder, sold))
     history = Counter(category for category, week in weekly.elements() if week < start)
     weeks_of_history = (start - min(week for _, week in weekly)).days / 7
@@ -160,7 +168,8 @@ def test_the_forecast_beats_the_all_time_mean_without_seeing_the_future(spark, t
     rows = rows_of(models.forecast_category_demand(spark, folder))
     assert_same_rows([r[:3] for r in rows], [(c, w, weekly[c, w]) for c in history for w in weeks])
     error = sum(abs(actual - forecast) for _, _, actual, forecast in rows)
-    assert error <= 0.7 * sum(abs(actual - history[c] / weeks_of_history) for c, _, actual, _ in rows)
+    baseline = sum(abs(actual - history[c] / weeks_of_history) for c, _, actual, _ in rows)
+    assert error <= 0.7 * baseline
 
     earlier_orders = f"SELECT order_id FROM orders WHERE purchase < '{start}'"
     past = with_definitions(f"FROM raw_orders WHERE order_id IN ({earlier_orders})")
@@ -182,7 +191,8 @@ def assert_hub_laws(placed: pd.DataFrame) -> None:
 
 def test_hubs_lie_at_the_centres_of_their_regions_on_every_run(spark, sample):
     placed = models.delivery_hub_placement(spark, sample)
-    demand = "SELECT prefix, lat, lng, count(*) FROM facts JOIN customer_points USING (customer_id) GROUP BY ALL"
+    demand = """SELECT prefix, lat, lng, count(*)
+                FROM facts JOIN customer_points USING (customer_id) GROUP BY ALL"""
     assert_same_rows([row[:4] for row in placed.collect()], select(sample, demand))
     assert_hub_laws(placed.toPandas())
     assert rows_of(models.delivery_hub_placement(spark, sample)) == rows_of(placed)

@@ -1,9 +1,8 @@
-"""The operators against brute force, with limits set low enough to reach their large-group paths."""
+"""The operators against brute force, with limits low enough to reach their large-group paths."""
 
 import math
 import random
 from collections import Counter
-from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -24,7 +23,7 @@ from tests.support import rows_of, settings
 def test_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark):
     def numbered(tasks, splits):
         with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
-            rows = spark.range(30000, numPartitions=splits).selectExpr("'same prefix ' || id AS name")
+            rows = spark.range(30000, numPartitions=splits).selectExpr("'prefix ' || id AS name")
             return rows_of(number_rows(rows, "key", ["name"], after=10), "key", "name")
 
     first = numbered(tasks=3, splits=1)
@@ -35,8 +34,8 @@ def test_keys_have_no_gaps_and_do_not_depend_on_partitioning(spark):
 def test_numbering_spreads_a_hot_lead_value_over_equal_tasks(spark):
     rows = spark.range(160000).selectExpr("id", "if(id % 3 = 0, 0, id % 20) AS month")
     numbered = number_rows(rows, "key", ["id"], lead=F.col("month"))
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("key"), F.min("month"), F.max("month"))
-    spans = rows_of(tasks)
+    tasks = numbered.groupBy(F.spark_partition_id())
+    spans = rows_of(tasks.agg(F.count("key"), F.min("month"), F.max("month")))
     assert len(spans) == 8 and max(size for _, size, _, _ in spans) < 21000
     assert all(left[3] <= right[2] for left, right in zip(spans, spans[1:]))
 
@@ -66,16 +65,16 @@ def test_exact_allocation_follows_the_largest_remainders(spark, rows_per_window)
         "mixed": (123457, [generator.choice([0, 1, 999, 5000, 10**10 - 1]) for _ in range(80)]),
         "huge": (10**17 + 1, [generator.randrange(10**9) for _ in range(9)]),
     }
-    rows, expected = [("unpaid", 1, None, Decimal(1))], [("unpaid", 1, None)]
+    rows, expected = [("unpaid", 1, None, 1)], [("unpaid", 1, None)]
     for group, (cents, weights) in groups.items():
         parts = weights if any(weights) else [1] * len(weights)
         floors, dropped = zip(*(divmod(abs(cents) * part, sum(parts)) for part in parts))
         gaining = sorted(range(len(parts)), key=lambda i: -dropped[i])[: abs(cents) - sum(floors)]
         for item, weight in enumerate(weights):
-            share = Decimal(floors[item] + (item in gaining)).copy_sign(cents) / 100
-            rows.append((group, item, Decimal(cents) / 100, Decimal(weight) / 100))
-            expected.append((group, item, share))
-    schema = "group string, item int, amount decimal(20,2), weight decimal(10,2)"
+            share = floors[item] + (item in gaining)
+            rows.append((group, item, cents, weight))
+            expected.append((group, item, share if cents > 0 else -share))
+    schema = "group string, item int, amount long, weight long"
     shares = allocate_exactly(spark.createDataFrame(rows, schema), rows_per_window)
     assert rows_of(shares) == sorted(expected)
 
@@ -100,7 +99,8 @@ def test_components_of_chains_cycles_and_hubs(spark):
 @pytest.mark.parametrize("items_per_block", [3, 1000])
 def test_repeated_pairs_equal_counting_all_pairs(spark, items_per_block):
     generator = random.Random(5)
-    baskets = [generator.sample(range(60), size) for size in (60, 25, 25, 10, 4, 4, *[3, 2, 1] * 30)]
+    sizes = 60, 25, 25, 10, 4, 4, *[3, 2, 1] * 30
+    baskets = [generator.sample(range(60), size) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     pairs = repeated_pairs(spark.createDataFrame(contents, "basket int, item int"), items_per_block)
@@ -126,8 +126,9 @@ def test_nearest_sites_equal_comparing_all_pairs(spark, sites_per_cube):
         return [(generator.gauss(-23, spread), generator.gauss(-46, spread)) for _ in range(count)]
 
     # A dense town, a country, the date line, a pole, a shared position and an exact tie.
-    sites = [*scatter(150, 1e-4), *scatter(150, 8), (0.0, 179.9), (5.0, 1.0), (5.0, 1.0), (5.0, -1.0)]
-    places = [*scatter(40, 1e-4), *scatter(60, 15), (0.0, -179.9), (90.0, 0.0), (5.0, 1.0), (5.0, 0.0)]
+    sites, places = [*scatter(150, 1e-4), *scatter(150, 8)], [*scatter(40, 1e-4), *scatter(60, 15)]
+    sites += [(0.0, 179.9), (5.0, 1.0), (5.0, 1.0), (5.0, -1.0)]
+    places += [(0.0, -179.9), (90.0, 0.0), (5.0, 1.0), (5.0, 0.0)]
 
     def frame(name, points):
         rows = [(number, *point) for number, point in enumerate(points)]

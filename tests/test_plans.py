@@ -11,6 +11,7 @@ from tallymart.plans.fact import fact_candidates
 from tallymart.plans.marketplace import open_marketplace
 from tallymart.schema import extracts
 from tallymart.schema.tables import FACT
+from tallymart.session import apply_defaults
 from tests.odd_rows import order
 from tests.support import settings, write_extracts, write_rows
 
@@ -49,13 +50,15 @@ def test_no_report_pairs_all_rows_or_runs_python_per_row(spark, odd, plan_of, pa
 
 
 def test_a_view_on_extracts_reads_neither_review_text_nor_prices(spark, odd, plan_of):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(reports.review_vs_delivery(spark, odd)))
+    plan = plan_of(reports.review_vs_delivery(spark, odd))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert len(schemas) == 3
     assert {"order_id:string", "order_id:string,review_score:string"} <= set(schemas)
 
 
 def test_a_view_on_the_warehouse_pushes_its_filters_into_the_scans(spark, odd_star, plan_of):
-    filters = re.findall(r"PushedFilters: .*", plan_of(reports.late_delivery_by_seller(spark, odd_star)))
+    plan = plan_of(reports.late_delivery_by_seller(spark, odd_star))
+    filters = re.findall(r"PushedFilters: .*", plan)
     assert len(filters) == 2 and all("Not(EqualTo(sk_vendedor,-1))" in pushed for pushed in filters)
     assert "IsNotNull(dias_entrega_real)" in filters[0]
 
@@ -71,8 +74,10 @@ def test_leaders_are_cut_down_before_their_shuffle(spark, odd, plan_of):
         assert "row_number(), 5, Partial" in plan_of(reports.top_products_per_category(spark, odd))
 
 
-def test_joining_a_summary_splits_a_hot_key_where_a_plain_join_does_not(spark, new_warehouse):
-    rows = spark.range(150000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(id || '')")
+def test_joining_a_summary_splits_a_hot_key_where_a_plain_join_does_not(spark):
+    apply_defaults(spark)
+    numbers = spark.range(150000, numPartitions=12)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS content")
     sizes = rows.groupBy("key").count()
     with settings(spark, AS_IF_LARGE):
         assert largest_task_share(rows.join(sizes, "key")) > 0.33
@@ -80,7 +85,7 @@ def test_joining_a_summary_splits_a_hot_key_where_a_plain_join_does_not(spark, n
 
 
 def test_the_fact_build_splits_a_hot_order_product_and_seller(spark, tmp_path, plan_of):
-    def hot_or_own(number, prefix, every):
+    def one_of(number, prefix, every):
         return f"{prefix}{0 if number // every % 3 == 0 else number % 5000}"
 
     ids = range(5000)
@@ -94,14 +99,16 @@ def test_the_fact_build_splits_a_hot_order_product_and_seller(spark, tmp_path, p
     for part in range(12):
         numbers = range(part * 10000, (part + 1) * 10000)
         items = [
-            (hot_or_own(n, "o", 1), str(n + 1), hot_or_own(n, "p", 3), hot_or_own(n, "s", 9), None, str(n))
+            (one_of(n, "o", 1), str(n + 1), one_of(n, "p", 3), one_of(n, "s", 9), None, str(n))
             for n in numbers
         ]
-        write_rows(tmp_path / f"raw_order_items.parquet/{part}.parquet", extracts.ORDER_ITEMS, items)
+        path = tmp_path / f"raw_order_items.parquet/{part}.parquet"
+        write_rows(path, extracts.ORDER_ITEMS, items)
 
     market = open_marketplace(spark, folder)
     with settings(spark, AS_IF_LARGE):
         sources = market.items(), market.orders(), market.payments(), market.reviews()
-        facts = fact_candidates(*sources, market.dimension).agg(F.count("*"), F.max(F.xxhash64("*")))
+        candidates = fact_candidates(*sources, market.dimension)
+        facts = candidates.agg(F.count("*"), F.max(F.xxhash64("*")))
         assert facts.collect()[0][0] == 120000
         assert plan_of(facts).partition("== Initial Plan ==")[0].count("(skew=true)") >= 3

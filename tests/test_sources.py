@@ -71,14 +71,16 @@ def test_points_without_line_numbers_are_numbered_in_file_order(spark, read_csv)
     header = ",".join(f.name for f in extracts.GEOLOCATION.fields if not f.optional)
     content = header + "".join(f"\n01037,{n},-46.5,city,SP" for n in range(2000))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 8192}):
-        points = rows_of(read_csv(extracts.GEOLOCATION, content), "geolocation_line", "geolocation_lat")
+        numbered = read_csv(extracts.GEOLOCATION, content)
+        points = rows_of(numbered, "geolocation_line", "geolocation_lat")
     assert [latitude for _, latitude in points] == list(range(2000))
     assert len({line for line, _ in points}) == 2000
 
 
 def test_a_malformed_number_is_null_unless_the_read_is_strict(read_csv):
     content = ",".join(extracts.PRODUCTS.columns) + '\np1,velas," 40 ",,1,heavy,1,1,1'
-    assert rows_of(read_csv(extracts.PRODUCTS, content)) == [("p1", "velas", 40, None, 1, None, 1, 1, 1)]
+    (product,) = rows_of(read_csv(extracts.PRODUCTS, content))
+    assert product == ("p1", "velas", 40, None, 1, None, 1, 1, 1)
     with pytest.raises(Exception, match="malformed product_weight_g: heavy"):
         read_csv(extracts.PRODUCTS, content, strict=True).collect()
 
@@ -96,7 +98,8 @@ def test_an_upsert_rewrites_only_partitions_that_change(new_warehouse, numbers):
     assert rows_of(new_warehouse.read(NUMBERS)) == [(1, 5), (2, 27), (3, 25), (4, 26), (5, 45)]
     assert new_warehouse.read(NUMBERS, [0]).inputFiles() == untouched
     assert rows_of(before) == [(1, 5), (2, 15), (3, 25), (4, 26)]
-    assert sorted(path.rpartition("/")[2] for path in new_warehouse.superseded()) == ["tens=1", "tens=2"]
+    superseded = [path.rpartition("/")[2] for path in new_warehouse.superseded()]
+    assert sorted(superseded) == ["tens=1", "tens=2"]
 
 
 def test_a_failed_or_refused_write_leaves_the_table_alone(new_warehouse, numbers):

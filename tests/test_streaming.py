@@ -34,7 +34,8 @@ def land(tmp_path):
     numbers = count(1)
 
     def deliver(extract, rows):
-        write_rows(tmp_path / f"landing/{extract.name}.parquet/{next(numbers)}.parquet", extract, rows)
+        path = tmp_path / f"landing/{extract.name}.parquet/{next(numbers)}.parquet"
+        write_rows(path, extract, rows)
 
     return deliver
 
@@ -71,7 +72,7 @@ def test_result_over_restarts_and_a_crash_within_a_batch(spark, tmp_path, land,
     assert_matches_sql(result, folder, PACKAGE, name)
 
 
-def test_a_running_stream_lists_an_order_as_the_clock_passes_it(spark, tmp_path, land, new_warehouse):
+def test_a_running_stream_lists_an_order_once_it_is_due(spark, tmp_path, land, new_warehouse):
     def await_list(expected):
         deadline = time.monotonic() + 60
         while rows_of(new_warehouse.read(OVERDUE_ORDERS), "order_id", "days_overdue") != expected:
@@ -100,5 +101,6 @@ def test_reviews_streamed_from_csv_are_not_added_to_their_batch_loaded_copies(
     known = spark.read.parquet(f"{odd}/raw_order_reviews.parquet")
     fresh = known.where("review_id = 'r2'").replace("r2", "r9")
     write_csv(known.union(fresh), str(tmp_path / "csv/raw_order_reviews.csv"))
-    staged = rows_of(streaming.stream_stage_reviews(spark, str(tmp_path / "csv"), warehouse.root.path))
+    streaming.stream_stage_reviews(spark, str(tmp_path / "csv"), warehouse.root.path)
+    staged = rows_of(warehouse.read(STAGED_REVIEWS))
     assert staged == [*before, *[("r9", *row[1:]) for row in before if row[0] == "r2"]]
