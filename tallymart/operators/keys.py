@@ -22,9 +22,11 @@ def number_rows(
     Numbers depend on the keys alone, so a retried task, a rerun or another cluster repeats them.
 
     ``lead`` is an integer with few values, such as a month, that rows are ordered by first; each
-    task then holds few of its values. ``rows`` is read twice, so cache it if it is costly.
+    task then holds few of its values. ``rows`` is read three times, so cache it if it is costly.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = rows.count()
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_tasks, count // _MIN_ROWS_PER_TASK + 1)
     bits = min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks).bit_length())
     digest = f"bigint(conv(substr(md5(concat_ws('/', {', '.join(key)})), 1, 15), 16, 10))"
     bucket = F.shiftright("_digest", 60 - bits)
@@ -32,13 +34,10 @@ def number_rows(
         bucket += F.shiftleft(lead.cast("long"), bits)
     bucketed = rows.withColumn("_digest", F.expr(digest)).withColumn("_bucket", bucket)
 
-    # At most 2 ** _MAX_BUCKET_BITS rows per lead value go through these windows and the broadcast.
+    # At most 2 ** _MAX_BUCKET_BITS rows per lead value go through this window and the broadcast.
     sizes = bucketed.groupBy("_bucket").count()
-    buckets = sizes.selectExpr(
-        "_bucket",
-        "sum(count) OVER (ORDER BY _bucket) - count AS _offset",
-        f"greatest(sum(count) OVER () / {tasks}, {_MIN_ROWS_PER_TASK}) AS rows_per_task",
-    ).selectExpr("_bucket", "_offset", "int(_offset / rows_per_task) AS _task")
+    offsets = sizes.selectExpr("_bucket", "sum(count) OVER (ORDER BY _bucket) - count AS _offset")
+    buckets = offsets.selectExpr("*", f"int(_offset div {count // tasks + 1}) AS _task")
 
     in_bucket = Window.partitionBy("_bucket", "_task").orderBy("_digest", *key)
     return (

@@ -24,6 +24,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join by hashing, without two sorts, once every partition of one side is measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small cached batch should not keep the partition count that suits the whole fact.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Cached rows are mostly ids, which take twice as long to cache for next to no compression.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }

@@ -1,5 +1,7 @@
 """Reports and checks against their plain SQL, on ordinary, odd, empty and stored data."""
 
+import re
+
 import pytest
 
 from tallymart import quality, reports
@@ -26,9 +28,12 @@ NEED_EXTRACTS = {
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_on_extracts(spark, request, name, data):
+def test_result_on_extracts_without_cross_joins_or_python(spark, request, capsys, name, data):
     folder, package = request.getfixturevalue(data), QUERIES[name]
-    assert_matches_sql(getattr(package, name)(spark, folder), folder, package.__name__, name)
+    result = getattr(package, name)(spark, folder)
+    assert_matches_sql(result, folder, package.__name__, name)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_EXTRACTS))
