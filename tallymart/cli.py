@@ -151,7 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     pairs = {"action": "append", "default": [], "type": lambda text: text.split("=", 1)}
 
-    source, target, strict, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    shared_arguments = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stream, source, target, strict, result = shared_arguments
+    stream.add_argument("name", choices=STREAMS)
     source.add_argument("source", help="folder of extracts")
     source.add_argument("--extract", metavar="NAME=PATH", help="an extract elsewhere", **pairs)
     target.add_argument("target", help="folder of the warehouse")
@@ -177,8 +179,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("month", type=int, help="as yyyyMM")
     command(run_views, target)
     command(run_refresh, source, target)
-    add = command(run_stream, source, target)
-    add("name", choices=STREAMS)
+    add = command(run_stream, stream, source, target)
     add("--every", help="keep running with a batch this often, for example '5 minutes'")
     add = command(run_report)
     add("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")

@@ -53,4 +53,4 @@ def _coefficients(moments: Row) -> list[float | None]:
     if np.linalg.matrix_rank(correlations, tol=_RANK_TOLERANCE) < len(TERMS):
         return unsolvable
     slopes = np.linalg.solve(correlations, with_freight / spread) / spread
-    return [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()]
+    return [float(means[-1] - slopes @ means[:-1]), *map(float, slopes)]

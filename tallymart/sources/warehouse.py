@@ -13,6 +13,7 @@ was read from. No file is ever deleted here; ``superseded`` lists what a retenti
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from itertools import groupby
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.operators.joins import join_summary, without_keys
-from tallymart.schema.tables import Table
+from tallymart.schema.tables import FACT, Table
 from tallymart.session import apply_defaults, cached, scratch_path
 from tallymart.sources.files import Folder, Journal
 from tallymart.sources.literals import sql_text
@@ -41,11 +42,17 @@ class Warehouse:
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> Warehouse:
-        """Open ``target``, or start a trial warehouse in the shared folder under its own names."""
+        """Open ``target``, or start a trial warehouse in the shared folder.
+
+        A trial never takes its SQL names away from a real warehouse; it gets a prefix instead.
+        """
         if target is not None:
             return cls(spark, target)
-        root = scratch_path(spark, "trial")
-        return cls(spark, root, prefix=f"{root.rpartition('/')[2]}_")
+        trial = cls(spark, scratch_path(spark, "trial"))
+        owner = trial._owner(FACT)
+        if owner is not None and not re.search(r"/trial_[0-9a-f]{16}$", owner):
+            trial.prefix = "trial_"
+        return trial
 
     def folder(self, table: Table) -> Folder:
         return self.root / table.layer / table.name
@@ -106,7 +113,7 @@ class Warehouse:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is not in the partition they belong to. Null equals null."""
-        if not self._versions(table).latest()[1].get("folders"):
+        if not self._folders(table):
             return rows
         partitions = _values(rows.select(table.partition.value())) if table.partition else None
         return without_keys(rows, self.read(table, partitions), table.key)
@@ -124,10 +131,12 @@ class Warehouse:
         audit: Audit | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Remove the stored rows that match ``replacing``, by default those with the key of one of
-        ``rows``, and add ``rows``. Only the partitions that gain or lose a row are rewritten.
+        """Add ``rows`` in place of the stored rows that match ``replacing``.
+
+        By default those are the rows with the same keys. Only the partitions that gain or lose a
+        row are rewritten.
         """
-        if not self._versions(table).latest()[1].get("folders"):
+        if not self._folders(table):
             self.append(table, rows, audit=audit, notes=notes)
             return
         with cached(rows):
@@ -140,6 +149,7 @@ class Warehouse:
                 touched = _values(losing.select(partition.name).union(gaining))
                 stored = self.read(table, touched, hidden=True)
             kept = join_summary(stored, replacing, replacing.columns, "left_anti")
+            # Both are rebalanced together, or each batch would add a file to every partition.
             merged = kept.unionByName(rows, allowMissingColumns=True)
             self.replace(table, merged, touched, audit=audit, notes=notes)
 
@@ -181,12 +191,17 @@ class Warehouse:
 
     def register(self, table: Table) -> None:
         """Show a table to SQL clients. From then on they see each new version of it."""
+        if not self.holds(table):
+            raise FileNotFoundError(f"{self.folder(table).path} has not been loaded")
         self.create_layer(table.layer)
-        self._define_view(table, self._versions(table).latest()[1]["folders"])
+        self._define_view(table, self._folders(table))
 
     def _versions(self, table: Table) -> Journal:
         return Journal(self.folder(table) / "_versions")
 
+    def _folders(self, table: Table) -> list[str]:
+        return self._versions(table).latest()[1].get("folders", [])
+
     def _scan(self, table: Table, folders: list[str], hidden: bool) -> DataFrame:
         columns = dict(table.columns)
         if hidden:
@@ -226,13 +241,13 @@ class Warehouse:
         if audit:
             audit(self._scan(table, folders, hidden=False))
         self._versions(table).add(number, {"folders": folders, "notes": notes})
-        if self._is_registered(table):
+        if self._owner(table) == self.root.path:
             self._define_view(table, folders)
 
-    def _is_registered(self, table: Table) -> bool:
-        """Tell whether the table's SQL name exists and belongs to this warehouse."""
+    def _owner(self, table: Table) -> str | None:
+        """The root of the warehouse that holds a table's SQL name, or None if the name is free."""
         name, catalog = self.sql_name(table), self.spark.catalog
-        return catalog.tableExists(name) and catalog.getTable(name).description == self.root.path
+        return (catalog.getTable(name).description or "") if catalog.tableExists(name) else None
 
     def _define_view(self, table: Table, folders: list[str]) -> None:
         columns = {**table.columns, **_partition_column(table)}

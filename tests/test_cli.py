@@ -6,6 +6,7 @@ from tallymart.cli import main
 from tallymart.schema import extracts
 from tallymart.schema.tables import FACT, PRODUCT, SELLER
 from tallymart.sources.csv import write_csv
+from tallymart.sources.jdbc import Database
 from tallymart.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of
 
@@ -47,3 +48,31 @@ def test_the_dimension_load_stops_at_the_first_extract_that_fails(csv_folder, ne
     assert main(["dimensions", csv_folder, new_warehouse.root.path, "--extract", missing]) == 1
     assert new_warehouse.holds(SELLER) and not new_warehouse.holds(PRODUCT)
     assert main(["fact", new_warehouse.root.path]) == 1
+
+
+@pytest.mark.parametrize(
+    ("arguments", "printed"),
+    [
+        ("init {target}", "|dim_data         |1462 "),
+        ("staging {source} {target}", "|order_payments|17 "),
+        ("month {target} 201711", "|fato_vendas|22 "),
+        ("views {target} --prefix other_", "|vw_review_prazo "),
+        ("flatten {target}", "|flat_sales|22 "),
+        ("export {target} {database} --batch-size 3", "|dim_pagamento    |6 "),
+        ("report dashboard_cube {target} --store {target}", "|rolled_up|"),
+    ],
+)
+def test_single_commands(spark, csv_folder, warehouse, capsys, arguments, printed):
+    names = {"source": csv_folder, "target": warehouse.root.path}
+    command = arguments.format(database=Database.embedded(spark).url, **names)
+    assert main(command.split()) == 0
+    assert printed in capsys.readouterr().out
+
+
+def test_stream_then_compact_and_list_what_is_superseded(csv_folder, new_warehouse, capsys):
+    target = new_warehouse.root.path
+    assert main(["stream", "review_staging", csv_folder, target]) == 0
+    assert main(["compact", target, "order_reviews"]) == 0
+    assert main(["superseded", target]) == 0
+    (folder,) = capsys.readouterr().out.split()
+    assert folder.startswith(f"{target}/stg/order_reviews/load=")

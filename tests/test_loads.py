@@ -165,6 +165,11 @@ def test_a_clean_strict_rebuild_shows_in_the_views_without_republishing(spark, w
     assert rows_of(spark.table("bi.vw_receita_categoria")) == [("velas", 1, 1, 9, 9)]
 
 
+def test_a_trial_does_not_take_over_the_views_of_a_real_warehouse(spark, warehouse):
+    views.publish_views(warehouse)
+    assert Warehouse.at(spark, None).sql_name(FACT) == "trial_dw.fato_vendas"
+
+
 def test_a_failed_load_stops_and_resumes_after_its_last_finished_step(spark, tmp_path):
     folder, target = write_extracts(tmp_path / "extracts", ODD_ROWS), str(tmp_path / "star")
     payments = tmp_path / "extracts/raw_order_payments.parquet/0.parquet"

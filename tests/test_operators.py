@@ -170,7 +170,7 @@ def test_geometric_medians_are_within_their_tolerance(spark, sectors):
         "two towns": np.vstack([normal(0, 0.05, (200, 2)), normal((3, -1), 0.05, (200, 2))]),
         "crowded": normal(0, 1, (5000, 2)) ** 3,
     }
-    rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
+    rows = [(name, float(x), float(y)) for name, points in groups.items() for x, y in points]
     frame = spark.createDataFrame(rows, "group string, x double, y double")
     medians = geometric_medians(frame, sectors=sectors).collect()
     assert sorted(row.group for row in medians) == sorted(groups)

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymart.schema import extracts
@@ -157,3 +158,16 @@ def test_a_database_table_keeps_its_limits_and_refuses_a_row_over_them(spark):
     assert rows_of(database.read(spark, "places", "id", highest=2)) == [(2, "Pá")]
     with pytest.raises(Exception, match="truncation"):
         database.replace("places", spark.sql("SELECT 3 AS id, 'ABC' AS state"))
+
+
+def test_rows_that_a_retried_task_inserted_twice_are_written_again(spark, monkeypatch):
+    database, rows, save = Database.embedded(spark), spark.range(5), DataFrameWriter.save
+
+    def save_and_repeat_a_task(writer):
+        monkeypatch.undo()
+        save(writer)
+        rows.limit(2).write.jdbc(database.url, "numbers", mode="append")
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_a_task)
+    database.replace("numbers", rows)
+    assert rows_of(database.read(spark, "numbers", "id", highest=4)) == rows_of(rows)
