@@ -27,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SECTORS = 256
 # Differences below this are lost in the coordinates' own precision.
 _RESOLUTION = 1e-12
+# A group that needs more steps, or stalls on rounding, carries on around its new guess.
+_STEPS_PER_PASS = 5000
 
 
 def geometric_medians(
@@ -90,7 +92,7 @@ def weighted_medians(
     medians, bounds = np.zeros(len(sizes), complex), np.zeros(len(sizes))
     active = np.arange(len(sizes))
     weights = weights / np.repeat(np.add.reduceat(weights, np.cumsum(sizes) - sizes), sizes)
-    while len(active):
+    for _ in range(_STEPS_PER_PASS):
         starts = np.cumsum(sizes) - sizes
         offsets = points - np.repeat(medians[active], sizes)
         distances = np.abs(offsets)
@@ -116,4 +118,6 @@ def weighted_medians(
         keep = np.repeat(unsettled, sizes)
         points, weights = points[keep], weights[keep]
         sizes, active = sizes[unsettled], active[unsettled]
+        if not len(active):
+            break
     return medians, bounds

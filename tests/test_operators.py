@@ -166,6 +166,7 @@ def test_geometric_medians_are_within_their_tolerance(spark, sectors):
         "collinear": np.array([[n, 2.0 * n] for n in (0, 1, 2, 7, 50, 51)]),
         "on a point": np.array([[0.0, 0.0]] * 3 + [[1.0, 0.1], [1.0, -0.1], [2.0, 0.0]]),
         "obtuse": np.array([[0.0, 0.0], [1.0, 0.578], [-1.0, 0.578]]),
+        "last bit": np.array([[9, 1.0], [9, 1 - 1e-16], [0, 1], [4, 30], [4, -30]]),
         "stray": np.vstack([normal(-23, 0.01, (30, 2)), [[0.0, 0.0], [-46.0, -23.0]]]),
         "two towns": np.vstack([normal(0, 0.05, (200, 2)), normal((3, -1), 0.05, (200, 2))]),
         "crowded": normal(0, 1, (5000, 2)) ** 3,
