@@ -67,6 +67,11 @@ def run_dimensions(options: Options) -> DataFrame:
     return dimensions.dimension_report(options.warehouse)
 
 
+def run_translate(options: Options) -> None:
+    """add English category names to the stored products"""
+    dimensions.translate_products(options.landing, options.warehouse)
+
+
 def run_staging(options: Options) -> DataFrame:
     """reload the four staging tables"""
     staging.load_staging(options.landing, options.warehouse)
@@ -172,6 +177,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--resume", action="store_true", help="skip the steps that the last load finished")
     command(run_init, target)
     command(run_dimensions, source, target, strict)
+    command(run_translate, source, target)
     command(run_staging, source, target)
     add = command(run_fact, target, strict)
     add("--cluster-by", choices=FOREIGN_KEYS, metavar="KEY", help="sort the files by this key")

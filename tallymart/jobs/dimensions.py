@@ -13,10 +13,19 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.constraints import reject_repeats, rejected, require_none
 from tallymart.operators.joins import union_all
-from tallymart.plans.dimensions import fixed_dimension, keyed, members, screen_members
+from tallymart.plans.dimensions import (
+    fixed_dimension,
+    keyed,
+    members,
+    screen_members,
+    translate_categories,
+    with_unknown_member,
+)
+from tallymart.schema.extracts import CATEGORY_TRANSLATION
 from tallymart.schema.tables import (
     FIXED_DIMENSIONS,
     GEOGRAPHY,
+    PRODUCT,
     SOURCED_DIMENSIONS,
     UNKNOWN_KEY,
     Dimension,
@@ -75,6 +84,16 @@ def load_dimensions(landing: Landing, warehouse: Warehouse, strict: bool = False
         load_dimension(landing, warehouse, dimension, strict)
 
 
+def translate_products(landing: Landing, warehouse: Warehouse) -> None:
+    """Give the stored products English category names, and defaults for missing names.
+
+    Keys stay, so the fact needs no rebuild. A load or merge leaves the English name empty again.
+    """
+    stored = warehouse.read(PRODUCT, hidden=True).where(F.col(PRODUCT.surrogate_key) != UNKNOWN_KEY)
+    translated = translate_categories(stored, landing.read(CATEGORY_TRANSLATION))
+    warehouse.replace(PRODUCT, with_unknown_member(translated, PRODUCT))
+
+
 def dimension_report(warehouse: Warehouse) -> DataFrame:
     """Show for each loaded dimension how many rows it read, rejected and stored."""
 

@@ -38,6 +38,11 @@ def test_load_query_and_refresh(spark, odd, csv_folder, tmp_path, capsys):
     assert facts.where("nk_order_id = 'overflow'").first().sk_cliente == 6
 
 
+def test_translating_the_stored_products_keeps_their_keys(odd, csv_folder, warehouse):
+    assert main(["translate", csv_folder, warehouse.root.path]) == 0
+    assert_matches_sql(warehouse.read(PRODUCT), odd, "tallymart.reports", "dim_product_enriched")
+
+
 def test_a_refused_rebuild_ends_with_a_failure_status(warehouse, caplog):
     assert main(["fact", warehouse.root.path, "--strict"]) == 1
     assert "purchase_missing" in caplog.text
