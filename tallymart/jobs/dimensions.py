@@ -1,11 +1,12 @@
 """Loading the dimensions from their extracts.
 
-A load replaces a dimension and numbers its members afresh, so the fact has to be rebuilt after it.
-To keep the keys, merge changes instead.
+A load replaces a dimension and numbers its members afresh. If that changes any member's key, the
+fact is emptied until it is rebuilt. To keep the keys, merge changes instead.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from tallymart.plans.dimensions import (
 )
 from tallymart.schema.extracts import CATEGORY_TRANSLATION
 from tallymart.schema.tables import (
+    FACT,
     FIXED_DIMENSIONS,
     GEOGRAPHY,
     PRODUCT,
@@ -36,6 +38,8 @@ from tallymart.session import cached, run_together
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def rejected_members(dimension: Dimension) -> Table:
     """The quarantine for rows of a dimension's extract."""
@@ -65,13 +69,24 @@ def replace_dimension(
         if strict:
             require_none(rejected(screened), f"{dimension.name} cannot take some rows")
         content = keyed(members(screened, dimension), dimension)
+        guard = partial(_empty_stale_fact, warehouse, dimension)
         run_together(
             warehouse.spark,
             lambda: warehouse.replace(rejected_members(dimension), rejected(screened)),
-            lambda: warehouse.replace(dimension, content, arranged=True, notes=notes),
+            lambda: warehouse.replace(dimension, content, arranged=True, audit=guard, notes=notes),
         )
 
 
+def _empty_stale_fact(warehouse: Warehouse, dimension: Dimension, new: DataFrame) -> None:
+    """Keep facts from pointing at the wrong members once ``new`` is published."""
+    if not warehouse.has_data(FACT):
+        return
+    keys = [dimension.natural_key, dimension.surrogate_key]
+    if not warehouse.read(dimension).join(new, keys, "left_anti").isEmpty():
+        log.warning("%s was renumbered, so the fact is empty until it is rebuilt", dimension.name)
+        warehouse.clear(FACT)
+
+
 def load_dimension(
     landing: Landing, warehouse: Warehouse, dimension: Dimension, strict: bool = False
 ) -> None:

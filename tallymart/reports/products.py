@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import TOTAL, total_or_zero
@@ -76,7 +76,7 @@ def restate_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
         .where("listing IS NOT NULL")
     )
 
-    def on_side(side: str, measure: str):
+    def on_side(side: str, measure: str) -> Column:
         return F.when(F.col("side") == side, F.col(measure)).otherwise(0)
 
     totals = sides.groupBy(F.col("listing.category_name").alias("categoria")).agg(

@@ -42,8 +42,9 @@ CATEGORY_SKETCHES = Table(
     },
 )
 
-# 2 ** 14 registers take 16 kB and have a standard error of 0.8%, a sixth of the 5% allowed.
+# 2 ** 14 registers take 16 kB and have a standard error of 0.8%, so estimates stay within 5%.
 SKETCH_BITS = 14
+# How many groups the tasks' frequency sketches are merged in first.
 SKETCH_FAN_IN = 512
 
 

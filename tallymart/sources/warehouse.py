@@ -60,6 +60,10 @@ class Warehouse:
     def holds(self, table: Table) -> bool:
         return self._versions(table).latest()[0] > 0
 
+    def has_data(self, table: Table) -> bool:
+        """Tell whether anything was written to a table since it was created or cleared."""
+        return bool(self._folders(table))
+
     def notes(self, table: Table) -> dict[str, Any]:
         """Return what writers noted with the table since it was last replaced as a whole."""
         return self._versions(table).latest()[1].get("notes", {})
@@ -113,7 +117,7 @@ class Warehouse:
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is not in the partition they belong to. Null equals null."""
-        if not self._folders(table):
+        if not self.has_data(table):
             return rows
         partitions = _values(rows.select(table.partition.value())) if table.partition else None
         return without_keys(rows, self.read(table, partitions), table.key)
@@ -136,7 +140,7 @@ class Warehouse:
         By default those are the rows with the same keys. Only the partitions that gain or lose a
         row are rewritten.
         """
-        if not self._folders(table):
+        if not self.has_data(table):
             self.append(table, rows, audit=audit, notes=notes)
             return
         with cached(rows):

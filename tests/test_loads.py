@@ -120,6 +120,14 @@ def test_bad_members_are_quarantined_or_fail_a_strict_load(spark, warehouse):
     ]
 
 
+def test_facts_never_outlive_a_renumbering_of_their_members(spark, odd, warehouse):
+    sellers = Landing(spark, odd).read(extracts.SELLERS)
+    dimensions.replace_dimension(warehouse, tables.SELLER, sellers)
+    assert warehouse.read(FACT).count() == 22
+    dimensions.replace_dimension(warehouse, tables.SELLER, sellers.where("seller_id != 's1'"))
+    assert warehouse.read(FACT).isEmpty()
+
+
 def test_items_that_break_the_grain_are_quarantined(spark, warehouse):
     rows = [*items("split", "1", "2"), *items("split", "3"), ("split", "first", *[None] * 5)]
     warehouse.replace(tables.STAGED_ITEMS, spark.createDataFrame(rows, extracts.ORDER_ITEMS.schema))
