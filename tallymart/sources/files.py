@@ -48,12 +48,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all. An existing one is an error."""
         draft, final = self / f".{uuid.uuid4().hex}", self / name
         stream = self._system.create(draft._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if final.exists() or not self._system.rename(draft._location, final._location):
@@ -81,7 +81,7 @@ class Journal:
 
     def add(self, number: int, record: dict[str, Any]) -> None:
         """Store a record. Fails if another writer took ``number`` first."""
-        self.folder.write_text(_file_name(number), json.dumps(record, indent=1))
+        self.folder.write_bytes(_file_name(number), json.dumps(record, indent=1).encode())
 
     def _lacks(self, number: int) -> bool:
         return not (self.folder / _file_name(number)).exists()
