@@ -59,6 +59,18 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def dense_codes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's place among them, in half the memory of numpy's."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = keys[1:] != keys[:-1]
+    codes = np.empty(len(keys), np.int32)
+    codes[order] = np.cumsum(is_new, dtype=np.int32)
+    codes -= 1
+    return keys[is_new], codes
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable ``argsort`` for non-negative 31-bit keys, at the speed of a plain sort."""
     tagged = keys.astype(np.int64) << 32

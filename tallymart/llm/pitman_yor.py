@@ -20,7 +20,7 @@ burdens no shard. Words are told apart by a 64-bit hash.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -44,7 +44,7 @@ from tallymart.session import materialize
 _MENTION = RecordKind("mention", hash="u8", count="u4", block="u4", slot="u4")
 _NUMBER = RecordKind("number", slot="u4", word="i8")
 _PAIR = RecordKind("pair", context="i8", word="i8", count="u4", block="u4", slot="u4")
-_PAIR_MASS = RecordKind("pair mass", slot="u4", mass="f4")
+_PAIR_SEATS = RecordKind("pair seats", slot="u4", customers="i8", further_tables="i8")
 # The sampler's state. A word has tables in its own restaurant, and is served at tables in others.
 _DISH = RecordKind("dish", context="i8", word="i8", customers="i8")
 _SEATING = RecordKind("seating", dish="u4", tables="i8")
@@ -55,6 +55,8 @@ _PARENT = RecordKind("parent", customers="i8", tables="i8", popularity="f8")
 _CORPUS = RecordKind("corpus", tokens="i8", words="i8")
 
 _NOBODY = -1
+_TEXT_BYTES_AT_ONCE = 1 << 20
+_TOKENS_AT_ONCE = 1 << 17
 _SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -167,19 +169,21 @@ class _Tokens:
     """A block's tokens, as places in the sorted hashes of its distinct words."""
 
     def __init__(self, block: pa.Table):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(arrays.whole(block["text"])))
-        words, codes, offsets = coded_words(split)
-        # No word is empty, so the empty string can stand for the end token.
-        hashes = arrays.string_hashes(pa.concat_arrays([words, pa.array([""], words.type)]))
-        self.hashes, places = np.unique(hashes, return_inverse=True)
-        self.codes = places.astype(np.int32)[np.insert(codes, offsets[1:], len(words))]
-        self.offsets = offsets + np.arange(len(offsets))
+        chunks = block["text"].chunks
+        slices = (part for c in chunks for part in arrays.text_slices(c, _TEXT_BYTES_AT_ONCE))
+        hashes, codes, lengths = zip(*map(self._split, slices))
+        self.hashes, places = arrays.dense_codes(np.concatenate(hashes))
+        firsts = arrays.offsets_of(list(map(len, hashes)))
+        self.codes = np.concatenate([places[first:][part] for first, part in zip(firsts, codes)])
+        self.offsets = arrays.offsets_of(np.concatenate(lengths))
         self.trained = np.repeat(block["trained"].to_numpy(), np.diff(self.offsets))
 
-    @property
-    def contexts(self) -> np.ndarray:
-        """The token before each. A text's first token follows an end token."""
-        return np.roll(self.codes, 1)
+    @staticmethod
+    def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words, codes, offsets = coded_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+        # No word is empty, so the empty string can stand for the end token.
+        hashes = arrays.string_hashes(pa.concat_arrays([words, pa.array([""], words.type)]))
+        return hashes, np.insert(codes, offsets[1:], len(words)), np.diff(offsets) + 1
 
 
 @dataclass(frozen=True)
@@ -208,14 +212,19 @@ class _Steps:
     def list_pairs(self, block: pa.Table, parcels: pa.Table) -> pa.Table:
         tokens, numbers = _Tokens(block), _by_slot(_NUMBER.unpack(parcels))["word"]
         homes, contexts, words, slots = self._pairs(tokens, numbers)
-        return _PAIR.send(
-            homes,
-            context=contexts,
-            word=words,
-            count=np.bincount(slots[tokens.trained], minlength=len(homes)),
-            block=shard_of(block),
-            slot=np.arange(len(homes)),
-        )
+        counts = np.bincount(slots[tokens.trained], minlength=len(homes))
+        sent = [
+            _PAIR.send(
+                homes[lot],
+                context=contexts[lot],
+                word=words[lot],
+                count=counts[lot],
+                block=shard_of(block),
+                slot=np.arange(*lot.indices(len(homes))),
+            )
+            for lot in _steps_through(len(homes))
+        ]
+        return pa.concat_tables(sent)
 
     def split_dishes(self, parcels: pa.Table) -> pa.Table:
         """Keep the dishes that have several customers, and tally those that have one."""
@@ -247,7 +256,11 @@ class _Steps:
 
         asking = tallies[tallies["sender"] != _NOBODY]
         asked = asking["word"] // self.shards
-        weights = {"opening": opening[asked], "popularity": popularity[asked]}
+        # Random digits do not compress, so each shard gets only the weights that it will use.
+        weights = {
+            "opening": _rounded(opening[asked] * (asking["own"] > 0)),
+            "popularity": _rounded(popularity[asked] * (asking["served"] > 0)),
+        }
         standing = {"own": own, "served": served, "in_parent": in_parent}
         totals = {"customers": [served.sum()], "tables": [in_parent.sum()]}
         return pa.concat_tables(
@@ -273,71 +286,107 @@ class _Steps:
         return self._seated(dishes, tables, shard)
 
     def answer_pairs(self, parcels: pa.Table, samples: pa.Table) -> pa.Table:
-        """Tell the blocks each pair's discounted count, averaged over the kept seatings."""
+        """Tell the blocks each pair's count, and its tables beyond the first in all kept seatings."""
         pairs, seatings = _PAIR.unpack(parcels), _SEATING.unpack(samples)
         dishes, places = _add_up(pairs)
-        customers = dishes["customers"]
-        tables = np.minimum(customers, 1.0)
-        tables[customers > 1] = _sums(seatings["dish"], seatings["tables"]) / self.sampler.samples
-        mass = customers - self.sampler.discount * tables
-        return _PAIR_MASS.send(pairs["block"], slot=pairs["slot"], mass=mass[places])
+        further = np.zeros(len(dishes), np.int64)
+        further[dishes["customers"] > 1] = _sums(seatings["dish"], seatings["tables"] - 1)
+        answers = [
+            _PAIR_SEATS.send(
+                pairs["block"][lot],
+                slot=pairs["slot"][lot],
+                customers=dishes["customers"][places[lot]],
+                further_tables=further[places[lot]],
+            )
+            for lot in _steps_through(len(pairs))
+        ]
+        return pa.concat_tables(answers)
 
     def answer_words(self, parcels: pa.Table, samples: pa.Table) -> pa.Table:
-        """Tell the blocks each word's count, and its tables in every kept seating."""
+        """Tell the blocks each word's count, and by how much its tables fall short of that."""
         mentions, standings = _MENTION.unpack(parcels), _STANDING.unpack(samples)
         ranks, counts = _rank_words(mentions)
         words = np.zeros(len(counts), self._word.dtype)
         words["word"] = np.arange(len(counts)) * self.shards + shard_of(parcels)
         words["count"] = counts
-        for name in ("own", "served", "in_parent"):
-            words[name][standings["rank"], standings["sweep"] - self.sampler.burn_in] = standings[name]
+        cells = standings["rank"], standings["sweep"] - self.sampler.burn_in
+        words["fewer_own"][cells] = counts[standings["rank"]] - standings["own"]
+        words["fewer_served"][cells] = counts[standings["rank"]] - standings["served"]
+        words["in_parent"][cells] = standings["in_parent"]
         answers = words.take(ranks)
         answers["slot"] = mentions["slot"]
         return self._word.pack(mentions["block"], answers)
 
     def score(self, corpus: dict, parents: list[dict], block: pa.Table, sent: pa.Table) -> pa.Table:
         tokens, words, sampler = _Tokens(block), _by_slot(self._word.unpack(sent)), self.sampler
-        slots = self._pairs(tokens, words["word"])[-1]
-        mass = _by_slot(_PAIR_MASS.unpack(sent))["mass"][slots].astype(np.float64)
-        contexts, uniform = tokens.contexts, 1 / (corpus["words"] + 1)
-        for sample, parent in enumerate(parents):
-            seen = words["served"][:, sample] - sampler.parent_discount * words["in_parent"][:, sample]
-            unseen = sampler.parent_strength + sampler.parent_discount * parent["tables"]
-            in_parent = (seen + unseen * uniform) / (sampler.parent_strength + parent["customers"])
-            passed_on = sampler.strength + sampler.discount * words["own"][:, sample]
-            mass += (passed_on / len(parents))[contexts] * in_parent[tokens.codes]
-        # Every token is followed by one, so a word's count is that of its restaurant's customers.
-        predicted = mass / (sampler.strength + words["count"])[contexts]
-        base = (words["count"] + 1) / (corpus["tokens"] + corpus["words"] + 1)
-        firsts = tokens.offsets[:-1]
+        numbers, counts = words["word"].copy(), words["count"].copy()
+        passed_on, in_parent = self._backing_off(words, parents, 1 / (corpus["words"] + 1))
+        del words
+        slots = self._pairs(tokens, numbers)[-1]
+        masses, contexts = self._own_masses(sent), np.roll(tokens.codes, 1)
+        unigram = np.log10((counts + 1) / (corpus["tokens"] + corpus["words"] + 1))
+        known, base_scores, scores = np.zeros((3, len(block)))
+        for lot in _steps_through(len(slots)):
+            context, word = contexts[lot], tokens.codes[lot]
+            backed_off = np.einsum("ij,ij->i", passed_on[context], in_parent[word]) / len(parents)
+            # Every token is followed by one, so a word's count is its restaurant's customers.
+            predicted = (masses[slots[lot]] + backed_off) / (sampler.strength + counts[context])
+            docs = arrays.owners(tokens.offsets.clip(lot.start, lot.stop))
+            known += np.bincount(docs, counts[word] > 0, len(block))
+            base_scores += np.bincount(docs, unigram[word], len(block))
+            scores += np.bincount(docs, np.log10(predicted), len(block))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "trained": block["trained"],
                 "n_tokens": np.diff(tokens.offsets),
-                "n_known": arrays.row_sums((words["count"] > 0)[tokens.codes], tokens.offsets),
-                "base_score": np.add.reduceat(np.log10(base)[tokens.codes], firsts),
-                "score": np.add.reduceat(np.log10(predicted), firsts),
+                "n_known": known.astype(np.int64),
+                "base_score": base_scores,
+                "score": scores,
             }
         )
 
     @cached_property
     def _word(self) -> RecordKind:
-        tables = dict.fromkeys(("own", "served", "in_parent"), ("i8", (self.sampler.samples,)))
+        per_sample = "i8", (self.sampler.samples,)
+        tables = dict.fromkeys(("fewer_own", "fewer_served", "in_parent"), per_sample)
         return RecordKind("word", slot="u4", word="i8", count="i8", **tables)
 
+    def _backing_off(
+        self, words: np.ndarray, parents: list[dict], uniform: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Per word and seating: what its restaurant passes on, and its probability in the parent."""
+        sampler, counts = self.sampler, words["count"][:, None]
+        customers, tables = np.array([(p["customers"], p["tables"]) for p in parents]).T
+        seen = counts - words["fewer_served"] - sampler.parent_discount * words["in_parent"]
+        unseen = (sampler.parent_strength + sampler.parent_discount * tables) * uniform
+        passed_on = sampler.strength + sampler.discount * (counts - words["fewer_own"])
+        return passed_on, (seen + unseen) / (sampler.parent_strength + customers)
+
+    def _own_masses(self, sent: pa.Table) -> np.ndarray:
+        """Each slot's discounted count, averaged over the kept seatings."""
+        seats = _PAIR_SEATS.unpack(sent)
+        tables = (seats["customers"] > 0) + seats["further_tables"] / self.sampler.samples
+        masses = np.empty(len(seats))
+        masses[seats["slot"]] = seats["customers"] - self.sampler.discount * tables
+        return masses
+
     def _pairs(self, tokens: _Tokens, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
-        """A block's distinct pairs as sorted (shard, context, word), and each token's place there."""
-        by_number = np.argsort(numbers)
-        numbers, size = numbers[by_number], len(numbers)
-        codes = np.argsort(by_number)[tokens.codes]
-        keys, places = np.unique(np.roll(codes, 1) * size + codes, return_inverse=True)
-        contexts, words = numbers[keys // size], numbers[keys % size]
-        homes = arrays.mix(arrays.mix(contexts) + words.astype(np.uint64)) % self.shards
+        """A block's distinct pairs as sorted (shard, context, word), and each token's place there.
+
+        A text's first token has the end token as its context.
+        """
+        numbers, codes = arrays.dense_codes(numbers)
+        codes = codes[tokens.codes]
+        keys, places = arrays.dense_codes(np.roll(codes, 1).astype(np.int64) << 32 | codes)
+        as_context, as_word = (arrays.mix(2 * numbers + side) % self.shards for side in (0, 1))
+        contexts, words = (keys >> 32).astype(np.int32), keys.astype(np.int32)
+        homes = as_context.astype(np.int32)[contexts] + as_word.astype(np.int32)[words]
+        homes %= self.shards
         order = arrays.stable_order(homes)
         slots = np.empty(len(order), np.int32)
-        slots[order] = np.arange(len(order))
-        return homes[order], contexts[order], words[order], slots[places]
+        slots[order] = np.arange(len(order), dtype=np.int32)
+        return homes[order], numbers[contexts[order]], numbers[words[order]], slots[places]
 
     def _per_rank(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ranks = tallies["word"] // self.shards
@@ -359,13 +408,23 @@ def _sums(places: np.ndarray, values: np.ndarray, size: int = 0) -> np.ndarray:
     return np.bincount(places, values, size).astype(np.int64)
 
 
+def _steps_through(count: int) -> Iterator[slice]:
+    return (slice(first, first + _TOKENS_AT_ONCE) for first in range(0, count, _TOKENS_AT_ONCE))
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """Keep 16 significant bits."""
+    fractions, exponents = np.frexp(weights)
+    return np.ldexp(np.rint(fractions * 2**16), exponents - 16)
+
+
 def _by_slot(answers: np.ndarray) -> np.ndarray:
     return answers.take(arrays.stable_order(answers["slot"]))
 
 
 def _rank_words(mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rank a shard's words by falling count. Returns each mention's rank and each rank's count."""
-    _, words = np.unique(mentions["hash"], return_inverse=True)
+    _, words = arrays.dense_codes(mentions["hash"])
     counts = _sums(words, mentions["count"])
     order = np.argsort(-counts, kind="stable")
     return np.argsort(order)[words], counts[order]
@@ -373,12 +432,12 @@ def _rank_words(mentions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _add_up(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the blocks' counts of each pair. Returns the sorted dishes and each pair's dish."""
-    contexts, context_places = np.unique(pairs["context"], return_inverse=True)
-    words, word_places = np.unique(pairs["word"], return_inverse=True)
-    keys, places = np.unique(context_places * len(words) + word_places, return_inverse=True)
+    contexts, context_places = arrays.dense_codes(pairs["context"])
+    words, word_places = arrays.dense_codes(pairs["word"])
+    keys, places = arrays.dense_codes(context_places.astype(np.int64) << 32 | word_places)
     dishes = _DISH.records(
-        context=contexts[keys // len(words)],
-        word=words[keys % len(words)],
+        context=contexts[keys >> 32],
+        word=words[keys.astype(np.int32)],
         customers=_sums(places, pairs["count"]),
     )
     return dishes, places
