@@ -54,7 +54,7 @@ def log_stirling(discount: float, size: int = EXACT_UP_TO) -> np.ndarray:
 def _further_tables(
     customers: np.ndarray, appeal: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """Draw from the binomial law that has the mean and variance at the saddle point.
+    """Draw from the binomial or beta-binomial law with the saddle point's mean and variance.
 
     That point is the ``x`` with ``appeal * x * (1 - x) ** (discount - 1) == customers``.
     """
@@ -67,4 +67,10 @@ def _further_tables(
     mean = np.minimum(-appeal * np.expm1(discount * log_rest) / discount, customers)
     below_mean = customers * np.exp(log_rest) / (1 - discount * np.exp(log_x))
     trials = np.clip(np.ceil(mean**2 / np.maximum(below_mean, 1e-30)), np.ceil(mean), customers)
-    return random.binomial(trials.astype(np.int64), mean / trials)
+    chance = mean / trials
+    plain = mean * (1 - chance)
+    wide = np.flatnonzero((plain > 0) & (mean - below_mean > 1.001 * plain))
+    correlation = ((mean - below_mean)[wide] / plain[wide] - 1) / np.maximum(trials[wide] - 1, 1)
+    firmness = 1 / np.minimum(correlation, 0.5) - 1
+    chance[wide] = random.beta(chance[wide] * firmness, (1 - chance[wide]) * firmness)
+    return random.binomial(trials.astype(np.int64), chance)
