@@ -62,9 +62,11 @@ def fit_template_tree(
 ) -> TemplateTree:
     """Learn templates from all URLs for which ``bad`` is true or false; null is unlabelled.
 
-    A branch keeps its segment if it has ``min_branch`` labelled URLs, and either has no siblings or
-    lies ``z_score`` standard errors from the median sibling. ``smoothing`` is how many pages the
-    prior counts for. The segments of a longer path from the ``max_depth``-th on become one ``**``.
+    A branch keeps its segment if it has ``min_branch`` labelled URLs, and either lies ``z_score``
+    standard errors from the median sibling or has no sibling to merge with. ``smoothing`` is how
+    many pages the prior counts for. In a path of more than ``max_depth`` segments, the last level
+    is ``**`` and stands for all the rest.
+
     A repeated row counts each time. Without labelled rows the tree is empty and blocks nothing.
     """
     host, path = host_and_path(F.col(url))
@@ -167,16 +169,18 @@ def _sums() -> list[Column]:
 
 def _outstanding(branches: DataFrame, min_branch: int, z_score: float) -> DataFrame:
     """The branches that do not merge into their parent's wildcard."""
-    pages, share = F.col("pages"), F.col("bad") / F.col("pages")
+    parent, pages, share = _BRANCH[:-1], F.col("pages"), F.col("bad") / F.col("pages")
     # Rounding leaves the median 101 values to count, however many siblings there are.
-    parents = branches.groupBy("host", "template").agg(
-        F.median(F.round(share, 2)).alias("typical"), F.count("*").alias("branches")
-    )
+    typical = branches.groupBy(*parent).agg(F.median(F.round(share, 2)).alias("typical"))
     # One good and one bad page are added, so that a typical share of 0 or 1 still has an error.
     expected = (F.col("typical") * pages + 1) / (pages + 2)
     differs = F.abs(share - F.col("typical")) >= z_score * F.sqrt(expected * (1 - expected) / pages)
-    frequent = join_summary(branches.where(pages >= min_branch), parents, ["host", "template"])
-    return frequent.where(differs | (F.col("branches") == 1)).select(*_BRANCH)
+    compared = join_summary(branches, typical, parent)
+    merging = compared.groupBy(*parent).agg(
+        F.count_if((pages < min_branch) | ~differs).alias("merging")
+    )
+    frequent = join_summary(compared.where(pages >= min_branch), merging, parent)
+    return frequent.where(differs | (F.col("merging") == 1)).select(*_BRANCH)
 
 
 def _descend(shapes: DataFrame, kept: DataFrame, level: int) -> DataFrame:
