@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import vectors
-from tallymart.llm.arrays import lists_of, lots, offsets_of, ranges, stable_order
+from tallymart.llm.arrays import lists_of, lots, offsets_of, ranges, stable_order, whole
 from tallymart.llm.tasks import any_part, every_part, parts, ship_library
 from tallymart.operators.ranking import top_k
 from tallymart.session import materialize
@@ -74,7 +74,7 @@ class PermutationIndex:
             return lists_of(nearest.ravel(), np.arange(len(nearest) + 1) * prefix)
 
         def search_shard(asking: pa.Table, shard: pa.Table) -> pa.Table:
-            return _Shard(shard, pivots.shape[1], prefix).search(asking, k, effort * k)
+            return Shard(shard, pivots.shape[1], prefix).search(asking, k, effort * k)
 
         asked = queries.withColumns(
             {"pivots": permutation("vector"), "block": any_part(blocks, "id")}
@@ -136,15 +136,15 @@ def nearest_pivots(points: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nd
     return nearest
 
 
-class _Shard:
+class Shard:
     """One shard's row, opened for searching. A shard that got no vectors has no row."""
 
     def __init__(self, row: pa.Table, width: int, prefix: int):
-        content = {name: row[name].combine_chunks().flatten() for name in row.column_names[1:-1]}
         self._width, self._prefix = width, prefix
-        self._points = vectors.as_matrix(content.pop("vectors"), width)
+        self._points = vectors.as_matrix(whole(row["vectors"]).flatten(), width)
         self._ids, self._offsets, self._rows, self._positions = (
-            values.to_numpy() for values in content.values()
+            whole(row[name]).flatten().to_numpy()
+            for name in ("ids", "file_offsets", "posted_rows", "posted_positions")
         )
 
     def search(self, queries: pa.Table, k: int, first_look: int) -> pa.Table:
