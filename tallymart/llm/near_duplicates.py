@@ -64,7 +64,8 @@ def near_duplicate_classes(
     families = families.toDF("group", "node")
     wanted = sketches.select("node", "popularity").distinct().join(families, "node", "left_semi")
     does_match = partial(probminhash.SimilarTexts, size=shingle_words, threshold=threshold)
-    links = spanning_links(families, materialize(texts.join(wanted, "node")), does_match, tile_bytes)
+    contents = materialize(texts.join(_hashed(wanted), "node"))
+    links = spanning_links(families, contents, does_match, tile_bytes)
 
     roots = component_roots(links.unionByName(copies))
     classes = signed.select("node").distinct().join(roots, "node", "left")
@@ -81,10 +82,15 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     keepers = materialize(classes.where("doc_id = class_id").select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     position = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.join(keepers, "doc_id", "left_semi").withColumn("position", position)
+    kept = rows.join(_hashed(keepers), "doc_id", "left_semi").withColumn("position", position)
     return kept.where("position = 1").select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
+def _hashed(keys: DataFrame) -> DataFrame:
+    """Mark distinct keys that grow with the corpus: never broadcast, and joined without sorting."""
+    return keys.hint("shuffle_hash")
+
+
 def _sign(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> DataFrame:
     """Replace each text by its ``digest``, the ``buckets`` of its bands, and its ``sketch``."""
 
@@ -114,7 +120,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     """
     members = signed.select(F.explode("buckets").alias("group"), "node")
     sizes = members.groupBy("group").count().where("count > 1")
-    shared = materialize(join_summary(members, sizes, ["group"]))
+    shared = materialize(join_summary(members, _hashed(sizes), ["group"]))
     rosters = shared.groupBy("group", "count").agg(
         F.sum(F.xxhash64("node").cast("decimal(20, 0)")).alias("roster")
     )
