@@ -108,7 +108,8 @@ def build_index(
 
     def post(members: pa.Table) -> pa.Table:
         members = members.sort_by("id").combine_chunks()
-        nearest = nearest_pivots(vectors.as_matrix(members["vector"], width), pivots, prefix).ravel()
+        points = vectors.as_matrix(members["vector"], width)
+        nearest = nearest_pivots(points, pivots, prefix).ravel()
         by_pivot = np.argsort(nearest, kind="stable")
         columns = {
             "ids": members["id"].chunk(0),

@@ -152,8 +152,10 @@ def _sample(
             kept += [_SEATING.of(seated), materialize(_STANDING.of(weighed))]
             parents.append(parent)
         if sweep + 1 < sweeps:
-            unseen = random.gamma(sampler.parent_strength + sampler.parent_discount * parent["tables"])
-            reseat = partial(steps.reseat, sweep, unseen / (words + 1), unseen + parent["popularity"])
+            passed_on = sampler.parent_strength + sampler.parent_discount * parent["tables"]
+            unseen = random.gamma(passed_on)
+            floor, total = unseen / (words + 1), unseen + parent["popularity"]
+            reseat = partial(steps.reseat, sweep, floor, total)
             seated = materialize(per_shard(reseat, dishes, shards.deliver(_WEIGHT.of(weighed))))
         weighed.unpersist()
     return union_all(kept), parents
@@ -286,7 +288,7 @@ class _Steps:
         return self._seated(dishes, tables, shard)
 
     def answer_pairs(self, parcels: pa.Table, samples: pa.Table) -> pa.Table:
-        """Tell the blocks each pair's count, and its tables beyond the first in all kept seatings."""
+        """Tell the blocks each pair's count, and its further tables in all kept seatings."""
         pairs, seatings = _PAIR.unpack(parcels), _SEATING.unpack(samples)
         dishes, places = _add_up(pairs)
         further = np.zeros(len(dishes), np.int64)
@@ -355,7 +357,7 @@ class _Steps:
     def _backing_off(
         self, words: np.ndarray, parents: list[dict], uniform: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Per word and seating: what its restaurant passes on, and its probability in the parent."""
+        """Per word and seating: what its restaurant passes on, and its chance in the parent."""
         sampler, counts = self.sampler, words["count"][:, None]
         customers, tables = np.array([(p["customers"], p["tables"]) for p in parents]).T
         seen = counts - words["fewer_served"] - sampler.parent_discount * words["in_parent"]

@@ -81,7 +81,7 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
 
 
 def probability_jaccard(x: np.ndarray, y: np.ndarray, x_total: int, y_total: int) -> float:
-    """The exact similarity, from the weights of the shared shingles and each text's total weight."""
+    """The exact similarity, from the shared shingles' weights and each text's total weight."""
     order = np.argsort(x / y)
     x, y = x[order], y[order]
     # From shingle i on, x_j / x_i is the larger ratio, and before it y_j / y_i is.
@@ -111,7 +111,7 @@ class SimilarTexts:
         self._spread[self._codes[own]] = 0
         y = self._weights[places] * (x > 0)
 
-        # With the shares a and b of their weight in common, two texts reach ab / (a + b - ab) at most.
+        # Texts that share the parts a and b of their weights reach ab / (a + b - ab) at most.
         a = np.add.reduceat(x, offsets[:-1]) / self._totals[text]
         b = np.add.reduceat(y, offsets[:-1]) / self._totals[others]
         similar = (a > 0) & (a * b >= self._threshold * (a + b - a * b))

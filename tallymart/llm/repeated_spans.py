@@ -137,12 +137,12 @@ class _Steps:
         starts, windows, buckets = self._anchor(data, offsets)
         wanted = np.flatnonzero(np.isin(buckets, shared["bucket"]))
         crowded = shared["bucket"][shared["crowded"]]
-        sent = [parcels[:0]]
+        doc_ids, sent = block["doc_id"].to_numpy(), [parcels[:0]]
         for lot in arrays.lots(np.full(len(wanted), self._width), _CONTEXT_BYTES_AT_ONCE):
             at = wanted[lot]
             contexts = self._context.records(
                 bucket=buckets[at],
-                doc_id=block["doc_id"].to_numpy()[np.searchsorted(offsets, starts[at], "right") - 1],
+                doc_id=doc_ids[np.searchsorted(offsets, starts[at], "right") - 1],
                 block=shard_of(block),
                 start=starts[at],
                 windows=windows[at],

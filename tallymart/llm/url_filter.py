@@ -184,7 +184,7 @@ def _outstanding(branches: DataFrame, min_branch: int, z_score: float) -> DataFr
 
 
 def _descend(shapes: DataFrame, kept: DataFrame, level: int) -> DataFrame:
-    """Extend each ``template`` by its segment at ``level`` if that is ``kept``, or else by ``*``."""
+    """Extend each ``template`` by its segment at ``level`` if that is ``kept``, or by ``*``."""
     at_level = shapes.withColumn("segment", F.get("segments", level))
     matched = at_level.join(kept.withColumn("literal", F.col("segment")), _BRANCH, "left")
     step = F.when(F.isnotnull("segment"), F.coalesce("literal", F.lit("*")))
