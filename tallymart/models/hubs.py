@@ -18,6 +18,7 @@ POSITION = ("latitude", "longitude")
 
 # A hub this close to its region's centre, in degrees, has arrived.
 SETTLED = 0.001
+MAX_MOVES = 500
 
 # Seeding depends on how rows are split, so the split is fixed. It is ample for postal prefixes.
 _SEED_PARTITIONS = 4
@@ -57,7 +58,7 @@ def _cluster(demand: DataFrame, count: int) -> list[Point]:
 
 def _settle(demand: DataFrame, centres: list[Point], count: int) -> list[Point]:
     """Verify the clustering, which may stop early or leave a hub empty, and finish it if so."""
-    while True:
+    for _ in range(count + MAX_MOVES):
         centres = sorted(set(centres))
         assigned = _assign(demand, centres)
         weighted = [F.col(axis).cast("decimal(13,10)") * F.col("item_count") for axis in POSITION]
@@ -71,6 +72,7 @@ def _settle(demand: DataFrame, centres: list[Point], count: int) -> list[Point]:
             worst_served = F.max(F.struct("distance", *POSITION))
             farthest = _assign(demand, centres).agg(worst_served).first()[0]
             centres.append((farthest.latitude, farthest.longitude))
+    raise ArithmeticError(f"the hubs have not settled after {MAX_MOVES} moves")
 
 
 def _assign(demand: DataFrame, centres: list[Point]) -> DataFrame:

@@ -25,6 +25,9 @@ from tallymart.session import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SECTORS = 256
+# The grid gets no finer than this, which bounds the size of a group's summary.
+MAX_SECTORS = 2048
+MAX_PASSES = 16
 # Differences below this are lost in the coordinates' own precision.
 _RESOLUTION = 1e-12
 # A group that needs more steps, or stalls on rounding, carries on around its new guess.
@@ -37,13 +40,16 @@ def geometric_medians(
     """From ``group``, ``x`` and ``y``, find each group's position of least mean distance.
 
     Returns ``group``, ``point_count``, ``median_x``, ``median_y`` and ``mean_distance``, which
-    exceeds the least possible one by at most the fraction ``tolerance``.
+    exceeds the least possible one by at most the fraction ``tolerance``. Raises if that cannot be
+    proven for some group.
     """
     middles = [F.percentile_approx(axis, 0.5, 100).alias(f"median_{axis}") for axis in "xy"]
     guesses = materialize(points.groupBy("group").agg(*middles))
     proven = F.col("mean_distance") <= F.col("bound") * (1 + tolerance) + _RESOLUTION
     done = []
     while not done or not guesses.isEmpty():
+        if len(done) == MAX_PASSES:
+            raise ArithmeticError(f"some medians are not proven after {MAX_PASSES} passes")
         unsettled = points.join(guesses, "group")
         solved = materialize(_solve_summaries(unsettled, sectors, tolerance / 4))
         distance = F.hypot(F.col("x") - F.col("median_x"), F.col("y") - F.col("median_y"))
@@ -54,7 +60,7 @@ def geometric_medians(
         )
         done.append(measured.where(proven))
         guesses = measured.where(~proven).select(guesses.columns)
-        sectors *= 2
+        sectors = min(2 * sectors, MAX_SECTORS)
     return union_all(done).select("group", "point_count", "median_x", "median_y", "mean_distance")
 
 

@@ -210,6 +210,21 @@ def test_hubs_for_few_or_nearly_equal_positions(spark, tmp_path, latitudes):
     assert_hub_laws(models.delivery_hub_placement(spark, write_extracts(tmp_path, rows)).toPandas())
 
 
+def test_short_and_rare_words_count_towards_topics(spark, tmp_path):
+    # Review texts made up for the test.
+    reviews = [("r1", "0", "1", None, "a TV"), ("r2", "0", "1", None, "rasgado")]
+    topics = models.review_complaint_topics(
+        spark, write_extracts(tmp_path, {extracts.ORDER_REVIEWS: reviews})
+    )
+    assert sorted(row.top_terms for row in topics.collect()) == ["rasgado", "tv"]
+
+
+def test_hubs_that_do_not_settle_are_an_error(spark, odd, monkeypatch):
+    monkeypatch.setattr("tallymart.models.hubs.MAX_MOVES", 0)
+    with pytest.raises(ArithmeticError, match="settled"):
+        models.delivery_hub_placement(spark, odd, hubs=1)
+
+
 def test_topics_separate_complaints_about_delay_from_those_about_damage(spark, tmp_path):
     # Review texts made up for the test.
     texts = {True: "A entrega atrasou, o prazo venceu!", False: "a tampa quebrou e a peça amassou"}

@@ -182,6 +182,13 @@ def test_geometric_medians_are_within_their_tolerance(spark, sectors):
         assert mean_distance <= 1.001 * least_mean_distance(points), name
 
 
+def test_a_median_that_cannot_be_proven_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("tallymart.operators.median.MAX_PASSES", 1)
+    points = spark.range(500).selectExpr("0 AS group", "sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.raises(ArithmeticError, match="not proven"):
+        geometric_medians(points, tolerance=1e-6, sectors=4)
+
+
 def test_orphans_are_counted_and_null_keys_pass(spark):
     rows = spark.createDataFrame([(1, 1), (2, None), (2, None), (3, None)], "a int, b long")
     valid = spark.range(2)
