@@ -11,11 +11,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart import models, quality, reports, streaming
-from tallymart.jobs import dimensions, exports, fact, incremental, load, staging, views
+from tallymart.jobs import (
+    audit,
+    deployment,
+    dimensions,
+    exports,
+    fact,
+    incremental,
+    load,
+    staging,
+    views,
+)
 from tallymart.models.orders import score_orders
 from tallymart.operators.constraints import ConstraintViolation
 from tallymart.schema.tables import FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, STAGING, STAR
-from tallymart.session import new_session
+from tallymart.session import materialize, new_session
 from tallymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -42,7 +52,7 @@ class Options(argparse.Namespace):
 
     @property
     def landing(self) -> Landing:
-        return Landing(self.spark, self.source, dict(self.extract))
+        return Landing(self.spark, self.source, dict(self.extract), self.one_line)
 
     @property
     def warehouse(self) -> Warehouse:
@@ -56,7 +66,7 @@ def run_load(options: Options) -> DataFrame:
 
 
 def run_init(options: Options) -> DataFrame:
-    """recreate the layers, with the fixed dimensions and otherwise empty tables"""
+    """recreate the layers, with only the fixed dimensions and the unknown members"""
     load.init_warehouse(options.warehouse)
     return load.table_counts(options.warehouse, FIXED_DIMENSIONS)
 
@@ -74,7 +84,7 @@ def run_translate(options: Options) -> None:
 
 def run_staging(options: Options) -> DataFrame:
     """reload the four staging tables"""
-    staging.load_staging(options.landing, options.warehouse)
+    staging.load_staging(options.landing, options.warehouse, options.strict)
     return staging.staging_report(options.warehouse)
 
 
@@ -102,6 +112,13 @@ def run_refresh(options: Options) -> DataFrame:
     return load.table_counts(options.warehouse)
 
 
+def run_audit(options: Options) -> DataFrame:
+    """account for every extracted item in the fact and the views, and fail on a difference"""
+    totals = materialize(audit.audit_totals(options.landing, options.warehouse))
+    audit.require_agreement(totals)
+    return totals.orderBy("target", "outcome")
+
+
 def run_stream(options: Options) -> None:
     """catch a stream up, or keep it running"""
     STREAMS[options.name](options.landing, options.warehouse, options.every).awaitTermination()
@@ -133,15 +150,15 @@ def run_flatten(options: Options) -> DataFrame:
 
 
 def run_export(options: Options) -> DataFrame:
-    """copy the star into a relational database"""
+    """copy the star and its views into a relational database"""
     password = os.environ[options.password_from] if options.password_from else None
-    database = Database(options.url, options.user, password, options.schema, dict(options.jdbc))
-    exports.export_star(options.warehouse, database, options.batch_size)
-    return exports.exported_totals(options.warehouse, database)
+    database = Database(options.url, options.user, password, options.prefix, dict(options.jdbc))
+    deployment.export_star(options.warehouse, database, options.batch_size)
+    return deployment.exported_totals(options.warehouse, database)
 
 
 def run_compact(options: Options) -> None:
-    """rewrite a table that appends have left in many small files"""
+    """rewrite a table without its patches and small files"""
     options.warehouse.compact(TABLES[options.table])
 
 
@@ -161,6 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     source.add_argument("source", help="folder of extracts")
     source.add_argument("--extract", metavar="NAME=PATH", help="an extract elsewhere", **pairs)
+    source.add_argument("--one-line", action="store_true", help="only reviews span CSV lines")
     target.add_argument("target", help="folder of the warehouse")
     target.add_argument("--prefix", default="", help="put before the layers' names in SQL")
     strict.add_argument("--strict", action="store_true", help="fail instead of quarantining")
@@ -178,13 +196,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_init, target)
     command(run_dimensions, source, target, strict)
     command(run_translate, source, target)
-    command(run_staging, source, target)
+    command(run_staging, source, target, strict)
     add = command(run_fact, target, strict)
     add("--cluster-by", choices=FOREIGN_KEYS, metavar="KEY", help="sort the files by this key")
     add = command(run_month, target)
     add("month", type=int, help="as yyyyMM")
     command(run_views, target)
     command(run_refresh, source, target)
+    command(run_audit, source, target)
     add = command(run_stream, stream, source, target)
     add("--every", help="keep running with a batch this often, for example '5 minutes'")
     add = command(run_report)
@@ -202,7 +221,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("url", help="JDBC URL")
     add("--user")
     add("--password-from", metavar="VARIABLE", help="environment variable with the password")
-    add("--schema")
     add("--batch-size", type=int, default=DEFAULT_BATCH_SIZE)
     add("--jdbc", metavar="OPTION=VALUE", help="any other option of Spark's JDBC source", **pairs)
     add = command(run_compact, target)

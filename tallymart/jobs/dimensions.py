@@ -1,19 +1,22 @@
 """Loading the dimensions from their extracts.
 
-A load replaces a dimension and numbers its members afresh. If that changes any member's key, the
-fact is emptied until it is rebuilt. To keep the keys, merge changes instead.
+A load replaces a dimension. Members that it already had keep their keys and new ones are numbered
+after them, so the fact stays valid. Keys have no gaps, though: if members vanish, the dimension is
+numbered afresh, and the fact is rebuilt and published together with it.
 """
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.jobs.fact import rebuild_fact
+from tallymart.jobs.intake import report_flaws, without_ragged
 from tallymart.operators.constraints import reject_repeats, rejected, require_none
 from tallymart.operators.joins import union_all
+from tallymart.operators.keys import fill_keys, highest_key
 from tallymart.plans.dimensions import (
     fixed_dimension,
     keyed,
@@ -34,17 +37,17 @@ from tallymart.schema.tables import (
     Table,
     quarantine,
 )
-from tallymart.session import cached, run_together
+from tallymart.session import cached, materialize, run_together
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def rejected_members(dimension: Dimension) -> Table:
     """The quarantine for rows of a dimension's extract."""
     extract = dimension.source.extract
-    return quarantine(dimension.name, extract.columns, extract.key)
+    # A stand-in line number changes when files are added, so rows are known by their content.
+    content = tuple(field.name for field in extract.fields if not field.optional)
+    return quarantine(dimension.name, extract.columns, content)
 
 
 def load_fixed_dimensions(warehouse: Warehouse) -> None:
@@ -60,37 +63,54 @@ def replace_dimension(
     """Build a dimension from rows of its extract.
 
     Rows that are too large, or whose id is missing, reserved or repeated, go to quarantine. If
-    ``strict``, any such row fails the load before anything is written.
+    ``strict``, any such row or any flaw of a CSV file fails the load, and no table changes.
     """
-    with cached(screen_members(rows, dimension)) as screened:
-        notes = {"source_rows": screened.count()}
+    extract = dimension.source.extract
+    with cached(screen_members(rows, dimension)) as read, warehouse.draft() as draft:
+        notes = {"source_rows": read.count()}
+        report_flaws(draft, extract, read, strict)
+        screened = without_ragged(read)
         if dimension is not GEOGRAPHY:
-            screened = reject_repeats(screened, dimension.source.extract.key)
+            screened = reject_repeats(screened, extract.key)
         if strict:
             require_none(rejected(screened), f"{dimension.name} cannot take some rows")
-        content = keyed(members(screened, dimension), dimension)
-        guard = partial(_empty_stale_fact, warehouse, dimension)
+        arrived = members(screened, dimension)
+        kept = _with_stored_keys(draft, dimension, arrived)
+        content = keyed(arrived, dimension) if kept is None else kept
         run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(rejected_members(dimension), rejected(screened)),
-            lambda: warehouse.replace(dimension, content, arranged=True, audit=guard, notes=notes),
+            draft.spark,
+            lambda: draft.replace(rejected_members(dimension), rejected(screened)),
+            lambda: draft.replace(dimension, content, arranged=kept is None, notes=notes),
         )
+        if kept is None and draft.has_data(FACT):
+            rebuild_fact(draft, cluster_by=draft.notes(FACT).get("cluster_by"))
+
+
+def _with_stored_keys(
+    warehouse: Warehouse, dimension: Dimension, arrived: DataFrame
+) -> DataFrame | None:
+    """Complete a dimension under the stored keys, or return None if that would leave gaps."""
+    if not is_loaded(warehouse, dimension):
+        return None
+    natural, surrogate = dimension.natural_key, dimension.surrogate_key
+    stored = warehouse.read(dimension).select(natural, surrogate).where(F.col(surrogate) > 0)
+    if not stored.join(arrived, natural, "left_anti").isEmpty():
+        return None
+    matched = materialize(arrived.join(stored, natural, "left"))
+    numbered = fill_keys(matched, surrogate, [natural], highest_key(stored, surrogate))
+    return with_unknown_member(numbered, dimension)
 
 
-def _empty_stale_fact(warehouse: Warehouse, dimension: Dimension, new: DataFrame) -> None:
-    """Keep facts from pointing at the wrong members once ``new`` is published."""
-    if not warehouse.has_data(FACT):
-        return
-    keys = [dimension.natural_key, dimension.surrogate_key]
-    if not warehouse.read(dimension).join(new, keys, "left_anti").isEmpty():
-        log.warning("%s was renumbered, so the fact is empty until it is rebuilt", dimension.name)
-        warehouse.clear(FACT)
+def is_loaded(warehouse: Warehouse, dimension: Dimension) -> bool:
+    """Tell whether a dimension was loaded from its extract since the warehouse was last reset."""
+    return "source_rows" in warehouse.notes(dimension)
 
 
 def load_dimension(
     landing: Landing, warehouse: Warehouse, dimension: Dimension, strict: bool = False
 ) -> None:
-    replace_dimension(warehouse, dimension, landing.read(dimension.source.extract, strict), strict)
+    rows = landing.read(dimension.source.extract, flaws=True)
+    replace_dimension(warehouse, dimension, rows, strict)
 
 
 def load_dimensions(landing: Landing, warehouse: Warehouse, strict: bool = False) -> None:
@@ -106,7 +126,8 @@ def translate_products(landing: Landing, warehouse: Warehouse) -> None:
     """
     stored = warehouse.read(PRODUCT, hidden=True).where(F.col(PRODUCT.surrogate_key) != UNKNOWN_KEY)
     translated = translate_categories(stored, landing.read(CATEGORY_TRANSLATION))
-    warehouse.replace(PRODUCT, with_unknown_member(translated, PRODUCT))
+    notes = warehouse.notes(PRODUCT)
+    warehouse.replace(PRODUCT, with_unknown_member(translated, PRODUCT), notes=notes)
 
 
 def dimension_report(warehouse: Warehouse) -> DataFrame:

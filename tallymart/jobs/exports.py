@@ -1,19 +1,12 @@
-"""Handing the star to reporting tools, as one flat dataset or in a relational database."""
+"""Handing the star to reporting tools as one flat dataset."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.money import TOTAL, total
-from tallymart.jobs.load import loaded_star
-from tallymart.operators.joins import union_all
-from tallymart.operators.keys import highest_key
-from tallymart.schema.tables import DIMENSIONS, FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, STAR, Table
-from tallymart.session import run_together
-from tallymart.sources.jdbc import DEFAULT_BATCH_SIZE, Database
+from tallymart.jobs.load import loaded_star, require_star
+from tallymart.schema.tables import FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, Table
 from tallymart.sources.warehouse import Warehouse
 
 # For each fact key, the attributes that the flat dataset takes from its dimension: name, source.
@@ -41,46 +34,20 @@ FLAT_SALES = Table(
 )
 
 
-def export_flat_sales(warehouse: Warehouse) -> None:
-    """Follow the fact's nine keys to their dimensions and replace the flat dataset."""
-    rows = warehouse.read(FACT)
+def with_flat_attributes(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Follow the nine keys of some facts to the attributes in their dimensions."""
     for key, attributes in FLAT_ATTRIBUTES.items():
         dimension = FOREIGN_KEYS[key]
         role = warehouse.read(dimension).select(dimension.surrogate_key, *attributes.values())
         role = role.toDF(key, *attributes)
         rows = rows.join(F.broadcast(role) if dimension in FIXED_DIMENSIONS else role, key)
-    warehouse.replace(FLAT_SALES, rows)
-
-
-def export_star(
-    warehouse: Warehouse, database: Database, batch_size: int = DEFAULT_BATCH_SIZE
-) -> None:
-    """Replace the star's eight tables in a database, the dimensions before the fact."""
-
-    def copy(table: Table) -> None:
-        database.replace(table.name, warehouse.read(table), batch_size)
-
-    run_together(warehouse.spark, *[partial(copy, dimension) for dimension in DIMENSIONS])
-    copy(FACT)
-
+    return rows
 
-def exported_totals(warehouse: Warehouse, database: Database) -> DataFrame:
-    """Read back each exported table's row count, and the fact's money totals, to reconcile with."""
 
-    def measure(table: Table) -> DataFrame:
-        amounts = {"total_preco": "preco", "total_pagamento": "valor_pagamento"}
-        key = next(iter(table.columns))
-        highest = 0 if table in FIXED_DIMENSIONS else highest_key(warehouse.read(table), key)
-        return database.read(warehouse.spark, table.name, key, highest).select(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            *[
-                (total(column) if table is FACT else F.lit(None).cast(TOTAL)).alias(name)
-                for name, column in amounts.items()
-            ],
-        )
-
-    return union_all(map(measure, STAR))
+def export_flat_sales(warehouse: Warehouse) -> None:
+    """Replace the flat dataset."""
+    require_star(warehouse)
+    warehouse.replace(FLAT_SALES, with_flat_attributes(warehouse, warehouse.read(FACT)))
 
 
 def star_join_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -88,21 +55,3 @@ def star_join_export(spark: SparkSession, folder: str, target: str | None = None
     warehouse = loaded_star(spark, folder, target)
     export_flat_sales(warehouse)
     return warehouse.read(FLAT_SALES)
-
-
-def export_warehouse_to_database(
-    spark: SparkSession,
-    folder: str,
-    target: str | None = None,
-    database: Database | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
-) -> DataFrame:
-    """Prove a database ready for the recurring export, and return the totals read back from it.
-
-    The star is exported twice, so the totals also show that an export replaces the one before.
-    """
-    database = database or Database.embedded(spark)
-    warehouse = loaded_star(spark, folder, target)
-    for _ in range(2):
-        export_star(warehouse, database, batch_size)
-    return exported_totals(warehouse, database)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.changes import differences
 from tallymart.operators.constraints import (
     ConstraintViolation,
     accepted,
@@ -23,19 +24,19 @@ from tallymart.operators.keys import fill_keys, highest_key, number_rows
 from tallymart.plans.dimensions import with_unknown_member
 from tallymart.plans.fact import ReadDimension, dimension_keys, fact_candidates, fact_rules
 from tallymart.plans.marketplace import Marketplace, StoredMarketplace
-from tallymart.plans.transactions import ORDER
+from tallymart.plans.transactions import ORDER, typed_orders
 from tallymart.quality.values import malformed_values
 from tallymart.schema import tables
-from tallymart.schema.tables import CUSTOMER, FACT, Table, quarantine
-from tallymart.session import cached, run_together
+from tallymart.schema.tables import CUSTOMER, FACT, STAGED_ORDERS, STALE_ORDERS, Table, quarantine
+from tallymart.session import cached, materialize, run_together
 from tallymart.sources.warehouse import Warehouse
 
 SALE_KEY = "sk_venda"
 
-# A refresh of at most this many orders broadcasts their customer ids.
-FEW_ORDERS = 200_000
-
-REJECTED_SALES = quarantine(FACT.name, {c: t for c, t in FACT.columns.items() if c != SALE_KEY})
+# An order's rejected items are always replaced together.
+REJECTED_SALES = quarantine(
+    FACT.name, {name: kind for name, kind in FACT.columns.items() if name != SALE_KEY}, (ORDER,)
+)
 MALFORMED_VALUES = Table(
     "quarantine",
     "malformed_values",
@@ -76,68 +77,145 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
         malformed_values(market.staged(table), table.extract, columns)
         for table, columns in CONVERTED_COLUMNS.items()
     )
-    with cached(screen(fact_candidates(*sources, market.dimension), fact_rules())) as screened:
-        screened = reject_repeats(screened, FACT.key)
-        if strict and (counts := _violation_counts(screened, malformed)):
-            raise RebuildRefused(counts)
-        facts = _validated(accepted(screened), market.dimension)
-        facts = number_rows(facts, SALE_KEY, FACT.key, lead=FACT.partition.value())
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.replace(MALFORMED_VALUES, malformed),
-            lambda: warehouse.replace(REJECTED_SALES, rejected(screened)),
-            lambda: warehouse.replace(FACT, facts, arranged=True, notes={"cluster_by": cluster_by}),
+    spark, candidates = warehouse.spark, fact_candidates(*sources, market.dimension)
+    with warehouse.draft() as draft:
+        # Each check below reads only its own columns of the stored candidates.
+        screened, _ = run_together(
+            spark,
+            lambda: materialize(screen(candidates, fact_rules())),
+            lambda: draft.replace(MALFORMED_VALUES, malformed),
         )
 
+        def write() -> None:
+            checked = reject_repeats(screened, FACT.key)
+            if strict and (counts := _violation_counts(checked, draft.read(MALFORMED_VALUES))):
+                raise RebuildRefused(counts)
+            facts = number_rows(accepted(checked), SALE_KEY, FACT.key, lead=FACT.partition.value())
+            notes = {"cluster_by": cluster_by, "orders": _orders_generation(draft)}
+            run_together(
+                spark,
+                lambda: draft.replace(REJECTED_SALES, rejected(checked)),
+                lambda: draft.replace(FACT, facts, arranged=True, notes=notes),
+            )
+
+        run_together(spark, write, lambda: validated(accepted(screened), market.dimension))
+        if draft.has_data(STALE_ORDERS):
+            draft.clear(STALE_ORDERS)
+
 
-def refresh_orders(warehouse: Warehouse, order_ids: DataFrame) -> None:
-    """Rebuild the facts of some orders from staging, and rewrite only the months they are in.
+def refresh_orders(
+    warehouse: Warehouse, order_ids: DataFrame, months: Collection[int] | None = None
+) -> None:
+    """Rebuild the facts of some orders from staging, and write only the rows that differ.
 
-    Rows that stay keep their ``sk_venda``. New rows are numbered above every key ever given out.
+    ``months`` promises that these orders are staged, and have facts, in no other month. Rows that
+    stay keep their ``sk_venda``. New rows are numbered above every key ever given out.
     """
-    market = StoredMarketplace(warehouse)
-    fact = market.keyed_sales()
-    highest = max(highest_key(fact, SALE_KEY), warehouse.notes(FACT).get("highest_key", 0))
+    market, notes = StoredMarketplace(warehouse), warehouse.notes(FACT)
+    # After a reload of the staged orders, their facts may be in any month.
+    in_step = notes.get("orders") == _orders_generation(warehouse)
+    stored = (
+        market.items(),
+        typed_orders(warehouse.read(STAGED_ORDERS, months if in_step else None)),
+        market.payments(),
+        market.reviews(),
+        warehouse.read(FACT, months if in_step else None),
+    )
     with cached(order_ids.toDF(ORDER).dropna().distinct()) as affected:
         # Counting fills the cache, which tells the planner whether the ids can be broadcast.
-        count = affected.count()
-        if count == 0:
+        if affected.count() == 0:
             return
         items, orders, payments, reviews, old = (
-            join_summary(rows, affected, [ORDER], "left_semi")
-            for rows in (market.items(), market.orders(), market.payments(), market.reviews(), fact)
+            join_summary(rows, affected, [ORDER], "left_semi") for rows in stored
         )
-        read = _own_customers(market, orders) if count <= FEW_ORDERS else market.dimension
-        candidates = fact_candidates(items, orders, payments, reviews, read)
-        candidates = candidates.join(old.select(*FACT.key, SALE_KEY), list(FACT.key), "left")
-        with cached(screen(candidates, fact_rules())) as screened:
-            screened = reject_repeats(screened, FACT.key)
-            facts = fill_keys(_validated(accepted(screened), read), SALE_KEY, FACT.key, highest)
-            run_together(
-                warehouse.spark,
-                lambda: warehouse.upsert(REJECTED_SALES, rejected(screened), affected),
-                lambda: warehouse.upsert(FACT, facts, affected, notes={"highest_key": highest}),
-            )
+        highest = notes.get("highest_key") or highest_key(market.keyed_sales(), SALE_KEY)
+        with cached(orders), cached(old):
+            run_together(warehouse.spark, orders.count, old.count)
+            read = _own_customers(market, orders)
+            candidates = fact_candidates(items, orders, payments, reviews, read)
+            candidates = candidates.join(old.select(*FACT.key, SALE_KEY), list(FACT.key), "left")
+            with cached(screen(candidates, fact_rules())) as screened, warehouse.draft() as draft:
+                screened = reject_repeats(screened, FACT.key)
+                run_together(
+                    draft.spark,
+                    lambda: validated(accepted(screened), read),
+                    lambda: _update_facts(draft, old, accepted(screened), highest),
+                    lambda: _update_rejected(draft, affected, rejected(screened).drop(SALE_KEY)),
+                )
+
+
+def refresh_stale_orders(warehouse: Warehouse) -> None:
+    """Rebuild the orders that changed in staging. They stay listed until that is done."""
+    if warehouse.has_data(STALE_ORDERS):
+        order_ids = warehouse.read(STALE_ORDERS).select("order_id")
+        refresh_orders(warehouse, order_ids, _stale_months(warehouse))
+        warehouse.clear(STALE_ORDERS)
+
+
+def months_of(warehouse: Warehouse, order_ids: DataFrame) -> set[int]:
+    """Find ``months`` for :func:`refresh_orders`, reading only the staged orders' ids."""
+    staged = warehouse.read(STAGED_ORDERS, hidden=True)
+    found = staged.join(order_ids.toDF("order_id"), "order_id", "left_semi")
+    return _distinct(found, STAGED_ORDERS.partition.name) | _stale_months(warehouse)
 
 
 def reload_month(warehouse: Warehouse, month: int) -> None:
-    """Rebuild one purchase month, given as ``yyyyMM``.
+    """Rebuild and rewrite one purchase month, given as ``yyyyMM``.
 
     Another month is touched only if a corrected purchase time moves an order into or out of it.
     """
-    staged = warehouse.read(tables.STAGED_ORDERS, [month]).select("order_id")
-    refresh_orders(warehouse, staged.union(warehouse.read(FACT, [month]).select(ORDER)))
+    staged = warehouse.read(STAGED_ORDERS, [month]).select("order_id")
+    order_ids = staged.union(warehouse.read(FACT, [month]).select(ORDER))
+    with warehouse.draft() as draft:
+        refresh_orders(draft, order_ids, {month} | _stale_months(draft))
+        draft.compact(FACT, [month])
+
+
+def start_empty_fact(warehouse: Warehouse) -> None:
+    """Create a fact that refreshes are going to fill."""
+    warehouse.clear(REJECTED_SALES)
+    warehouse.clear(FACT, {"orders": _orders_generation(warehouse)})
+
+
+def _orders_generation(warehouse: Warehouse) -> str | None:
+    return warehouse.notes(STAGED_ORDERS).get("generation")
+
+
+def _stale_months(warehouse: Warehouse) -> set[int]:
+    if not warehouse.has_data(STALE_ORDERS):
+        return set()
+    return _distinct(warehouse.read(STALE_ORDERS), "month")
+
+
+def _distinct(rows: DataFrame, month: str) -> set[int]:
+    return set(rows.agg(F.collect_set(month)).first()[0])
+
+
+def _update_facts(warehouse: Warehouse, old: DataFrame, rebuilt: DataFrame, highest: int) -> None:
+    with cached(differences(old, fill_keys(rebuilt, SALE_KEY, FACT.key, highest))) as changed:
+        if changed.count():
+            notes = {"highest_key": max(highest, highest_key(changed, SALE_KEY))}
+            arriving, leaving = changed.where("is_new"), changed.where("NOT is_new")
+            warehouse.upsert(FACT, arriving, leaving, notes=notes)
+
+
+def _update_rejected(warehouse: Warehouse, affected: DataFrame, rebuilt: DataFrame) -> None:
+    old = join_summary(warehouse.read(REJECTED_SALES), affected, [ORDER], "left_semi")
+    with cached(differences(old, rebuilt).select(ORDER).distinct()) as changed:
+        if changed.count():
+            rows = join_summary(rebuilt, changed, [ORDER], "left_semi")
+            warehouse.upsert(REJECTED_SALES, rows, changed)
 
 
 def _own_customers(market: Marketplace, orders: DataFrame) -> ReadDimension:
-    """Cut the customers, who are as many as all orders, down to those of a few orders."""
-    ids = F.broadcast(orders.select(CUSTOMER.natural_key))
+    """Cut the customers, who are as many as all orders, down to those of some orders."""
+    ids = orders.select(CUSTOMER.natural_key)
     known = market.members(CUSTOMER).join(ids, CUSTOMER.natural_key, "left_semi")
     subset = with_unknown_member(known, CUSTOMER)
     return lambda dimension: subset if dimension is CUSTOMER else market.dimension(dimension)
 
 
-def _validated(facts: DataFrame, read: ReadDimension) -> DataFrame:
+def validated(facts: DataFrame, read: ReadDimension) -> DataFrame:
     """Check what no input should be able to break: the amounts' precision and the foreign keys."""
     require_types(facts, FACT.columns)
     orphans = orphan_counts(facts, dimension_keys(read)).where("orphan_rows > 0")

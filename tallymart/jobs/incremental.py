@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.dates import month_key
-from tallymart.jobs.fact import SALE_KEY, refresh_orders
-from tallymart.jobs.load import loaded_star
-from tallymart.jobs.merges import add_postal_areas, merge_changes
+from tallymart.jobs.dimensions import load_dimension, load_fixed_dimensions, replace_dimension
+from tallymart.jobs.exports import FLAT_SALES, with_flat_attributes
+from tallymart.jobs.fact import SALE_KEY, rebuild_fact, refresh_stale_orders, validated
+from tallymart.jobs.intake import report_flaws, without_ragged
+from tallymart.jobs.load import loaded_star, require_star
+from tallymart.jobs.merges import add_postal_areas, measured_since, merge_changes
 from tallymart.jobs.staging import stage
 from tallymart.operators.changes import latest_changes, newer_changes
 from tallymart.operators.constraints import accepted, rejected, screen
@@ -18,13 +22,17 @@ from tallymart.operators.joins import join_summary, union_all
 from tallymart.plans.fact import key_map
 from tallymart.plans.marketplace import StoredMarketplace
 from tallymart.plans.transactions import ORDER
-from tallymart.schema.extracts import GEOLOCATION, ORDER_UPDATES
+from tallymart.schema.extracts import GEOLOCATION, ORDER_UPDATES, Extract
 from tallymart.schema.tables import (
     CUSTOMER,
     FACT,
+    GEOGRAPHY,
+    GEOGRAPHY_KEY,
     PRODUCT,
     SELLER,
     STAGED_ORDERS,
+    STAGING,
+    STALE_ORDERS,
     UNKNOWN_KEY,
     quarantine,
 )
@@ -42,17 +50,31 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Upsert a batch of the order feed into the staged orders.
 
     An order only ever takes a change newer than the one it has, so batches may come in any order
-    or twice. Changes without an order id go to quarantine.
+    or twice. Changes without an order id go to quarantine. Changed orders are listed as stale, for
+    :func:`refresh_stale_orders` to rebuild.
     """
     screened = screen(changes, {"order_id_missing": F.isnull("order_id")})
     latest = latest_changes(accepted(screened).drop("received_at"), "order_id")
     stored = warehouse.read(STAGED_ORDERS, hidden=True)
-    with cached(newer_changes(latest, stored, "order_id")) as newer:
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.append_new(REJECTED_ORDER_CHANGES, rejected(screened).distinct()),
-            lambda: warehouse.upsert(STAGED_ORDERS, newer),
-        )
+    stored = stored.withColumn("before", F.struct("order_id", "order_purchase_timestamp"))
+
+    def upsert(draft: Warehouse) -> None:
+        with cached(newer_changes(latest, stored, "order_id", ["before"])) as newer:
+            if not newer.count():
+                return
+            replaced = newer.where(F.isnotnull("before")).select("before.*")
+            # The list goes first: once an order has changed, a repeat would not find it newer.
+            if draft.holds(FACT):
+                places = newer.select(replaced.columns).union(replaced)
+                listed = places.select("order_id", STAGED_ORDERS.partition.value().alias("month"))
+                draft.append(STALE_ORDERS, listed.distinct())
+            draft.upsert(STAGED_ORDERS, newer, replaced)
+
+    def set_aside(draft: Warehouse) -> None:
+        draft.append_new(REJECTED_ORDER_CHANGES, rejected(screened).distinct())
+
+    with warehouse.draft() as draft:
+        run_together(draft.spark, partial(upsert, draft), partial(set_aside, draft))
 
 
 def rekey_facts(warehouse: Warehouse) -> None:
@@ -80,25 +102,101 @@ def rekey_facts(warehouse: Warehouse) -> None:
             .withColumns({**repairs, "repaired": F.col("repaired") | arrived})
             .drop("found")
         )
-    with cached(rows.where("repaired").select(*FACT.columns)) as repaired:
-        warehouse.upsert(FACT, repaired)
+    _store_repairs(warehouse, rows.where("repaired"))
+
+
+def relocate_facts(warehouse: Warehouse) -> None:
+    """Give facts the current geography of members that moved, or whose prefix has arrived."""
+    market = StoredMarketplace(warehouse)
+    rows, has_moved = market.keyed_sales(), F.lit(False)
+    for dimension, area in GEOGRAPHY_KEY.items():
+        key, current = dimension.surrogate_key, f"current_{area}"
+        changed = warehouse.read(dimension, hidden=True).where(F.isnotnull("last_update_id"))
+        unplaced = market.keyed_sales().where(F.col(area) == UNKNOWN_KEY)
+        in_doubt = changed.select(key).union(unplaced.select(key)).distinct()
+        areas = key_map(dimension, market.dimension).join(in_doubt, key, "left_semi")
+        rows = join_summary(rows, areas.select(key, F.col(area).alias(current)), [key], "left")
+        has_moved |= F.col(current) != F.col(area)
+    moved = {area: F.coalesce(f"current_{area}", area) for area in GEOGRAPHY_KEY.values()}
+    _store_repairs(warehouse, rows.where(has_moved).withColumns(moved))
+
+
+def _store_repairs(warehouse: Warehouse, facts: DataFrame) -> None:
+    with cached(facts.select(*FACT.columns)) as repaired:
+        if repaired.count():
+            warehouse.upsert(FACT, validated(repaired, warehouse.read))
 
 
 def merge_member_feeds(landing: Landing, warehouse: Warehouse) -> None:
     """Merge the customer, seller and product changes, side by side."""
-    feeds = {dimension: landing.read(dimension.feed.extract) for dimension in FED_DIMENSIONS}
-    merges = [partial(merge_changes, warehouse, *feed) for feed in feeds.items()]
+    feeds = {dimension.feed.extract for dimension in FED_DIMENSIONS}
+    changes = {feed: _readable_rows(landing, warehouse, feed) for feed in feeds}
+    merges = [partial(merge_changes, warehouse, d, changes[d.feed.extract]) for d in FED_DIMENSIONS]
     run_together(warehouse.spark, *merges)
 
 
 def refresh_warehouse(landing: Landing, warehouse: Warehouse) -> None:
-    """Bring the star up to date with all feeds. Safe to run again, also after a failure."""
-    add_postal_areas(warehouse, landing.read(GEOLOCATION))
-    merge_member_feeds(landing, warehouse)
-    changes = landing.read(ORDER_UPDATES)
-    apply_order_changes(warehouse, changes)
-    refresh_orders(warehouse, changes.select("order_id"))
+    """Bring the star up to date with all feeds and new postal prefixes, keeping every key.
+
+    Afterwards the fact equals a full rebuild, apart from ``sk_venda``. Only rows that change are
+    written. A run that fails leaves every table readable, and the next run completes it.
+    """
+    require_star(warehouse)
+    run_together(
+        warehouse.spark,
+        lambda: add_postal_areas(warehouse, _readable_rows(landing, warehouse, GEOLOCATION)),
+        lambda: merge_member_feeds(landing, warehouse),
+        lambda: apply_order_changes(warehouse, _readable_rows(landing, warehouse, ORDER_UPDATES)),
+    )
+    refresh_stale_orders(warehouse)
     rekey_facts(warehouse)
+    relocate_facts(warehouse)
+
+
+def _readable_rows(landing: Landing, warehouse: Warehouse, extract: Extract) -> DataFrame:
+    rows = landing.read(extract, flaws=True)
+    report_flaws(warehouse, extract, rows, strict=False)
+    return without_ragged(rows)
+
+
+def refreshed_sales(
+    spark: SparkSession, folder: str, target: str | None = None, since: date = date(2018, 1, 1)
+) -> DataFrame:
+    """Refresh the star, and show each fact with its attributes and what happened to it.
+
+    A star that has to be loaded first gets only the postal points measured before ``since``.
+    """
+    landing, warehouse = Landing(spark, folder), Warehouse.at(spark, target)
+    if not warehouse.holds(FACT):
+        early_points = landing.read(GEOLOCATION).where(~measured_since(since))
+        with warehouse.draft() as draft:
+            run_together(
+                spark,
+                *[partial(load_dimension, landing, draft, d) for d in FED_DIMENSIONS],
+                *[partial(stage, landing, draft, table) for table in STAGING],
+                partial(replace_dimension, draft, GEOGRAPHY, early_points),
+                partial(load_fixed_dimensions, draft),
+            )
+            rebuild_fact(draft)
+    before = warehouse.read(FACT).select(*FACT.key, F.struct(*FACT.columns).alias("before"))
+    refresh_warehouse(landing, warehouse)
+
+    change_type = (
+        F.when(F.isnull("before"), "inserted")
+        .when(F.struct(*FACT.columns).eqNullSafe(F.col("before")), "unchanged")
+        .otherwise("updated")
+    )
+    attributes = [name for name in FLAT_SALES.columns if name not in FACT.columns]
+    measures = [c for c in FACT.columns if not c.startswith("sk_") and c not in FACT.key]
+    compared = warehouse.read(FACT).join(before, list(FACT.key), "left")
+    return with_flat_attributes(warehouse, compared).select(
+        *FACT.key,
+        change_type.alias("change_type"),
+        *attributes,
+        *measures,
+        SALE_KEY,
+        F.col("before")[SALE_KEY].alias("previous_sk"),
+    )
 
 
 def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -121,7 +219,7 @@ def refresh_fact_incremental(
     changes = Landing(spark, folder).read(ORDER_UPDATES)
     before = warehouse.read(FACT).select(*FACT.key, F.col(SALE_KEY).alias("previous_sk"))
     apply_order_changes(warehouse, changes)
-    refresh_orders(warehouse, changes.select("order_id"))
+    refresh_stale_orders(warehouse)
 
     changed = changes.selectExpr(f"order_id AS {ORDER}", "true AS changed").distinct()
     items = warehouse.read(FACT).join(before, list(FACT.key), "full")

@@ -7,11 +7,12 @@ Geography is fixed once loaded and only gains members (type 0).
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.jobs.dimensions import load_dimension, rejected_members, replace_dimension
+from tallymart.jobs.dimensions import is_loaded, load_dimension, rejected_members, replace_dimension
 from tallymart.operators.changes import compare_members, newer_changes
 from tallymart.operators.constraints import rejected, require_unique
 from tallymart.operators.keys import fill_keys, highest_key, number_rows
@@ -46,33 +47,44 @@ def merge_changes(warehouse: Warehouse, dimension: Dimension, changes: DataFrame
     """Overwrite members with their latest change, and number new ones after the last key.
 
     Each member remembers the change it took. An older or repeated one therefore has no effect,
-    however the feed is cut into batches. Changes that do not fit go to quarantine.
+    however the feed is cut into batches. Changes that do not fit go to quarantine. Only the
+    changed members are written.
     """
     natural, surrogate = dimension.natural_key, dimension.surrogate_key
     screened = screen_changes(changes, dimension)
 
-    def merge() -> None:
-        stored = warehouse.read(dimension, hidden=True)
+    def merge(draft: Warehouse) -> None:
+        stored = draft.read(dimension, hidden=True)
         latest = changed_members(screened, dimension)
         with cached(newer_changes(latest, stored, natural, [surrogate])) as newer:
+            if not newer.count():
+                return
             numbered = fill_keys(newer, surrogate, [natural], highest_key(stored, surrogate))
             with cached(numbered) as rows:
-                warehouse.upsert(dimension, rows, audit=_keys_stay_unique(dimension, rows))
+                draft.upsert(dimension, rows, audit=_keys_stay_unique(dimension, rows))
 
-    def set_aside() -> None:
-        warehouse.append_new(rejected_changes(dimension), rejected(screened).distinct())
+    def set_aside(draft: Warehouse) -> None:
+        draft.append_new(rejected_changes(dimension), rejected(screened).distinct())
 
-    run_together(warehouse.spark, merge, set_aside)
+    with warehouse.draft() as draft:
+        run_together(draft.spark, partial(merge, draft), partial(set_aside, draft))
 
 
 def add_postal_areas(warehouse: Warehouse, points: DataFrame) -> None:
     """Append the prefixes among ``points`` that the geography dimension lacks."""
     screened = screen_members(points, GEOGRAPHY)
-    warehouse.append_new(rejected_members(GEOGRAPHY), rejected(screened))
     stored, key = warehouse.read(GEOGRAPHY), GEOGRAPHY.surrogate_key
     new = members(screened, GEOGRAPHY).join(stored, GEOGRAPHY.natural_key, "left_anti")
-    with cached(number_rows(new, key, GEOGRAPHY.key, highest_key(stored, key))) as rows:
-        warehouse.append(GEOGRAPHY, rows, audit=_keys_stay_unique(GEOGRAPHY, rows))
+    with cached(new), warehouse.draft() as draft:
+        draft.append_new(rejected_members(GEOGRAPHY), rejected(screened))
+        if new.count():
+            rows = number_rows(new, key, GEOGRAPHY.key, highest_key(stored, key))
+            draft.append(GEOGRAPHY, rows, audit=_keys_stay_unique(GEOGRAPHY, rows))
+
+
+def measured_since(since: date) -> Column:
+    """Mark the points that were added on or after a day, or on an unknown one."""
+    return F.coalesce(F.col("extract_date") >= since, F.lit(True))
 
 
 def _keys_stay_unique(dimension: Dimension, written: DataFrame) -> Audit:
@@ -84,7 +96,7 @@ def _load_and_merge(
     spark: SparkSession, folder: str, target: str | None, dimension: Dimension
 ) -> DataFrame:
     landing, warehouse = Landing(spark, folder), Warehouse.at(spark, target)
-    if not warehouse.holds(dimension):
+    if not is_loaded(warehouse, dimension):
         load_dimension(landing, warehouse, dimension)
     before = warehouse.read(dimension)
     merge_changes(warehouse, dimension, landing.read(dimension.feed.extract))
@@ -113,8 +125,8 @@ def scd0_merge_geography(
     """Add the prefixes first measured on or after ``since`` to those measured before it."""
     warehouse = Warehouse.at(spark, target)
     points = Landing(spark, folder).read(GEOGRAPHY.source.extract)
-    is_recent = F.coalesce(F.col("extract_date") >= since, F.lit(True))
-    if not warehouse.holds(GEOGRAPHY):
+    is_recent = measured_since(since)
+    if not is_loaded(warehouse, GEOGRAPHY):
         replace_dimension(warehouse, GEOGRAPHY, points.where(~is_recent))
     before = warehouse.read(GEOGRAPHY)
     add_postal_areas(warehouse, points.where(is_recent))

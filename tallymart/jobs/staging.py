@@ -4,21 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallymart.jobs.intake import report_flaws, without_ragged
 from tallymart.operators.joins import union_all
 from tallymart.schema.tables import STAGING, StagingTable
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
 
-def stage(landing: Landing, warehouse: Warehouse, table: StagingTable) -> None:
-    """Replace a staging table with its extract. Malformed values and repeated rows stay."""
-    warehouse.replace(table, landing.read(table.extract))
+def stage(
+    landing: Landing, warehouse: Warehouse, table: StagingTable, strict: bool = False
+) -> None:
+    """Replace a staging table with its extract. Malformed values and repeated rows stay.
 
+    CSV rows with the wrong number of fields go to quarantine, or fail the load if ``strict``.
+    """
+    rows = landing.read(table.extract, flaws=True)
+    with warehouse.draft() as draft:
+        draft.replace(table, rows)
+        # Ragged rows are rare. Looking for them in the written table saves parsing the input twice.
+        written = draft.read(table, hidden=True).select(rows.columns)
+        if report_flaws(draft, table.extract, written, strict):
+            draft.replace(table, without_ragged(written))
 
-def load_staging(landing: Landing, warehouse: Warehouse) -> None:
-    """Reload the four staging tables, stopping at the first that fails."""
-    for table in STAGING:
-        stage(landing, warehouse, table)
+
+def load_staging(landing: Landing, warehouse: Warehouse, strict: bool = False) -> None:
+    """Reload the four staging tables. If one fails, none is changed."""
+    with warehouse.draft() as draft:
+        for table in STAGING:
+            stage(landing, draft, table, strict)
 
 
 def staging_report(warehouse: Warehouse) -> DataFrame:

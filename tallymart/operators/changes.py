@@ -36,6 +36,13 @@ def newer_changes(
     return joined.where(is_newer).drop("_stored")
 
 
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that one side has more often than the other. ``is_new`` says which."""
+    both = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    balance = both.groupBy(old.columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
+    return balance.withColumn("is_new", F.col("_side") > 0).drop("_side")
+
+
 def compare_members(
     before: DataFrame, after: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _BUCKETS_PER_TASK = 16
 _MAX_BUCKET_BITS = 16
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 4_000_000
 
 
 def number_rows(
@@ -25,8 +26,8 @@ def number_rows(
     task then holds few of its values. ``rows`` is read three times, so cache it if it is costly.
     """
     count = rows.count()
-    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, count // _MIN_ROWS_PER_TASK + 1)
+    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(usual_tasks, count // _MIN_ROWS_PER_TASK + 1), count // _MAX_ROWS_PER_TASK)
     bits = min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks).bit_length())
     digest = f"bigint(conv(substr(md5(concat_ws('/', {', '.join(key)})), 1, 15), 16, 10))"
     bucket = F.shiftright("_digest", 60 - bits)

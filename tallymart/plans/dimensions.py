@@ -135,11 +135,14 @@ def keyed(member_rows: DataFrame, dimension: Dimension) -> DataFrame:
     return with_unknown_member(numbered, dimension)
 
 
-def with_unknown_member(rows: DataFrame, dimension: Dimension) -> DataFrame:
+def unknown_member(spark: SparkSession, dimension: Dimension) -> DataFrame:
     values = {dimension.surrogate_key: UNKNOWN_KEY, **dimension.unknown}
     member = [values.get(name) for name in dimension.columns]
-    unknown = literal_rows(rows.sparkSession, [member], dimension.columns)
-    return unknown.unionByName(rows, allowMissingColumns=True)
+    return literal_rows(spark, [member], dimension.columns)
+
+
+def with_unknown_member(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    return unknown_member(rows.sparkSession, dimension).unionByName(rows, allowMissingColumns=True)
 
 
 def translate_categories(products: DataFrame, translations: DataFrame) -> DataFrame:

@@ -12,6 +12,10 @@ STATE_LENGTH = 2
 COORDINATE_DIGITS = 5
 MONEY_DIGITS = 8
 
+# The column that describes, on request, what is wrong with a row of a CSV file.
+FLAWS = "flaws"
+FLAWS_TYPE = "array<struct<column_name: string, bad_value: string>>"
+
 
 @dataclass(frozen=True)
 class TextFormat:

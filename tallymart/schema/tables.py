@@ -24,6 +24,7 @@ NOT_APPLICABLE = "N/A"
 LAST_CHANGE = {"last_changed_at": "timestamp_ntz", "last_update_id": "bigint"}
 
 MEMBERS_PER_PARTITION = 2_000_000
+ID_BUCKETS = 16
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,10 @@ class Partition:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. ``key`` identifies a row; ``hidden`` columns are read only on request."""
+    """A stored table. ``key`` identifies a row; ``hidden`` columns are read only on request.
+
+    Two declarations with the same layer and name are the same table.
+    """
 
     layer: str
     name: str
@@ -45,6 +49,16 @@ class Table:
     partition: Partition | None = None
     hidden: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def path(self) -> str:
+        return f"{self.layer}/{self.name}"
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Table) and self.path == other.path
+
+    def __hash__(self) -> int:
+        return hash(self.path)
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class StagingTable(Table):
@@ -84,8 +98,18 @@ def quarantine(name: str, columns: Mapping[str, str], key: tuple[str, ...] = ())
     return Table("quarantine", name, {**columns, "violations": "string"}, key)
 
 
-def _staging(name: str, extract: Extract, **options: Any) -> StagingTable:
-    return StagingTable("stg", name, extract.columns, extract.key, extract=extract, **options)
+def id_buckets(name: str) -> Partition:
+    """Store rows by a hash of an id, so that a small batch of ids has few partitions to read."""
+    return Partition("id_bucket", lambda: F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS)))
+
+
+def _staging(
+    name: str, extract: Extract, partition: Partition | None = None, **hidden: str
+) -> StagingTable:
+    hidden[extracts.FLAWS] = extracts.FLAWS_TYPE
+    return StagingTable(
+        "stg", name, extract.columns, extract.key, partition, hidden, extract=extract
+    )
 
 
 def _key_blocks(surrogate_key: str) -> Partition:
@@ -97,11 +121,14 @@ STAGED_ORDERS = _staging(
     "orders",
     extracts.ORDERS,
     partition=Partition("purchase_month", lambda: calendar_month("order_purchase_timestamp")),
-    hidden=LAST_CHANGE,
+    **LAST_CHANGE,
 )
 STAGED_PAYMENTS = _staging("order_payments", extracts.ORDER_PAYMENTS)
 STAGED_REVIEWS = _staging("order_reviews", extracts.ORDER_REVIEWS)
 
+# The orders that changed in staging since their facts were built, under each month they were in.
+STALE_ORDERS = Table("stg", "stale_orders", {"order_id": "string", "month": "int"})
+
 CALENDAR = Dimension(
     "dw",
     "dim_data",

@@ -15,28 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.sources.files import Folder
 
+# A best-selling product or a reseller can hold a third of all rows. Spark's own thresholds let such
+# a partition through on a small cluster, and it never splits one if the next step could have reused
+# the join's partitioning. These are set in any session that the library is used in.
 DEFAULTS = {
-    # A best-selling product or a reseller can hold a third of all rows. Spark's own thresholds let
-    # such a partition through on a small cluster, and it never splits one if the next step could
-    # have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+# These only save time, so they are left to sessions that the library starts itself.
+TUNING = {
     # Join by hashing, without two sorts, once every partition of one side is measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small cached batch should not keep the partition count that suits the whole fact.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Cached rows are mostly ids, which take twice as long to cache for next to no compression.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # One load generates more classes than Spark keeps by default, and would compile them again for
+    # every later job or batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def new_session() -> SparkSession.Builder:
     """Start a session builder. The master and resources are left to ``spark-submit``."""
-    # One load generates more classes than Spark keeps by default, and would compile them again for
-    # every later job or batch.
-    builder = SparkSession.builder.appName("tallymart")
-    return builder.config("spark.sql.codegen.cache.maxEntries", 2000)
+    return SparkSession.builder.appName("tallymart").config(map=TUNING)
 
 
 def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULTS) -> None:

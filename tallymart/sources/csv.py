@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.text import clean_text
-from tallymart.schema.extracts import Extract, Field
+from tallymart.schema.extracts import FLAWS, FLAWS_TYPE, Extract, Field
+from tallymart.sources.files import Folder
+from tallymart.sources.literals import literal_rows
 
 # Naming the line separator stops Spark from rewriting a CR LF inside a quoted value. Files whose
 # lines end in CR LF still read correctly, because the CR is trimmed like any other padding.
@@ -28,19 +33,48 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_RAGGED = Field("_ragged_row")
+# A row's fields are counted only if all of them are parsed.
+_KEEP_RAGGED = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _RAGGED.name,
+    "columnPruning": "false",
+}
+# A stand-in line number is the file's place above this many bits of position within the file.
+_POSITION_BITS = 42
+# Spark and the file system spell the start of one URI in different ways.
+_SCHEME = "^[^:/]+:/*"
+
 
-def read_csv(spark: SparkSession, path: str, extract: Extract, strict: bool = False) -> DataFrame:
-    """Read an extract, trimmed and typed as declared.
+def read_csv(
+    spark: SparkSession, path: str, extract: Extract, flaws: bool = False, one_line: bool = False
+) -> DataFrame:
+    """Read an extract, trimmed and typed as declared. A wrong header fails the read.
 
-    A wrong header or a row with the wrong number of fields fails the read. A malformed number
-    becomes null, or fails the read if ``strict``.
+    A malformed number becomes null, and a row with the wrong number of fields fails the read. With
+    ``flaws``, both are instead described in a further column of that name. ``one_line`` promises
+    that no value spans lines, which saves looking for such values in large files.
     """
+    sizes = {name: size for name, size, _ in Folder(spark, path).data_files()}
     present = _present_fields(spark, path, extract)
-    multiline = extract.multiline or _spans_lines(spark, path)
-    reader = spark.read.schema(text_schema(present)).options(**READ_OPTIONS, multiLine=multiline)
-    return reader.csv(path).select(
-        *[typed(f, strict) if f in present else _stand_in(f, extract) for f in extract.fields]
-    )
+    reader = spark.read.schema(text_schema((*present, _RAGGED) if flaws else present))
+    reader = reader.options(**READ_OPTIONS | (_KEEP_RAGGED if flaws else {}))
+    columns = [typed(f) if f in present else _stand_in(f, extract) for f in extract.fields]
+    columns += [_flaws(present)] * flaws
+
+    def parse(paths: str | list[str], split: bool) -> DataFrame:
+        rows = reader.csv(paths, multiLine=not split)
+        if set(extract.key) - {field.name for field in present}:
+            rows = _with_position(rows, sorted(sizes))
+        return rows.select(*columns)
+
+    splittable = set()
+    if not extract.multiline:
+        splittable = set(sizes) if one_line else _splittable(spark, sizes)
+    if len(splittable) in (0, len(sizes)):
+        return parse(path, bool(splittable))
+    whole = sizes.keys() - splittable
+    return parse(_patterns(splittable), True).union(parse(_patterns(whole), False))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -53,26 +87,55 @@ def text_schema(fields: tuple[Field, ...]) -> str:
     return ", ".join(f"{field.name} string" for field in fields)
 
 
-def typed(field: Field, strict: bool = False) -> Column:
+def typed(field: Field) -> Column:
     """Trim a field that was read as text and give it its declared type."""
-    text = clean_text(field.name)
-    if field.type == "string":
-        return text.alias(field.name)
-    value = text.try_cast(field.type)
-    if strict:
-        refusal = F.raise_error(F.concat(F.lit(f"malformed {field.name}: "), text))
-        value = F.when(text.isNotNull() & value.isNull(), refusal).otherwise(value)
-    return value.alias(field.name)
+    return clean_text(field.name).try_cast(field.type).alias(field.name)
+
+
+def _flaws(fields: tuple[Field, ...]) -> Column:
+    """A row's malformed values, or without a column name the whole ragged row; null if sound."""
+    malformed = [
+        F.when(
+            clean_text(f.name).isNotNull() & typed(f).isNull(),
+            F.struct(F.lit(f.name), clean_text(f.name)),
+        )
+        for f in fields
+        if f.type != "string"
+    ]
+    ragged = F.array(F.struct(F.lit(None), _RAGGED.name)).cast(FLAWS_TYPE)
+    found = F.when(F.isnotnull(_RAGGED.name), ragged)
+    if malformed:
+        listed = F.array_compact(F.array(*malformed)).cast(FLAWS_TYPE)
+        found = found.when(F.coalesce(*malformed).isNotNull(), listed)
+    return found.alias(FLAWS)
+
+
+def _splittable(spark: SparkSession, sizes: dict[str, int]) -> set[str]:
+    """The files that are too large for one task and have no line that ends inside quotes.
+
+    Any other file is parsed by one task from start to end, which is right whatever it holds.
+    """
+    task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    large = {name for name, size in sizes.items() if size > task_bytes}
+    if not large:
+        return large
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    open_lines = spark.read.text(_patterns(large), lineSep="\n").where(quotes % 2 == 1)
+    spanning = {name for (name,) in open_lines.select(_file_name()).distinct().collect()}
+    return {name for name in large if _without_scheme(name) not in spanning}
 
 
-def _spans_lines(spark: SparkSession, path: str) -> bool:
-    """Look for a line that ends inside quotes.
+def _patterns(files: set[str]) -> list[str]:
+    """Turn file URIs into paths that Spark reads literally."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(name)) for name in sorted(files)]
 
-    Such a file has to be parsed by one task from start to end. This scan parses nothing and lets
-    every other file be split across the cluster.
-    """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep="\n").where(quotes % 2 == 1).count() > 0
+
+def _file_name() -> Column:
+    return F.regexp_replace("_metadata.file_path", _SCHEME, "")
+
+
+def _without_scheme(uri: str) -> str:
+    return re.sub(_SCHEME, "", uri)
 
 
 def _present_fields(spark: SparkSession, path: str, extract: Extract) -> tuple[Field, ...]:
@@ -82,9 +145,20 @@ def _present_fields(spark: SparkSession, path: str, extract: Extract) -> tuple[F
     return tuple(f for f in extract.fields if not f.optional or f.name in header)
 
 
+def _with_position(rows: DataFrame, files: list[str]) -> DataFrame:
+    """Add ``_position``, which grows with the file's name and then the row's place in the file."""
+    starts = [(_without_scheme(name), place << _POSITION_BITS) for place, name in enumerate(files)]
+    listing = {"_file": "string", "_file_start": "bigint"}
+    # Spark already holds the list of files in memory.
+    listed = F.broadcast(literal_rows(rows.sparkSession, starts or [(None, 0)], listing))
+    in_file = F.col("_metadata.file_block_start") + F.monotonically_increasing_id() % 2**33
+    placed = rows.withColumns({"_file": _file_name(), "_position": in_file})
+    return placed.join(listed, "_file", "left").withColumn(
+        "_position", F.col("_file_start") + F.col("_position")
+    )
+
+
 def _stand_in(field: Field, extract: Extract) -> Column:
-    """Fill a column that the file lacks. A missing key grows with the row's place in the file."""
-    if field.name not in extract.key:
-        return F.lit(None).cast(field.type).alias(field.name)
-    row_in_task = F.monotonically_increasing_id() % 2**33
-    return (F.col("_metadata.file_block_start") + row_in_task).alias(field.name)
+    """Fill a column that the files lack: a key with the row's position, any other with null."""
+    value = F.col("_position") if field.name in extract.key else F.lit(None).cast(field.type)
+    return value.alias(field.name)

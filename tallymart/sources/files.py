@@ -10,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_LARGEST_EMPTY_FILE = 1 << 14
+
 
 class Folder:
     """A path on local disk, HDFS or an object store."""
@@ -41,6 +43,27 @@ class Folder:
             return []
         return sorted(e.getPath().getName() for e in self._system.listStatus(self._location))
 
+    def data_files(self) -> list[tuple[str, int, int]]:
+        """The URI, size and time of each file that Spark reads at this path or pattern."""
+        found, entries = [], list(self._system.globStatus(self._location) or [])
+        while entries:
+            entry = entries.pop()
+            location = entry.getPath()
+            if entry.isDirectory():
+                inside = self._system.listStatus(location)
+                entries += (e for e in inside if not e.getPath().getName().startswith(("_", ".")))
+            else:
+                found.append((str(location.toUri()), entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def has_parquet_rows(self) -> bool:
+        """Tell whether a folder that Spark has just written holds any row."""
+        # Without rows Spark writes one small file. Anything else saves running a job.
+        names = [name for name in self.names() if name.endswith(".parquet")]
+        if len(names) != 1 or (self / names[0]).data_files()[0][1] > _LARGEST_EMPTY_FILE:
+            return bool(names)
+        return not self.spark.read.schema("any int").parquet(self.path).isEmpty()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)
         try:
@@ -59,6 +82,10 @@ class Folder:
         if final.exists() or not self._system.rename(draft._location, final._location):
             raise FileExistsError(final.path)
 
+    def remove(self) -> None:
+        """Remove a folder that this run created."""
+        self._system.delete(self._location, True)
+
     def remove_on_exit(self) -> None:
         """Have a folder that this run created removed when the application ends."""
         self._system.deleteOnExit(self._location)

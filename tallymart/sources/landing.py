@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,22 @@ class Landing:
     """Reads ``<folder>/<extract>.parquet`` or ``<folder>/<extract>.csv``, each a file or a folder.
 
     ``paths`` names extracts that lie elsewhere. Text comes back trimmed, with null for blank.
+    ``one_line`` promises that only the reviews' CSV values span lines. Large files are then split
+    across tasks without being searched for such values first, and so are the files of streams.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        paths: Mapping[str, str] | None = None,
+        one_line: bool = False,
+    ):
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.paths = dict(paths or {})
+        self.one_line = one_line
 
     def path(self, extract: Extract) -> str:
         if extract.name in self.paths:
@@ -36,9 +46,14 @@ class Landing:
                 return candidate.path
         raise FileNotFoundError(f"{self.folder.path} has no {extract.name}.parquet or .csv")
 
-    def read(self, extract: Extract, strict: bool = False) -> DataFrame:
-        """Read an extract. If ``strict``, a malformed number in a CSV file fails the read."""
-        return self._read(extract, extract.fields, strict)
+    def fingerprint(self, extract: Extract) -> str:
+        """A digest that changes whenever one of an extract's files does."""
+        listing = Folder(self.spark, self.path(extract)).data_files()
+        return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+    def read(self, extract: Extract, flaws: bool = False) -> DataFrame:
+        """Read an extract. With ``flaws``, CSV rows get a column that lists their faults."""
+        return self._read(extract, extract.fields, flaws)
 
     def read_for_parsing(self, extract: Extract) -> DataFrame:
         """Read an extract without trimming the text that ``parse`` takes with its padding on."""
@@ -55,14 +70,15 @@ class Landing:
         if name.endswith(".parquet"):
             return _trimmed(reader.schema(extract.schema).parquet(pattern), extract.fields)
         reader = reader.schema(csv.text_schema(extract.fields))
-        text = reader.options(**csv.READ_OPTIONS, multiLine=True).csv(pattern)
+        multiline = extract.multiline or not self.one_line
+        text = reader.options(**csv.READ_OPTIONS, multiLine=multiline).csv(pattern)
         return text.select(*[csv.typed(field) for field in extract.fields])
 
-    def _read(self, extract: Extract, to_trim: Sequence[Field], strict: bool) -> DataFrame:
+    def _read(self, extract: Extract, to_trim: Sequence[Field], flaws: bool) -> DataFrame:
         path = self.path(extract)
         if path.endswith(".parquet"):
             return _trimmed(self.spark.read.schema(extract.schema).parquet(path), to_trim)
-        return csv.read_csv(self.spark, path, extract, strict)
+        return csv.read_csv(self.spark, path, extract, flaws, self.one_line)
 
 
 def _trimmed(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:

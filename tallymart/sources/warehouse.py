@@ -4,31 +4,45 @@ Plain Parquet has no transactions, and overwriting a folder destroys the table b
 are safe. So every write goes to a new folder, and a small record that lists the table's current
 folders is added last::
 
-    <root>/dw/fato_vendas/load=<id>/purchase_month=201711/part-*.parquet
+    <root>/dw/fato_vendas/load=v<id>/purchase_month=201711/part-*.parquet
+    <root>/dw/fato_vendas/load=p<id>/purchase_month=201711/part-*.parquet
     <root>/dw/fato_vendas/_versions/0000000003.json
 
-A job that fails leaves the earlier table as it was, and a DataFrame keeps showing the version it
-was read from. No file is ever deleted here; ``superseded`` lists what a retention job may remove.
+The second folder is a *patch*: just the rows that an upsert changed or removed. Reading hides the
+older rows of those keys with an anti join, until ``compact`` folds the patches in.
+
+A job that fails leaves the earlier tables as they were, and a DataFrame keeps showing the version
+it was read from. No published file is ever deleted here; ``superseded`` lists what may be removed.
 """
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from itertools import groupby
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.operators.joins import join_summary, without_keys
+from tallymart.operators.joins import without_keys
 from tallymart.schema.tables import FACT, Table
-from tallymart.session import apply_defaults, cached, scratch_path
+from tallymart.session import apply_defaults, scratch_path
 from tallymart.sources.files import Folder, Journal
 from tallymart.sources.literals import sql_text
 
 Audit = Callable[[DataFrame], None]
+# A table's "folders" and "notes", and the number of its last patch as "patches".
+Version = dict[str, Any]
+
+# Patches are merged into one when there are this many, or folded in if they have grown large.
+MAX_PATCHES = 16
+MAX_PATCHED_SHARE = 0.2
+
+_PLAIN, _PATCH = "load=v", "load=p"
+_PATCH_COLUMNS = {"patch_number": "int", "is_removal": "boolean"}
 
 
 class Warehouse:
@@ -39,6 +53,11 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root).absolute()
         self.prefix = prefix
+        self.progress = Journal(self.root / "_progress")
+        # Only in a draft: the unpublished versions, each with the number it was based on.
+        self._drafted: dict[Table, tuple[int, Version]] = {}
+        self._new_folders: list[Folder] = []
+        self._original: Warehouse | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, target: str | None) -> Warehouse:
@@ -54,31 +73,73 @@ class Warehouse:
             trial.prefix = "trial_"
         return trial
 
+    @contextmanager
+    def draft(self) -> Iterator[Warehouse]:
+        """Give a copy whose writes nobody else sees until the block ends without an error.
+
+        They are then published in the order of each table's first write. After an error, the
+        folders written inside the block are removed.
+        """
+        draft = self.fork()
+        try:
+            yield draft
+        except BaseException:
+            for folder in draft._new_folders:
+                folder.remove()
+            raise
+        if self._original:
+            self._new_folders += draft._new_folders
+        for table, (number, version) in draft._drafted.items():
+            self._publish(table, number, version)
+
+    def fork(self) -> Warehouse:
+        """Give a copy whose writes are never published, unless they are adopted."""
+        fork = copy.copy(self)
+        fork._drafted, fork._new_folders, fork._original = {}, [], self
+        return fork
+
+    def unpublished(self) -> dict[str, Version]:
+        """What a fork has written, in a form that can be stored as JSON."""
+        return {table.path: version for table, (_, version) in self._drafted.items()}
+
+    def adopt(self, tables: Collection[Table], versions: Mapping[str, Version]) -> None:
+        """Take over what a fork has written to any of ``tables``."""
+        for table in tables:
+            if table.path in versions:
+                self._publish(table, self._latest(table)[0], versions[table.path])
+
     def folder(self, table: Table) -> Folder:
-        return self.root / table.layer / table.name
+        return self.root / table.path
 
     def holds(self, table: Table) -> bool:
-        return self._versions(table).latest()[0] > 0
+        return bool(self._latest(table)[1])
 
     def has_data(self, table: Table) -> bool:
         """Tell whether anything was written to a table since it was created or cleared."""
-        return bool(self._folders(table))
+        return bool(self._latest(table)[1].get("folders"))
 
     def notes(self, table: Table) -> dict[str, Any]:
-        """Return what writers noted with the table since it was last replaced as a whole."""
-        return self._versions(table).latest()[1].get("notes", {})
+        """Return what writers noted with the table since it was last replaced as a whole.
+
+        Each such replacement is told apart from all others by the note ``generation``.
+        """
+        return self._latest(table)[1].get("notes", {})
 
     def read(
         self, table: Table, partitions: Collection[int] | None = None, hidden: bool = False
     ) -> DataFrame:
         """Read a table, or only some partitions. ``hidden`` adds its bookkeeping columns."""
-        number, version = self._versions(table).latest()
-        if not number:
-            raise FileNotFoundError(f"{self.folder(table).path} has not been loaded")
-        folders = version["folders"]
+        folders = self._loaded_folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(table, folders, hidden)
+        return self._current_rows(table, folders, hidden)
+
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Read only the partitions that ``rows`` would be stored in."""
+        if not table.partition:
+            return self.read(table)
+        partitions = rows.select(table.partition.value()).distinct().collect()
+        return self.read(table, {value for (value,) in partitions})
 
     def replace(
         self,
@@ -96,13 +157,13 @@ class Warehouse:
         table as it would be and can refuse it by raising. The note ``cluster_by`` names a column
         that this and later writes sort their files by.
         """
-        number, version = self._versions(table).latest()
-        if partitions is None:
-            version = {}
-        kept = [f for f in version.get("folders", []) if _partition_of(f) not in partitions]
-        notes = {**version.get("notes", {}), **(notes or {})}
-        written = self._write(table, rows, arranged, notes.get("cluster_by"))
-        self._publish(table, number + 1, kept + written, notes, audit)
+        number, version = self._latest(table)
+        if partitions is None or not version:
+            version = _blank_version()
+        kept = [f for f in version["folders"] if _partition_of(f) not in partitions]
+        notes = {**version["notes"], **(notes or {})}
+        written = self._write(table, rows, _PLAIN, arranged, notes.get("cluster_by"))
+        self._publish(table, number, {**version, "folders": kept + written, "notes": notes}, audit)
 
     def append(
         self,
@@ -113,14 +174,15 @@ class Warehouse:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add rows without touching the stored files. Columns that ``rows`` lacks become null."""
+        if _patches(self._latest(table)[1].get("folders", [])):
+            raise ValueError(f"{table.name} has patches, which could hide appended rows")
         self.replace(table, rows, partitions=(), audit=audit, notes=notes)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Keep the rows whose key is not in the partition they belong to. Null equals null."""
         if not self.has_data(table):
             return rows
-        partitions = _values(rows.select(table.partition.value())) if table.partition else None
-        return without_keys(rows, self.read(table, partitions), table.key)
+        return without_keys(rows, self.read_around(table, rows), table.key)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
@@ -130,58 +192,60 @@ class Warehouse:
         self,
         table: Table,
         rows: DataFrame,
-        replacing: DataFrame | None = None,
+        removing: DataFrame | None = None,
         *,
         audit: Audit | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Add ``rows`` in place of the stored rows that match ``replacing``.
+        """Put ``rows`` in place of the stored rows that have their keys and their partition.
 
-        By default those are the rows with the same keys. Only the partitions that gain or lose a
-        row are rewritten.
+        The stored rows that ``removing`` names in the same way go. A row that moves to another
+        partition has to be named there. No stored row is read or rewritten.
         """
         if not self.has_data(table):
             self.append(table, rows, audit=audit, notes=notes)
             return
-        with cached(rows):
-            if replacing is None:
-                replacing = rows.select(*table.key)
-            stored, touched = self.read(table, hidden=True), None
-            if partition := table.partition:
-                losing = join_summary(stored, replacing, replacing.columns, "left_semi")
-                gaining = rows.select(partition.value())
-                touched = _values(losing.select(partition.name).union(gaining))
-                stored = self.read(table, touched, hidden=True)
-            kept = join_summary(stored, replacing, replacing.columns, "left_anti")
-            # Both are rebalanced together, or each batch would add a file to every partition.
-            merged = kept.unionByName(rows, allowMissingColumns=True)
-            self.replace(table, merged, touched, audit=audit, notes=notes)
-
-    def clear(self, table: Table) -> None:
+        number, version = self._latest(table)
+        patch_number, notes = version.get("patches", 0) + 1, {**version["notes"], **(notes or {})}
+        patch = rows.withColumn("is_removal", F.lit(False))
+        if removing is not None:
+            removals = removing.withColumn("is_removal", F.lit(True))
+            patch = patch.unionByName(removals, allowMissingColumns=True)
+        patch = patch.withColumn("patch_number", F.lit(patch_number))
+        version = {**version, "notes": notes}
+        if written := self._write(table, patch, _PATCH, False, notes.get("cluster_by")):
+            version.update(folders=version["folders"] + written, patches=patch_number)
+        self._publish(table, number, version, audit)
+        if written and patch_number % MAX_PATCHES == 0:
+            self._merge_patches(table)
+
+    def clear(self, table: Table, notes: Mapping[str, Any] | None = None) -> None:
         """Create a table without rows, or empty an existing one."""
-        self._publish(table, self._versions(table).latest()[0] + 1, [], {}, None)
+        self._publish(table, self._latest(table)[0], _blank_version(notes))
 
     def create_missing(self, *tables: Table) -> None:
         for table in tables:
             if not self.holds(table):
                 self.clear(table)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table whose many appends have left it in small files."""
-        rows = self.read(table, hidden=True)
+    def compact(self, table: Table, partitions: Collection[int] | None = None) -> None:
+        """Rewrite a table, or some partitions, without patches and small files."""
+        rows = self.read(table, partitions, hidden=True)
         if not table.partition:
             rows = rows.hint("rebalance")
-        self.replace(table, rows, notes=self.notes(table))
+        self.replace(table, rows, partitions, notes=self.notes(table))
 
     def superseded(self) -> list[str]:
-        """List the data folders that no table's current version uses. Run it while no job runs."""
-        unused = []
+        """List the data folders that no table or unfinished load uses. Run it while no job runs."""
+        unused, unfinished = [], self.progress.latest()[1].get("versions", {})
         for layer in self.root.names():
-            for table in (self.root / layer / name for name in (self.root / layer).names()):
-                current = Journal(table / "_versions").latest()[1].get("folders", [])
+            for path in (f"{layer}/{name}" for name in (self.root / layer).names()):
+                table = self.root / path
+                versions = Journal(table / "_versions").latest()[1], unfinished.get(path, {})
+                used = {folder for version in versions for folder in version.get("folders", [])}
                 for load in (name for name in table.names() if name.startswith("load=")):
                     parts = [f"{load}/{n}" for n in (table / load).names() if "=" in n] or [load]
-                    unused += [(table / part).path for part in parts if part not in current]
+                    unused += [(table / part).path for part in parts if part not in used]
         return unused
 
     def sql_name(self, table: Table) -> str:
@@ -195,21 +259,49 @@ class Warehouse:
 
     def register(self, table: Table) -> None:
         """Show a table to SQL clients. From then on they see each new version of it."""
-        if not self.holds(table):
-            raise FileNotFoundError(f"{self.folder(table).path} has not been loaded")
+        folders = self._loaded_folders(table)
         self.create_layer(table.layer)
-        self._define_view(table, self._folders(table))
+        self._define_view(table, folders)
+
+    def is_registered(self, table: Table) -> bool:
+        return self._owner(table) == self.root.path
 
     def _versions(self, table: Table) -> Journal:
         return Journal(self.folder(table) / "_versions")
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._versions(table).latest()[1].get("folders", [])
+    def _latest(self, table: Table) -> tuple[int, Version]:
+        if self._original:
+            return self._drafted.get(table) or self._original._latest(table)
+        return self._versions(table).latest()
 
-    def _scan(self, table: Table, folders: list[str], hidden: bool) -> DataFrame:
-        columns = dict(table.columns)
-        if hidden:
-            columns.update(table.hidden, **_partition_column(table))
+    def _loaded_folders(self, table: Table) -> list[str]:
+        if version := self._latest(table)[1]:
+            return version["folders"]
+        raise FileNotFoundError(f"{self.folder(table).path} has not been loaded")
+
+    def _publish(
+        self, table: Table, based_on: int, version: Version, audit: Audit | None = None
+    ) -> None:
+        if version == self._latest(table)[1]:
+            return
+        if audit:
+            audit(self._current_rows(table, version["folders"], hidden=False))
+        if self._original:
+            self._drafted[table] = based_on, version
+            return
+        self._versions(table).add(based_on + 1, version)
+        if self.is_registered(table):
+            self._define_view(table, version["folders"])
+
+    def _current_rows(self, table: Table, folders: list[str], hidden: bool) -> DataFrame:
+        columns = {**table.columns, **(table.hidden if hidden else {}), **_partition_column(table)}
+        rows = self._scan(table, [f for f in folders if f.startswith(_PLAIN)], columns)
+        if _patches(folders):
+            patches = self._scan(table, _patches(folders), {**columns, **_PATCH_COLUMNS})
+            rows = self.spark.sql(_patched(table, columns), plain=rows, patches=patches)
+        return rows if hidden else rows.selectExpr(*table.columns)
+
+    def _scan(self, table: Table, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
             return self.spark.sql(_no_rows(columns))
         home = self.folder(table)
@@ -219,34 +311,45 @@ class Warehouse:
         return reader.parquet(*[(home / folder).path for folder in folders]).selectExpr(*columns)
 
     def _write(
-        self, table: Table, rows: DataFrame, arranged: bool, cluster_by: str | None
+        self, table: Table, rows: DataFrame, kind: str, arranged: bool, cluster_by: str | None
     ) -> list[str]:
         """Write rows to a new folder and return its data folders, relative to the table's."""
         given = set(rows.columns)
-        columns = {**table.columns, **table.hidden}
+        columns = {**table.columns, **table.hidden, **(_PATCH_COLUMNS if kind == _PATCH else {})}
         rows = rows.selectExpr(
             *[f"cast({c if c in given else 'NULL'} AS {t}) AS {c}" for c, t in columns.items()]
         )
         layout = list(_partition_column(table))
         if table.partition:
             rows = rows.withColumn(table.partition.name, table.partition.value().cast("int"))
-            if not arranged:
-                rows = rows.hint("rebalance", F.col(table.partition.name))
+        if not arranged and (layout or kind == _PATCH):
+            rows = rows.hint("rebalance", *map(F.col, layout))
         if cluster_by:
             rows = rows.sortWithinPartitions(*layout, cluster_by)
-        load = f"load=v{uuid.uuid4().hex[:16]}"
+        load = kind + uuid.uuid4().hex[:16]
         folder = self.folder(table) / load
+        if self._original:
+            self._new_folders.append(folder)
         rows.write.partitionBy(*layout).parquet(folder.path)
-        return [f"{load}/{name}" for name in folder.names() if "=" in name] if layout else [load]
-
-    def _publish(
-        self, table: Table, number: int, folders: list[str], notes: dict, audit: Audit | None
-    ) -> None:
-        if audit:
-            audit(self._scan(table, folders, hidden=False))
-        self._versions(table).add(number, {"folders": folders, "notes": notes})
-        if self._owner(table) == self.root.path:
-            self._define_view(table, folders)
+        if layout:
+            written = [f"{load}/{name}" for name in folder.names() if "=" in name]
+        else:
+            written = [load] if folder.has_parquet_rows() else []
+        if not written:
+            folder.remove()
+        return written
+
+    def _merge_patches(self, table: Table) -> None:
+        number, version = self._latest(table)
+        patches = _patches(version["folders"])
+        columns = {**table.columns, **table.hidden, **_PATCH_COLUMNS}
+        rows = self._scan(table, patches, columns)
+        plain = [folder for folder in version["folders"] if folder not in patches]
+        if rows.count() > MAX_PATCHED_SHARE * self._scan(table, plain, table.columns).count():
+            self.compact(table, set(map(_partition_of, patches)))
+        else:
+            merged = self._write(table, rows, _PATCH, False, version["notes"].get("cluster_by"))
+            self._publish(table, number, {**version, "folders": plain + merged})
 
     def _owner(self, table: Table) -> str | None:
         """The root of the warehouse that holds a table's SQL name, or None if the name is free."""
@@ -254,19 +357,46 @@ class Warehouse:
         return (catalog.getTable(name).description or "") if catalog.tableExists(name) else None
 
     def _define_view(self, table: Table, folders: list[str]) -> None:
-        columns = {**table.columns, **_partition_column(table)}
-        selects = []
-        for load, parts in groupby(sorted(folders), key=lambda folder: folder.partition("/")[0]):
-            select = f"SELECT {', '.join(columns)} FROM parquet.`{self.folder(table).path}/{load}`"
-            if table.partition:
-                values = ", ".join(str(_partition_of(part)) for part in parts)
-                select += f" WHERE {table.partition.name} IN ({values})"
-            selects.append(select)
-        body = " UNION ALL ".join(selects) or _no_rows(columns)
+        columns, home = {**table.columns, **_partition_column(table)}, self.folder(table).path
+
+        def files(kind: str) -> str:
+            if chosen := ",".join(folder for folder in folders if folder.startswith(kind)):
+                return f"parquet.`{home}/{{{chosen}}}` WITH (basePath = {sql_text(home)})"
+            return f"({_no_rows(columns)})"
+
+        body = f"SELECT {', '.join(columns)} FROM {files(_PLAIN)}"
+        if _patches(folders):
+            body = _patched(table, columns).format(plain=files(_PLAIN), patches=files(_PATCH))
         owner = sql_text(self.root.path)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(table)} COMMENT {owner} AS {body}")
 
 
+def _patched(table: Table, columns: Collection[str]) -> str:
+    """SQL for a table's current rows, given its ``{plain}`` rows and its ``{patches}``."""
+    names, key = ", ".join(columns), [*table.key, *_partition_column(table)]
+    return f"""
+        SELECT {names}
+        FROM (
+            SELECT {names}, 0 AS patch_number FROM {{plain}}
+            UNION ALL
+            SELECT {names}, patch_number FROM {{patches}} WHERE NOT is_removal
+        ) AS stored
+        LEFT ANTI JOIN (
+            SELECT {", ".join(key)}, max(patch_number) AS last_patch FROM {{patches}} GROUP BY ALL
+        ) AS patched
+        ON {" AND ".join(f"stored.{name} <=> patched.{name}" for name in key)}
+            AND patch_number < last_patch
+    """
+
+
+def _blank_version(notes: Mapping[str, Any] | None = None) -> Version:
+    return {"folders": [], "notes": {"generation": uuid.uuid4().hex[:16], **(notes or {})}}
+
+
+def _patches(folders: list[str]) -> list[str]:
+    return [folder for folder in folders if folder.startswith(_PATCH)]
+
+
 def _partition_column(table: Table) -> dict[str, str]:
     return {table.partition.name: "int"} if table.partition else {}
 
@@ -275,10 +405,6 @@ def _partition_of(folder: str) -> int | None:
     return int(folder.rpartition("=")[2]) if "/" in folder else None
 
 
-def _values(partition_values: DataFrame) -> set[int]:
-    return {value for (value,) in partition_values.distinct().collect()}
-
-
 def _no_rows(columns: Mapping[str, str]) -> str:
     nulls = ", ".join(f"cast(NULL AS {kind}) AS {name}" for name, kind in columns.items())
     return f"SELECT {nulls} WHERE false"

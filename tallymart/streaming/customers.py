@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.jobs.dimensions import load_dimension
+from tallymart.jobs.dimensions import is_loaded, load_dimension
 from tallymart.jobs.merges import merge_changes
 from tallymart.schema.tables import CUSTOMER
 from tallymart.sources.landing import Landing
@@ -17,14 +17,14 @@ def start_customer_dimension(
     landing: Landing, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Overwrite customers from the feed as it lands. A member's key never changes once given."""
-    if not warehouse.holds(CUSTOMER):
+    if not is_loaded(warehouse, CUSTOMER):
         load_dimension(landing, warehouse, CUSTOMER)
 
     def apply(changes: DataFrame, _: int) -> None:
         merge_changes(warehouse, CUSTOMER, changes)
 
     feed = landing.stream(CUSTOMER.feed.extract).where(CUSTOMER.feed.where)
-    return start(feed, warehouse, CUSTOMER.name, apply, every)
+    return start(feed, warehouse, CUSTOMER.name, apply, every, feeds=CUSTOMER)
 
 
 def stream_customer_dimension(

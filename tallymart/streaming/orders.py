@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymart.functions.dates import days_between, month_key
+from tallymart.functions.dates import days_between
 from tallymart.operators.changes import latest_changes, newer_changes
 from tallymart.plans.transactions import ORDER, typed_orders
 from tallymart.schema.extracts import ORDER_UPDATES, ORDERS
-from tallymart.schema.tables import LAST_CHANGE, Partition, Table
+from tallymart.schema.tables import LAST_CHANGE, Table, id_buckets
 from tallymart.session import cached
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
@@ -31,29 +31,20 @@ STATUS_TOTALS = Table(
     key=("order_status",),
 )
 
-# What each order contributes to the totals: at the start, and once it has changed. Changed orders
-# are kept by the month of their last change, since the next change rarely comes much later.
+# What each order contributes to the totals, and the change that it last took.
 _STANDING = "struct<order_status: string, delivered: boolean, late: boolean>"
-FIRST_STANDINGS = Table("live", "first_standings", {ORDER: "string", "standing": _STANDING})
-CHANGED_STANDINGS = Table(
+STANDINGS = Table(
     "live",
-    "changed_standings",
+    "standings",
     {ORDER: "string", "standing": _STANDING, **LAST_CHANGE},
     key=(ORDER,),
-    partition=Partition("change_month", lambda: month_key("last_changed_at")),
+    partition=id_buckets(ORDER),
 )
 
-AWAITED_ORDERS = Table(
-    "live",
-    "awaited_orders",
-    {ORDER: "string", "status_pedido": "string", "promised_at": "timestamp_ntz"},
-    key=(ORDER,),
-)
-OVERDUE_ORDERS = Table(
-    "live",
-    "overdue_orders",
-    {"order_id": "string", "order_status": "string", "due_date": "date", "days_overdue": "int"},
-)
+# The orders without a delivery, before and after their promised time. The clock is a note.
+_AWAITED = {ORDER: "string", "status_pedido": "string", "promised_at": "timestamp_ntz"}
+AWAITED_ORDERS = Table("live", "awaited_orders", _AWAITED, key=(ORDER,))
+OVERDUE_ORDERS = Table("live", "overdue_orders", _AWAITED, key=(ORDER,))
 
 
 def start_status_totals(
@@ -61,23 +52,20 @@ def start_status_totals(
 ) -> StreamingQuery:
     """Keep order counts per current status, moving an order whenever a newer change arrives."""
     if not warehouse.holds(STATUS_TOTALS):
-        warehouse.replace(FIRST_STANDINGS, _standings(landing.read(ORDERS)))
-        warehouse.clear(CHANGED_STANDINGS)
-        counted = _contributions(warehouse.read(FIRST_STANDINGS), "standing", 1)
+        warehouse.replace(STANDINGS, _standings(landing.read(ORDERS)))
+        counted = _contributions(warehouse.read(STANDINGS), "standing", 1)
         totals = counted.groupBy("order_status").sum().toDF(*STATUS_TOTALS.columns)
         warehouse.replace(STATUS_TOTALS, totals)
 
     def apply(changes: DataFrame, batch_id: int) -> None:
-        changed = warehouse.read(CHANGED_STANDINGS).withColumnRenamed("standing", "previous")
-        latest = latest_changes(changes, ORDER)
-        first = warehouse.read(FIRST_STANDINGS).join(latest, ORDER, "left_semi")
-        newer = newer_changes(latest, changed, ORDER, ["previous"])
-        with cached(newer.join(first.toDF(ORDER, "first"), ORDER, "left")) as moves:
-            leaving = _contributions(moves, "coalesce(previous, first)", -1)
+        stored = warehouse.read_around(STANDINGS, changes).withColumnRenamed("standing", "previous")
+        newer = newer_changes(latest_changes(changes, ORDER), stored, ORDER, ["previous"])
+        with cached(newer) as moves:
+            leaving = _contributions(moves, "previous", -1)
             arriving = _contributions(moves, "standing", 1)
             # Totals go first: once the standings have moved, a repeat would find nothing to add.
             add_to_totals(warehouse, STATUS_TOTALS, arriving.union(leaving), batch_id)
-            warehouse.upsert(CHANGED_STANDINGS, moves.select(*CHANGED_STANDINGS.columns))
+            warehouse.upsert(STANDINGS, moves)
 
     feed = _standings(landing.stream(ORDER_UPDATES), "changed_at", "update_id").dropna(subset=ORDER)
     return start(feed, warehouse, STATUS_TOTALS.name, apply, every)
@@ -88,29 +76,25 @@ def start_overdue_orders(
 ) -> StreamingQuery:
     """Keep the list of orders whose promised time has passed without a delivery.
 
-    The clock is the latest change time in the feed. Spark's state holds each order's latest change,
-    and only the orders still awaited are compared with the clock after each batch.
+    The clock is the latest change time in the feed. Spark's state holds each order's latest change.
+    A batch writes only its own orders and those whose time the clock has just passed.
     """
     warehouse.create_missing(OVERDUE_ORDERS)
 
     def apply(latest: DataFrame, _: int) -> None:
-        seen = F.lit(warehouse.notes(OVERDUE_ORDERS).get("clock")).cast("timestamp_ntz")
+        seen = _clock(warehouse)
         (now,) = latest.agg(F.greatest(F.max("last_changed_at"), seen).cast("string")).first()
         is_open = F.isnull("status_pedido") | ~F.col("status_pedido").isin(*CLOSED)
         is_awaited = is_open & F.isnull("delivered_at") & F.isnotnull("promised_at")
         # Changes without an order id move the clock and nothing else.
-        awaited = latest.where(is_awaited & F.isnotnull(ORDER))
-        warehouse.upsert(AWAITED_ORDERS, awaited, replacing=latest.select(ORDER))
-
-        clock = F.lit(now).cast("timestamp_ntz")
-        overdue = warehouse.read(AWAITED_ORDERS).where(F.col("promised_at") < clock)
-        listed = overdue.select(
-            F.col(ORDER).alias("order_id"),
-            F.col("status_pedido").alias("order_status"),
-            F.to_date("promised_at").alias("due_date"),
-            days_between("promised_at", clock).alias("days_overdue"),
-        )
-        warehouse.replace(OVERDUE_ORDERS, listed, notes={"clock": now})
+        changed = latest.where(F.isnotnull(ORDER))
+        awaited, ids = changed.where(is_awaited).select(*_AWAITED), changed.select(ORDER)
+        is_due = F.col("promised_at") < F.lit(now).cast("timestamp_ntz")
+        warehouse.upsert(AWAITED_ORDERS, awaited.where(~is_due), ids)
+        # The clock moves last: a repeat has to find the same orders falling due.
+        waiting = warehouse.read(AWAITED_ORDERS).where(F.col("promised_at") >= seen)
+        overdue = waiting.union(awaited).where(is_due)
+        warehouse.upsert(OVERDUE_ORDERS, overdue, ids, notes={"clock": now})
 
     version = "changed_at", "update_id"
     feed = typed_orders(landing.stream(ORDER_UPDATES), *version)
@@ -131,7 +115,21 @@ def stream_overdue_orders(spark: SparkSession, folder: str, target: str | None =
     """Catch the list of overdue orders up with the order feed, and return it."""
     warehouse = Warehouse.at(spark, target)
     start_overdue_orders(Landing(spark, folder), warehouse).awaitTermination()
-    return warehouse.read(OVERDUE_ORDERS)
+    return overdue_orders(warehouse)
+
+
+def overdue_orders(warehouse: Warehouse) -> DataFrame:
+    """Read the stored list, with the days from each promised date to the clock."""
+    return warehouse.read(OVERDUE_ORDERS).select(
+        F.col(ORDER).alias("order_id"),
+        F.col("status_pedido").alias("order_status"),
+        F.to_date("promised_at").alias("due_date"),
+        days_between("promised_at", _clock(warehouse)).alias("days_overdue"),
+    )
+
+
+def _clock(warehouse: Warehouse) -> Column:
+    return F.lit(warehouse.notes(OVERDUE_ORDERS).get("clock")).cast("timestamp_ntz")
 
 
 def _standings(orders: DataFrame, *keep: str) -> DataFrame:

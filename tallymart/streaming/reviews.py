@@ -41,6 +41,7 @@ LATE_ORDER_REVIEWS = Table(
         "days_late": "int",
     },
     key=("order_id", "review_id", "review_score", "answered_at"),
+    partition=Partition("answer_month", lambda: calendar_month("answered_at")),
 )
 
 
@@ -61,7 +62,8 @@ def start_review_staging(
                 warehouse.append(STAGED_REVIEWS, new, notes={"batch_id": batch_id})
             warehouse.append(REVIEW_DIGESTS, new)
 
-    return start(landing.stream(ORDER_REVIEWS), warehouse, "review_staging", apply, every)
+    reviews = landing.stream(ORDER_REVIEWS)
+    return start(reviews, warehouse, "review_staging", apply, every, feeds=STAGED_REVIEWS)
 
 
 def start_review_matching(
@@ -83,7 +85,7 @@ def start_review_matching(
         typed_reviews(landing.stream(ORDER_REVIEWS))
         .where("review_score IN (1, 2)")
         .select(ORDER, "review_id", "review_score", "answered_at")
-        .withColumn("salt", F.spark_partition_id() % SALTS)
+        .withColumn("salt", F.pmod(F.hash("review_id", "review_score", "answered_at"), SALTS))
     )
     follow_up_end = F.col("delivered_at") + F.expr(f"INTERVAL {FOLLOW_UP_DAYS} DAYS")
     matches = (

@@ -28,16 +28,27 @@ def start(
     apply: Callable[[DataFrame, int], None],
     every: str | None,
     mode: str = "append",
+    feeds: Table | None = None,
 ) -> StreamingQuery:
     """Start handing batches of ``rows`` to ``apply``, from where this stream last stopped.
 
     With an interval in ``every``, such as ``"5 minutes"``, the stream keeps running. Without, it
     ends when it has caught up. A batch that was cut short comes again, so ``apply`` must be safe
     to repeat.
+
+    A load that replaces the table which the stream ``feeds`` also discards what the stream has put
+    there. So the stream then stops, and its next start reads all files again.
     """
     apply_defaults(warehouse.spark, STATE_DEFAULTS)
 
+    def generation() -> str | None:
+        return warehouse.notes(feeds).get("generation") if feeds else None
+
+    started_on = generation()
+
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
+        if generation() != started_on:
+            raise RuntimeError(f"{feeds.name} was loaded afresh; start the stream again")
         with cached(batch):
             # Reading the whole batch once also commits the state of the operators before it.
             if batch.count():
@@ -45,7 +56,8 @@ def start(
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply_cached)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=(warehouse.root / "_streams" / name).path)
+    checkpoint = warehouse.root / "_streams" / (f"{name}_{started_on}" if started_on else name)
+    return writer.start(checkpointLocation=checkpoint.path)
 
 
 def add_to_totals(warehouse: Warehouse, table: Table, changes: DataFrame, batch_id: int) -> None:

@@ -8,14 +8,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymart.functions.dates import month_key
 from tallymart.functions.money import TOTAL
-from tallymart.jobs.fact import refresh_orders
-from tallymart.jobs.load import load_fact_inputs
-from tallymart.plans.lookups import Known
+from tallymart.jobs.fact import months_of, refresh_orders, start_empty_fact
+from tallymart.jobs.load import has_star, load_fact_inputs
 from tallymart.plans.marketplace import ExtractMarketplace
 from tallymart.plans.transactions import ORDER, typed_items
-from tallymart.schema.extracts import ORDER_ITEMS
-from tallymart.schema.tables import FACT, PRODUCT, STAGED_ITEMS, STAGING, Partition, Table
-from tallymart.session import cached
+from tallymart.schema.extracts import ORDER_ITEMS, ORDERS, PRODUCTS
+from tallymart.schema.tables import (
+    FACT,
+    PRODUCT,
+    STAGED_ITEMS,
+    STAGING,
+    Partition,
+    Table,
+    id_buckets,
+)
+from tallymart.session import cached, run_together
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.runner import add_to_totals, start
@@ -42,6 +49,12 @@ COUNTED_ORDERS = Table(
     partition=Partition("purchase_month", lambda: month_key("sale_date")),
 )
 
+# What an item needs from the two other extracts, so that no batch has to parse them.
+SALE_DATES = Table(
+    "live", "sale_dates", {ORDER: "string", "sale_date": "date"}, partition=id_buckets(ORDER)
+)
+CATEGORIES = Table("live", "categories", {PRODUCT.natural_key: "string", "categoria": "string"})
+
 
 def start_fact_upsert(
     landing: Landing, warehouse: Warehouse, every: str | None = None
@@ -50,15 +63,19 @@ def start_fact_upsert(
 
     The whole order is rebuilt because a new item changes every other item's share of the payment.
     """
-    if not warehouse.holds(FACT):
-        load_fact_inputs(landing, warehouse, [t for t in STAGING if t is not STAGED_ITEMS])
-        warehouse.create_missing(STAGED_ITEMS, FACT)
+    if not has_star(warehouse):
+        with warehouse.draft() as draft:
+            load_fact_inputs(landing, draft, [t for t in STAGING if t is not STAGED_ITEMS])
+            draft.clear(STAGED_ITEMS)
+        start_empty_fact(warehouse)
 
     def apply(items: DataFrame, _: int) -> None:
         warehouse.append_new(STAGED_ITEMS, items.distinct())
-        refresh_orders(warehouse, items.select("order_id"))
+        order_ids = items.select("order_id")
+        refresh_orders(warehouse, order_ids, months_of(warehouse, order_ids))
 
-    return start(landing.stream(ORDER_ITEMS), warehouse, "fact_upsert", apply, every)
+    items = landing.stream(ORDER_ITEMS)
+    return start(items, warehouse, "fact_upsert", apply, every, feeds=STAGED_ITEMS)
 
 
 def start_daily_sales(
@@ -68,11 +85,11 @@ def start_daily_sales(
     warehouse.create_missing(DAILY_SALES, COUNTED_ORDERS)
 
     def apply(items: DataFrame, batch_id: int) -> None:
-        market = ExtractMarketplace(landing)
+        _store_lookups(landing, warehouse)
+        items = typed_items(items)
         arrived = (
-            market.attach(typed_items(items), Known(PRODUCT))
-            .join(market.calendar_orders(), ORDER)
-            .selectExpr(ORDER, "category_name AS categoria", "purchase_date AS sale_date", "preco")
+            items.join(warehouse.read(CATEGORIES), PRODUCT.natural_key)
+            .join(warehouse.read_around(SALE_DATES, items), ORDER)
             .groupBy(*COUNTED_ORDERS.columns)
             .agg(F.count("*").alias("qtd_itens"), F.sum("preco").alias("receita_total"))
         )
@@ -86,6 +103,21 @@ def start_daily_sales(
     return start(landing.stream(ORDER_ITEMS), warehouse, DAILY_SALES.name, apply, every)
 
 
+def _store_lookups(landing: Landing, warehouse: Warehouse) -> None:
+    """Derive the lookup tables again if a file of their extracts has changed."""
+    notes = {"source": landing.fingerprint(ORDERS) + landing.fingerprint(PRODUCTS)}
+    if all(notes.items() <= warehouse.notes(table).items() for table in (SALE_DATES, CATEGORIES)):
+        return
+    market = ExtractMarketplace(landing)
+    dates = market.calendar_orders().withColumnRenamed("purchase_date", "sale_date")
+    categories = market.members(PRODUCT).withColumnRenamed("category_name", "categoria")
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.replace(SALE_DATES, dates, notes=notes),
+        lambda: warehouse.replace(CATEGORIES, categories, notes=notes),
+    )
+
+
 def stream_fact_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Catch the fact up with the items that have landed, and return its money and lateness."""
     warehouse = Warehouse.at(spark, target)

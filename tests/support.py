@@ -12,11 +12,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.plain_sql import plain_sql, with_definitions
 from tallymart.schema import extracts
 from tallymart.schema.extracts import Extract
+from tallymart.sources.files import Journal
+from tallymart.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -29,6 +32,8 @@ ARROW_TYPES = {
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -108,6 +113,32 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
                 spark.conf.set(key, value)
 
 
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """Every data file and version record of every table."""
+    root = Path(warehouse.root.path.removeprefix("file:"))
+    return {*root.rglob("part-*.parquet"), *root.rglob("_versions/0*.json")}
+
+
+def rows_in(files: Iterable[Path], table: str) -> int:
+    chosen = (path for path in files if f"/{table}/load=" in str(path))
+    return sum(pq.read_metadata(path).num_rows for path in chosen)
+
+
+@contextmanager
+def power_cut(before_publishing: str):
+    """Expect the block to fail just before it publishes a new version of one table."""
+    add = Journal.add
+
+    def add_or_fail(journal, number, record):
+        if f"/{before_publishing}/" in journal.folder.path:
+            raise OSError("power cut")
+        add(journal, number, record)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Journal, "add", add_or_fail)
+        yield
+
+
 def stated_in_sql(package: str) -> list[str]:
     """The names of a package's queries that have a plain SQL statement."""
     return sorted(path.name.removesuffix(".sql") for path in (files(package) / "sql").iterdir())

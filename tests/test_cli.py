@@ -48,6 +48,13 @@ def test_a_refused_rebuild_ends_with_a_failure_status(warehouse, caplog):
     assert "purchase_missing" in caplog.text
 
 
+def test_an_audit_fails_once_the_fact_differs_from_the_extracts(csv_folder, warehouse, caplog):
+    assert main(["audit", csv_folder, warehouse.root.path]) == 0
+    warehouse.replace(FACT, warehouse.read(FACT).where("nk_order_id != 'split'"))
+    assert main(["audit", csv_folder, warehouse.root.path]) == 1
+    assert "does not add up" in caplog.text
+
+
 def test_the_dimension_load_stops_at_the_first_extract_that_fails(csv_folder, new_warehouse):
     missing = f"raw_products={csv_folder}/absent.csv"
     assert main(["dimensions", csv_folder, new_warehouse.root.path, "--extract", missing]) == 1

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallymart.jobs import dimensions, fact, load, staging, views
+from tallymart.jobs import audit, dimensions, exports, fact, load, staging, views
 from tallymart.operators.constraints import ConstraintViolation
 from tallymart.plans.dimensions import with_plain_coordinates
 from tallymart.schema import extracts, tables
@@ -14,7 +14,14 @@ from tallymart.schema.tables import FACT
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS, items, order
-from tests.support import assert_matches_sql, rows_of, write_extracts, write_rows
+from tests.support import (
+    assert_matches_sql,
+    power_cut,
+    rows_of,
+    stored_files,
+    write_extracts,
+    write_rows,
+)
 
 JOBS = "tallymart.jobs"
 
@@ -34,7 +41,25 @@ def test_fact_of_odd_rows(warehouse, odd):
     assert_matches_sql(warehouse.read(FACT), odd, JOBS, "build_fact_sales")
 
 
-@pytest.mark.parametrize("query", [load.publish_bi_views, load.quarantine_summary])
+@pytest.mark.parametrize("data", ["sample", "empty"])
+@pytest.mark.parametrize("query", [load.fixed_members, audit.audit_warehouse_totals])
+def test_accounts_of_the_fact(spark, request, query, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(query(spark, folder), folder, JOBS, query.__name__)
+
+
+def test_a_reset_leaves_only_the_fixed_and_the_unknown_members(spark, odd, warehouse):
+    members = load.fixed_members(spark, odd, warehouse.root.path)
+    assert_matches_sql(members, odd, JOBS, "fixed_members")
+    counts = dict(load.table_counts(warehouse, load.LOADED_TABLES).collect())
+    assert list(map(counts.get, (table.name for table in load.LOADED_TABLES))) == [1] * 4 + [0] * 5
+    with pytest.raises(load.UnfinishedLoad):
+        exports.star_join_export(spark, odd, warehouse.root.path)
+
+
+@pytest.mark.parametrize(
+    "query", [load.publish_bi_views, load.quarantine_summary, audit.audit_warehouse_totals]
+)
 def test_reports_on_a_loaded_star(spark, odd, warehouse, query):
     assert_matches_sql(query(spark, odd, warehouse.root.path), odd, JOBS, query.__name__)
 
@@ -120,12 +145,24 @@ def test_bad_members_are_quarantined_or_fail_a_strict_load(spark, warehouse):
     ]
 
 
-def test_facts_never_outlive_a_renumbering_of_their_members(spark, odd, warehouse):
+def test_a_reload_with_a_new_member_keeps_every_key_and_fact(spark, odd, warehouse):
     sellers = Landing(spark, odd).read(extracts.SELLERS)
-    dimensions.replace_dimension(warehouse, tables.SELLER, sellers)
-    assert warehouse.read(FACT).count() == 22
+    before, files = rows_of(warehouse.read(tables.SELLER)), warehouse.read(FACT).inputFiles()
+    newcomer = spark.sql("SELECT 'a', '1037', 'rio', 'RJ'")
+    dimensions.replace_dimension(warehouse, tables.SELLER, sellers.union(newcomer))
+    assert rows_of(warehouse.read(tables.SELLER)) == [*before, (4, "a", "rio", "RJ", "1037")]
+    assert warehouse.read(FACT).inputFiles() == files
+
+
+def test_a_reload_that_loses_a_member_rebuilds_the_fact(spark, odd, warehouse):
+    def seller_of_each_fact():
+        sales = warehouse.read(FACT).join(warehouse.read(tables.SELLER), "sk_vendedor")
+        return [seller for _, seller in rows_of(sales, "sk_venda", "nk_seller_id")]
+
+    before, sellers = seller_of_each_fact(), Landing(spark, odd).read(extracts.SELLERS)
     dimensions.replace_dimension(warehouse, tables.SELLER, sellers.where("seller_id != 's1'"))
-    assert warehouse.read(FACT).isEmpty()
+    assert rows_of(warehouse.read(tables.SELLER), "sk_vendedor") == [(-1,), (1,), (2,)]
+    assert seller_of_each_fact() == [seller.replace("s1", "N/A") for seller in before]
 
 
 def test_items_that_break_the_grain_are_quarantined(spark, warehouse):
@@ -145,12 +182,12 @@ def test_malformed_values_are_reported(warehouse):
     assert {("price", "12,50"), ("review_score", "cinco")} <= set(reported)
 
 
-def test_a_key_without_a_member_stops_the_rebuild(warehouse):
-    files = warehouse.read(FACT).inputFiles()
+def test_a_key_without_a_member_stops_the_rebuild_and_leaves_no_file(warehouse):
     warehouse.replace(tables.CALENDAR, warehouse.read(tables.CALENDAR).where("ano != 2016"))
+    files = stored_files(warehouse)
     with pytest.raises(ConstraintViolation, match="sk_data_compra"):
         fact.rebuild_fact(warehouse)
-    assert warehouse.read(FACT).inputFiles() == files
+    assert stored_files(warehouse) == files
 
 
 def test_a_refused_strict_rebuild_changes_nothing(spark, odd, warehouse):
@@ -178,6 +215,28 @@ def test_a_trial_does_not_take_over_the_views_of_a_real_warehouse(spark, warehou
     assert Warehouse.at(spark, None).sql_name(FACT) == "trial_dw.fato_vendas"
 
 
+@pytest.mark.parametrize("mistake", ["wrong path", "strict"])
+def test_a_failed_load_leaves_the_earlier_star_readable(spark, odd, warehouse, mistake):
+    def files_read():
+        return [warehouse.read(table).inputFiles() for table in (*tables.STAR, *tables.STAGING)]
+
+    before, source = files_read(), odd if mistake == "strict" else f"{odd}/absent"
+    with pytest.raises((ConstraintViolation, FileNotFoundError)):
+        load.load_warehouse(Landing(spark, source), warehouse, strict=mistake == "strict")
+    assert files_read() == before
+    assert exports.star_join_export(spark, odd, warehouse.root.path).count() == 22
+
+
+def test_a_load_that_stops_while_publishing_is_refused_until_resumed(spark, odd, warehouse):
+    with power_cut("dw/fato_vendas"):
+        load.load_warehouse(Landing(spark, odd), warehouse)
+    with pytest.raises(load.UnfinishedLoad):
+        exports.export_flat_sales(warehouse)
+    load.load_warehouse(Landing(spark, odd), warehouse, resume=True)
+    flat = exports.star_join_export(spark, odd, warehouse.root.path)
+    assert_matches_sql(flat, odd, JOBS, "star_join_export")
+
+
 def test_a_failed_load_stops_and_resumes_after_its_last_finished_step(spark, tmp_path):
     folder, target = write_extracts(tmp_path / "extracts", ODD_ROWS), str(tmp_path / "star")
     payments = tmp_path / "extracts/raw_order_payments.parquet/0.parquet"
@@ -186,8 +245,9 @@ def test_a_failed_load_stops_and_resumes_after_its_last_finished_step(spark, tmp
     with pytest.raises(Exception, match="raw_order_payments"):
         load.load_warehouse(Landing(spark, folder), Warehouse(spark, target, "resumed_"))
     warehouse = Warehouse(spark, target, "resumed_")
-    customer_files = warehouse.read(tables.CUSTOMER).inputFiles()
-    assert warehouse.read(tables.STAGED_REVIEWS).isEmpty()
+    customer_files = load.unfinished_star(warehouse).read(tables.CUSTOMER).inputFiles()
+    assert load.unfinished_star(warehouse).read(tables.STAGED_REVIEWS).isEmpty()
+    assert not warehouse.holds(tables.CUSTOMER) and warehouse.superseded() == []
     assert not spark.catalog.databaseExists("resumed_bi")
     with pytest.raises(ValueError, match="read from"):
         load.load_warehouse(Landing(spark, str(tmp_path)), warehouse, resume=True)

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallymart.schema import extracts
+from tallymart.jobs.dimensions import load_dimension
+from tallymart.jobs.intake import flaws_of
+from tallymart.jobs.staging import stage
+from tallymart.operators.constraints import ConstraintViolation
+from tallymart.schema import extracts, tables
 from tallymart.schema.tables import Partition, Table
-from tallymart.session import materialize
+from tallymart.session import TUNING, materialize
 from tallymart.sources.csv import write_csv
 from tallymart.sources.files import Folder, Journal
 from tallymart.sources.jdbc import Database
 from tallymart.sources.landing import Landing
-from tallymart.sources.warehouse import Warehouse
-from tests.support import rows_of, settings
+from tallymart.sources.warehouse import MAX_PATCHES, Warehouse
+from tests.support import rows_in, rows_of, settings, stored_files
 
 SELLER_HEADER = ",".join(extracts.SELLERS.columns)
 
@@ -29,10 +33,10 @@ NUMBERS = Table(
 
 @pytest.fixture
 def read_csv(spark, tmp_path):
-    def read(extract, content, strict=False):
+    def read(extract, content):
         (tmp_path / "any name.csv").write_bytes(content.encode())
         landing = Landing(spark, str(tmp_path), {extract.name: str(tmp_path / "any name.csv")})
-        return landing.read(extract, strict)
+        return landing.read(extract)
 
     return read
 
@@ -68,6 +72,31 @@ def test_a_large_csv_file_is_split_unless_a_value_spans_lines(spark, read_csv):
             assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+def test_a_value_that_spans_lines_affects_only_its_own_file(spark, tmp_path):
+    (folder := tmp_path / "raw_sellers.csv").mkdir()
+    for name, ending in (("plain [1]", ""), ("odd %20", '\nlast,1037,"two\nlines",SP')):
+        rows = "".join(f"\n{n},1037,{name},SP" for n in range(2000))
+        (folder / f"{name}.csv").write_text(SELLER_HEADER + rows + ending)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8192}):
+        sellers = Landing(spark, str(tmp_path)).read(extracts.SELLERS)
+        read = sellers.groupBy("seller_city", F.spark_partition_id()).count().collect()
+    tasks = {city: [row[2] for row in read if row[0] == city] for city, *_ in read}
+    assert (tasks["odd %20"], tasks["two\nlines"]) == ([2000], [1])
+    assert len(tasks["plain [1]"]) > 1 and sum(tasks["plain [1]"]) == 2000
+
+
+@pytest.mark.parametrize("task_bytes", [2048, 1 << 27])
+def test_the_first_file_gives_a_prefix_its_city(spark, tmp_path, new_warehouse, task_bytes):
+    header = ",".join(f.name for f in extracts.GEOLOCATION.fields if not f.optional)
+    (folder := tmp_path / "raw_geolocation.csv").mkdir()
+    (folder / "1.csv").write_text(header + "\n9,1,1,other,SP" * 500 + "\n7,1,1,first,SP")
+    (folder / "2.csv").write_text(header + "\n7,1,1,second,RJ" * 900)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+        load_dimension(Landing(spark, str(tmp_path)), new_warehouse, tables.GEOGRAPHY)
+    areas = rows_of(new_warehouse.read(tables.GEOGRAPHY), "zip_code_prefix", "city", "state")
+    assert areas[1:] == [("7", "first", "SP"), ("9", "other", "SP")]
+
+
 def test_points_without_line_numbers_are_numbered_in_file_order(spark, read_csv):
     header = ",".join(f.name for f in extracts.GEOLOCATION.fields if not f.optional)
     content = header + "".join(f"\n01037,{n},-46.5,city,SP" for n in range(2000))
@@ -78,12 +107,34 @@ def test_points_without_line_numbers_are_numbered_in_file_order(spark, read_csv)
     assert len({line for line, _ in points}) == 2000
 
 
-def test_a_malformed_number_is_null_unless_the_read_is_strict(read_csv):
-    content = ",".join(extracts.PRODUCTS.columns) + '\np1,velas," 40 ",,1,heavy,1,1,1'
-    (product,) = rows_of(read_csv(extracts.PRODUCTS, content))
-    assert product == ("p1", "velas", 40, None, 1, None, 1, 1, 1)
-    with pytest.raises(Exception, match="malformed product_weight_g: heavy"):
-        read_csv(extracts.PRODUCTS, content, strict=True).collect()
+def test_malformed_numbers_are_reported_and_ragged_rows_set_aside(spark, tmp_path, new_warehouse):
+    rows = ['p1,velas," 40 ",,1,heavy,1,1,1', "p2,short", "p3,long,1,1,1,1,1,1,1,1"]
+    header = ",".join(extracts.PRODUCTS.columns)
+    (tmp_path / "raw_products.csv").write_text("\n".join([header, *rows]))
+    landing = Landing(spark, str(tmp_path))
+    with pytest.raises(ConstraintViolation, match="product_weight_g.*heavy"):
+        load_dimension(landing, new_warehouse, tables.PRODUCT, strict=True)
+    assert not stored_files(new_warehouse)
+
+    load_dimension(landing, new_warehouse, tables.PRODUCT)
+    _, product = rows_of(new_warehouse.read(tables.PRODUCT))
+    assert product == (1, "p1", "velas", None, 40, None, 1, None, 1, 1, 1)
+    flaws = rows_of(new_warehouse.read(flaws_of(extracts.PRODUCTS)))
+    assert flaws == [(None, rows[1], 1), (None, rows[2], 1), ("product_weight_g", "heavy", 1)]
+
+
+def test_ragged_rows_stay_out_of_staging_until_a_sound_file_comes(spark, tmp_path, new_warehouse):
+    table, path = tables.STAGED_PAYMENTS, tmp_path / "raw_order_payments.csv"
+    sound, landing = ",".join(table.columns) + "\na,1,boleto,1,9.5", Landing(spark, str(tmp_path))
+    path.write_text(sound + "\nb,1,boleto,1,9,5")
+    with pytest.raises(ConstraintViolation, match="ragged"):
+        stage(landing, new_warehouse, table, strict=True)
+    assert not stored_files(new_warehouse)
+    for flaws in ([(None, "b,1,boleto,1,9,5", 1)], []):
+        stage(landing, new_warehouse, table)
+        assert rows_of(new_warehouse.read(table)) == [("a", "1", "boleto", "1", "9.5")]
+        assert rows_of(new_warehouse.read(flaws_of(table.extract))) == flaws
+        path.write_text(sound)
 
 
 @pytest.mark.parametrize("content", ["a,b,c,d\n1,2,3,4", f"{SELLER_HEADER}\ns1,1037,a,SP,extra"])
@@ -92,15 +143,55 @@ def test_a_wrong_header_or_field_count_fails_the_read(read_csv, content):
         read_csv(extracts.SELLERS, content).collect()
 
 
-def test_an_upsert_rewrites_only_partitions_that_change(new_warehouse, numbers):
-    new_warehouse.replace(NUMBERS, numbers((1, 5), (2, 15), (3, 25), (4, 26)))
-    before, untouched = new_warehouse.read(NUMBERS), new_warehouse.read(NUMBERS, [0]).inputFiles()
-    new_warehouse.upsert(NUMBERS, numbers((2, 27), (5, 45)))
-    assert rows_of(new_warehouse.read(NUMBERS)) == [(1, 5), (2, 27), (3, 25), (4, 26), (5, 45)]
-    assert new_warehouse.read(NUMBERS, [0]).inputFiles() == untouched
-    assert rows_of(before) == [(1, 5), (2, 15), (3, 25), (4, 26)]
+def test_an_upsert_writes_only_its_rows_until_they_are_compacted(new_warehouse, numbers):
+    new_warehouse.replace(NUMBERS, numbers((1, 5), (2, 15), (3, 25), (None, 26)))
+    before, files = new_warehouse.read(NUMBERS), stored_files(new_warehouse)
+    new_warehouse.upsert(NUMBERS, numbers((2, 27), (None, 28), (5, 45)), removing=numbers((2, 15)))
+    expected = [(None, 28), (1, 5), (2, 27), (3, 25), (5, 45)]
+    assert rows_of(new_warehouse.read(NUMBERS)) == expected
+    assert rows_in(stored_files(new_warehouse) - files, "numbers") == 4
+    assert new_warehouse.read(NUMBERS, [1]).isEmpty() and new_warehouse.superseded() == []
+
+    new_warehouse.compact(NUMBERS, [1, 2])
+    assert rows_of(new_warehouse.read(NUMBERS)) == expected
+    assert rows_of(before) == [(None, 26), (1, 5), (2, 15), (3, 25)]
     superseded = [path.rpartition("/")[2] for path in new_warehouse.superseded()]
-    assert sorted(superseded) == ["tens=1", "tens=2"]
+    assert sorted(superseded) == ["tens=1", "tens=1", "tens=2", "tens=2"]
+
+
+@pytest.mark.parametrize(("stored", "files"), [(1000, 2), (10, 1)])
+def test_many_patches_are_merged_or_folded_in(new_warehouse, numbers, stored, files):
+    expected = dict.fromkeys(range(stored), 0)
+    new_warehouse.replace(NUMBERS, numbers(*expected.items()))
+    for step in range(MAX_PATCHES):
+        new_warehouse.upsert(NUMBERS, numbers((step % 5, step % 10)), numbers((step % 3, 0)))
+        expected.pop(step % 3, None)
+        expected[step % 5] = step % 10
+    assert rows_of(new_warehouse.read(NUMBERS)) == sorted(expected.items())
+    assert len(new_warehouse.read(NUMBERS).inputFiles()) == files
+
+
+def test_a_draft_shows_all_its_writes_or_leaves_no_trace(new_warehouse, numbers):
+    other = Table("demo", "other", NUMBERS.columns)
+    with pytest.raises(OSError, match="power cut"), new_warehouse.draft() as draft:
+        with draft.draft() as inner:
+            inner.replace(other, numbers((1, 5)))
+        draft.replace(NUMBERS, draft.read(other))
+        raise OSError("power cut")
+    assert not stored_files(new_warehouse)
+    with new_warehouse.draft() as draft:
+        draft.replace(other, numbers((1, 5)))
+        assert not new_warehouse.holds(other)
+    assert rows_of(new_warehouse.read(other)) == [(1, 5)]
+
+
+def test_opening_a_folder_leaves_the_tuning_of_the_session_alone(spark, odd):
+    own = spark.newSession()
+    changeable = [key for key in TUNING if own.conf.isModifiable(key)]
+    for key in changeable:
+        own.conf.unset(key)
+    Landing(own, odd)
+    assert [own.conf.get(key, None) for key in changeable] == [None] * 3
 
 
 def test_a_failed_or_refused_write_leaves_the_table_alone(new_warehouse, numbers):
@@ -134,6 +225,15 @@ def test_a_sql_name_follows_its_own_warehouse_only(spark, new_warehouse, numbers
     assert rows_of(spark.table("demo.numbers")) == [(1, 5, 0), (2, 16, 1)]
 
 
+def test_a_sql_name_is_one_scan_after_many_appends(spark, new_warehouse, numbers, capsys):
+    for number in range(3):
+        new_warehouse.append(NUMBERS, numbers((number, 5)))
+    new_warehouse.register(NUMBERS)
+    spark.table("demo.numbers").explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+    assert spark.table("demo.numbers").count() == 3
+
+
 def test_a_journal_finds_its_newest_record_and_refuses_a_taken_number(spark, tmp_path):
     journal = Journal(Folder(spark, str(tmp_path / "journal")))
     assert journal.latest() == (0, {})

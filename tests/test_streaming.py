@@ -6,14 +6,22 @@ from itertools import count
 import pytest
 
 from tallymart import streaming
+from tallymart.jobs.load import load_warehouse
 from tallymart.schema import extracts
 from tallymart.schema.tables import STAGED_REVIEWS
 from tallymart.sources.csv import write_csv
-from tallymart.sources.files import Journal
 from tallymart.sources.landing import Landing
-from tallymart.streaming.orders import OVERDUE_ORDERS
-from tests.odd_rows import ODD_ROWS, change, order
-from tests.support import assert_matches_sql, rows_of, write_extracts, write_rows
+from tallymart.streaming.orders import overdue_orders
+from tests.odd_rows import ODD_ROWS, change, items, order
+from tests.support import (
+    assert_matches_sql,
+    power_cut,
+    rows_in,
+    rows_of,
+    stored_files,
+    write_extracts,
+    write_rows,
+)
 
 PACKAGE = "tallymart.streaming"
 
@@ -22,7 +30,7 @@ STREAMS = {
     "stream_stage_reviews": ([extracts.ORDER_REVIEWS], "review_digests"),
     "stream_fact_upsert": ([extracts.ORDER_ITEMS], "dw/fato_vendas"),
     "stream_daily_sales": ([extracts.ORDER_ITEMS], "counted_orders"),
-    "stream_order_status_totals": ([extracts.ORDER_UPDATES], "changed_standings"),
+    "stream_order_status_totals": ([extracts.ORDER_UPDATES], "standings"),
     "stream_customer_dimension": ([extracts.PROFILE_UPDATES], "dw/dim_cliente"),
     "stream_order_review_match": ([extracts.ORDERS, extracts.ORDER_REVIEWS], "late_order_reviews"),
     "stream_overdue_orders": ([extracts.ORDER_UPDATES], "overdue_orders"),
@@ -48,34 +56,70 @@ def test_result_in_one_batch(spark, request, name, data):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_result_over_restarts_and_a_crash_within_a_batch(spark, tmp_path, land, monkeypatch, name):
+def test_result_over_restarts_and_a_crash_within_a_batch(spark, tmp_path, land, name):
     streamed, last_written = STREAMS[name]
     static = {extract: rows for extract, rows in ODD_ROWS.items() if extract not in streamed}
     folder, target = write_extracts(tmp_path / "landing", static), str(tmp_path / "live")
-    query, add = getattr(streaming, name), Journal.add
-
-    def crash_before_last_write(journal, number, record):
-        if f"/{last_written}/" in journal.folder.path:
-            raise OSError("power cut")
-        add(journal, number, record)
+    query = getattr(streaming, name)
 
     # Every third row per delivery splits orders and copies, and puts late changes after newer ones.
     for delivery in (0, 2, 1):
         for extract in streamed:
             land(extract, ODD_ROWS[extract][delivery::3])
-        if delivery == 1:
-            with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-                patch.setattr(Journal, "add", crash_before_last_write)
+        # The last delivery changes no customer, so that stream would have nothing to publish.
+        if delivery == (2 if name == "stream_customer_dimension" else 1):
+            with power_cut(last_written):
                 query(spark, folder, target)
         result = query(spark, folder, target)
     assert not result.isEmpty()
     assert_matches_sql(result, folder, PACKAGE, name)
 
 
+def test_a_stream_applies_its_changes_again_after_a_full_load(spark, odd, warehouse):
+    streaming.stream_customer_dimension(spark, odd, warehouse.root.path)
+    load_warehouse(Landing(spark, odd), warehouse)
+    result = streaming.stream_customer_dimension(spark, odd, warehouse.root.path)
+    assert_matches_sql(result, odd, PACKAGE, "stream_customer_dimension")
+
+
+def test_daily_sales_parse_the_orders_only_if_they_change(spark, tmp_path, land, new_warehouse):
+    folder = write_extracts(tmp_path / "landing", ODD_ROWS)
+
+    def lookup_rows_written():
+        before = stored_files(new_warehouse)
+        result = streaming.stream_daily_sales(spark, folder, new_warehouse.root.path)
+        assert_matches_sql(result, folder, PACKAGE, "stream_daily_sales")
+        return rows_in(stored_files(new_warehouse) - before, "sale_dates")
+
+    assert lookup_rows_written() == 11
+    land(extracts.ORDER_ITEMS, items("itemless", "3"))
+    assert lookup_rows_written() == 0
+    land(extracts.ORDERS, [order("new", "2018-09-01 10:00:00")])
+    land(extracts.ORDER_ITEMS, items("new", "4"))
+    assert lookup_rows_written() == 12
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_order_status_totals", "standings"), ("stream_overdue_orders", "overdue_orders")],
+)
+def test_one_change_writes_one_order(spark, tmp_path, land, new_warehouse, name, table):
+    def shipped(number):
+        return order(f"o{number}", "2018-09-01 10:00:00", None, "2018-09-09 00:00:00", "shipped")
+
+    rows = {extracts.ORDER_UPDATES: [change(n, 1, 10, *shipped(n)) for n in range(500)]}
+    folder, query = write_extracts(tmp_path / "landing", rows), getattr(streaming, name)
+    query(spark, folder, new_warehouse.root.path)
+    before = stored_files(new_warehouse)
+    land(extracts.ORDER_UPDATES, [change(500, 9, 10, *order("o7", None, status="canceled"))])
+    assert_matches_sql(query(spark, folder, new_warehouse.root.path), folder, PACKAGE, name)
+    assert rows_in(stored_files(new_warehouse) - before, table) == 1
+
+
 def test_a_running_stream_lists_an_order_once_it_is_due(spark, tmp_path, land, new_warehouse):
     def await_list(expected):
         deadline = time.monotonic() + 60
-        while rows_of(new_warehouse.read(OVERDUE_ORDERS), "order_id", "days_overdue") != expected:
+        while rows_of(overdue_orders(new_warehouse), "order_id", "days_overdue") != expected:
             assert query.isActive and time.monotonic() < deadline
             time.sleep(0.2)
 
