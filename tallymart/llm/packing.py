@@ -34,9 +34,9 @@ _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset",
 _PIECES = ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary"
 _ARROW_PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _WINDOWS_PER_BATCH = 256
-_TOKENS_PER_MERGE = 1 << 22
-# A tokenizer that treats this text as the sum of its words is applied to distinct words only.
-_PROBE_WORDS = ["It's", " a", " well-known ", " fact:\n", " New", " York", " has", " 1,024", " É. "]
+_WINDOWS_PER_MERGE = 64
+# A tokenizer whose rules split this text between these words is applied to distinct words only.
+_PROBE_WORDS = ["It's", " a", " well-known ", " fact", ":\n", " New", " York", ",", " 1,024", " É "]
 
 
 def pack_documents(
@@ -55,7 +55,7 @@ def pack_documents(
 
     A document is cut if it is longer than ``capacity``, or to top up a window that would otherwise
     leave with more than the share ``max_padding`` empty. Only the last sequence of each merge of
-    leftovers, about one in a thousand of them, can be emptier.
+    leftovers can be emptier.
 
     A null or empty text is the end id alone. Each row is packed on its own, also if its ``doc_id``
     is null or repeated. Other columns are ignored, and an empty table gives no pieces.
@@ -73,8 +73,8 @@ def pack_documents(
     def merge(leftovers: pa.Table) -> pa.Table:
         ordered = leftovers.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
         pieces = (
-            Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID_TYPE))
-            for row in ordered.to_pylist()
+            Piece(**row | {"ids": np.frombuffer(row["ids"], ID_TYPE)})
+            for row in ordered.select(Piece._fields).to_pylist()
         )
         windows = best_fit(pieces, capacity, 1, slack)
         series = 2 * leftovers["merge"][0].as_py() + 1
@@ -85,7 +85,7 @@ def pack_documents(
     packed = materialize(texts.mapInArrow(pack_partition, _PIECES))
     is_loose = F.col("sequence_length") < capacity - slack
     loose = packed.where(is_loose)
-    merges = parts(loose.agg(F.sum("length")).first()[0] or 0, _TOKENS_PER_MERGE)
+    merges = parts(loose.agg(F.sum("length")).first()[0] or 0, _WINDOWS_PER_MERGE * capacity)
     grouped = loose.withColumn("merge", any_part(merges, "sequence_id")).groupBy("merge")
     return packed.where(~is_loose).unionByName(grouped.applyInArrow(merge, _PIECES))
 
@@ -172,9 +172,17 @@ class _Tokenizer:
 
     @cached_property
     def _words(self) -> WordCache | None:
-        apart = self._encode(pa.array(_PROBE_WORDS))
-        together = self._encode(pa.array(["".join(_PROBE_WORDS)]))
-        return WordCache(self._encode, 64 << 20) if apart.values.equals(together.values) else None
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+
+        def split(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
+
+        if split("".join(_PROBE_WORDS)) != [part for word in _PROBE_WORDS for part in split(word)]:
+            return None
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        cache, probe = WordCache(self._encode, 64 << 20), pa.array([" a ".join([*added, ""])])
+        return cache if cache.of_texts(probe).equals(self._encode(probe)) else None
 
     def _encode(self, strings: pa.Array) -> pa.ListArray:
         def encode_each(lot: list[str]) -> pa.ListArray:

@@ -16,6 +16,7 @@ SPACE = ord(" ")
 
 # The bytes that a Unicode white-space character can begin with in UTF-8.
 _BEGINS_WHITE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 _SLICE_BYTES = 8 << 20
 _NEW_WORD_BYTES = 1 << 16
 
@@ -34,11 +35,15 @@ def coded_words(split: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), offsets
 
 
-def last_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Mark the spaces that are followed, in the same text, by something other than white space."""
+def pre_token_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Mark places where the usual split patterns begin a pre-token, whatever surrounds them.
+
+    Those are a space before something other than white space, and punctuation after a letter.
+    """
     marks = data == SPACE
     marks[:-1] &= ~_BEGINS_WHITE_SPACE[data[1:]]
     marks[offsets[offsets > 0] - 1] = False
+    marks[1:] |= _IS_PUNCTUATION[data[1:]] & ((data[:-1] | 0x20) - ord("a") < 26)
     return marks
 
 
@@ -78,7 +83,7 @@ class WordCache:
         found = self._values.take(entries[coded.indices.to_numpy()])
         return lists_of(found.values, found.offsets.to_numpy()[offsets])
 
-    def of_texts(self, texts: pa.Array, word_starts: Callable = last_spaces) -> pa.ListArray:
+    def of_texts(self, texts: pa.Array, word_starts: Callable = pre_token_starts) -> pa.ListArray:
         """Cut texts before the bytes that ``word_starts`` marks, and join their words' lists."""
         joined = [self._values[:0]]
         for part in text_slices(texts, _SLICE_BYTES):
