@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, from a file of merge ranks.
 
 A pre-token's parts form a linked list. Each pair of neighbours that could merge waits in the bucket
-of its rank, and a two-level bitmap finds the lowest bucket that is not empty. A merge costs the
-same however long the pre-token is, so a megabyte without a space takes linear time.
+of its rank, and a two-level bitmap finds the lowest bucket that is not empty. No merge has to
+scan the pre-token, so a megabyte without a space takes nearly linear time.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from heapq import heappop, heappush
 from pathlib import Path
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tallymart.llm.tasks import ship_library, text_or_empty
 from tallymart.llm.words import WordCache, in_small_lots
@@ -106,10 +107,9 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self._ranks = ranks
-        self._pattern = regex.compile(SPLIT_PATTERN)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # A space before a word always begins a pre-token, so words can be split on their own.
+        # Words are cut where a pre-token begins anyway, so they can be split on their own.
         return self._words.of_texts(texts)
 
     def merge(self, piece: bytes) -> list[int]:
@@ -151,11 +151,14 @@ class Encoder:
 
     @cached_property
     def _words(self) -> WordCache:
+        # This engine knows the same letters as tiktoken's. The regex package knows newer ones too.
+        matches = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
         def merge_all(pieces: list[str]) -> list[list[int]]:
             return [self.merge(piece.encode()) for piece in pieces]
 
         def split_all(words: list[str]) -> list[list[str]]:
-            return [self._pattern.findall(word) for word in words]
+            return [[piece for piece, _ in matches(word)] for word in words]
 
         def encode_words(words: pa.Array) -> pa.ListArray:
             split = in_small_lots(split_all, words, pa.string())

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "trailing   ",
     "It's 12,345.6 o'clock -- they'll've gone!!!",
     "naïve café ﬁn İstanbul ΟΔΟΣ e\u0301 \u0301x",
-    "日本語のテキスト 📦🧿 \U0010ffff",
+    "日本語のテキスト 📦🧿 \U0010ffff \u0558's",
     "no\u00a0break \u00a0 em\u2003space \u3000 \x1c\x85 nul\x00byte",
     "<|endoftext|> <s> </s> <unk> <0x41> <|startoftext|>x",
     "▁marks ▁▁ in▁text " + " " * 40 + "end",

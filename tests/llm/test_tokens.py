@@ -126,6 +126,12 @@ def test_odd_rows_are_encoded_like_tiktoken_and_decoded_back(spark):
     assert byte_bpe.encode(docs.limit(0), RANKS).collect() == []
 
 
+def test_bytes_that_are_not_text_count_as_the_replacement_character(spark):
+    broken = spark.sql("SELECT cast(X'61FF62' AS string) AS text")
+    decoded = byte_bpe.decode(byte_bpe.encode(broken, RANKS), RANKS)
+    assert rows_of(decoded, "decoded") == [("a�b".encode(),)]
+
+
 def test_ids_without_a_token_decode_to_the_replacement_character(spark):
     rows = spark.createDataFrame([([64, None, -1, 50256, 65],), (None,)], "ids array<int>")
     assert rows_of(byte_bpe.decode(rows, RANKS), "decoded") == [(None,), ("a���b".encode(),)]
