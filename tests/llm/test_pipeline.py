@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tallymart.llm.__main__ import main
 from tallymart.session import materialize
 from tests.llm.support import prose, table_rows, with_columns_named
 from tests.support import rows_of
@@ -50,6 +51,12 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_report_from_the_command_line(spark, corpus, tmp_path):
+    spark.createDataFrame(corpus, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token_budgets", str(tmp_path), f"{tmp_path}/out"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").where("over_limit"), "doc_id") == [(107,)]
+
+
 def test_the_sample_loses_its_copies_and_little_else(spark, sample):
     texts = {doc["doc_id"]: doc["text"] for doc in table_rows(sample, "documents")}
     packed = {doc_id for (doc_id,) in rows_of(corpus_pipeline.run(spark, sample), "doc_id")}
