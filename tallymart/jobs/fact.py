@@ -71,20 +71,22 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
     ``strict``, either of these refuses the rebuild and leaves the stored fact alone. ``cluster_by``
     names a dimension key to sort the files by, so that lookups on it skip most of their pages.
     """
-    market = StoredMarketplace(warehouse)
-    sources = market.items(), market.orders(), market.payments(), market.reviews()
-    malformed = union_all(
-        malformed_values(market.staged(table), table.extract, columns)
-        for table, columns in CONVERTED_COLUMNS.items()
-    )
-    spark, candidates = warehouse.spark, fact_candidates(*sources, market.dimension)
+    spark, market = warehouse.spark, StoredMarketplace(warehouse)
     with warehouse.draft() as draft:
-        # Each check below reads only its own columns of the stored candidates.
-        screened, _ = run_together(
-            spark,
-            lambda: materialize(screen(candidates, fact_rules())),
-            lambda: draft.replace(MALFORMED_VALUES, malformed),
-        )
+
+        def store_candidates() -> DataFrame:
+            """Each check below then reads only the columns that it needs."""
+            sources = market.items(), market.orders(), market.payments(), market.reviews()
+            return materialize(screen(fact_candidates(*sources, market.dimension), fact_rules()))
+
+        def report_malformed() -> None:
+            malformed = (
+                malformed_values(market.staged(table), table.extract, columns)
+                for table, columns in CONVERTED_COLUMNS.items()
+            )
+            draft.replace(MALFORMED_VALUES, union_all(malformed))
+
+        screened, _ = run_together(spark, store_candidates, report_malformed)
 
         def write() -> None:
             checked = reject_repeats(screened, FACT.key)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallymart.plans import views
 from tallymart.schema.tables import FACT, STAR, UNKNOWN_KEY
+from tallymart.session import run_together
 from tallymart.sources.warehouse import Warehouse
 
 LAYER = "bi"
@@ -16,10 +19,10 @@ def publish_views(warehouse: Warehouse) -> None:
 
     Those names follow each new version of a table, so a rebuilt fact shows without republishing.
     """
-    for table in STAR:
-        warehouse.register(table)
+    warehouse.create_layer(FACT.layer)
     layer = warehouse.create_layer(LAYER)
-    for view in views.ALL:
+
+    def define(view: views.BusinessView) -> None:
         sales = warehouse.sql_name(FACT)
         if view.dimension:
             key, members = view.dimension.surrogate_key, warehouse.sql_name(view.dimension)
@@ -27,6 +30,9 @@ def publish_views(warehouse: Warehouse) -> None:
             sales = f"(SELECT * FROM {joined} WHERE {key} != {UNKNOWN_KEY})"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{view.name} AS {view.sql(sales)}")
 
+    run_together(warehouse.spark, *[partial(warehouse.register, table) for table in STAR])
+    run_together(warehouse.spark, *[partial(define, view) for view in views.ALL])
+
 
 def view_counts(warehouse: Warehouse) -> DataFrame:
     """Count the rows that a SQL client gets from each view."""

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -35,8 +35,13 @@ TUNING = {
     # One load generates more classes than Spark keeps by default, and would compile them again for
     # every later job or batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Nothing looks for a marker file in the folders that only this library reads.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def new_session() -> SparkSession.Builder:
     """Start a session builder. The master and resources are left to ``spark-submit``."""
@@ -74,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "intermediate"))
-    rows.write.parquet(folder.path)
+    rows.write.options(**NO_MARKER).parquet(folder.path)
     folder.remove_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
@@ -94,6 +99,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's idle cores serve the others."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+    return [outcome.result() for outcome in attempt_together(spark, *actions)]
+
+
+def attempt_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Future]:
+    """Like :func:`run_together`, but leave each action's result or error in a finished future."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

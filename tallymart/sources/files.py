@@ -5,13 +5,12 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from contextlib import closing
 from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-_LARGEST_EMPTY_FILE = 1 << 14
-
 
 class Folder:
     """A path on local disk, HDFS or an object store."""
@@ -58,11 +57,13 @@ class Folder:
 
     def has_parquet_rows(self) -> bool:
         """Tell whether a folder that Spark has just written holds any row."""
-        # Without rows Spark writes one small file. Anything else saves running a job.
         names = [name for name in self.names() if name.endswith(".parquet")]
-        if len(names) != 1 or (self / names[0]).data_files()[0][1] > _LARGEST_EMPTY_FILE:
+        # Only the first task writes a file without having rows.
+        if len(names) != 1:
             return bool(names)
-        return not self.spark.read.schema("any int").parquet(self.path).isEmpty()
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(parquet.open(self._system.getConf(), (self / names[0])._location)) as file:
+            return file.getRecordCount() > 0
 
     def read_text(self, name: str) -> str:
         stream = self._system.open((self / name)._location)

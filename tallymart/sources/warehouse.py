@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tallymart.operators.joins import without_keys
 from tallymart.schema.tables import FACT, Table
-from tallymart.session import apply_defaults, scratch_path
+from tallymart.session import NO_MARKER, apply_defaults, scratch_path
 from tallymart.sources.files import Folder, Journal
 from tallymart.sources.literals import sql_text
 
@@ -84,8 +84,7 @@ class Warehouse:
         try:
             yield draft
         except BaseException:
-            for folder in draft._new_folders:
-                folder.remove()
+            draft.discard()
             raise
         if self._original:
             self._new_folders += draft._new_folders
@@ -98,6 +97,11 @@ class Warehouse:
         fork._drafted, fork._new_folders, fork._original = {}, [], self
         return fork
 
+    def discard(self) -> None:
+        """Remove the folders that this fork has written."""
+        for folder in self._new_folders:
+            folder.remove()
+
     def unpublished(self) -> dict[str, Version]:
         """What a fork has written, in a form that can be stored as JSON."""
         return {table.path: version for table, (_, version) in self._drafted.items()}
@@ -330,7 +334,7 @@ class Warehouse:
         folder = self.folder(table) / load
         if self._original:
             self._new_folders.append(folder)
-        rows.write.partitionBy(*layout).parquet(folder.path)
+        rows.write.options(**NO_MARKER).partitionBy(*layout).parquet(folder.path)
         if layout:
             written = [f"{load}/{name}" for name in folder.names() if "=" in name]
         else:
@@ -360,9 +364,17 @@ class Warehouse:
         columns, home = {**table.columns, **_partition_column(table)}, self.folder(table).path
 
         def files(kind: str) -> str:
-            if chosen := ",".join(folder for folder in folders if folder.startswith(kind)):
-                return f"parquet.`{home}/{{{chosen}}}` WITH (basePath = {sql_text(home)})"
-            return f"({_no_rows(columns)})"
+            chosen = [folder for folder in folders if folder.startswith(kind)]
+            if not chosen:
+                return f"({_no_rows(columns)})"
+            loads = ",".join(sorted({folder.partition("/")[0] for folder in chosen}))
+            pattern = f"{home}/{{{loads}}}" if "," in loads else f"{home}/{loads}"
+            scan = f"parquet.`{pattern}` WITH (basePath = {sql_text(home)})"
+            if not table.partition:
+                return scan
+            name, current = table.partition.name, ", ".join(map(sql_text, chosen))
+            is_current = f"concat('load=', load, '/{name}=', {name}) IN ({current})"
+            return f"(SELECT * FROM {scan} WHERE {is_current})"
 
         body = f"SELECT {', '.join(columns)} FROM {files(_PLAIN)}"
         if _patches(folders):
