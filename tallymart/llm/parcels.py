@@ -8,14 +8,14 @@ themselves are dealt to shards of even size, called *blocks*, so that answers ca
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import bytes_of, run_offsets, stable_order, strings_of
@@ -25,6 +25,8 @@ PARCELS = "shard int, kind string, records int, payload binary"
 
 _FEWEST_TO_COMPRESS = 16
 _SHARDS_PER_TASK = 2
+# Beyond this, tasks take more shards each, one after the other.
+_MOST_PARTITIONS = 50_000
 _SMALLEST_BLOCK_BYTES = 1 << 19
 
 
@@ -102,11 +104,12 @@ class Shards:
 
     @classmethod
     def for_text(cls, docs: DataFrame, text: str, block_bytes: int) -> Shards:
-        """Enough shards for blocks of about ``block_bytes``, and to occupy all cores."""
+        """Enough shards for blocks of about ``block_bytes``, and to fill Spark's partitions."""
         total = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + 8)).first()[0] or 0
-        busy = min(_cores(docs.sparkSession), parts(total, _SMALLEST_BLOCK_BYTES))
+        usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        busy = min(usual, parts(total, _SMALLEST_BLOCK_BYTES))
         count = max(busy, parts(total, block_bytes))
-        return cls(count, max(busy, parts(count, _SHARDS_PER_TASK)))
+        return cls(count, max(busy, min(parts(count, _SHARDS_PER_TASK), _MOST_PARTITIONS)))
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """Deal rows with a ``doc_id`` and a ``text`` to the shards."""
@@ -126,6 +129,15 @@ def per_shard(step: Callable, *delivered: DataFrame, schema=PARCELS) -> DataFram
     return first.applyInArrow(lambda rows: step(rows), schema)
 
 
+def through_shard(step: Callable, delivered: DataFrame) -> DataFrame:
+    """Like :func:`per_shard`, for a ``step`` that takes and gives parcels batch by batch."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return step(batches)
+
+    return delivered.groupBy("shard").applyInArrow(stream, PARCELS)
+
+
 def shard_of(rows: pa.Table) -> int:
     return rows["shard"][0].as_py()
 
@@ -133,7 +145,3 @@ def shard_of(rows: pa.Table) -> int:
 def in_block_order(block: pa.Table) -> pa.Table:
     """Order a block's documents, so that a position in it means the same in every pass."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
-
-
-def _cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism

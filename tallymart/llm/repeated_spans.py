@@ -30,7 +30,14 @@ from pyspark.sql.types import StructType
 
 from tallymart.llm import arrays
 from tallymart.llm.bucket_pointers import OPENING_BYTES, bucket_pointers, openings
-from tallymart.llm.parcels import RecordKind, Shards, in_block_order, per_shard, shard_of
+from tallymart.llm.parcels import (
+    RecordKind,
+    Shards,
+    in_block_order,
+    per_shard,
+    shard_of,
+    through_shard,
+)
 from tallymart.llm.tasks import ship_library
 
 _SIGHTING = RecordKind("sighting", bucket="u8", block="u4", contexts="u4")
@@ -105,7 +112,7 @@ def _cut(
     sightings = shards.deliver(per_shard(steps.list_buckets, blocks))
     shared = shards.deliver(per_shard(steps.find_shared, sightings))
     contexts = shards.deliver(per_shard(steps.send_contexts, blocks, shared))
-    repeats = shards.deliver(contexts.mapInArrow(steps.sort_contexts, contexts.schema))
+    repeats = shards.deliver(through_shard(steps.sort_contexts, contexts))
     result = StructType([rows.schema["others"], *StructType.fromDDL(_ADDED)])
     return per_shard(steps.cut, blocks, repeats, schema=result)
 
