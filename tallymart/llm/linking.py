@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymart.llm.tasks import any_part, every_part
+from tallymart.llm.tasks import any_part, every_part, parts
+from tallymart.operators.components import component_roots
 from tallymart.operators.joins import join_summary
 from tallymart.session import materialize
 
@@ -32,6 +33,7 @@ _FOREST = pa.schema(
 )
 _MOST_MEMBERS_PER_TILE = 4096
 _ROWS_PER_BATCH = 10_000
+_LINKS_PER_TASK = 250_000
 
 
 def spanning_links(
@@ -67,17 +69,43 @@ def spanning_links(
         strays = placed.join(strays, ["group", "node"], "left_semi")
         visits = strays.groupBy("group").agg(F.ceil(F.sum("weight")).cast("int").alias("visits"))
         visitors = join_summary(strays, visits, ["group"]).select(
-            "group", every_part(F.col("parts")), any_part(F.col("visits"), "node"), "node"
+            "group",
+            every_part(F.col("parts")),
+            any_part(F.col("visits"), "node"),
+            "node",
+            F.lit(True),
         )
         hosts = join_summary(placed, visits, ["group"]).select(
-            "group", own_part, every_part(F.col("visits")), "node"
+            "group", own_part, every_part(F.col("visits")), "node", F.lit(False)
         )
-        tiles = visitors.withColumn("asks", F.lit(True)).union(hosts.withColumn("asks", F.lit(False)))
-        tiles = tiles.toDF(*_TILE, "node", "asks").withColumn("leads", F.lit(False))
+        tiles = visitors.union(hosts).toDF(*_TILE, "node", "asks").withColumn("leads", F.lit(False))
         forest = forest.union(_compare_tiles(tiles, nodes, comparer))
     return forest.where("node != root").select("node", "root")
 
 
+def lowest_reachable(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+    """Map each ``node`` of some links to its ``root``, the lowest node that it is connected to.
+
+    Roots have no row. Bounded lots of links are first reduced to stars within their tasks, which
+    drops the links that many tiles found, and leaves fewer passes for the distributed search.
+    """
+    links = materialize(links)
+    lots = links.withColumn("lot", any_part(parts(links.count(), links_per_task), "node"))
+    return component_roots(lots.groupBy("lot").applyInArrow(_stars, links.schema))
+
+
+def _stars(links: pa.Table) -> pa.Table:
+    ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), places.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.table({"node": nodes, "root": nodes[roots]})
+
+
 def _compare_tiles(seats: DataFrame, nodes: DataFrame, comparer: Comparer) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

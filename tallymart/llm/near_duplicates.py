@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays, probminhash
-from tallymart.llm.linking import spanning_links
+from tallymart.llm.linking import lowest_reachable, spanning_links
 from tallymart.llm.tasks import ship_library, text_or_empty
-from tallymart.operators.components import component_roots
 from tallymart.operators.joins import join_summary
 from tallymart.session import materialize
 
@@ -50,16 +49,17 @@ def near_duplicate_classes(
     texts = texts.toDF("node", "content").where(F.isnotnull("node"))
     signed = materialize(_sign(texts, shingle_words, bands, band_size))
     originals = materialize(signed.groupBy("digest").agg(F.min("node").alias("root")))
-    copies = join_summary(signed.select("digest", "node"), originals, ["digest"]).drop("digest")
-    representatives = signed.join(originals.select(F.col("root").alias("node")), "node", "left_semi")
+    copies = join_summary(signed.select("digest", "node"), _hashed(originals), ["digest"])
+    chosen = _hashed(originals.select(F.col("root").alias("node")))
+    representatives = signed.join(chosen, "node", "left_semi")
 
     buckets = materialize(_shared_buckets(representatives))
-    popularity = buckets.groupBy("node").agg(F.sum("pull").alias("popularity"))
+    popularity = _hashed(buckets.groupBy("node").agg(F.sum("pull").alias("popularity")))
     sketches = materialize(signed.selectExpr("node", "sketch AS content").join(popularity, "node"))
     could_match = partial(probminhash.SimilarSketches, threshold=threshold)
     candidates = spanning_links(buckets.drop("pull"), sketches, could_match, tile_bytes)
 
-    kin = component_roots(candidates)
+    kin = lowest_reachable(candidates)
     families = kin.select("root", "node").union(kin.select("root", "root").distinct())
     families = families.toDF("group", "node")
     wanted = sketches.select("node", "popularity").distinct().join(families, "node", "left_semi")
@@ -67,7 +67,7 @@ def near_duplicate_classes(
     contents = materialize(texts.join(_hashed(wanted), "node"))
     links = spanning_links(families, contents, does_match, tile_bytes)
 
-    roots = component_roots(links.unionByName(copies))
+    roots = lowest_reachable(links.union(copies.where("node != root").select(links.columns)))
     classes = signed.select("node").distinct().join(roots, "node", "left")
     return classes.select("node", F.coalesce("root", "node")).toDF("doc_id", "class_id")
 
