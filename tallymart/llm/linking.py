@@ -5,7 +5,8 @@ It skips pairs that are already connected, so n copies take n - 1 comparisons.
 
 A group too large for one tile is cut into parts, and its leader joins every part. Whoever gets
 connected to the leader needs no more comparing with anyone else who did. Only the remaining strays
-then visit all parts. A huge group of near copies thus costs linear time, and no link is lost.
+then visit all parts. A huge group of near copies thus costs linear time, and no link is lost. A
+group with very many strays would not, so the caller may give another way to link such groups.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.tasks import any_part, every_part, parts
 from tallymart.operators.components import component_roots
-from tallymart.operators.joins import join_summary
+from tallymart.operators.joins import join_summary, union_all
 from tallymart.session import materialize
 
 # Given a tile's contents, returns a test of one member against an array of others.
@@ -32,17 +33,23 @@ _FOREST = pa.schema(
     {"group": pa.int64(), "node": pa.int64(), "root": pa.int64(), "stray": pa.bool_()}
 )
 _MOST_MEMBERS_PER_TILE = 4096
+_MOST_VISITS = 16
 _ROWS_PER_BATCH = 10_000
 _LINKS_PER_TASK = 250_000
 
 
 def spanning_links(
-    members: DataFrame, nodes: DataFrame, comparer: Comparer, tile_bytes: int
+    members: DataFrame,
+    nodes: DataFrame,
+    comparer: Comparer,
+    tile_bytes: int,
+    link_mixed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Return ``node, root`` links that connect exactly what all similar pairs in a group would.
 
     ``members`` has a ``group`` and a ``node``. ``nodes`` gives each node its ``content``, and a
     ``popularity`` that is high if it is likely to resemble many others. Both are read repeatedly.
+    ``link_mixed`` gets the ``group, node, leader`` of all groups that have too many strays.
     """
     weight = F.greatest(F.octet_length("content") / tile_bytes, F.lit(1 / _MOST_MEMBERS_PER_TILE))
     weighed = members.join(nodes.select("node", "popularity", weight.alias("weight")), "node")
@@ -64,23 +71,29 @@ def spanning_links(
         (leads & (F.col("parts") > 1)).alias("leads"),
     )
     forest = materialize(_compare_tiles(at_home, nodes, comparer))
-    strays = forest.where("stray")
+    links, strays = [forest], forest.where("stray")
     if not strays.isEmpty():
-        strays = placed.join(strays, ["group", "node"], "left_semi")
+        strays = materialize(placed.join(strays, ["group", "node"], "left_semi"))
         visits = strays.groupBy("group").agg(F.ceil(F.sum("weight")).cast("int").alias("visits"))
-        visitors = join_summary(strays, visits, ["group"]).select(
-            "group",
-            every_part(F.col("parts")),
-            any_part(F.col("visits"), "node"),
-            "node",
-            F.lit(True),
-        )
-        hosts = join_summary(placed, visits, ["group"]).select(
-            "group", own_part, every_part(F.col("visits")), "node", F.lit(False)
-        )
-        tiles = visitors.union(hosts).toDF(*_TILE, "node", "asks").withColumn("leads", F.lit(False))
-        forest = forest.union(_compare_tiles(tiles, nodes, comparer))
-    return forest.where("node != root").select("node", "root")
+        visits, is_mixed = materialize(visits), F.col("visits") > _MOST_VISITS
+        if link_mixed and not visits.where(is_mixed).isEmpty():
+            mixed = placed.join(visits.where(is_mixed), "group", "left_semi")
+            links.append(link_mixed(mixed.select("group", "node", "leader")))
+            visits = visits.where(~is_mixed)
+        links.append(_compare_tiles(_visiting(strays, placed, visits), nodes, comparer))
+    return union_all(found.select("node", "root") for found in links).where("node != root")
+
+
+def _visiting(strays: DataFrame, placed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Seat every lot of a group's strays with every part of that group."""
+    part_count, visit_count = F.col("parts"), F.col("visits")
+    visitors = strays.join(visits, "group").select(
+        "group", every_part(part_count), any_part(visit_count, "node"), "node", F.lit(True)
+    )
+    hosts = placed.join(visits, "group").select(
+        "group", any_part(part_count, "node"), every_part(visit_count), "node", F.lit(False)
+    )
+    return visitors.union(hosts).toDF(*_TILE, "node", "asks").withColumn("leads", F.lit(False))
 
 
 def lowest_reachable(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:

@@ -5,6 +5,10 @@
 3. Within buckets, sketches rule out the pairs that merely share a passage. What remains connects
    documents into families of candidates. No text has moved so far.
 4. Within families, the exact similarity of the texts decides the links.
+
+A passage in very many documents can fill a bucket with texts that are otherwise unlike. Comparing
+those would take quadratic time. Such a bucket becomes one family, which is then split by its
+members' rarest shingles in a way that cannot separate two similar texts.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from tallymart.operators.joins import join_summary
 from tallymart.session import materialize
 
 _SLICE_BYTES = 1 << 19
+_RARE_UP_TO = 100
 
 
 def near_duplicate_classes(
@@ -53,11 +58,12 @@ def near_duplicate_classes(
     chosen = _hashed(originals.select(F.col("root").alias("node")))
     representatives = signed.join(chosen, "node", "left_semi")
 
-    buckets = materialize(_shared_buckets(representatives))
+    banded = representatives.select(F.explode("buckets").alias("group"), "node")
+    buckets = materialize(_shared_groups(banded))
     popularity = _hashed(buckets.groupBy("node").agg(F.sum("pull").alias("popularity")))
     sketches = materialize(signed.selectExpr("node", "sketch AS content").join(popularity, "node"))
     could_match = partial(probminhash.SimilarSketches, threshold=threshold)
-    candidates = spanning_links(buckets.drop("pull"), sketches, could_match, tile_bytes)
+    candidates = spanning_links(buckets.drop("pull"), sketches, could_match, tile_bytes, _together)
 
     kin = lowest_reachable(candidates)
     families = kin.select("root", "node").union(kin.select("root", "root").distinct())
@@ -65,8 +71,13 @@ def near_duplicate_classes(
     wanted = sketches.select("node", "popularity").distinct().join(families, "node", "left_semi")
     does_match = partial(probminhash.SimilarTexts, size=shingle_words, threshold=threshold)
     contents = materialize(texts.join(_hashed(wanted), "node"))
-    links = spanning_links(families, contents, does_match, tile_bytes)
 
+    def verify_apart(mixed: DataFrame) -> DataFrame:
+        regrouped = _by_rare_shingles(mixed.join(contents, "node"), shingle_words, threshold)
+        groups = materialize(_shared_groups(materialize(regrouped)).drop("pull"))
+        return spanning_links(groups, contents, does_match, tile_bytes)
+
+    links = spanning_links(families, contents, does_match, tile_bytes, verify_apart)
     roots = lowest_reachable(links.union(copies.where("node != root").select(links.columns)))
     classes = signed.select("node").distinct().join(roots, "node", "left")
     return classes.select("node", F.coalesce("root", "node")).toDF("doc_id", "class_id")
@@ -112,13 +123,44 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> D
     return texts.withColumn("signature", sign("content")).select("node", digest, "signature.*")
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """List the members of buckets that have several, as ``group, node, pull``.
+def _together(members: DataFrame) -> DataFrame:
+    return members.select("node", F.col("leader").alias("root"))
+
+
+def _by_rare_shingles(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Put each text in a group for each of its rarest shingles.
+
+    Similar texts share at least the part ``threshold`` of their weight. So their rarest common
+    shingle comes, in both, before more than the remaining part has gone by. Texts that reach a
+    frequent shingle by then stay in their own group as well.
+    """
+
+    def list_slice(part: pa.Array) -> pa.ListArray:
+        offsets, hashes, weights = probminhash.shingle(part, shingle_words)
+        found = pa.StructArray.from_arrays([hashes.view(np.int64), weights], ["shingle", "weight"])
+        return arrays.lists_of(found, offsets)
+
+    @F.arrow_udf("array<struct<shingle: long, weight: long>>")
+    def shingles(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(list_slice, arrays.text_slices(column, _SLICE_BYTES))))
+
+    text = F.xxhash64("content").alias("text")
+    listed = materialize(members.select("group", "node", text, F.inline(shingles("content"))))
+    counted = join_summary(listed, listed.groupBy("shingle").count(), ["shingle"])
+    own = Window.partitionBy("node", "text")
+    rarer = own.orderBy("count", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    gone_by = F.zeroifnull(F.sum("weight").over(rarer)) / F.sum("weight").over(own)
+    marked = counted.withColumn("early", gone_by <= 1 - threshold + 1e-6)
+    group = F.when(F.col("count") <= _RARE_UP_TO, F.col("shingle")).otherwise(F.col("group"))
+    return marked.where("early AND count > 1").select(group.alias("group"), "node").distinct()
+
+
+def _shared_groups(members: DataFrame) -> DataFrame:
+    """Keep the ``group`` and ``node`` of the groups that have several members, with a ``pull``.
 
-    Close copies meet in most bands, so buckets with the same members are listed once. The pull is
-    the bucket's size times the number of such buckets.
+    Close copies meet in many groups, so those with the same members are listed once. The pull is
+    the group's size times the number of such groups.
     """
-    members = signed.select(F.explode("buckets").alias("group"), "node")
     sizes = members.groupBy("group").count().where("count > 1")
     shared = materialize(join_summary(members, _hashed(sizes), ["group"]))
     rosters = shared.groupBy("group", "count").agg(

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallymart.llm import probminhash, queries
+from tallymart.llm import near_duplicates, probminhash, queries
 from tallymart.llm.linking import lowest_reachable
 from tallymart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, prose, table_rows, with_columns_named
@@ -97,6 +97,25 @@ def test_stars_chains_and_shared_passages_in_tiles_of_any_size(spark, tile_bytes
     assert rows_of(classes) == brute_force(texts)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_split_without_losing_links(spark, monkeypatch):
+    passage, regrouped, regroup = prose(1, 60), [], near_duplicates._by_rare_shingles
+
+    def recording(*arguments):
+        regrouped.append(regroup(*arguments))
+        return regrouped[-1]
+
+    monkeypatch.setattr(near_duplicates, "_by_rare_shingles", recording)
+    crowd = [f"{passage} {prose(seed, 17)}" for seed in range(10, 160)]
+    texts = [
+        *crowd,
+        *(edited(text, 1, seed) for seed, text in enumerate(crowd[:10])),
+        *(f"{passage} {prose(seed, seed - 200)}" for seed in range(200, 215)),
+    ]
+    classes = near_duplicate_classes(documents(spark, texts), tile_bytes=800)
+    assert rows_of(classes) == brute_force(texts)
+    assert regrouped[0].select("node").distinct().count() < 50
+
+
 @pytest.mark.parametrize("links_per_task", [40, 10_000])
 def test_chains_are_followed_within_and_across_tasks(spark, links_per_task):
     nodes = random.Random(0).sample(range(300), 300)
