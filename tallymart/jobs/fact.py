@@ -92,8 +92,10 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
             checked = reject_repeats(screened, FACT.key)
             if strict and (counts := _violation_counts(checked, draft.read(MALFORMED_VALUES))):
                 raise RebuildRefused(counts)
-            facts = number_rows(accepted(checked), SALE_KEY, FACT.key, lead=FACT.partition.value())
-            notes = {"cluster_by": cluster_by, "orders": _orders_generation(draft)}
+            count, month = accepted(checked).count(), FACT.partition.value()
+            facts = number_rows(accepted(checked), SALE_KEY, FACT.key, lead=month, count=count)
+            built_from = _orders_generation(draft)
+            notes = {"cluster_by": cluster_by, "highest_key": count, "orders": built_from}
             run_together(
                 spark,
                 lambda: draft.replace(REJECTED_SALES, rejected(checked)),

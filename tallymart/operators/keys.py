@@ -14,7 +14,12 @@ _MAX_ROWS_PER_TASK = 4_000_000
 
 
 def number_rows(
-    rows: DataFrame, name: str, key: Sequence[str], after: int = 0, lead: Column | None = None
+    rows: DataFrame,
+    name: str,
+    key: Sequence[str],
+    after: int = 0,
+    lead: Column | None = None,
+    count: int | None = None,
 ) -> DataFrame:
     """Number rows from ``after + 1`` without gaps, in the order of the MD5 of their ``key``.
 
@@ -23,9 +28,10 @@ def number_rows(
     Numbers depend on the keys alone, so a retried task, a rerun or another cluster repeats them.
 
     ``lead`` is an integer with few values, such as a month, that rows are ordered by first; each
-    task then holds few of its values. ``rows`` is read three times, so cache it if it is costly.
+    task then holds few of its values. ``rows`` is read twice, and once more if their ``count`` is
+    not given, so cache it if it is costly.
     """
-    count = rows.count()
+    count = rows.count() if count is None else count
     usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(min(usual_tasks, count // _MIN_ROWS_PER_TASK + 1), count // _MAX_ROWS_PER_TASK)
     bits = min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks).bit_length())
