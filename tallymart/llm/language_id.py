@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
 from tallymart.llm.tasks import ship_library, text_or_empty
-from tallymart.operators.ranking import top_k
+from tallymart.sources.literals import literal_rows
 
 UNDETERMINED = "und"
 
@@ -208,14 +208,18 @@ def _sample_ngrams(rows: DataFrame, size: int, max_languages: int) -> pa.Table:
 
     usable = rows.where(F.isnotnull("label") & F.col("text").rlike(r"\p{L}"))
     hashed = usable.withColumn("hash", F.xxhash64("text"))
-    lowest = top_k(hashed.select("label", "hash").distinct(), size, [F.asc("hash")], ["label"])
-    cuts = lowest.groupBy("label").agg(F.max("hash")).limit(max_languages + 1).collect()
-    if len(cuts) > max_languages:
+    counts = hashed.groupBy("label").agg(F.count_distinct("hash")).take(max_languages + 1)
+    if len(counts) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
-    limits = F.broadcast(rows.sparkSession.createDataFrame(cuts, "label string, cut long"))
-    sample = hashed.join(limits, "label").where("hash <= cut").distinct()
-    counted = sample.withColumn("ngrams", ngrams("text")).select("label", "hash", "ngrams.*")
-    return counted.toArrow().sort_by([("label", "ascending"), ("hash", "ascending")])
+    # Hashes are spread evenly, so a share of their range holds the lowest without any sorting.
+    shares = [(label, (size + 6 * size**0.5 + 10) / count) for label, count in counts]
+    columns = {"label": "string", "share": "double"}
+    limits = F.broadcast(literal_rows(rows.sparkSession, shares or [(None, 0)], columns))
+    low = hashed.join(limits, "label").where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    counted = low.distinct().withColumn("found", ngrams("text")).select("label", "hash", "found.*")
+    sample = counted.toArrow().sort_by([("label", "ascending"), ("hash", "ascending")])
+    per_label = np.diff(arrays.run_offsets(np.array(sample["label"].to_pylist(), object)))
+    return sample.filter(arrays.ranges(0, per_label) < size)
 
 
 def _cluster(units: _Sparse, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -239,7 +243,7 @@ def _reach(letters: np.ndarray, half_length: np.ndarray) -> np.ndarray:
 
 
 def _usual_cosine(cosines: np.ndarray, letters: np.ndarray) -> tuple[float, float]:
-    """Fit the ceiling and half length by least absolute error, which junk among the texts spares."""
+    """Fit the ceiling and half length by least absolute error, so that junk matters little."""
     # Texts of one length fit any half length. The longest, which comes first, rejects least.
     half_lengths = np.geomspace(np.median(letters) * 4, 1, 40)
     ceilings = np.log(np.maximum(cosines, 1e-3) / _reach(letters, half_lengths[:, None]))
