@@ -3,7 +3,8 @@
 A text becomes a unit TF-IDF vector of its hashed letter 1-, 2- and 3-grams. Each language's
 training texts are clustered, so that it may have several scripts or styles, and a text gets the
 language of the centroid with the highest cosine. It is rejected if that cosine is far below what
-texts of that language and length usually reach.
+texts of that language and length usually reach. Addresses and keys belong to no language and add
+no n-grams.
 """
 
 from __future__ import annotations
@@ -50,10 +51,12 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text: str = "text", reject_below: float = 0.5) -> DataFrame:
         """Add each whole text's ``lang_pred``, its cosine as ``score``, and ``rejected``.
 
-        A text is rejected if its score is under the share ``reject_below`` of the usual one; it
-        still gets its nearest language. A text that is null or has no letter is ``und``, scores 0
-        and is rejected. A model without languages calls every text ``und``, but has no grounds to
-        reject one that has letters. A tie goes to the language that sorts first.
+        A long text is rejected if its score is under the share ``reject_below`` of the usual one.
+        The share falls for short texts, where one name or loanword can outweigh the prose. A
+        rejected text still gets its nearest language, and a tie goes to the one that sorts first.
+
+        A text that is null or has no letter is ``und``, scores 0 and is rejected. A model without
+        languages calls every text ``und``, but has no grounds to reject one that has letters.
 
         Columns of those names are replaced and all others kept. Each row is judged on its own,
         repeated or not; an empty table stays empty.
@@ -77,15 +80,16 @@ class LanguageModel:
         strings = texts.to_pylist()
         has_letter = np.array([any(map(str.isalpha, string)) for string in strings])
         names, scores = np.full(len(strings), UNDETERMINED, object), np.zeros(len(strings))
-        usual = np.zeros(len(strings))
+        least = np.full(len(strings), -1.0)
         if self.languages:
             counts = _count_ngrams(strings)
             cosines = counts.unit_tf_idf(self.idf).times(self.centroids)
             nearest = cosines.argmax(axis=1)
             names[has_letter] = np.array(self.languages, object)[nearest[has_letter]]
             scores[has_letter] = cosines.max(axis=1).clip(0, 1)[has_letter]
-            usual = self.ceilings[nearest] * _reach(counts.letters, self.half_lengths[nearest])
-        rejected = ~has_letter | (scores < reject_below * usual)
+            reach = _reach(counts.letters, self.half_lengths[nearest])
+            least = (reject_below * reach) * (self.ceilings[nearest] * reach)
+        rejected = ~has_letter | (scores <= least)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, rejected], _ADDED)
 
 
@@ -175,10 +179,20 @@ def _folded_letters() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
+def _in_identifiers(characters: np.ndarray) -> np.ndarray:
+    """The positions of addresses, keys and the like: runs of visible ASCII with a digit, / or @."""
+    runs = arrays.run_offsets((characters > ord(" ")) & (characters <= ord("~")))
+    telling = np.flatnonzero((characters - ord("/") <= 10) | (characters == ord("@")))
+    found = np.unique(np.searchsorted(runs, telling, "right")) - 1
+    return arrays.ranges(runs[found], runs[found + 1] - runs[found])
+
+
 def _count_ngrams(texts: list[str]) -> _Sparse:
     """Count each letter alone, with the letter or word edge before it, and with both sides."""
     joined = " ".join(["", *texts, ""])
-    codes = _folded_letters()[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    codes = _folded_letters()[characters]
+    codes[_in_identifiers(characters)] = 0
     before, letters, after = codes[:-2], codes[1:-1], codes[2:]
     single = letters * _MULTIPLIERS[0]
     double = (single + before + 1) * _MULTIPLIERS[1]

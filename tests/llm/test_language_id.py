@@ -46,6 +46,11 @@ def test_unknown_languages_are_rejected_but_still_get_the_nearest_one(spark, mod
         assert language in ("en", "fr") and rejected
 
 
+def test_a_short_text_is_not_rejected_for_one_foreign_string(spark, model):
+    # The address is made up for the test.
+    assert verdicts(spark, model, ["Ther ingly zvbkq.kjzp@xvkz.example whou."]) == [("en", False)]
+
+
 def test_odd_rows(spark, model):
     docs = documents(spark, [None, "", " 12 !? 📦", "\u0301", "ther", "ther"], [None, 1, 2, 3, 4, 4])
     judged = model.identify(with_columns_named(docs, "score", "Rejected", "lang"))
