@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallymart.llm import arrays
@@ -114,7 +115,9 @@ def _cut(
     contexts = shards.deliver(per_shard(steps.send_contexts, blocks, shared))
     repeats = shards.deliver(through_shard(steps.sort_contexts, contexts))
     result = StructType([rows.schema["others"], *StructType.fromDDL(_ADDED)])
-    return per_shard(steps.cut, blocks, repeats, schema=result)
+    # Times arrive in the session's zone, but Spark takes them back only as UTC.
+    expected = to_arrow_schema(result)
+    return per_shard(lambda *both: steps.cut(*both).cast(expected), blocks, repeats, schema=result)
 
 
 @dataclass(frozen=True)

@@ -32,6 +32,7 @@ def corpus():
 def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus):
     docs = spark.createDataFrame(corpus, SCHEMA).coalesce(2)
     docs = with_columns_named(docs, "score", "rejected", "class_id", "kept", "shard", "ids")
+    docs = docs.selectExpr("*", "map('seen', array(timestamp '2018-01-01')) AS `a.b`", "1.5 AS row")
     stages = [docs]
     for _, stage in corpus_pipeline.STAGES:
         stages.append(materialize(stage(spark, stages[-1], "unused")))
