@@ -81,12 +81,7 @@ def start_review_matching(
         .select(ORDER, "promised_at", "delivered_at")
         .withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     )
-    low_reviews = (
-        typed_reviews(landing.stream(ORDER_REVIEWS))
-        .where("review_score IN (1, 2)")
-        .select(ORDER, "review_id", "review_score", "answered_at")
-        .withColumn("salt", F.pmod(F.hash("review_id", "review_score", "answered_at"), SALTS))
-    )
+    low_reviews = salted_low_reviews(landing.stream(ORDER_REVIEWS))
     follow_up_end = F.col("delivered_at") + F.expr(f"INTERVAL {FOLLOW_UP_DAYS} DAYS")
     matches = (
         low_reviews.join(late_orders, [ORDER, "salt"])
@@ -102,6 +97,16 @@ def start_review_matching(
     return start(matches, warehouse, LATE_ORDER_REVIEWS.name, apply, every)
 
 
+def salted_low_reviews(reviews: DataFrame) -> DataFrame:
+    """Give each low review a ``salt`` from its own content, however the files were cut."""
+    return (
+        typed_reviews(reviews)
+        .where("review_score IN (1, 2)")
+        .select(ORDER, "review_id", "review_score", "answered_at")
+        .withColumn("salt", F.pmod(F.hash("review_id", "review_score", "answered_at"), SALTS))
+    )
+
+
 def stream_stage_reviews(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Stage the reviews that have landed, without copies, and return the staging table."""
     warehouse = Warehouse.at(spark, target)

@@ -85,6 +85,21 @@ def test_a_value_that_spans_lines_affects_only_its_own_file(spark, tmp_path):
     assert len(tasks["plain [1]"]) > 1 and sum(tasks["plain [1]"]) == 2000
 
 
+def test_a_stream_splits_a_large_file_that_is_promised_to_have_one_line_per_row(spark, tmp_path):
+    rows = "".join(f"\ns{number},1037,rio,SP" for number in range(2000))
+    (tmp_path / "raw_sellers.csv").write_text(SELLER_HEADER + rows)
+    sizes = []
+
+    def measure(batch, _):
+        sizes.extend(row[1] for row in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 8192}):
+        sellers = Landing(spark, str(tmp_path), one_line=True).stream(extracts.SELLERS)
+        writer = sellers.writeStream.foreachBatch(measure).trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert len(sizes) > 1 and sum(sizes) == 2000
+
+
 @pytest.mark.parametrize("task_bytes", [2048, 1 << 27])
 def test_the_first_file_gives_a_prefix_its_city(spark, tmp_path, new_warehouse, task_bytes):
     header = ",".join(f.name for f in extracts.GEOLOCATION.fields if not f.optional)

@@ -12,6 +12,7 @@ from tallymart.schema.tables import STAGED_REVIEWS
 from tallymart.sources.csv import write_csv
 from tallymart.sources.landing import Landing
 from tallymart.streaming.orders import overdue_orders
+from tallymart.streaming.reviews import SALTS, salted_low_reviews
 from tests.odd_rows import ODD_ROWS, change, items, order
 from tests.support import (
     assert_matches_sql,
@@ -116,6 +117,12 @@ def test_one_change_writes_one_order(spark, tmp_path, land, new_warehouse, name,
     assert rows_in(stored_files(new_warehouse) - before, table) == 1
 
 
+def test_the_reviews_of_one_order_in_one_file_get_every_salt(spark, tmp_path):
+    rows = {extracts.ORDER_REVIEWS: [(f"r{number}", "hot", "1") for number in range(200)]}
+    reviews = Landing(spark, write_extracts(tmp_path, rows)).read(extracts.ORDER_REVIEWS)
+    assert salted_low_reviews(reviews).select("salt").distinct().count() == SALTS
+
+
 def test_a_running_stream_lists_an_order_once_it_is_due(spark, tmp_path, land, new_warehouse):
     def await_list(expected):
         deadline = time.monotonic() + 60
