@@ -25,8 +25,8 @@ from tallymart.operators.ranking import top_k
 from tallymart.session import materialize
 
 _SHARDS = (
-    "shard int, ids array<long>, vectors array<array<double>>, "
-    "file_offsets array<long>, posted_rows array<int>, posted_positions array<short>"
+    "shard int, ids array<long>, vectors array<{vector}>, "
+    "file_offsets array<long>, postings array<int>"
 )
 _PAIRS = "query_id long, neighbour_id long, score double"
 _DISTANCES_AT_ONCE = 1 << 20
@@ -110,20 +110,19 @@ def build_index(
         members = members.sort_by("id").combine_chunks()
         points = vectors.as_matrix(members["vector"], width)
         nearest = nearest_pivots(points, pivots, prefix).ravel()
-        by_pivot = np.argsort(nearest, kind="stable")
         columns = {
             "ids": members["id"].chunk(0),
             "vectors": members["vector"].chunk(0),
             "file_offsets": offsets_of(np.bincount(nearest, minlength=len(pivots))),
-            "posted_rows": (by_pivot // prefix).astype(np.int32),
-            "posted_positions": (by_pivot % prefix).astype(np.int16),
+            # A posting is its row times the prefix length, plus the pivot's position there.
+            "postings": stable_order(nearest).astype(np.int32),
         }
         lists = {name: lists_of(values, [0, len(values)]) for name, values in columns.items()}
         return pa.table({"shard": members["shard"][:1], **lists})
 
     dealt = data.withColumn("shard", any_part(shard_count, "id", "vector"))
-    shards = materialize(dealt.groupBy("shard").applyInArrow(post, _SHARDS))
-    return PermutationIndex(pivots, prefix, shard_count, shards)
+    shards = dealt.groupBy("shard").applyInArrow(post, _SHARDS.format(**dict(data.dtypes)))
+    return PermutationIndex(pivots, prefix, shard_count, materialize(shards))
 
 
 def nearest_pivots(points: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
@@ -143,10 +142,10 @@ class Shard:
     def __init__(self, row: pa.Table, width: int, prefix: int):
         self._width, self._prefix = width, prefix
         self._points = vectors.as_matrix(whole(row["vectors"]).flatten(), width)
-        self._ids, self._offsets, self._rows, self._positions = (
-            whole(row[name]).flatten().to_numpy()
-            for name in ("ids", "file_offsets", "posted_rows", "posted_positions")
+        self._ids, self._offsets, postings = (
+            whole(row[name]).flatten().to_numpy() for name in ("ids", "file_offsets", "postings")
         )
+        self._rows, self._positions = np.divmod(postings, prefix)
 
     def search(self, queries: pa.Table, k: int, first_look: int) -> pa.Table:
         found = [(self._ids[:0], self._ids[:0], np.zeros(0))]
@@ -188,4 +187,6 @@ class Shard:
 
 def _searchable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     usable = vectors.usable_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0))
-    return usable.withColumn("vector", F.col("vector").cast("array<double>"))
+    is_single = rows.select(vector).dtypes[0][1] == "array<float>"
+    stored_as = "array<float>" if is_single else "array<double>"
+    return usable.withColumn("vector", F.col("vector").cast(stored_as))
