@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from tallymart.plans.transactions import ORDER, typed_orders
 from tallymart.quality.values import malformed_values
 from tallymart.schema import tables
 from tallymart.schema.tables import CUSTOMER, FACT, STAGED_ORDERS, STALE_ORDERS, Table, quarantine
-from tallymart.session import cached, materialize, run_together
+from tallymart.session import cached, materialized, run_together
 from tallymart.sources.warehouse import Warehouse
 
 SALE_KEY = "sk_venda"
@@ -72,12 +73,13 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
     names a dimension key to sort the files by, so that lookups on it skip most of their pages.
     """
     spark, market = warehouse.spark, StoredMarketplace(warehouse)
-    with warehouse.draft() as draft:
+    with warehouse.draft() as draft, ExitStack() as scratch:
 
         def store_candidates() -> DataFrame:
             """Each check below then reads only the columns that it needs."""
             sources = market.items(), market.orders(), market.payments(), market.reviews()
-            return materialize(screen(fact_candidates(*sources, market.dimension), fact_rules()))
+            candidates = screen(fact_candidates(*sources, market.dimension), fact_rules())
+            return scratch.enter_context(materialized(candidates))
 
         def report_malformed() -> None:
             malformed = (
@@ -138,8 +140,8 @@ def refresh_orders(
             read = _own_customers(market, orders)
             candidates = fact_candidates(items, orders, payments, reviews, read)
             candidates = candidates.join(old.select(*FACT.key, SALE_KEY), list(FACT.key), "left")
-            with cached(screen(candidates, fact_rules())) as screened, warehouse.draft() as draft:
-                screened = reject_repeats(screened, FACT.key)
+            with materialized(screen(candidates, fact_rules())) as rows, warehouse.draft() as draft:
+                screened = reject_repeats(rows, FACT.key)
                 run_together(
                     draft.spark,
                     lambda: validated(accepted(screened), read),

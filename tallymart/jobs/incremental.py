@@ -34,9 +34,10 @@ from tallymart.schema.tables import (
     STAGING,
     STALE_ORDERS,
     UNKNOWN_KEY,
+    Dimension,
     quarantine,
 )
-from tallymart.session import cached, run_together
+from tallymart.session import cached, materialized, run_together
 from tallymart.sources.landing import Landing
 from tallymart.sources.warehouse import Warehouse
 
@@ -83,48 +84,73 @@ def rekey_facts(warehouse: Warehouse) -> None:
     A repaired customer or seller brings its geography key along. Nothing else changes.
     """
     market = StoredMarketplace(warehouse)
-    waiting = market.keyed_sales().where(
-        F.least(*[dimension.surrogate_key for dimension in FED_DIMENSIONS]) == UNKNOWN_KEY
+    is_waiting = F.least(*[dimension.surrogate_key for dimension in FED_DIMENSIONS]) == UNKNOWN_KEY
+    with materialized(market.keyed_sales().where(is_waiting)) as waiting:
+        item_ids = market.items().select(*FACT.key, PRODUCT.natural_key, SELLER.natural_key)
+        buyers = market.orders().select(ORDER, CUSTOMER.natural_key)
+        named = waiting.join(item_ids, list(FACT.key)).join(_among(buyers, waiting, ORDER), ORDER)
+        with materialized(named) as named:
+            rows = named.withColumn("repaired", F.lit(False))
+            for dimension in FED_DIMENSIONS:
+                keys = _among(key_map(dimension, market.dimension), named, dimension.natural_key)
+                rows = _with_arrived_keys(rows, keys)
+            _store_repairs(warehouse, rows.where("repaired"))
+
+
+def _with_arrived_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    natural, *names = keys.columns
+    arrived = (F.col(names[0]) == UNKNOWN_KEY) & (F.col("found")[names[0]] != UNKNOWN_KEY)
+    repairs = {c: F.when(arrived, F.col("found")[c]).otherwise(F.col(c)) for c in names}
+    return (
+        rows.join(keys.select(natural, F.struct(*names).alias("found")), natural, "left")
+        .withColumns({**repairs, "repaired": F.col("repaired") | arrived})
+        .drop("found")
     )
-    item_ids = market.items().select(*FACT.key, PRODUCT.natural_key, SELLER.natural_key)
-    rows = (
-        waiting.join(item_ids, list(FACT.key))
-        .join(market.orders().select(ORDER, CUSTOMER.natural_key), ORDER)
-        .withColumn("repaired", F.lit(False))
-    )
-    for dimension in FED_DIMENSIONS:
-        keys = key_map(dimension, market.dimension)
-        natural, *names = keys.columns
-        arrived = (F.col(names[0]) == UNKNOWN_KEY) & (F.col("found")[names[0]] != UNKNOWN_KEY)
-        repairs = {c: F.when(arrived, F.col("found")[c]).otherwise(F.col(c)) for c in names}
-        rows = (
-            rows.join(keys.select(natural, F.struct(*names).alias("found")), natural, "left")
-            .withColumns({**repairs, "repaired": F.col("repaired") | arrived})
-            .drop("found")
-        )
-    _store_repairs(warehouse, rows.where("repaired"))
 
 
 def relocate_facts(warehouse: Warehouse) -> None:
     """Give facts the current geography of members that moved, or whose prefix has arrived."""
     market = StoredMarketplace(warehouse)
-    rows, has_moved = market.keyed_sales(), F.lit(False)
-    for dimension, area in GEOGRAPHY_KEY.items():
-        key, current = dimension.surrogate_key, f"current_{area}"
+
+    def misplaced(dimension: Dimension) -> DataFrame:
+        key, area = dimension.surrogate_key, GEOGRAPHY_KEY[dimension]
         changed = warehouse.read(dimension, hidden=True).where(F.isnotnull("last_update_id"))
-        unplaced = market.keyed_sales().where(F.col(area) == UNKNOWN_KEY)
-        in_doubt = changed.select(key).union(unplaced.select(key)).distinct()
-        areas = key_map(dimension, market.dimension).join(in_doubt, key, "left_semi")
-        rows = join_summary(rows, areas.select(key, F.col(area).alias(current)), [key], "left")
-        has_moved |= F.col(current) != F.col(area)
-    moved = {area: F.coalesce(f"current_{area}", area) for area in GEOGRAPHY_KEY.values()}
-    _store_repairs(warehouse, rows.where(has_moved).withColumns(moved))
+        placed = market.keyed_sales().select(key, F.col(area).alias("stored"))
+        in_doubt = _among(placed, changed, key).union(placed.where(F.col("stored") == UNKNOWN_KEY))
+        compared = key_map(dimension, market.dimension).join(in_doubt.distinct(), key)
+        moves = compared.where(F.col(area) != F.col("stored")).select(F.lit(area), key, area)
+        return moves.toDF("column", "member", "current").distinct()
+
+    with materialized(union_all(map(misplaced, GEOGRAPHY_KEY))) as moves:
+        if moves.isEmpty():
+            return
+        rows = market.keyed_sales().withColumn("moved", F.lit(False))
+        for dimension, area in GEOGRAPHY_KEY.items():
+            own = moves.where(F.col("column") == area).drop("column")
+            key = dimension.surrogate_key
+            rows = (
+                rows.join(own.toDF(key, "current"), key, "left")
+                .withColumn("moved", F.col("moved") | F.isnotnull("current"))
+                .withColumn(area, F.coalesce("current", area))
+                .drop("current")
+            )
+        _store_repairs(warehouse, rows.where("moved"))
 
 
 def _store_repairs(warehouse: Warehouse, facts: DataFrame) -> None:
-    with cached(facts.select(*FACT.columns)) as repaired:
-        if repaired.count():
-            warehouse.upsert(FACT, validated(repaired, warehouse.read))
+    with materialized(facts.select(*FACT.columns)) as repaired:
+
+        def members_in_use(dimension: Dimension) -> DataFrame:
+            rows, key = warehouse.read(dimension), dimension.surrogate_key
+            return _among(rows, repaired, key) if dimension in FED_DIMENSIONS else rows
+
+        if not repaired.isEmpty():
+            warehouse.upsert(FACT, validated(repaired, members_in_use))
+
+
+def _among(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Cut a table down to the keys of a few rows, so that it is scanned but not shuffled."""
+    return table.join(few.select(key), key, "left_semi")
 
 
 def merge_member_feeds(landing: Landing, warehouse: Warehouse) -> None:

@@ -77,11 +77,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy cuts the lineage, survives the loss of executors and tells the planner its true size.
     It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, scratch_path(spark, "intermediate"))
-    rows.write.options(**NO_MARKER).parquet(folder.path)
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "intermediate"))
+    copy = _stored_in(folder, rows)
     folder.remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return copy
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is needed only inside the block."""
+    folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "intermediate"))
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _stored_in(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.options(**NO_MARKER).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 @contextmanager

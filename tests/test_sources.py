@@ -12,7 +12,7 @@ from tallymart.jobs.staging import stage
 from tallymart.operators.constraints import ConstraintViolation
 from tallymart.schema import extracts, tables
 from tallymart.schema.tables import Partition, Table
-from tallymart.session import TUNING, materialize
+from tallymart.session import TUNING, materialize, materialized
 from tallymart.sources.csv import write_csv
 from tallymart.sources.files import Folder, Journal
 from tallymart.sources.jdbc import Database
@@ -265,6 +265,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(path.startswith(shared) for path in files)
 
 
+def test_a_copy_for_one_block_is_removed_after_it(spark):
+    with materialized(spark.range(3)) as copy:
+        files = [Path(path.removeprefix("file://")) for path in copy.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    assert not any(path.exists() for path in files)
+
+
 def test_a_database_table_keeps_its_limits_and_refuses_a_row_over_them(spark):
     database = Database.embedded(spark)
     limited = Database(database.url, options={"createTableColumnTypes": "state VARCHAR(2)"})
