@@ -86,8 +86,9 @@ def pack_documents(
     is_loose = F.col("sequence_length") < capacity - slack
     loose = packed.where(is_loose)
     merges = parts(loose.agg(F.sum("length")).first()[0] or 0, _WINDOWS_PER_MERGE * capacity)
-    grouped = loose.withColumn("merge", any_part(merges, "sequence_id")).groupBy("merge")
-    return packed.where(~is_loose).unionByName(grouped.applyInArrow(merge, _PIECES))
+    dealt = loose.withColumn("merge", any_part(merges, "sequence_id"))
+    merged = dealt.repartitionById(merges, "merge").groupBy("merge").applyInArrow(merge, _PIECES)
+    return packed.where(~is_loose).unionByName(merged)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
