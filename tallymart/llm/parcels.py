@@ -4,6 +4,9 @@ Operators that make a record per word, or per few bytes of text, would shuffle m
 input as ordinary rows. A task therefore packs all its records for one *shard* into one row, a
 *parcel*. Spark shuffles the parcels and hands each shard's to one function call. The documents
 themselves are dealt to shards of even size, called *blocks*, so that answers can be sent to them.
+
+With very many shards a parcel would hold a single record. Records then travel in two hops, first to
+a group of shards and from there to their own, so that parcels stay large on both.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from pyspark.sql import functions as F
 from tallymart.llm.arrays import bytes_of, run_offsets, stable_order, strings_of
 from tallymart.llm.tasks import any_part, parts
 
-PARCELS = "shard int, kind string, records int, payload binary"
+PARCELS = "shard int, kind string, records int, payload binary, to_relay string"
 
 _FEWEST_TO_COMPRESS = 16
+_DIRECT_SHARDS = 1 << 15
+_SHARDS_PER_RELAY = 1 << 11
 _SHARDS_PER_TASK = 2
 # Beyond this, tasks take more shards each, one after the other.
 _MOST_PARTITIONS = 50_000
@@ -40,6 +45,7 @@ class RecordKind:
         # and so on. Text has to stay in one piece.
         has_text = any(self.dtype[field].kind == "S" for field in fields)
         self._layout = "C" if has_text else "F"
+        self._as_one_field = f"{'S' if has_text else 'V'}{self.dtype.itemsize}"
 
     def records(self, **fields: np.ndarray | int) -> np.ndarray:
         """Build records from one array per field. A single number stands for all records."""
@@ -53,8 +59,16 @@ class RecordKind:
         return self.pack(to, self.records(**fields))
 
     def pack(self, to: np.ndarray | int, records: np.ndarray) -> pa.Table:
-        """Make one parcel for each shard in ``to``, with its records in their given order."""
+        """Address records to the shards in ``to``. Those for a single shard keep their order."""
         shards = np.broadcast_to(to, len(records)).astype(np.int32)
+        if not len(shards) or np.ptp(shards) < _DIRECT_SHARDS:
+            return self._parcels(shards, records)
+        content, onward = self._as_one_field, shards % _SHARDS_PER_RELAY
+        envelope = _envelope(self.name, content)
+        wrapped = envelope.records(onward=onward, content=records.view(content))
+        return envelope._parcels(shards - onward, wrapped, content)
+
+    def _parcels(self, shards: np.ndarray, records: np.ndarray, to_relay: str = "") -> pa.Table:
         by_shard, width = stable_order(shards), self.dtype.itemsize
         shards, raw = shards[by_shard], records.view(np.uint8).reshape(-1, width).take(by_shard, 0)
         offsets = run_offsets(shards)
@@ -71,6 +85,7 @@ class RecordKind:
                 "kind": pa.repeat(self.name, len(order)),
                 "records": sizes[order].astype(np.int32),
                 "payload": pa.concat_arrays([plain, pa.array(packed, pa.binary())]),
+                "to_relay": pa.repeat(to_relay, len(order)),
             }
         )
 
@@ -113,11 +128,17 @@ class Shards:
 
     def blocks(self, docs: DataFrame) -> DataFrame:
         """Deal rows with a ``doc_id`` and a ``text`` to the shards."""
-        return self.deliver(docs.withColumn("shard", any_part(self.count, "doc_id", "text")))
+        dealt = docs.withColumn("shard", any_part(self.count, "doc_id", "text"))
+        return dealt.repartitionById(self.partitions, "shard")
 
-    def deliver(self, rows: DataFrame) -> DataFrame:
-        """Move rows to their ``shard``. Delivered tables meet without another shuffle."""
-        return rows.repartitionById(self.partitions, "shard")
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Move parcels to their shards, where they meet the blocks without another shuffle."""
+        if self.count > _DIRECT_SHARDS:
+            # A group has as many relays as shards, so each handles about one shard's records.
+            group = F.col("shard") - F.col("shard") % _SHARDS_PER_RELAY
+            routed = parcels.withColumn("relay", group + any_part(_SHARDS_PER_RELAY, "payload"))
+            parcels = routed.groupBy("relay").applyInArrow(_relay, PARCELS)
+        return parcels.repartitionById(self.partitions, "shard")
 
 
 def per_shard(step: Callable, *delivered: DataFrame, schema=PARCELS) -> DataFrame:
@@ -145,3 +166,20 @@ def shard_of(rows: pa.Table) -> int:
 def in_block_order(block: pa.Table) -> pa.Table:
     """Order a block's documents, so that a position in it means the same in every pass."""
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
+
+
+def _envelope(name: str, content: str) -> RecordKind:
+    return RecordKind(name, onward="u2", content=content)
+
+
+def _relay(arrived: pa.Table) -> pa.Table:
+    """Open the parcels that came for a group of shards, and pack their records per shard."""
+    arrived = arrived.drop_columns("relay")
+    is_direct = pc.equal(arrived["to_relay"], "")
+    sent, wrapped = [arrived.filter(is_direct)], arrived.filter(pc.invert(is_direct))
+    for found in wrapped.group_by(["kind", "to_relay"]).aggregate([]).to_pylist():
+        opened = _envelope(found["kind"], found["to_relay"]).unpack(wrapped)
+        shards = shard_of(wrapped) + opened["onward"].astype(np.int32)
+        kind = RecordKind(found["kind"], content=found["to_relay"])
+        sent.append(kind.send(shards, content=opened["content"]))
+    return pa.concat_tables(sent)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymart.llm.parcels import RecordKind
+from tallymart.llm.parcels import PARCELS, RecordKind, Shards
 
 
 @pytest.mark.parametrize("count", [0, 5, 3000])
@@ -21,6 +21,22 @@ def test_each_shard_gets_its_own_records_in_their_order(count, label):
     assert sorted(kind.unpack(parcels).tolist()) == records.tolist()
 
 
+@pytest.mark.parametrize("label", ["f4", "S7"])
+def test_records_for_very_many_shards_arrive_through_relays(spark, label):
+    kind, other = RecordKind("wanted", number="i8", label=label), RecordKind("other", flag="?")
+    shards = np.random.default_rng(0).zipf(1.3, 4000) % 300 * 331
+    records = kind.records(number=shards, label=np.arange(4000).astype(label))
+    halves = [kind.pack(shards[half], records[half]) for half in (slice(2000), slice(2000, None))]
+    sent = pa.concat_tables([*halves, other.send(77_777, flag=[True])])
+    assert len(sent) < 100
+
+    arrived = Shards(100_000, 4).deliver(spark.createDataFrame(sent, PARCELS)).toArrow()
+    assert other.among(arrived)["shard"].to_pylist() == [77_777]
+    for shard in set(shards):
+        own = kind.unpack(arrived.filter(arrived["shard"].to_numpy() == shard))
+        assert sorted(own.tolist()) == sorted(records[shards == shard].tolist())
+
+
 def test_small_numbers_take_little_room():
     kind = RecordKind("counts", slot="u4", count="i8")
     parcel = kind.send(0, slot=np.arange(100_000), count=np.arange(100_000) % 3)
