@@ -51,36 +51,29 @@ def near_duplicate_classes(
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text"))
-    texts = texts.toDF("node", "content").where(F.isnotnull("node"))
+    texts = texts.toDF("doc_id", "content").where(F.isnotnull("doc_id"))
+    texts = texts.withColumn("digest", F.unhex(F.sha2("content", 256)))
     signed = materialize(_sign(texts, shingle_words, bands, band_size))
-    originals = materialize(signed.groupBy("digest").agg(F.min("node").alias("root")))
-    copies = join_summary(signed.select("digest", "node"), _hashed(originals), ["digest"])
-    chosen = _hashed(originals.select(F.col("root").alias("node")))
-    representatives = signed.join(chosen, "node", "left_semi")
+    distinct = signed.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("buckets", "sketch")]
+    )
+    # Ids may repeat, so each distinct text gets a number of its own.
+    originals = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    banded = representatives.select(F.explode("buckets").alias("group"), "node")
-    buckets = materialize(_shared_groups(banded))
-    popularity = _hashed(buckets.groupBy("node").agg(F.sum("pull").alias("popularity")))
-    sketches = materialize(signed.selectExpr("node", "sketch AS content").join(popularity, "node"))
-    could_match = partial(probminhash.SimilarSketches, threshold=threshold)
-    candidates = spanning_links(buckets.drop("pull"), sketches, could_match, tile_bytes, _together)
+    candidates = materialize(_families(originals, threshold, tile_bytes))
+    wanted = texts.join(_hashed(candidates.drop("group")), ["doc_id", "digest"])
+    contents = materialize(wanted.select("node", "popularity", "content").distinct())
+    families = candidates.select("group", "node")
+    links = _verify(families, contents, shingle_words, threshold, tile_bytes)
+    for end in ("node", "root"):
+        ids = _hashed(candidates.select(F.col("node").alias(end), "doc_id"))
+        links = links.join(ids, end).drop(end).withColumnRenamed("doc_id", end)
 
-    kin = lowest_reachable(candidates)
-    families = kin.select("root", "node").union(kin.select("root", "root").distinct())
-    families = families.toDF("group", "node")
-    wanted = sketches.select("node", "popularity").distinct().join(families, "node", "left_semi")
-    does_match = partial(probminhash.SimilarTexts, size=shingle_words, threshold=threshold)
-    contents = materialize(texts.join(_hashed(wanted), "node"))
-
-    def verify_apart(mixed: DataFrame) -> DataFrame:
-        regrouped = _by_rare_shingles(mixed.join(contents, "node"), shingle_words, threshold)
-        groups = materialize(_shared_groups(materialize(regrouped)).drop("pull"))
-        return spanning_links(groups, contents, does_match, tile_bytes)
-
-    links = spanning_links(families, contents, does_match, tile_bytes, verify_apart)
-    roots = lowest_reachable(links.union(copies.where("node != root").select(links.columns)))
-    classes = signed.select("node").distinct().join(roots, "node", "left")
-    return classes.select("node", F.coalesce("root", "node")).toDF("doc_id", "class_id")
+    firsts = _hashed(originals.select("digest", F.col("doc_id").alias("root")))
+    copies = signed.join(firsts, "digest").where("doc_id != root").select("doc_id", "root")
+    roots = lowest_reachable(links.union(copies)).withColumnRenamed("node", "doc_id")
+    classes = signed.select("doc_id").distinct().join(roots, "doc_id", "left")
+    return classes.select("doc_id", F.coalesce("root", "doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -103,7 +96,7 @@ def _hashed(keys: DataFrame) -> DataFrame:
 
 
 def _sign(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> DataFrame:
-    """Replace each text by its ``digest``, the ``buckets`` of its bands, and its ``sketch``."""
+    """Replace each text by the ``buckets`` of its bands and its ``sketch``."""
 
     def sign_slice(part: pa.Array) -> pa.StructArray:
         table = probminhash.signatures(probminhash.shingle(part, shingle_words), bands * band_size)
@@ -119,12 +112,40 @@ def _sign(texts: DataFrame, shingle_words: int, bands: int, band_size: int) -> D
     def sign(column: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(map(sign_slice, arrays.text_slices(column, _SLICE_BYTES))))
 
-    digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    return texts.withColumn("signature", sign("content")).select("node", digest, "signature.*")
+    signed = texts.withColumn("signature", sign("content"))
+    return signed.select("doc_id", "digest", "signature.*")
+
+
+def _families(originals: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
+    """List the texts that may have a near copy, with a ``group`` that holds all such copies."""
 
+    def keep_together(mixed: DataFrame) -> DataFrame:
+        return mixed.select("node", F.col("leader").alias("root"))
+
+    banded = originals.select(F.explode("buckets").alias("group"), "node")
+    buckets = materialize(_shared_groups(banded))
+    popularity = _hashed(buckets.groupBy("node").agg(F.sum("pull").alias("popularity")))
+    sketches = originals.drop("buckets").withColumnRenamed("sketch", "content")
+    sketches = materialize(sketches.join(popularity, "node"))
+    could_match = partial(probminhash.SimilarSketches, threshold=threshold)
+    links = spanning_links(buckets.drop("pull"), sketches, could_match, tile_bytes, keep_together)
+    kin = lowest_reachable(links)
+    members = kin.select("root", "node").union(kin.select("root", "root").distinct())
+    return sketches.drop("content").join(members.toDF("group", "node"), "node")
+
+
+def _verify(
+    families: DataFrame, contents: DataFrame, shingle_words: int, threshold: float, tile_bytes: int
+) -> DataFrame:
+    """Link the members of each family whose texts are similar."""
+    does_match = partial(probminhash.SimilarTexts, size=shingle_words, threshold=threshold)
+
+    def verify_apart(mixed: DataFrame) -> DataFrame:
+        regrouped = _by_rare_shingles(mixed.join(contents, "node"), shingle_words, threshold)
+        groups = materialize(_shared_groups(materialize(regrouped)).drop("pull"))
+        return spanning_links(groups, contents, does_match, tile_bytes)
 
-def _together(members: DataFrame) -> DataFrame:
-    return members.select("node", F.col("leader").alias("root"))
+    return spanning_links(families, contents, does_match, tile_bytes, verify_apart)
 
 
 def _by_rare_shingles(members: DataFrame, shingle_words: int, threshold: float) -> DataFrame:

@@ -143,6 +143,14 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_very_many_rows_under_one_id(spark):
+    texts = [prose(seed, 100) for seed in range(500)]
+    rows = [*[texts[0]] * 3000, *texts, *(f"{text} more" for text in texts), prose(500, 100)]
+    docs = documents(spark, rows, [*[7] * 3500, *range(100, 601)])
+    expected = [(7, 7), *((doc_id, 7) for doc_id in range(100, 600)), (600, 600)]
+    assert rows_of(near_duplicate_classes(docs)) == expected
+
+
 def test_classes_of_the_sample(spark, sample):
     docs = sorted(table_rows(sample, "documents"), key=lambda doc: doc["doc_id"])
     expected = brute_force([doc["text"] for doc in docs])
