@@ -26,8 +26,8 @@ ALLOW = "allow"
 BLOCK = "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Hashes and UUIDs: at least 16 hexadecimal digits and hyphens that are not part of a longer word.
-_ID = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,}+(?![A-Za-z])"
+# Hashes and UUIDs: 16 to 128 hexadecimal digits and hyphens that are not part of a longer word.
+_ID = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,127}+(?![A-Za-z])"
 # Scripts, styles, comments and tags.
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
 _BRANCH = ["host", "template", "segment"]

@@ -49,8 +49,9 @@ def knn_join(
     """Find each query's ``k`` best rows of ``data``: ``query_id, rank, neighbour_id, score``.
 
     The score is the Euclidean distance, lowest first, or the inner product, highest first. Inner
-    products of integer vectors are exact longs. Ties go to the lower id, and a row with the query's
-    own id is never its neighbour. With fewer than ``k`` candidates all are returned.
+    products of integer vectors are longs, exact as far as they fit one. Ties go to the lower id,
+    and a row with the query's own id is never its neighbour. With fewer than ``k`` candidates all
+    are returned.
 
     Rows with a null id, a null vector, or a null or non-finite component take no part. Shorter
     vectors count as ending in zeros. A repeated data row is a candidate each time; queries that

@@ -90,6 +90,12 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark, tree):
     assert rows_of(judge_urls(rows, bare), "verdict") == [("allow",)] * 2
 
 
+def test_a_very_long_url_keeps_its_whole_path(spark, tree):
+    path = "/" + "a-" * 400_000 + "z"
+    (found,) = judged(spark, tree, [f"http://spam.test{path}"], "path", "verdict").values()
+    assert found == (path, "block")
+
+
 def test_pages_are_junk_if_they_show_little_prose(spark):
     labels = {
         "<script>$$$('</p>###')</script><p>Plain fish &amp; chips.</p><!-- %%%%%% -->": False,
