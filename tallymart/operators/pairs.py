@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import join_summary
 from tallymart.session import materialize
 
 ITEMS_PER_BLOCK = 256
@@ -22,6 +23,9 @@ def repeated_pairs(contents: DataFrame, items_per_block: int = ITEMS_PER_BLOCK)
 
     ``a`` is below ``b``. ``contents`` is read several times, so materialize it first.
     """
+    # An item that is in only one basket is in no pair that counts.
+    recurring = contents.groupBy("item").count().where("count > 1")
+    contents = materialize(join_summary(contents, recurring, ["item"], "left_semi"))
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     large_sizes = materialize(sizes.where(F.col("size") > items_per_block))
     if large_sizes.isEmpty():
