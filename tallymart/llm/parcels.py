@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import bytes_of, run_offsets, stable_order, strings_of
-from tallymart.llm.tasks import any_part, parts
+from tallymart.llm.tasks import any_part, dealt_by_position, parts
 
 PARCELS = "shard int, kind string, records int, payload binary, to_relay string"
 
@@ -118,19 +118,13 @@ class Shards:
     partitions: int
 
     @classmethod
-    def for_text(cls, docs: DataFrame, text: str, block_bytes: int) -> Shards:
+    def for_bytes(cls, spark: SparkSession, total: int, block_bytes: int) -> Shards:
         """Enough shards for blocks of about ``block_bytes``, and to fill Spark's partitions."""
-        total = docs.agg(F.sum(F.zeroifnull(F.octet_length(text)) + 8)).first()[0] or 0
-        usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
         busy = min(usual, parts(total, _SMALLEST_BLOCK_BYTES))
         count = max(busy, parts(total, block_bytes))
         return cls(count, max(busy, min(parts(count, _SHARDS_PER_TASK), _MOST_PARTITIONS)))
 
-    def blocks(self, docs: DataFrame) -> DataFrame:
-        """Deal rows with a ``doc_id`` and a ``text`` to the shards."""
-        dealt = docs.withColumn("shard", any_part(self.count, "doc_id", "text"))
-        return dealt.repartitionById(self.partitions, "shard")
-
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Move parcels to their shards, where they meet the blocks without another shuffle."""
         if self.count > _DIRECT_SHARDS:
@@ -141,6 +135,25 @@ class Shards:
         return parcels.repartitionById(self.partitions, "shard")
 
 
+def deal_blocks(docs: DataFrame, block_bytes: int) -> tuple[Shards, DataFrame]:
+    """Deal rows with a ``doc_id`` and a ``text`` to as many shards as their size calls for.
+
+    A row's content picks its block, which needs no stored copy but keeps repeated rows together.
+    If the repeats of one id could fill a block, the rows are dealt by position instead.
+    """
+    size = F.zeroifnull(F.octet_length("text")) + 8
+    per_id = docs.groupBy("doc_id").agg(
+        F.sum(size).alias("bytes"), (F.sum(size) - F.max(size)).alias("repeated")
+    )
+    total, repeated = per_id.agg(F.sum("bytes"), F.max("repeated")).first()
+    shards = Shards.for_bytes(docs.sparkSession, total or 0, block_bytes)
+    if total and repeated > block_bytes:
+        dealt = dealt_by_position(docs, "shard", shards.count)
+    else:
+        dealt = docs.withColumn("shard", any_part(shards.count, "doc_id", "text"))
+    return shards, dealt.repartitionById(shards.partitions, "shard")
+
+
 def per_shard(step: Callable, *delivered: DataFrame, schema=PARCELS) -> DataFrame:
     """Call ``step`` once per shard, with its rows of one or two delivered tables."""
     first, *second = (rows.groupBy("shard") for rows in delivered)

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
-from tallymart.llm.parcels import RecordKind, Shards, per_shard, shard_of
+from tallymart.llm.parcels import RecordKind, Shards, deal_blocks, per_shard, shard_of
 from tallymart.llm.seating import draw_tables
 from tallymart.llm.tasks import ship_library, text_or_empty
 from tallymart.llm.words import coded_words
@@ -100,7 +100,7 @@ def score_documents(
     rows = docs.select(
         F.col("doc_id").cast("long"), text_or_empty("text"), F.coalesce(train, F.lit(False))
     ).toDF("doc_id", "text", "trained")
-    shards = Shards.for_text(rows, "text", block_bytes)
+    shards, dealt = deal_blocks(rows, block_bytes)
     steps = _Steps(sampler, shards.count)
     with ExitStack() as stack:
 
@@ -110,7 +110,7 @@ def score_documents(
             table.count()
             return table
 
-        blocks = held(shards.blocks(rows))
+        blocks = held(dealt)
         mentions = held(shards.deliver(per_shard(steps.list_words, blocks)))
         numbered = held(per_shard(steps.number_words, mentions))
         corpus = _total(_CORPUS, numbered)

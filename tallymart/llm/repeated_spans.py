@@ -33,7 +33,7 @@ from tallymart.llm import arrays
 from tallymart.llm.bucket_pointers import OPENING_BYTES, bucket_pointers, openings
 from tallymart.llm.parcels import (
     RecordKind,
-    Shards,
+    deal_blocks,
     in_block_order,
     per_shard,
     shard_of,
@@ -105,11 +105,10 @@ def _cut(
         F.col("text").cast("binary").alias("text"),
         F.struct("*").dropFields("text").alias("others"),
     )
-    shards = Shards.for_text(rows, "text", block_bytes)
+    shards, blocks = deal_blocks(rows, block_bytes)
     steps = _Steps(length, shards.count, crowded_above, whole_characters)
 
     # The three passes over the blocks are one plan, so the text is shuffled only once.
-    blocks = shards.blocks(rows)
     sightings = shards.deliver(per_shard(steps.list_buckets, blocks))
     shared = shards.deliver(per_shard(steps.find_shared, sightings))
     contexts = shards.deliver(per_shard(steps.send_contexts, blocks, shared))

@@ -7,11 +7,11 @@ import math
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import tallymart
-from tallymart.session import scratch_path
+from tallymart.session import materialize, scratch_path
 from tallymart.sources.files import Folder
 
 _ARCHIVE = "tallymart-modules.zip"
@@ -49,6 +49,14 @@ def any_part(count: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
 
 
+def dealt_by_position(rows: DataFrame, name: str, count: int) -> DataFrame:
+    """Add a part as column ``name``. Unlike :func:`any_part`, this also separates equal rows.
+
+    A retried task may number its rows differently, so the result is stored.
+    """
+    return materialize(rows.withColumn(name, any_part(count, F.monotonically_increasing_id())))
+
+
 def every_part(count: Column | int) -> Column:
     """Repeat a row for each of the parts 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0), F.lit(count).cast("int") - 1))

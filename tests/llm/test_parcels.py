@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallymart.llm.parcels import PARCELS, RecordKind, Shards
+from tallymart.llm.parcels import PARCELS, RecordKind, Shards, deal_blocks
+from tests.llm.support import documents, prose
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize("count", [0, 5, 3000])
@@ -41,3 +43,12 @@ def test_small_numbers_take_little_room():
     kind = RecordKind("counts", slot="u4", count="i8")
     parcel = kind.send(0, slot=np.arange(100_000), count=np.arange(100_000) % 3)
     assert parcel.nbytes < 10_000
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_a_row_that_is_a_third_of_the_table_is_spread_over_the_blocks(spark, hot_id):
+    texts = [*[prose(0, 20)] * 1000, *(prose(seed, 20) for seed in range(2000))]
+    docs = documents(spark, texts, [*[hot_id] * 1000, *range(100, 2100)])
+    shards, blocks = deal_blocks(docs, block_bytes=20_000)
+    assert rows_of(blocks, "doc_id", "text") == rows_of(docs)
+    assert max(rows_of(blocks.groupBy("shard").count(), "count")) < (1.5 * 3000 / shards.count,)

@@ -100,6 +100,15 @@ def test_odd_rows(spark, trained_below):
     assert all(-math.inf < score <= 0 for (score,) in rows_of(scores, "score"))
 
 
+def test_a_row_repeated_over_many_blocks_counts_like_copies_with_their_own_ids(spark):
+    texts = [prose(seed * (seed % 3 > 0), 40) for seed in range(300)]
+    repeated, copies = (
+        rows_of(score_documents(docs, F.lit(True), block_bytes=10_000), "score")
+        for docs in (documents(spark, texts, [5] * 300), documents(spark, texts))
+    )
+    assert np.allclose(repeated, copies)
+
+
 def test_an_empty_table(spark):
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
 

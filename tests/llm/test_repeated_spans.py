@@ -87,6 +87,12 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_of_a_row_repeated_over_many_blocks_one_keeps_its_text(spark):
+    text = prose(8, 50)
+    cut = remove_repeats(documents(spark, [text] * 400, [3] * 400), block_bytes=10_000)
+    assert rows_of(cut, "kept") == [*[(b"",)] * 399, (text.encode(),)]
+
+
 def test_texts_stay_valid_and_emptied_documents_go(spark):
     passage = prose(7, 40)
     # These letters share their last or their first byte, so the repeat ends inside them.
