@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm import vectors
 from tallymart.llm.arrays import lists_of, lots, offsets_of, ranges, stable_order, whole
-from tallymart.llm.tasks import any_part, every_part, parts, ship_library
+from tallymart.llm.tasks import any_part, dealt_by_position, every_part, parts, ship_library
 from tallymart.operators.ranking import top_k
 from tallymart.session import materialize
 
@@ -102,7 +102,9 @@ def build_index(
     """
     ship_library(rows.sparkSession)
     data = _searchable(rows, key, vector)
-    count, width = data.agg(F.count("*"), F.max(F.size("vector"))).first()
+    per_id = data.groupBy("id", F.size("vector").alias("width")).count()
+    extent = F.sum("count"), F.max("count"), F.max("width")
+    count, most_per_id, width = per_id.agg(*map(F.zeroifnull, extent)).first()
     pivots = vectors.sample_matrix(data, pivot_count, width or 1)
     prefix, shard_count = min(prefix, len(pivots)), parts(count, shard_rows)
 
@@ -120,7 +122,10 @@ def build_index(
         lists = {name: lists_of(values, [0, len(values)]) for name, values in columns.items()}
         return pa.table({"shard": members["shard"][:1], **lists})
 
-    dealt = data.withColumn("shard", any_part(shard_count, "id", "vector"))
+    if most_per_id > shard_rows:
+        dealt = dealt_by_position(data, "shard", shard_count)
+    else:
+        dealt = data.withColumn("shard", any_part(shard_count, "id", "vector"))
     shards = dealt.groupBy("shard").applyInArrow(post, _SHARDS.format(**dict(data.dtypes)))
     return PermutationIndex(pivots, prefix, shard_count, materialize(shards))
 

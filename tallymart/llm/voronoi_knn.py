@@ -69,7 +69,9 @@ def knn_join(
     found = spark.createDataFrame([], pairs)
     if space.rows and space.queries:
         pivots = _choose_pivots(data, space, min(max_cells, math.isqrt(space.rows)))
-        data = materialize(_locate(data, space.place, space.width, pivots))
+        located = _locate(data, space.place, space.width, pivots)
+        # Tiles are filled by a stored number, so that even repeated rows are spread over them.
+        data = materialize(located.withColumn("serial", F.monotonically_increasing_id()))
         queries = materialize(_locate(queries, space.place_queries, space.width, pivots))
         homes, routes = plan_groups(queries, data, pivots, k, tile_queries, tile_rows)
         # At most max_cells homes, and a route from each cell to each of at most max_cells groups.
@@ -84,7 +86,7 @@ def knn_join(
         offered = needed.select(
             "group",
             every_part(F.col("query_parts")).alias("query_part"),
-            any_part(F.col("data_parts"), "id", "vector").alias("data_part"),
+            any_part(F.col("data_parts"), "serial").alias("data_part"),
             "id",
             "vector",
         )

@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallymart.llm import queries, vectors
 from tallymart.llm.permutation_index import Shard, build_index, nearest_pivots
@@ -137,6 +138,17 @@ def test_copies_of_a_common_vector_come_in_id_order(spark):
     assert_same_rows(found.collect(), brute_force(matrix, [0, 300], 4))
 
 
+def test_a_row_that_is_a_third_of_the_table_is_spread_and_still_found(spark):
+    matrix = clusters(1000, 8)
+    rows = embeddings(spark, matrix)
+    repeats = spark.range(500).select(F.lit(-1), F.lit(matrix[0].tolist()))
+    data, query = rows.union(repeats), rows.where("vec_id = 0")
+    index, expected = build_index(data, shard_rows=150), [(0, rank, -1, 0) for rank in (1, 2, 3)]
+    assert index.shards.agg(F.max(F.size("ids"))).first()[0] < 220
+    assert rows_of(index.search(query, 3)) == expected
+    assert rows_of(knn_join(query, data, 3, tile_rows=150)) == expected
+
+
 def test_the_index_on_odd_rows(spark):
     rows = odd_embeddings(spark)
     index = build_index(rows)
