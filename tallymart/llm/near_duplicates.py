@@ -24,10 +24,13 @@ from tallymart.llm import arrays, probminhash
 from tallymart.llm.linking import lowest_reachable, spanning_links
 from tallymart.llm.tasks import ship_library, text_or_empty
 from tallymart.operators.joins import join_summary
+from tallymart.operators.ranking import top_k
 from tallymart.session import materialize
 
 _SLICE_BYTES = 1 << 19
 _RARE_UP_TO = 100
+# Shares are widened by this, so that rounding cannot lose a pair that is right at the threshold.
+_ROUNDING = 1e-6
 
 
 def near_duplicate_classes(
@@ -85,9 +88,12 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     classes = near_duplicate_classes(docs, **options)
     keepers = materialize(classes.where("doc_id = class_id").select("doc_id"))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    position = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.join(_hashed(keepers), "doc_id", "left_semi").withColumn("position", position)
-    return kept.where("position = 1").select("row.*").union(docs.where(F.isnull("doc_id")))
+    rows = rows.where(F.isnotnull("doc_id"))
+    if not rows.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # This trims each task's rows before the shuffle, so a hot id never meets in the join.
+        rows = top_k(rows, 1, [F.asc("row.text")], ["doc_id"])
+    kept = rows.join(_hashed(keepers), "doc_id", "left_semi")
+    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
 
 
 def _hashed(keys: DataFrame) -> DataFrame:
@@ -141,9 +147,13 @@ def _verify(
     does_match = partial(probminhash.SimilarTexts, size=shingle_words, threshold=threshold)
 
     def verify_apart(mixed: DataFrame) -> DataFrame:
-        regrouped = _by_rare_shingles(mixed.join(contents, "node"), shingle_words, threshold)
-        groups = materialize(_shared_groups(materialize(regrouped)).drop("pull"))
-        return spanning_links(groups, contents, does_match, tile_bytes)
+        members = mixed.join(contents, "node")
+        regrouped = materialize(_by_rare_shingles(members, shingle_words, threshold))
+        groups = materialize(_shared_groups(regrouped.drop("shareable")).drop("pull"))
+        # The text with the least of its own resembles the most others, so it should lead.
+        ranked = regrouped.groupBy("node").agg(F.max("shareable").alias("popularity"))
+        nodes = materialize(contents.drop("popularity").join(_hashed(ranked), "node"))
+        return spanning_links(groups, nodes, does_match, tile_bytes)
 
     return spanning_links(families, contents, does_match, tile_bytes, verify_apart)
 
@@ -154,6 +164,10 @@ def _by_rare_shingles(members: DataFrame, shingle_words: int, threshold: float)
     Similar texts share at least the part ``threshold`` of their weight. So their rarest common
     shingle comes, in both, before more than the remaining part has gone by. Texts that reach a
     frequent shingle by then stay in their own group as well.
+
+    What has not gone by is ``shareable``. Texts that share the parts a and b of their weights have
+    a similarity of at most ``1 / (1 / a + 1 / b - 1)``. A text that misses the threshold even with
+    its group's most shareable member leaves the group, as most pages made from one template do.
     """
 
     def list_slice(part: pa.Array) -> pa.ListArray:
@@ -171,9 +185,15 @@ def _by_rare_shingles(members: DataFrame, shingle_words: int, threshold: float)
     own = Window.partitionBy("node", "text")
     rarer = own.orderBy("count", "shingle").rowsBetween(Window.unboundedPreceding, -1)
     gone_by = F.zeroifnull(F.sum("weight").over(rarer)) / F.sum("weight").over(own)
-    marked = counted.withColumn("early", gone_by <= 1 - threshold + 1e-6)
+    marked = counted.withColumn("shareable", 1 - gone_by + _ROUNDING)
+    early = marked.where((F.col("shareable") >= threshold) & (F.col("count") > 1))
     group = F.when(F.col("count") <= _RARE_UP_TO, F.col("shingle")).otherwise(F.col("group"))
-    return marked.where("early AND count > 1").select(group.alias("group"), "node").distinct()
+    seats = materialize(
+        early.groupBy(group.alias("group"), "node").agg(F.max("shareable").alias("shareable"))
+    )
+    best = seats.groupBy("group").agg(F.max("shareable").alias("best"))
+    in_reach = 1 / (1 / F.col("shareable") + 1 / F.col("best") - 1) >= threshold
+    return join_summary(seats, best, ["group"]).where(in_reach).drop("best")
 
 
 def _shared_groups(members: DataFrame) -> DataFrame:

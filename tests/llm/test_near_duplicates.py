@@ -1,6 +1,7 @@
 """Near duplicates, against the definition of their similarity applied to all pairs."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -97,14 +98,21 @@ def test_stars_chains_and_shared_passages_in_tiles_of_any_size(spark, tile_bytes
     assert rows_of(classes) == brute_force(texts)
 
 
-def test_a_crowd_that_only_shares_a_passage_is_split_without_losing_links(spark, monkeypatch):
-    passage, regrouped, regroup = prose(1, 60), [], near_duplicates._by_rare_shingles
+@pytest.fixture
+def regrouped(monkeypatch):
+    """The groups into which crowds were split."""
+    results, regroup = [], near_duplicates._by_rare_shingles
 
     def recording(*arguments):
-        regrouped.append(regroup(*arguments))
-        return regrouped[-1]
+        results.append(regroup(*arguments))
+        return results[-1]
 
     monkeypatch.setattr(near_duplicates, "_by_rare_shingles", recording)
+    return results
+
+
+def test_a_crowd_that_only_shares_a_passage_is_split_without_losing_links(spark, regrouped):
+    passage = prose(1, 60)
     crowd = [f"{passage} {prose(seed, 17)}" for seed in range(10, 160)]
     texts = [
         *crowd,
@@ -116,6 +124,16 @@ def test_a_crowd_that_only_shares_a_passage_is_split_without_losing_links(spark,
     assert regrouped[0].select("node").distinct().count() < 50
 
 
+def test_pages_of_one_template_are_compared_only_if_they_can_be_similar(spark, regrouped):
+    # The template has 80 shingles, so two pages are similar if they add at most 20 between them.
+    added = [8, 10, 12, *(13 + page % 7 for page in range(150))]
+    own_words = (" ".join(f"p{page}w{n}" for n in range(size)) for page, size in enumerate(added))
+    texts = [f"{prose(1, 84)} {own}" for own in own_words]
+    classes = rows_of(near_duplicate_classes(documents(spark, texts), tile_bytes=2000))
+    assert classes == brute_force(texts) and classes[:4] == [(0, 0), (1, 0), (2, 0), (3, 3)]
+    assert regrouped[0].select("node").distinct().count() == 3
+
+
 @pytest.mark.parametrize("links_per_task", [40, 10_000])
 def test_chains_are_followed_within_and_across_tasks(spark, links_per_task):
     nodes = random.Random(0).sample(range(300), 300)
@@ -151,6 +169,13 @@ def test_very_many_rows_under_one_id(spark):
     assert rows_of(near_duplicate_classes(docs)) == expected
 
 
+def test_rows_under_one_id_are_trimmed_before_they_are_shuffled(spark, capsys):
+    kept = drop_near_duplicates(documents(spark, ["b", "a"] * 500, [7] * 1000))
+    kept.explain()
+    assert re.search(r"WindowGroupLimit .* Partial", capsys.readouterr().out)
+    assert rows_of(kept) == [(7, "a")]
+
+
 def test_classes_of_the_sample(spark, sample):
     docs = sorted(table_rows(sample, "documents"), key=lambda doc: doc["doc_id"])
     expected = brute_force([doc["text"] for doc in docs])
