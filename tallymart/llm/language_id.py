@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import arrays
+from tallymart.llm.model_files import load_arrays, save_arrays
 from tallymart.llm.tasks import ship_library, text_or_empty
 from tallymart.sources.literals import literal_rows
 
@@ -92,6 +93,15 @@ class LanguageModel:
         rejected = ~has_letter | (scores <= least)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores, rejected], _ADDED)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, so that later corpora need no labels."""
+        save_arrays(spark, path, **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        stored = load_arrays(spark, path)
+        return cls(**stored | {"languages": stored["languages"].tolist()})
+
 
 def fit_language_model(
     labelled: DataFrame,

@@ -15,12 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.llm import vectors
 from tallymart.llm.arrays import lists_of, lots, offsets_of, ranges, stable_order, whole
+from tallymart.llm.model_files import load_arrays, save_arrays
 from tallymart.llm.tasks import any_part, dealt_by_position, every_part, parts, ship_library
+from tallymart.llm.voronoi_knn import EUCLIDEAN, knn_join
 from tallymart.operators.ranking import top_k
 from tallymart.session import materialize
 
@@ -85,6 +87,32 @@ class PermutationIndex:
         ranked = top_k(found, k, [F.asc("score"), F.asc("neighbour_id")], ["query_id"])
         return ranked.select("query_id", F.col("position").alias("rank"), "neighbour_id", "score")
 
+    def recall(
+        self, queries: DataFrame, k: int, key: str = "vec_id", vector: str = "embedding", **options
+    ) -> float:
+        """Measure which share of the queries' exact ``k`` nearest rows :meth:`search` finds.
+
+        The ``options`` are those of the search, so this helps to choose its ``effort``. If there
+        is nothing to find, the recall is 1.
+        """
+        queries, pair = _searchable(queries, key, vector), ["query_id", "neighbour_id"]
+        rows = self.shards.select(F.inline(F.arrays_zip("ids", "vectors"))).toDF("id", "vector")
+        exact = materialize(knn_join(queries, rows, k, EUCLIDEAN, "id", "vector").select(pair))
+        found = self.search(queries, k, "id", "vector", **options).select(pair)
+        return 1 - exact.exceptAll(found).count() / max(exact.count(), 1)
+
+    def save(self, path: str) -> None:
+        """Store the index in a new folder, so that it outlives the application."""
+        self.shards.write.parquet(f"{path}/shards")
+        sizes = {"prefix": self.prefix, "shard_count": self.shard_count}
+        save_arrays(self.shards.sparkSession, path, pivots=self.pivots, **sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PermutationIndex:
+        stored = load_arrays(spark, path)
+        shards = spark.read.parquet(f"{path}/shards")
+        return cls(stored["pivots"], int(stored["prefix"]), int(stored["shard_count"]), shards)
+
 
 def build_index(
     rows: DataFrame,

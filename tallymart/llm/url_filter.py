@@ -16,9 +16,10 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymart.llm.model_files import load_arrays, save_arrays
 from tallymart.operators.joins import join_summary
 from tallymart.session import materialize
 
@@ -50,6 +51,21 @@ class TemplateTree:
     hosts: DataFrame
     max_depth: int
 
+    def save(self, path: str) -> None:
+        """Store the tree in a new folder, so that later crawls can be judged before fetching."""
+        for level, kept in enumerate(self.levels):
+            kept.write.parquet(f"{path}/level_{level}")
+        self.templates.write.parquet(f"{path}/templates")
+        self.hosts.write.parquet(f"{path}/hosts")
+        save_arrays(self.hosts.sparkSession, path, depth=len(self.levels), max_depth=self.max_depth)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TemplateTree:
+        stored = load_arrays(spark, path)
+        names = [*(f"level_{level}" for level in range(stored["depth"])), "templates", "hosts"]
+        *levels, templates, hosts = (spark.read.parquet(f"{path}/{name}") for name in names)
+        return cls(levels, templates, hosts, int(stored["max_depth"]))
+
 
 def fit_template_tree(
     labelled: DataFrame,

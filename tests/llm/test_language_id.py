@@ -5,7 +5,7 @@ import zlib
 import pytest
 
 from tallymart.llm import queries
-from tallymart.llm.language_id import fit_language_model
+from tallymart.llm.language_id import LanguageModel, fit_language_model
 from tests.llm.support import by_id, documents, prose, table_rows, with_columns_named
 from tests.support import rows_of
 
@@ -60,6 +60,15 @@ def test_odd_rows(spark, model):
     assert model.identify(docs.limit(0)).collect() == []
 
 
+def test_a_stored_model_judges_alike_and_is_never_replaced(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+    docs = documents(spark, [None, *(prose(1, 40, language) for language in ("en", "fr", "el"))])
+    stored = LanguageModel.load(spark, str(tmp_path))
+    assert rows_of(stored.identify(docs)) == rows_of(model.identify(docs))
+
+
 def test_a_language_may_have_two_scripts(spark):
     rows = [*examples("en", "two", range(90)), *examples("el", "two", range(15))]
     model = fit_language_model(labelled(spark, [*rows, *examples("fr", "fr", range(40))]))

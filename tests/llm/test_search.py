@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.llm import queries, vectors
-from tallymart.llm.permutation_index import Shard, build_index, nearest_pivots
+from tallymart.llm.permutation_index import PermutationIndex, Shard, build_index, nearest_pivots
 from tallymart.llm.voronoi_knn import EUCLIDEAN, INNER_PRODUCT, knn_join, plan_groups
 from tests.llm.support import table_rows, with_columns_named
 from tests.support import assert_same_rows, data_folder, rows_of
@@ -149,6 +149,17 @@ def test_a_row_that_is_a_third_of_the_table_is_spread_and_still_found(spark):
     assert rows_of(knn_join(query, data, 3, tile_rows=150)) == expected
 
 
+def test_a_stored_index_finds_the_same_rows_and_measures_its_recall(spark, tmp_path):
+    matrix = np.random.default_rng(2).normal(size=(600, 32))
+    rows, path = embeddings(spark, matrix), f"{tmp_path}/index"
+    asking, index = rows.where("vec_id % 30 = 0"), build_index(rows, pivot_count=40, prefix=6)
+    index.save(path)
+    stored, found = PermutationIndex.load(spark, path), rows_of(index.search(asking, 5, effort=1))
+    assert rows_of(stored.search(asking, 5, effort=1)) == found
+    expected = recall(found, matrix, range(0, 600, 30), 5)
+    assert expected < 1 and stored.recall(asking, 5, effort=1) == pytest.approx(expected)
+
+
 def test_the_index_on_odd_rows(spark):
     rows = odd_embeddings(spark)
     index = build_index(rows)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymart.llm import queries
-from tallymart.llm.url_filter import fit_template_tree, is_junk_page, judge_urls
+from tallymart.llm.url_filter import TemplateTree, fit_template_tree, is_junk_page, judge_urls
 from tests.llm.support import by_id, table_rows, with_columns_named
 from tests.support import rows_of
 
@@ -51,6 +51,13 @@ def test_templates_and_their_verdicts(spark, tree):
     assert judged(spark, tree, expected, "template", "verdict") == expected
 
 
+def test_a_stored_tree_judges_alike(spark, tree, tmp_path):
+    tree.save(str(tmp_path))
+    urls = ["http://a.test/tag/x", "http://a.test/news/print/5", "http://new.test" + "/d" * 9]
+    stored, columns = TemplateTree.load(spark, str(tmp_path)), ("template", "purity")
+    assert judged(spark, stored, urls, *columns) == judged(spark, tree, urls, *columns)
+
+
 def test_purity_is_smoothed_towards_the_host_and_the_whole(spark):
     rows = [*[("x://a/bad", True)] * 8, *[("x://a", False)] * 2, *[("x://b/", False)] * 10]
     tree = fit_template_tree(pages(spark, rows), F.col("bad"))
