@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymart.llm.arrays import lists_of, text_slices
@@ -42,20 +42,20 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int, text: str = "text
     of those names are replaced and all others kept. Null counts as the empty text, which has no
     tokens. Each row is counted whole and on its own, repeated or not; an empty table stays empty.
     """
-    if limit < 0:
-        raise ValueError("the token limit cannot be negative")
-    counter = _shared_counter(docs, model_path)
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in _BUDGET_COLUMNS))
-    def budget(texts: pa.Array) -> pa.Array:
-        slices = text_slices(texts, _SLICE_BYTES)
-        return pa.concat_arrays([_fit(counter.value.counts(part), limit) for part in slices])
-
-    answer = budget(text_or_empty(text))
+    answer = _budget(docs, model_path, limit, text)
     added = {name: answer[name] for name in _BUDGET_COLUMNS}
     return docs.withColumns({**added, "over_limit": answer["n_tokens"] > limit})
 
 
+def truncate(docs: DataFrame, model_path: str, limit: int, text: str = "text") -> DataFrame:
+    """Cut each text to its longest prefix that encodes to at most ``limit`` tokens.
+
+    Null stays null, and no other column changes. Other odd rows are as in :func:`count_tokens`.
+    """
+    fitting = _budget(docs, model_path, limit, text)["fit_chars"].cast("int")
+    return docs.withColumn(text, F.when(F.isnotnull(text), F.left(text_or_empty(text), fitting)))
+
+
 def prefix_token_counts(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add ``prefix_tokens``, whose element ``i`` counts the tokens of the first ``i`` characters.
 
@@ -140,6 +140,19 @@ class PrefixCounter:
         return symbols == pair
 
 
+def _budget(docs: DataFrame, model_path: str, limit: int, text: str) -> Column:
+    if limit < 0:
+        raise ValueError("the token limit cannot be negative")
+    counter = _shared_counter(docs, model_path)
+
+    @F.arrow_udf(", ".join(f"{name} long" for name in _BUDGET_COLUMNS))
+    def budget(texts: pa.Array) -> pa.Array:
+        slices = text_slices(texts, _SLICE_BYTES)
+        return pa.concat_arrays([_fit(counter.value.counts(part), limit) for part in slices])
+
+    return budget(text_or_empty(text))
+
+
 def _shared_counter(docs: DataFrame, model_path: str) -> Broadcast[PrefixCounter]:
     ship_library(docs.sparkSession)
     return docs.sparkSession.sparkContext.broadcast(PrefixCounter(Path(model_path).read_bytes()))

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymart.llm import byte_bpe, queries
-from tallymart.llm.token_counts import PrefixCounter, count_tokens, prefix_token_counts
+from tallymart.llm.token_counts import PrefixCounter, count_tokens, prefix_token_counts, truncate
 from tallymart.llm.words import WordCache, in_small_lots, tokenizer_file
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table_rows, with_columns_named
 from tests.support import rows_of
@@ -62,11 +62,13 @@ def test_every_prefix_of_random_texts_has_its_exact_count(counter, pieces, texts
 def test_the_longest_prefix_within_a_budget(spark, pieces, limit):
     texts = [*ODD_TEXTS[:-2], "the internationalization of understanding", prose(1, 60)]
     counted = by_id(count_tokens(documents(spark, texts), MODEL, limit))
+    cut = dict(truncate(documents(spark, texts), MODEL, limit).collect())
     for doc_id, text in enumerate(texts):
         counts, row = every_prefix(pieces, text or ""), counted[doc_id]
         longest = max(end for end, count in enumerate(counts) if count <= limit)
         assert (row.n_tokens, row.over_limit) == (counts[-1], counts[-1] > limit)
         assert (row.fit_chars, row.fit_tokens) == (longest, counts[longest])
+        assert cut[doc_id] == (text and text[:longest])
 
 
 def test_counts_of_long_repeated_and_unnamed_rows(spark, pieces):
