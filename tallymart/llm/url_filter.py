@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymart.llm.model_files import load_arrays, save_arrays
 from tallymart.operators.joins import join_summary
-from tallymart.session import materialize
+from tallymart.session import apply_defaults, materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -80,11 +80,12 @@ def fit_template_tree(
 
     A branch keeps its segment if it has ``min_branch`` labelled URLs, and either lies ``z_score``
     standard errors from the median sibling or has no sibling to merge with. ``smoothing`` is how
-    many pages the prior counts for. In a path of more than ``max_depth`` segments, the last level
-    is ``**`` and stands for all the rest.
+    many pages the prior counts for. The tree has at most ``max_depth`` levels, so the whole rest
+    of a deeper path is one segment of the last level, which is kept or merged like any other.
 
     A repeated row counts each time. Without labelled rows the tree is empty and blocks nothing.
     """
+    apply_defaults(labelled.sparkSession)
     host, path = host_and_path(F.col(url))
     pages = labelled.select(host, _segments(path, max_depth), bad).toDF("host", "segments", "bad")
     shapes = pages.groupBy("host", "segments").agg(
@@ -128,6 +129,7 @@ def judge_urls(
     Columns of those names are replaced and all others kept. Each row gets its own verdict,
     repeated or not; an empty table stays empty.
     """
+    apply_defaults(rows.sparkSession)
     host, path = host_and_path(F.col(url))
     urls = rows.select(F.struct("*"), host, path, _segments(path, tree.max_depth))
     urls = urls.toDF("row", "host", "path", "segments")
@@ -175,7 +177,8 @@ def is_junk_page(html: Column, min_prose: float = 0.8) -> Column:
 def _segments(path: Column, max_depth: int) -> Column:
     general = F.regexp_replace(F.regexp_replace(path, _ID, "{id}"), "[0-9]+", "{n}")
     segments = F.array_remove(F.split(general, "/"), "")
-    folded = F.array_append(F.slice(segments, 1, max_depth - 1), "**")
+    rest = F.array_join(F.slice(segments, max_depth, F.size(segments)), "/")
+    folded = F.array_append(F.slice(segments, 1, max_depth - 1), rest)
     return F.when(F.size(segments) > max_depth, folded).otherwise(segments)
 
 

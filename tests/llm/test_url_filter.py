@@ -70,6 +70,17 @@ def test_purity_is_smoothed_towards_the_host_and_the_whole(spark):
     }
 
 
+def test_paths_that_differ_only_below_the_last_level_are_told_apart(spark):
+    ends = ("news", "sport", "food", "ads")
+    rows = [(f"x://a/one/two/{end}/{n}", end == "ads") for end in ends for n in range(20)]
+    tree = fit_template_tree(pages(spark, rows), F.col("bad"), max_depth=2)
+    expected = {
+        "x://a/one/two/ads/77": ("/one/two/ads/{n}", "block"),
+        "x://a/one/two/news/77": ("/one/*", "allow"),
+    }
+    assert judged(spark, tree, expected, "template", "verdict") == expected
+
+
 def test_hosts_paths_and_the_longest_rule(spark, tree):
     expected = {
         None: ("", "", None, "allow"),
