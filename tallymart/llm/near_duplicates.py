@@ -25,7 +25,7 @@ from tallymart.llm.linking import lowest_reachable, spanning_links
 from tallymart.llm.tasks import ship_library, text_or_empty
 from tallymart.operators.joins import join_summary
 from tallymart.operators.ranking import top_k
-from tallymart.session import materialize
+from tallymart.session import apply_defaults, materialize
 
 _SLICE_BYTES = 1 << 19
 _RARE_UP_TO = 100
@@ -53,6 +53,7 @@ def near_duplicate_classes(
     ignored, and an empty table gives no rows. ``tile_bytes`` only bounds a task's memory.
     """
     ship_library(docs.sparkSession)
+    apply_defaults(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text"))
     texts = texts.toDF("doc_id", "content").where(F.isnotnull("doc_id"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("content", 256)))
