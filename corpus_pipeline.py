@@ -6,6 +6,8 @@ kept. The first three return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymart.llm.language_id import fit_language_model
@@ -13,6 +15,7 @@ from tallymart.llm.near_duplicates import drop_near_duplicates
 from tallymart.llm.queries import read_table, training_pieces
 from tallymart.llm.repeated_spans import without_repeats
 from tallymart.session import materialize
+from tallymart.sources.files import Folder, Journal
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumable(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result in ``output`` and skip the finished stages.
+
+    Every attempt writes a folder of its own, so what a failed one left behind is never read. An
+    ``output`` belongs to one corpus folder, whose documents must not change between the attempts.
+    """
+    journal = Journal(Folder(spark, output) / "_progress")
+    number, progress = journal.latest()
+    source = Folder(spark, sf_dir).absolute().path
+    if progress.setdefault("source", source) != source:
+        raise ValueError(f"{output} holds the stages of {progress['source']}")
+    finished = progress.setdefault("finished", {})
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if name not in finished:
+            attempt = f"{name}/{uuid.uuid4().hex[:16]}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{attempt}")
+            number, finished[name] = number + 1, attempt
+            journal.add(number, progress)
+        docs = spark.read.parquet(f"{output}/{finished[name]}")
+    return docs

@@ -52,6 +52,24 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, corpus, tmp_path, monkeypatch):
+    def run(source, **conditions):
+        stages = [
+            (name, lambda spark, docs, folder, kept=kept: docs.where(kept))
+            for name, kept in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_resumable(spark, str(source), f"{tmp_path}/stages")
+
+    spark.createDataFrame(corpus[:5], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    failing = "if(doc_id = 2, raise_error('power cut'), true)"
+    with pytest.raises(Exception, match="power cut"):
+        run(tmp_path, first="doc_id > 0", second=failing)
+    assert rows_of(run(tmp_path, first=failing, second="doc_id < 3"), "doc_id") == [(1,), (2,)]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        run(tmp_path / "other")
+
+
 def test_a_report_from_the_command_line(spark, corpus, tmp_path):
     spark.createDataFrame(corpus, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     main(["token_budgets", str(tmp_path), f"{tmp_path}/out"])
