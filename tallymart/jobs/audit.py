@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymart.functions.money import TOTAL, total_or_zero
-from tallymart.jobs.load import loaded_star, require_star
+from tallymart.jobs.load import loaded_star
 from tallymart.jobs.views import LAYER, publish_views
 from tallymart.operators.constraints import require_none
 from tallymart.operators.joins import join_summary, union_all
@@ -17,6 +17,7 @@ from tallymart.plans.marketplace import ExtractMarketplace
 from tallymart.plans.transactions import ORDER, fits_calendar
 from tallymart.schema.tables import CUSTOMER, FACT, PRODUCT, SELLER, Dimension
 from tallymart.sources.landing import Landing
+from tallymart.sources.readiness import require_star
 from tallymart.sources.warehouse import Warehouse
 
 INCLUDED = "included"

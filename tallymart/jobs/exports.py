@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.jobs.load import loaded_star, require_star
+from tallymart.jobs.load import loaded_star
 from tallymart.schema.tables import FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, Table
+from tallymart.sources.readiness import require_star
 from tallymart.sources.warehouse import Warehouse
 
 # For each fact key, the attributes that the flat dataset takes from its dimension: name, source.

@@ -13,7 +13,7 @@ from tallymart.jobs.dimensions import load_dimension, load_fixed_dimensions, rep
 from tallymart.jobs.exports import FLAT_SALES, with_flat_attributes
 from tallymart.jobs.fact import SALE_KEY, rebuild_fact, refresh_stale_orders, validated
 from tallymart.jobs.intake import report_flaws, without_ragged
-from tallymart.jobs.load import loaded_star, require_star
+from tallymart.jobs.load import loaded_star
 from tallymart.jobs.merges import add_postal_areas, measured_since, merge_changes
 from tallymart.jobs.staging import stage
 from tallymart.operators.changes import latest_changes, newer_changes
@@ -39,6 +39,7 @@ from tallymart.schema.tables import (
 )
 from tallymart.session import cached, materialized, run_together
 from tallymart.sources.landing import Landing
+from tallymart.sources.readiness import require_star
 from tallymart.sources.warehouse import Warehouse
 
 REJECTED_ORDER_CHANGES = quarantine("order_updates", ORDER_UPDATES.columns, ORDER_UPDATES.key)

@@ -23,13 +23,19 @@ from tallymart.schema import tables
 from tallymart.schema.tables import UNKNOWN_KEY, Dimension, StagingTable
 from tallymart.sources.files import Folder
 from tallymart.sources.landing import Landing
+from tallymart.sources.readiness import require_star
 from tallymart.sources.warehouse import Warehouse
 
 
 def open_marketplace(spark: SparkSession, folder: str) -> Marketplace:
-    """Open a loaded warehouse or a folder of extracts, whichever ``folder`` is."""
+    """Open a loaded warehouse or a folder of extracts, whichever ``folder`` is.
+
+    A warehouse whose load is unfinished is refused: its fact may not fit its dimensions' keys.
+    """
     if (Folder(spark, folder) / tables.FACT.layer).exists():
-        return StoredMarketplace(Warehouse(spark, folder))
+        warehouse = Warehouse(spark, folder)
+        require_star(warehouse)
+        return StoredMarketplace(warehouse)
     return ExtractMarketplace(Landing(spark, folder))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymart.functions.dates import month_key
 from tallymart.functions.money import TOTAL
 from tallymart.jobs.fact import months_of, refresh_orders, start_empty_fact
-from tallymart.jobs.load import has_star, load_fact_inputs
+from tallymart.jobs.load import load_fact_inputs
 from tallymart.plans.marketplace import ExtractMarketplace
 from tallymart.plans.transactions import ORDER, typed_items
 from tallymart.schema.extracts import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -24,6 +24,7 @@ from tallymart.schema.tables import (
 )
 from tallymart.session import cached, run_together
 from tallymart.sources.landing import Landing
+from tallymart.sources.readiness import has_star
 from tallymart.sources.warehouse import Warehouse
 from tallymart.streaming.runner import add_to_totals, start
 

@@ -6,12 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallymart import reports
 from tallymart.jobs import audit, dimensions, exports, fact, load, staging, views
 from tallymart.operators.constraints import ConstraintViolation
 from tallymart.plans.dimensions import with_plain_coordinates
 from tallymart.schema import extracts, tables
 from tallymart.schema.tables import FACT
 from tallymart.sources.landing import Landing
+from tallymart.sources.readiness import UnfinishedLoad
 from tallymart.sources.warehouse import Warehouse
 from tests.odd_rows import ODD_ROWS, items, order
 from tests.support import (
@@ -53,8 +55,10 @@ def test_a_reset_leaves_only_the_fixed_and_the_unknown_members(spark, odd, wareh
     assert_matches_sql(members, odd, JOBS, "fixed_members")
     counts = dict(load.table_counts(warehouse, load.LOADED_TABLES).collect())
     assert list(map(counts.get, (table.name for table in load.LOADED_TABLES))) == [1] * 4 + [0] * 5
-    with pytest.raises(load.UnfinishedLoad):
+    with pytest.raises(UnfinishedLoad):
         exports.star_join_export(spark, odd, warehouse.root.path)
+    with pytest.raises(UnfinishedLoad):
+        reports.revenue_by_category(spark, warehouse.root.path)
 
 
 @pytest.mark.parametrize(
@@ -230,8 +234,10 @@ def test_a_failed_load_leaves_the_earlier_star_readable(spark, odd, warehouse, m
 def test_a_load_that_stops_while_publishing_is_refused_until_resumed(spark, odd, warehouse):
     with power_cut("dw/fato_vendas"):
         load.load_warehouse(Landing(spark, odd), warehouse)
-    with pytest.raises(load.UnfinishedLoad):
+    with pytest.raises(UnfinishedLoad):
         exports.export_flat_sales(warehouse)
+    with pytest.raises(UnfinishedLoad):
+        reports.revenue_by_category(spark, warehouse.root.path)
     load.load_warehouse(Landing(spark, odd), warehouse, resume=True)
     flat = exports.star_join_export(spark, odd, warehouse.root.path)
     assert_matches_sql(flat, odd, JOBS, "star_join_export")
