@@ -18,10 +18,10 @@ from tallymart.jobs.merges import add_postal_areas, measured_since, merge_change
 from tallymart.jobs.staging import stage
 from tallymart.operators.changes import latest_changes, newer_changes
 from tallymart.operators.constraints import accepted, rejected, screen
-from tallymart.operators.joins import join_summary, union_all
-from tallymart.plans.fact import key_map
+from tallymart.operators.joins import join_summary, sieved, union_all
+from tallymart.plans.fact import ReadDimension, key_map
 from tallymart.plans.marketplace import StoredMarketplace
-from tallymart.plans.transactions import ORDER
+from tallymart.plans.transactions import ORDER, typed_items, typed_orders
 from tallymart.schema.extracts import GEOLOCATION, ORDER_UPDATES, Extract
 from tallymart.schema.tables import (
     CUSTOMER,
@@ -30,6 +30,7 @@ from tallymart.schema.tables import (
     GEOGRAPHY_KEY,
     PRODUCT,
     SELLER,
+    STAGED_ITEMS,
     STAGED_ORDERS,
     STAGING,
     STALE_ORDERS,
@@ -84,20 +85,28 @@ def rekey_facts(warehouse: Warehouse) -> None:
 
     A repaired customer or seller brings its geography key along. Nothing else changes.
     """
-    market = StoredMarketplace(warehouse)
     is_waiting = F.least(*[dimension.surrogate_key for dimension in FED_DIMENSIONS]) == UNKNOWN_KEY
-    with materialized(market.keyed_sales().where(is_waiting)) as waiting:
-        item_ids = market.items().select(*FACT.key, PRODUCT.natural_key, SELLER.natural_key)
-        buyers = market.orders().select(ORDER, CUSTOMER.natural_key)
-        named = waiting.join(item_ids, list(FACT.key)).join(_among(buyers, waiting, ORDER), ORDER)
-        with materialized(named) as named:
+    with materialized(warehouse.read(FACT).where(is_waiting)) as waiting:
+        staged = partial(warehouse.read, near=waiting.select(F.col(ORDER).alias("order_id")))
+        items = typed_items(staged(STAGED_ITEMS))
+        item_ids = items.select(*FACT.key, PRODUCT.natural_key, SELLER.natural_key)
+        buyers = typed_orders(staged(STAGED_ORDERS)).select(ORDER, CUSTOMER.natural_key)
+        with materialized(waiting.join(item_ids, list(FACT.key)).join(buyers, ORDER)) as named:
             rows = named.withColumn("repaired", F.lit(False))
             for dimension in FED_DIMENSIONS:
-                keys = _among(key_map(dimension, market.dimension), named, dimension.natural_key)
+                keys = key_map(dimension, _members_named_by(warehouse, named))
                 rows = _with_arrived_keys(rows, keys)
             _store_repairs(warehouse, rows.where("repaired"))
 
 
+def _members_named_by(warehouse: Warehouse, rows: DataFrame) -> ReadDimension:
+    def read(dimension: Dimension) -> DataFrame:
+        ids = rows.select(dimension.natural_key) if dimension in FED_DIMENSIONS else None
+        return warehouse.read(dimension, near=ids)
+
+    return read
+
+
 def _with_arrived_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     natural, *names = keys.columns
     arrived = (F.col(names[0]) == UNKNOWN_KEY) & (F.col("found")[names[0]] != UNKNOWN_KEY)
@@ -125,12 +134,17 @@ def relocate_facts(warehouse: Warehouse) -> None:
     with materialized(union_all(map(misplaced, GEOGRAPHY_KEY))) as moves:
         if moves.isEmpty():
             return
-        rows = market.keyed_sales().withColumn("moved", F.lit(False))
+        moves_of, concerned, others = {}, [], market.keyed_sales()
         for dimension, area in GEOGRAPHY_KEY.items():
             own = moves.where(F.col("column") == area).drop("column")
-            key = dimension.surrogate_key
+            moves_of[dimension] = own.toDF(dimension.surrogate_key, "current")
+            movers = moves_of[dimension].drop("current")
+            concerned.append(sieved(others, movers))
+            others = sieved(others, movers, passing=False)
+        rows = union_all(concerned).withColumn("moved", F.lit(False))
+        for dimension, area in GEOGRAPHY_KEY.items():
             rows = (
-                rows.join(own.toDF(key, "current"), key, "left")
+                rows.join(moves_of[dimension], dimension.surrogate_key, "left")
                 .withColumn("moved", F.col("moved") | F.isnotnull("current"))
                 .withColumn(area, F.coalesce("current", area))
                 .drop("current")
@@ -142,8 +156,8 @@ def _store_repairs(warehouse: Warehouse, facts: DataFrame) -> None:
     with materialized(facts.select(*FACT.columns)) as repaired:
 
         def members_in_use(dimension: Dimension) -> DataFrame:
-            rows, key = warehouse.read(dimension), dimension.surrogate_key
-            return _among(rows, repaired, key) if dimension in FED_DIMENSIONS else rows
+            keys = repaired.select(dimension.surrogate_key) if dimension in FED_DIMENSIONS else None
+            return warehouse.read(dimension, near=keys)
 
         if not repaired.isEmpty():
             warehouse.upsert(FACT, validated(repaired, members_in_use))
@@ -151,7 +165,7 @@ def _store_repairs(warehouse: Warehouse, facts: DataFrame) -> None:
 
 def _among(table: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """Cut a table down to the keys of a few rows, so that it is scanned but not shuffled."""
-    return table.join(few.select(key), key, "left_semi")
+    return sieved(table, few.select(key)).join(few.select(key), key, "left_semi")
 
 
 def merge_member_feeds(landing: Landing, warehouse: Warehouse) -> None:
@@ -175,9 +189,10 @@ def refresh_warehouse(landing: Landing, warehouse: Warehouse) -> None:
         lambda: merge_member_feeds(landing, warehouse),
         lambda: apply_order_changes(warehouse, _readable_rows(landing, warehouse, ORDER_UPDATES)),
     )
-    refresh_stale_orders(warehouse)
-    rekey_facts(warehouse)
+    # Any order gives the same fact. The step that reads most of it goes before the others patch it.
     relocate_facts(warehouse)
+    rekey_facts(warehouse)
+    refresh_stale_orders(warehouse)
 
 
 def _readable_rows(landing: Landing, warehouse: Warehouse, extract: Extract) -> DataFrame:
@@ -205,25 +220,26 @@ def refreshed_sales(
                 partial(load_fixed_dimensions, draft),
             )
             rebuild_fact(draft)
-    before = warehouse.read(FACT).select(*FACT.key, F.struct(*FACT.columns).alias("before"))
+    earlier = warehouse.version(FACT)
     refresh_warehouse(landing, warehouse)
 
     change_type = (
         F.when(F.isnull("before"), "inserted")
-        .when(F.struct(*FACT.columns).eqNullSafe(F.col("before")), "unchanged")
+        .when(F.col("after").eqNullSafe(F.col("before")), "unchanged")
         .otherwise("updated")
     )
     attributes = [name for name in FLAT_SALES.columns if name not in FACT.columns]
     measures = [c for c in FACT.columns if not c.startswith("sk_") and c not in FACT.key]
-    compared = warehouse.read(FACT).join(before, list(FACT.key), "left")
-    return with_flat_attributes(warehouse, compared).select(
+    compared = warehouse.compare(FACT, earlier, [c for c in FACT.columns if c not in FACT.key])
+    facts = compared.where(F.isnotnull("after")).select(
         *FACT.key,
+        "after.*",
         change_type.alias("change_type"),
-        *attributes,
-        *measures,
-        SALE_KEY,
         F.col("before")[SALE_KEY].alias("previous_sk"),
     )
+    return with_flat_attributes(warehouse, facts).select(
+        *FACT.key, "change_type", *attributes, *measures, SALE_KEY, "previous_sk"
+    )
 
 
 def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -244,29 +260,33 @@ def refresh_fact_incremental(
     """Apply the order feed to the fact and show, item by item, what that changed."""
     warehouse = loaded_star(spark, folder, target)
     changes = Landing(spark, folder).read(ORDER_UPDATES)
-    before = warehouse.read(FACT).select(*FACT.key, F.col(SALE_KEY).alias("previous_sk"))
+    earlier = warehouse.version(FACT)
     apply_order_changes(warehouse, changes)
     refresh_stale_orders(warehouse)
 
     changed = changes.selectExpr(f"order_id AS {ORDER}", "true AS changed").distinct()
-    items = warehouse.read(FACT).join(before, list(FACT.key), "full")
-    change_type = (
-        F.when(F.isnull("previous_sk"), "inserted")
-        .when(F.isnull(SALE_KEY), "deleted")
-        .when(F.col("changed"), "refreshed")
-        .otherwise("untouched")
-    )
-    return join_summary(items, changed, [ORDER], "left").select(
-        *FACT.key,
-        change_type.alias("change_type"),
+    shown = (
         "sk_data_compra",
         "sk_data_entrega",
         "sk_status_pedido",
         "dias_entrega_real",
         "flag_entrega_atrasada",
         SALE_KEY,
-        "previous_sk",
     )
+    items = warehouse.compare(FACT, earlier, shown).select(
+        *FACT.key, "after.*", F.col("before")[SALE_KEY].alias("previous_sk")
+    )
+    ids = changes.select(F.col("order_id").alias(ORDER))
+    marked = join_summary(sieved(items, ids), changed, [ORDER], "left").unionByName(
+        sieved(items, ids, passing=False), allowMissingColumns=True
+    )
+    change_type = (
+        F.when(F.isnull("previous_sk"), "inserted")
+        .when(F.isnull(SALE_KEY), "deleted")
+        .when(F.col("changed"), "refreshed")
+        .otherwise("untouched")
+    )
+    return marked.select(*FACT.key, change_type.alias("change_type"), *shown, "previous_sk")
 
 
 def rekey_late_members(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymart.operators.joins import sieved
+
 
 def latest_changes(changes: DataFrame, key: str) -> DataFrame:
     """Keep each key's latest change: the greatest ``changed_at``, then ``update_id``.
@@ -27,10 +29,10 @@ def newer_changes(
     """Drop the changes that are not newer than what ``stored`` already took for their key.
 
     The ``carry`` columns of the stored row are added, null for new keys. The stored table is first
-    cut down to the changed keys, so a small batch does not make it shuffle.
+    sieved for the changed keys, so it is not shuffled whole.
     """
     version = F.struct("last_changed_at", "last_update_id")
-    current = stored.join(latest.select(key), key, "left_semi")
+    current = sieved(stored, latest.select(key))
     joined = latest.join(current.select(key, version.alias("_stored"), *carry), key, "left")
     is_newer = F.col("_stored.last_update_id").isNull() | (version > F.col("_stored"))
     return joined.where(is_newer).drop("_stored")

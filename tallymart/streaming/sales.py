@@ -10,6 +10,7 @@ from tallymart.functions.dates import month_key
 from tallymart.functions.money import TOTAL
 from tallymart.jobs.fact import months_of, refresh_orders, start_empty_fact
 from tallymart.jobs.load import load_fact_inputs
+from tallymart.operators.constraints import without_copies
 from tallymart.plans.marketplace import ExtractMarketplace
 from tallymart.plans.transactions import ORDER, typed_items
 from tallymart.schema.extracts import ORDER_ITEMS, ORDERS, PRODUCTS
@@ -71,7 +72,7 @@ def start_fact_upsert(
         start_empty_fact(warehouse)
 
     def apply(items: DataFrame, _: int) -> None:
-        warehouse.append_new(STAGED_ITEMS, items.distinct())
+        warehouse.append_new(STAGED_ITEMS, without_copies(items))
         order_ids = items.select("order_id")
         refresh_orders(warehouse, order_ids, months_of(warehouse, order_ids))
 
