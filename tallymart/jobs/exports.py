@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymart.functions.text import POSTAL_DIGITS
+from tallymart.jobs.fact import small_dimensions
 from tallymart.jobs.load import loaded_star
-from tallymart.schema.tables import FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, GEOGRAPHY, Table
+from tallymart.schema.tables import CUSTOMER, FACT, FIXED_DIMENSIONS, FOREIGN_KEYS, Table
 from tallymart.sources.readiness import require_star
 from tallymart.sources.warehouse import Warehouse
 
@@ -37,22 +37,22 @@ FLAT_SALES = Table(
 
 # The keys whose dimensions grow with the sales, from the fewest members to the most.
 _GROWING = ("sk_vendedor", "sk_produto", "sk_cliente")
-# Room for every postal prefix, with and without its leading zeros.
-_MAX_BROADCAST_AREAS = 2 * 10**POSTAL_DIGITS
 
 
 def with_flat_attributes(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Follow the nine keys of some facts to the attributes in their dimensions.
 
-    The joins that may shuffle come first, while the rows are still narrow.
+    The joins that may shuffle come first, while the rows are still narrow. The one with the
+    customers sorts, which brings an order's items together so that they take less room in a file.
     """
-    small = set(FIXED_DIMENSIONS)
-    if warehouse.read(GEOGRAPHY).count() <= _MAX_BROADCAST_AREAS:
-        small.add(GEOGRAPHY)
-    for key in dict.fromkeys([*_GROWING, *FLAT_ATTRIBUTES]):
+    small = {*FIXED_DIMENSIONS, *small_dimensions(warehouse)}
+    keys = dict.fromkeys([*_GROWING, *FLAT_ATTRIBUTES])
+    for key in sorted(keys, key=lambda name: FOREIGN_KEYS[name] in small):
         dimension, attributes = FOREIGN_KEYS[key], FLAT_ATTRIBUTES[key]
         role = warehouse.read(dimension).select(dimension.surrogate_key, *attributes.values())
         role = role.toDF(key, *attributes)
+        if dimension is CUSTOMER:
+            role = role.hint("merge")
         rows = rows.join(F.broadcast(role) if dimension in small else role, key)
     return rows
 

@@ -22,7 +22,7 @@ from tallymart.operators.constraints import (
     require_types,
     screen,
 )
-from tallymart.operators.joins import join_summary, union_all
+from tallymart.operators.joins import MAX_BROADCAST_ROWS, join_summary, union_all
 from tallymart.operators.keys import highest_key, number_rows
 from tallymart.plans.dimensions import with_unknown_member
 from tallymart.plans.fact import ReadDimension, dimension_keys, fact_candidates, fact_rules
@@ -86,8 +86,8 @@ def rebuild_fact(warehouse: Warehouse, strict: bool = False, cluster_by: str | N
         def store_candidates() -> DataFrame:
             """Each check below then reads only the columns that it needs."""
             sources = market.items(), market.orders(), market.payments(), market.reviews()
-            candidates = screen(fact_candidates(*sources, market.dimension), fact_rules())
-            return scratch.enter_context(materialized(candidates))
+            candidates = fact_candidates(*sources, market.dimension, small_dimensions(warehouse))
+            return scratch.enter_context(materialized(screen(candidates, fact_rules())))
 
         def report_malformed() -> None:
             malformed = (
@@ -143,9 +143,11 @@ def refresh_orders(
         orders, old = (join_summary(rows, affected, [ORDER], "left_semi") for rows in (orders, old))
         highest = notes.get("highest_key") or highest_key(warehouse.read(FACT), SALE_KEY)
         with cached(orders), cached(old):
-            _, old_count = run_together(warehouse.spark, orders.count, old.count)
+            _, old_count, small = run_together(
+                warehouse.spark, orders.count, old.count, partial(small_dimensions, warehouse)
+            )
             read = _own_customers(warehouse, orders)
-            candidates = fact_candidates(items, orders, payments, reviews, read)
+            candidates = fact_candidates(items, orders, payments, reviews, read, small)
             if old_count:
                 old_keys = old.select(*FACT.key, SALE_KEY)
                 candidates = candidates.join(old_keys, list(FACT.key), "left")
@@ -193,6 +195,16 @@ def start_empty_fact(warehouse: Warehouse) -> None:
     warehouse.clear(FACT, {"orders": _orders_generation(warehouse)})
 
 
+def small_dimensions(warehouse: Warehouse) -> set[tables.Dimension]:
+    """The dimensions whose members many sales share, where counted as few enough to broadcast.
+
+    Spark goes by the size of the dimension alone, and would sooner shuffle all the sales.
+    """
+    shared = tables.SELLER, tables.PRODUCT, tables.GEOGRAPHY
+    counts = run_together(warehouse.spark, *[partial(warehouse.stored_rows, d) for d in shared])
+    return {dimension for dimension, count in zip(shared, counts) if count <= MAX_BROADCAST_ROWS}
+
+
 def _orders_generation(warehouse: Warehouse) -> str | None:
     return warehouse.notes(STAGED_ORDERS).get("generation")
 

@@ -11,14 +11,20 @@ from pyspark.sql import functions as F
 from tallymart.functions.dates import month_key
 from tallymart.jobs.dimensions import load_dimension, load_fixed_dimensions, replace_dimension
 from tallymart.jobs.exports import FLAT_SALES, with_flat_attributes
-from tallymart.jobs.fact import SALE_KEY, rebuild_fact, refresh_stale_orders, validated
+from tallymart.jobs.fact import (
+    SALE_KEY,
+    rebuild_fact,
+    refresh_stale_orders,
+    small_dimensions,
+    validated,
+)
 from tallymart.jobs.intake import report_flaws, without_ragged
 from tallymart.jobs.load import loaded_star
 from tallymart.jobs.merges import add_postal_areas, measured_since, merge_changes
 from tallymart.jobs.staging import stage
 from tallymart.operators.changes import latest_changes, newer_changes
 from tallymart.operators.constraints import accepted, rejected, screen
-from tallymart.operators.joins import join_summary, sieved, union_all
+from tallymart.operators.joins import MAX_BROADCAST_ROWS, join_summary, sieved, union_all
 from tallymart.plans.fact import ReadDimension, key_map
 from tallymart.plans.marketplace import StoredMarketplace
 from tallymart.plans.transactions import ORDER, typed_items, typed_orders
@@ -48,6 +54,11 @@ REJECTED_ORDER_CHANGES = quarantine("order_updates", ORDER_UPDATES.columns, ORDE
 # The dimensions that have a change feed, and so can gain a member after its sales were loaded.
 FED_DIMENSIONS = (CUSTOMER, SELLER, PRODUCT)
 
+# A move is two numbers, a third of the size of a member.
+MAX_BROADCAST_MOVES = 3 * MAX_BROADCAST_ROWS
+# So few repaired facts are always gathered by month, as they would otherwise make many tiny files.
+FEW_REPAIRS = 100_000
+
 
 def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Upsert a batch of the order feed into the staged orders.
@@ -86,9 +97,9 @@ def rekey_facts(warehouse: Warehouse) -> None:
     A repaired customer or seller brings its geography key along. Nothing else changes.
     """
     is_waiting = F.least(*[dimension.surrogate_key for dimension in FED_DIMENSIONS]) == UNKNOWN_KEY
-    with materialized(warehouse.read(FACT).where(is_waiting)) as waiting:
+    with materialized(warehouse.read_where(FACT, is_waiting)) as waiting:
         staged = partial(warehouse.read, near=waiting.select(F.col(ORDER).alias("order_id")))
-        items = typed_items(staged(STAGED_ITEMS))
+        items = sieved(typed_items(staged(STAGED_ITEMS)), waiting.select(*FACT.key))
         item_ids = items.select(*FACT.key, PRODUCT.natural_key, SELLER.natural_key)
         buyers = typed_orders(staged(STAGED_ORDERS)).select(ORDER, CUSTOMER.natural_key)
         with materialized(waiting.join(item_ids, list(FACT.key)).join(buyers, ORDER)) as named:
@@ -120,28 +131,32 @@ def _with_arrived_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def relocate_facts(warehouse: Warehouse) -> None:
     """Give facts the current geography of members that moved, or whose prefix has arrived."""
-    market = StoredMarketplace(warehouse)
+    market, small = StoredMarketplace(warehouse), small_dimensions(warehouse)
 
     def misplaced(dimension: Dimension) -> DataFrame:
         key, area = dimension.surrogate_key, GEOGRAPHY_KEY[dimension]
         changed = warehouse.read(dimension, hidden=True).where(F.isnotnull("last_update_id"))
         placed = market.keyed_sales().select(key, F.col(area).alias("stored"))
         in_doubt = _among(placed, changed, key).union(placed.where(F.col("stored") == UNKNOWN_KEY))
-        compared = key_map(dimension, market.dimension).join(in_doubt.distinct(), key)
+        compared = key_map(dimension, market.dimension, small).join(in_doubt.distinct(), key)
         moves = compared.where(F.col(area) != F.col("stored")).select(F.lit(area), key, area)
         return moves.toDF("column", "member", "current").distinct()
 
     with materialized(union_all(map(misplaced, GEOGRAPHY_KEY))) as moves:
-        if moves.isEmpty():
+        if not (count := moves.count()):
             return
+        # Facts that meet broadcast moves stay grouped by month, as they were read.
+        in_place = count <= MAX_BROADCAST_MOVES
         moves_of, concerned, others = {}, [], market.keyed_sales()
         for dimension, area in GEOGRAPHY_KEY.items():
             own = moves.where(F.col("column") == area).drop("column")
-            moves_of[dimension] = own.toDF(dimension.surrogate_key, "current")
-            movers = moves_of[dimension].drop("current")
+            own = own.toDF(dimension.surrogate_key, "current")
+            moves_of[dimension] = F.broadcast(own) if in_place else own
+            movers = own.drop("current")
             concerned.append(sieved(others, movers))
             others = sieved(others, movers, passing=False)
-        rows = union_all(concerned).withColumn("moved", F.lit(False))
+        rows = market.keyed_sales() if in_place else union_all(concerned)
+        rows = rows.withColumn("moved", F.lit(False))
         for dimension, area in GEOGRAPHY_KEY.items():
             rows = (
                 rows.join(moves_of[dimension], dimension.surrogate_key, "left")
@@ -149,18 +164,19 @@ def relocate_facts(warehouse: Warehouse) -> None:
                 .withColumn(area, F.coalesce("current", area))
                 .drop("current")
             )
-        _store_repairs(warehouse, rows.where("moved"))
+        _store_repairs(warehouse, rows.where("moved"), arranged=in_place)
 
 
-def _store_repairs(warehouse: Warehouse, facts: DataFrame) -> None:
+def _store_repairs(warehouse: Warehouse, facts: DataFrame, arranged: bool = False) -> None:
     with materialized(facts.select(*FACT.columns)) as repaired:
 
         def members_in_use(dimension: Dimension) -> DataFrame:
             keys = repaired.select(dimension.surrogate_key) if dimension in FED_DIMENSIONS else None
             return warehouse.read(dimension, near=keys)
 
-        if not repaired.isEmpty():
-            warehouse.upsert(FACT, validated(repaired, members_in_use))
+        if count := repaired.count():
+            checked = validated(repaired, members_in_use)
+            warehouse.upsert(FACT, checked, arranged=arranged and count > FEW_REPAIRS)
 
 
 def _among(table: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Loads and refreshes spare rows needless work, without changing any result."""
 
+import re
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallymart import streaming
 from tallymart.functions.money import pro_rata
-from tallymart.jobs import fact, incremental
+from tallymart.jobs import exports, fact, incremental
 from tallymart.operators import changes, constraints, joins
-from tallymart.schema.tables import FACT, Partition, Table
+from tallymart.schema.tables import FACT, GEOGRAPHY_KEY, Partition, Table
+from tallymart.session import materialized
 from tallymart.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of, settings
 
@@ -131,3 +133,60 @@ def test_only_items_of_changed_orders_are_joined_to_the_changes(spark, odd, ware
     changed = incremental.refresh_fact_incremental(spark, odd, warehouse.root.path)
     assert_matches_sql(changed, odd, JOBS, "refresh_fact_incremental")
     assert joined == {"split", "thirds", "orphan", "free"}
+
+
+@pytest.fixture
+def shuffle_keys(capsys):
+    def of(frame):
+        frame.explain()
+        return set(re.findall(r"Exchange hashpartitioning\((\w+)#", capsys.readouterr().out))
+
+    return of
+
+
+@pytest.mark.parametrize("fit", [True, False])
+def test_sales_are_shuffled_only_for_many_members(spark, warehouse, monkeypatch, shuffle_keys, fit):
+    shuffled, facts = set(), rows_of(warehouse.read(FACT))
+
+    def watched(rows):
+        shuffled.update(shuffle_keys(rows))
+        return materialized(rows)
+
+    monkeypatch.setattr(fact, "materialized", watched)
+    if not fit:
+        monkeypatch.setattr(fact, "MAX_BROADCAST_ROWS", 1)
+    with settings(spark, NO_BROADCAST):
+        fact.rebuild_fact(warehouse)
+        flat = exports.with_flat_attributes(warehouse, warehouse.read(FACT))
+        shuffled.update(shuffle_keys(flat))
+        assert flat.count() == len(facts)
+    lookups = {"nk_seller_id", "nk_product_id", "sk_vendedor", "sk_produto"}
+    assert shuffled & lookups == (set() if fit else lookups)
+    assert rows_of(warehouse.read(FACT)) == facts
+
+
+@pytest.mark.parametrize("fit", [True, False])
+def test_facts_are_relocated_in_place_if_the_moves_fit(spark, warehouse, monkeypatch, fit):
+    right = warehouse.read(FACT)
+    warehouse.replace(FACT, right.withColumns(dict.fromkeys(GEOGRAPHY_KEY.values(), F.lit(-1))))
+    upsert, kept_in_place = warehouse.upsert, []
+
+    def watched(table, rows, arranged=False):
+        kept_in_place.append(arranged)
+        upsert(table, rows, arranged=arranged)
+
+    monkeypatch.setattr(warehouse, "upsert", watched)
+    monkeypatch.setattr(incremental, "FEW_REPAIRS", 0)
+    if not fit:
+        monkeypatch.setattr(incremental, "MAX_BROADCAST_MOVES", 0)
+    incremental.relocate_facts(warehouse)
+    assert kept_in_place == [fit]
+    assert rows_of(warehouse.read(FACT)) == rows_of(right)
+
+
+def test_a_filtered_read_follows_patches_into_and_out_of_its_condition(spark, new_warehouse):
+    stock = spark.range(6).selectExpr("id", "1 AS shelf", "int(id % 2) AS units")
+    new_warehouse.replace(STOCK, stock)
+    swapped = stock.where("id < 2").withColumn("units", 1 - F.col("units"))
+    new_warehouse.upsert(STOCK, swapped, removing=stock.where("id = 2").drop("units"))
+    assert rows_of(new_warehouse.read_where(STOCK, F.col("units") == 0), "id") == [(1,), (4,)]
