@@ -133,21 +133,23 @@ def refresh_orders(
         # Counting fills the cache, which tells the planner whether the ids can be broadcast.
         if affected.count() == 0:
             return
-        # What these three still hold of other orders is dropped where they meet the exact orders.
+        # What these four still hold of other orders is dropped where they meet the exact ids.
         staged = partial(warehouse.read, near=affected.toDF("order_id"))
         items = typed_items(staged(tables.STAGED_ITEMS))
         payments = typed_payments(staged(tables.STAGED_PAYMENTS))
         reviews = typed_reviews(staged(tables.STAGED_REVIEWS))
         orders = typed_orders(staged(STAGED_ORDERS, months))
+        needed = {*FACT.columns, CUSTOMER.natural_key, tables.ORDER_STATUS.natural_key}
+        orders = orders.select(*[name for name in orders.columns if name in needed])
         old = warehouse.read(FACT, months, near=affected)
-        orders, old = (join_summary(rows, affected, [ORDER], "left_semi") for rows in (orders, old))
+        old = join_summary(old, affected, [ORDER], "left_semi")
         highest = notes.get("highest_key") or highest_key(warehouse.read(FACT), SALE_KEY)
         with cached(orders), cached(old):
             _, old_count, small = run_together(
                 warehouse.spark, orders.count, old.count, partial(small_dimensions, warehouse)
             )
             read = _own_customers(warehouse, orders)
-            candidates = fact_candidates(items, orders, payments, reviews, read, small)
+            candidates = fact_candidates(items, orders, payments, reviews, read, small, affected)
             if old_count:
                 old_keys = old.select(*FACT.key, SALE_KEY)
                 candidates = candidates.join(old_keys, list(FACT.key), "left")

@@ -13,6 +13,7 @@ from tallymart.jobs import exports, fact, incremental
 from tallymart.operators import changes, constraints, joins
 from tallymart.schema.tables import FACT, GEOGRAPHY_KEY, Partition, Table
 from tallymart.session import materialized
+from tallymart.sources.files import Folder
 from tallymart.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, rows_of, settings
 
@@ -190,3 +191,24 @@ def test_a_filtered_read_follows_patches_into_and_out_of_its_condition(spark, ne
     swapped = stock.where("id < 2").withColumn("units", 1 - F.col("units"))
     new_warehouse.upsert(STOCK, swapped, removing=stock.where("id = 2").drop("units"))
     assert rows_of(new_warehouse.read_where(STOCK, F.col("units") == 0), "id") == [(1,), (4,)]
+
+
+def test_orders_are_not_shuffled_just_to_pick_those_of_a_batch(spark, warehouse, monkeypatch):
+    def join_summary(rows, *arguments):
+        assert "nk_customer_id" not in rows.columns
+        return joins.join_summary(rows, *arguments)
+
+    wanted = rows_of(warehouse.read(FACT).where("nk_order_id = 'thirds'").drop("sk_venda"))
+    monkeypatch.setattr(fact, "join_summary", join_summary)
+    # A full sieve lets every order through.
+    monkeypatch.setattr("tallymart.sources.warehouse.sieved", lambda rows, _: rows)
+    fact.start_empty_fact(warehouse)
+    fact.refresh_orders(warehouse, spark.sql("VALUES ('thirds'), ('thirds'), (NULL)"))
+    assert wanted and rows_of(warehouse.read(FACT).drop("sk_venda")) == wanted
+
+
+def test_a_working_copy_takes_less_room_than_its_ids(spark):
+    ids = spark.range(50000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    with materialized(ids) as copy:
+        [(_, size, _)] = Folder(spark, copy.inputFiles()[0]).data_files()
+    assert size < 0.7 * 32 * 50000
