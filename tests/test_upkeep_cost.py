@@ -212,3 +212,20 @@ def test_a_working_copy_takes_less_room_than_its_ids(spark):
     with materialized(ids) as copy:
         [(_, size, _)] = Folder(spark, copy.inputFiles()[0]).data_files()
     assert size < 0.7 * 32 * 50000
+
+
+def test_only_keys_outside_a_gapless_range_are_grouped(spark, monkeypatch):
+    as_words, grouped = constraints._as_words, []
+
+    def watched(keys):
+        grouped.append(keys.dropna().count())
+        return as_words(keys)
+
+    monkeypatch.setattr(constraints, "_as_words", watched)
+    members = spark.range(-1, 201).where("id != 0")
+    assert not constraints.has_orphans(members, {"id": members})
+    assert grouped == [201, 1]
+    for key in (-2, 0, 201):
+        assert constraints.has_orphans(spark.range(key, key + 1), {"id": members})
+    # Neither a repeated key nor a zero makes up for a gap.
+    assert constraints.has_orphans(spark.range(2, 3), {"id": spark.sql("VALUES 0, 1, 1, 3")})
