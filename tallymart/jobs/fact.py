@@ -241,6 +241,9 @@ def _update_facts(warehouse: Warehouse, old: DataFrame, rebuilt: DataFrame, high
 
 
 def _update_rejected(warehouse: Warehouse, affected: DataFrame, rebuilt: DataFrame) -> None:
+    if not warehouse.has_data(REJECTED_SALES):
+        warehouse.append(REJECTED_SALES, rebuilt)
+        return
     old = join_summary(warehouse.read(REJECTED_SALES), affected, [ORDER], "left_semi")
     with cached(differences(old, rebuilt).select(ORDER).distinct()) as changed:
         if changed.count():

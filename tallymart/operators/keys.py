@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_TASK = 16
+_BUCKETS_PER_TASK = 256
 _MAX_BUCKET_BITS = 16
 _MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 4_000_000
+# A task sorts its rows to number them and again to write them, and both should fit in memory.
+_MAX_ROWS_PER_TASK = 750_000
 
 
 def number_rows(
@@ -32,8 +34,7 @@ def number_rows(
     not given, so cache it if it is costly.
     """
     count = rows.count() if count is None else count
-    usual_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(min(usual_tasks, count // _MIN_ROWS_PER_TASK + 1), count // _MAX_ROWS_PER_TASK)
+    tasks = _task_count(rows.sparkSession, count)
     bits = min(_MAX_BUCKET_BITS, (_BUCKETS_PER_TASK * tasks).bit_length())
     digest = f"bigint(conv(substr(md5(concat_ws('/', {', '.join(key)})), 1, 15), 16, 10))"
     bucket = F.shiftright("_digest", 60 - bits)
@@ -55,6 +56,13 @@ def number_rows(
     )
 
 
+def _task_count(spark: SparkSession, count: int) -> int:
+    """The fewest full waves of tasks that hold ``count`` rows. Spark will not merge these tasks."""
+    usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wave = min(usual_tasks, spark.sparkContext.defaultParallelism, count // _MIN_ROWS_PER_TASK + 1)
+    return wave * max(1, ceil(count / (wave * _MAX_ROWS_PER_TASK)))
+
+
 def fill_keys(rows: DataFrame, name: str, key: Sequence[str], after: int) -> DataFrame:
     """Keep the numbers that rows have in ``name``, and number the others from ``after + 1``."""
     new = number_rows(rows.where(F.isnull(name)), name, key, after)

@@ -1,6 +1,7 @@
 """Loads and refreshes spare rows needless work, without changing any result."""
 
 import re
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import product
 
@@ -11,6 +12,7 @@ from tallymart import streaming
 from tallymart.functions.money import pro_rata
 from tallymart.jobs import exports, fact, incremental
 from tallymart.operators import changes, constraints, joins
+from tallymart.operators.keys import number_rows
 from tallymart.schema.tables import FACT, GEOGRAPHY_KEY, Partition, Table
 from tallymart.session import materialized
 from tallymart.sources.files import Folder
@@ -229,3 +231,18 @@ def test_only_keys_outside_a_gapless_range_are_grouped(spark, monkeypatch):
         assert constraints.has_orphans(spark.range(key, key + 1), {"id": members})
     # Neither a repeated key nor a zero makes up for a gap.
     assert constraints.has_orphans(spark.range(2, 3), {"id": spark.sql("VALUES 0, 1, 1, 3")})
+
+
+def test_numbering_takes_full_waves_of_bounded_tasks_for_the_same_numbers(spark, monkeypatch):
+    def numbered(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            rows = number_rows(spark.range(29000), "number", ["id"])
+            return rows_of(rows.withColumn("task", F.spark_partition_id()))
+
+    at_once = numbered(1)
+    monkeypatch.setattr("tallymart.operators.keys._MAX_ROWS_PER_TASK", 12000)
+    in_waves = numbered(2)
+    sizes = Counter(task for *_, task in in_waves)
+    assert max(sizes.values()) <= 12000
+    assert len(sizes) % min(2, spark.sparkContext.defaultParallelism) == 0
+    assert [row[:2] for row in in_waves] == [row[:2] for row in at_once]
